@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from linesift.functions.measures import total
 from linesift.session import broadcast_limit, checkpoint
@@ -92,12 +93,13 @@ class Dictionary:
         arguments: list[Column],
         words: Column,
     ) -> DataFrame:
-        prepare, columns = self.prepare, rows.columns
+        schema = rows.withColumn("_result", F.lit(None).cast(return_type)).schema
+        prepare, columns, arrow_schema = self.prepare, rows.columns, to_arrow_schema(schema)
 
         def consult(block: pa.Table, entries: pa.Table) -> pa.Table:
             arrays = block["_arguments"].combine_chunks().flatten()
             result = function(prepare(entries), *arrays)
-            return block.select(columns).append_column("_result", result)
+            return block.select(columns).append_column("_result", result).cast(arrow_schema)
 
         # Both sides of the co-group must see the same block numbers, also after a lost executor.
         block_number = F.floor(F.monotonically_increasing_id() / BLOCK_ROWS)
@@ -107,7 +109,6 @@ class Dictionary:
             .distinct()
             .join(self.entries, "word")
         )
-        schema = rows.withColumn("_result", F.lit(None).cast(return_type)).schema
         return (
             blocks.withColumn("_arguments", F.struct(*arguments))
             .groupBy("_block")

@@ -1,6 +1,6 @@
 """Condense lines into patterns and templates, so that a kind of fault is read once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linesift.functions.text import WILDCARD, join_tokens, masked_text
@@ -9,14 +9,11 @@ from linesift.operators.skew import join_hot_keys
 from linesift.session import checkpoint
 
 
-def _with_pattern(lines: DataFrame, *columns: str) -> DataFrame:
-    return drop_redeliveries(lines.select(*columns, masked_text(F.col("value")).alias("pattern")))
-
-
 def summarize_patterns(lines: DataFrame) -> DataFrame:
     """One row per text that remains when tokens with digits are masked, with its lines' extent."""
+    pattern = masked_text(F.col("value")).alias("pattern")
     return (
-        _with_pattern(lines, "line_id", "job_id", "logged_at")
+        drop_redeliveries(lines.select("line_id", "job_id", "logged_at", pattern))
         .groupBy("pattern")
         .agg(
             F.count("*").alias("line_count"),
@@ -28,7 +25,78 @@ def summarize_patterns(lines: DataFrame) -> DataFrame:
     )
 
 
-def mine_templates(lines: DataFrame, min_values: int = 3, max_passes: int = 4) -> DataFrame:
-    """Assign each line to a ``template`` in which names and other variable words are masked too."""
-    masked = checkpoint(_with_pattern(lines, "line_id", "job_id"))
-    return masked
+def mine_templates(lines: DataFrame, splits: int = 2) -> DataFrame:
+    """Give each line its ``template`` and the ``parameters`` that fill the template's wildcards.
+
+    Distinct patterns start out grouped by layout: token count, punctuation and places of numbers.
+    A group whose members agree on fewer than half of their words is split, up to ``splits`` times,
+    by the commonest word that they do not all share. A template is what a group's members agree
+    on, so names and other variable words are masked although they hold no digit.
+
+    Groups exist only as keys of counts. No task ever holds a group or compares two patterns.
+    """
+    pattern = masked_text(F.col("value"))
+    distinct_lines = drop_redeliveries(lines.select("line_id", "job_id", "value"))
+    identified = checkpoint(distinct_lines.withColumn("pattern_id", F.md5(pattern)))
+
+    layout = F.regexp_replace("pattern", r"[\p{L}\p{M}_]++", "")
+    patterns = (
+        identified.select("pattern_id", pattern.alias("pattern"))
+        .distinct()
+        .select("pattern_id", F.md5(layout).alias("group"), F.split("pattern", " ").alias("tokens"))
+    )
+    for _ in range(splits):
+        patterns = _split_loose_groups(_count_support(patterns))
+    templates = _count_support(patterns).select("pattern_id", _agreed_tokens().alias("slots"))
+
+    tokens = F.array_remove(F.split("value", " "), "")
+    parameters = F.filter(tokens, lambda _, place: F.get("slots", place) == WILDCARD)
+    return join_hot_keys(identified, templates, ["pattern_id"], "inner").select(
+        "line_id",
+        "job_id",
+        join_tokens(F.col("slots")).alias("template"),
+        parameters.alias("parameters"),
+    )
+
+
+def _count_support(patterns: DataFrame) -> DataFrame:
+    """Per pattern, the ``group_size`` and ``cells``: each token and how many members share it.
+
+    Every pattern gets an empty token in front, whose support is the size of its group.
+    """
+    keys = ["group", "place", "token"]
+    with_start = F.posexplode(F.array_prepend("tokens", "")).alias("place", "token")
+    cells = checkpoint(patterns).select("pattern_id", "group", with_start)
+    support = cells.groupBy(*keys).agg(F.count("*").alias("support"))
+    cell = F.when(F.col("place") > 0, F.struct("place", "token", "support"))
+    return (
+        join_hot_keys(cells, support, keys, "inner")
+        .groupBy("pattern_id", "group")
+        .agg(F.max("support").alias("group_size"), F.sort_array(F.collect_list(cell)).alias("cells"))
+    )
+
+
+def _is_agreed(cell: Column) -> Column:
+    return cell.support == F.col("group_size")
+
+
+def _words() -> Column:
+    return F.filter("cells", lambda cell: cell.token != WILDCARD)
+
+
+def _split_loose_groups(supported: DataFrame) -> DataFrame:
+    disputed = F.filter(_words(), lambda cell: ~_is_agreed(cell))
+    commonest = F.array_max(
+        F.transform(disputed, lambda cell: F.struct(cell.support, -cell.place, cell.token))
+    )
+    is_loose = 2 * F.size(disputed) > F.size(_words())
+    # Patterns that have only rare words to go by stay together: those words are variable values.
+    anchor = F.when(is_loose & (commonest["support"] >= 3), F.to_json(commonest))
+    group = F.md5(F.concat_ws(" ", "group", anchor)).alias("group")
+    return supported.select("pattern_id", group, F.col("cells.token").alias("tokens"))
+
+
+def _agreed_tokens() -> Column:
+    """The group's template, or the pattern itself if the group agrees on no word at all."""
+    agreed = F.transform("cells", lambda c: F.when(_is_agreed(c), c.token).otherwise(WILDCARD))
+    return F.when(F.exists(_words(), _is_agreed), agreed).otherwise(F.col("cells.token"))

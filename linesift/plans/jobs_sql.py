@@ -36,7 +36,7 @@ flags AS (
     SELECT model_id, count(*) AS flagged_rows
     FROM log_lines JOIN verdicts ON value = text WHERE flagged GROUP BY model_id
 )
-SELECT model_id, epoch_ms(saved_at) || '_' || job_id AS version_tag, labels, layers,
+SELECT model_id, (epoch_us(saved_at) // 1000) || '_' || job_id AS version_tag, labels, layers,
     (SELECT count(*) FROM word_vectors v WHERE v.model_id = m.model_id) AS word_count,
     len(weights) AS weight_count, coalesce(flagged_rows, 0) AS flagged_rows,
     model_id = {NEWEST_MODEL} AS is_current

@@ -2,12 +2,13 @@
 
 import re
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from linesift.session import shared_folder
+from linesift.session import core_count, default_settings, shared_folder
 
 _MARKER = re.compile(r"(?P<name>(?P<number>\d+)-(?P<kind>[a-z]+)-[0-9a-f]+)\.done")
 
@@ -72,6 +73,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, a reader lists many folders in one wave of tasks, not in a task each."""
+    parallelism = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return default_settings(spark, {parallelism: str(core_count(spark))})
+
+
 @dataclass(frozen=True, order=True)
 class Version:
     number: int

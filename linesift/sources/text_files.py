@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesift.operators.lines import find_bad_lines, parse_labeled
+from linesift.sources.folders import Folder, listing_in_few_tasks
+from linesift.sources.job_files import write_job_files
 
 
 class BadTrainingLine(ValueError):
@@ -61,10 +63,18 @@ def read_job_inputs(spark: SparkSession, inputs: Sequence[tuple[str, int]]) -> D
 
 def read_job_folders(spark: SparkSession, root: str) -> DataFrame:
     """The ``job_id`` and ``value`` of every line under ``root/job_id=N``, in one scan."""
-    return spark.read.schema("value string, job_id bigint").text(root).select("job_id", "value")
+    with listing_in_few_tasks(spark):
+        lines = spark.read.schema("value string, job_id bigint").text(root)
+    return lines.select("job_id", "value")
 
 
 def write_job_folders(lines: DataFrame, root: str) -> None:
-    """Write each job's lines under ``root/job_id=N``. A large job is written by several tasks."""
-    by_job = lines.select("job_id", "value").hint("rebalance", "job_id")
-    by_job.write.mode("errorifexists").partitionBy("job_id").text(root)
+    """Write each job's lines under ``root/job_id=N``. Fails if ``root`` exists.
+
+    Rebalancing keeps a small job in one file and divides a large one among several tasks.
+    """
+    if Folder(lines.sparkSession, root).exists():
+        raise FileExistsError(f"{root} exists already")
+    text = F.concat_ws("", "value", F.lit("\n")).alias("text")
+    by_job = lines.select("job_id", text).hint("rebalance", "job_id")
+    write_job_files(by_job, root, "job_id=%s", "part-{partition:05d}.txt")

@@ -1,14 +1,13 @@
 """Start, await and stop the streaming queries of one job."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linesift.operators.dictionary import TooLargeForStream
-from linesift.session import core_count
+from linesift.session import core_count, default_settings
 from linesift.sources.folders import Folder, OwnFolder
 from linesift.sources.stored_table import StoredTable
 
@@ -50,7 +49,7 @@ class StreamRun:
         """Start a query whose checkpoint is kept under ``name``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.path}/{name}").trigger(**trigger)
-        with _state_defaults(self.spark):
+        with default_settings(self.spark, _state_settings(self.spark)):
             self.queries.append(writer.start())
 
     def append(self, name: str, rows: DataFrame, path: str) -> None:
@@ -94,25 +93,16 @@ class StreamRun:
         return self.spark.readStream.schema(schema).parquet(finished.path, recursiveFileLookup=True)
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for a starting query, where the session has none. The query keeps a copy of them.
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for a starting query, which keeps its own copy of the session's settings.
 
     Late lines always count, so state never expires and has to live on disk, not on the heap.
     """
     store = "spark.sql.streaming.stateStore"
-    defaults = {
+    return {
         f"{store}.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.shuffle.partitions": str(core_count(spark)),
     }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
