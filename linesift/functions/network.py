@@ -8,9 +8,11 @@ import numpy as np
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
-    """The logistic function."""
+    """The logistic function. It overwrites ``values``, as allocating costs more than computing."""
     with np.errstate(over="ignore"):
-        return 1 / (1 + np.exp(-values))
+        np.exp(np.negative(values, out=values), out=values)
+    values += 1
+    return np.reciprocal(values, out=values)
 
 
 def weight_count(layers: tuple[int, ...]) -> int:

@@ -1,12 +1,28 @@
 """Array routines that turn one Arrow batch of token lists into message vectors."""
 
+from functools import reduce
+from itertools import repeat
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 UNKNOWN = -1
 
 # Rows gathered per step. This bounds memory and keeps the working set in the processor's cache.
-_GATHER_ROWS = 2048
+_GATHER_ROWS = 1024
+
+
+def as_token_lists(messages: pa.Array) -> pa.ListArray:
+    """Token lists as they are, or the tokens of texts by the rule of :func:`text.tokens`.
+
+    A text reaches Python at half the cost of its token list, so it is best split here.
+    """
+    if not pa.types.is_string(messages.type) and not pa.types.is_large_string(messages.type):
+        return messages
+    trimmed = pc.ascii_rtrim(messages, " ")
+    only_spaces = pc.and_(pc.equal(trimmed, ""), pc.not_equal(messages, ""))
+    return pc.split_pattern(pc.if_else(only_spaces, None, trimmed), " ")
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -64,11 +80,12 @@ class WordMatrix:
         self.index = {word: position for position, word in enumerate(words)}
         self.rows = np.vstack([rows, np.zeros((1, rows.shape[1]), rows.dtype)])
 
-    def locate(self, messages: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    def locate(self, messages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The row of every token, message after message, and each message's token count."""
+        messages = as_token_lists(messages)
         encoded = messages.flatten().dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        positions = np.array([self.index.get(word, UNKNOWN) for word in distinct], np.intp)
+        positions = np.fromiter(map(self.index.get, distinct, repeat(UNKNOWN)), np.intp)
         return positions[encoded.indices.to_numpy()], list_lengths(messages)
 
     def means(self, positions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -78,14 +95,15 @@ class WordMatrix:
         bits wherever it stands in a batch.
         """
         starts = np.cumsum(lengths) - lengths
-        sums = np.zeros((len(lengths), self.rows.shape[1]))
+        means = np.zeros((len(lengths), self.rows.shape[1]))
         for length in np.unique(lengths[lengths > 0]):
             for messages in _slices(np.flatnonzero(lengths == length), _GATHER_ROWS // length + 1):
-                for offsets in _slices(np.arange(length), _GATHER_ROWS):
-                    gathered = self.rows.take(positions[starts[messages] + offsets[:, None]], 0)
-                    sums[messages] += gathered.sum(axis=0, dtype=np.float64)
-        sums /= np.maximum(lengths, 1)[:, None]
-        return sums
+                partial_sums = (
+                    self.rows.take(positions[starts[messages] + offsets], 0).sum(0, np.float64)
+                    for offsets in _slices(np.arange(length)[:, None], _GATHER_ROWS)
+                )
+                means[messages] = reduce(np.add, partial_sums) / length
+        return means
 
 
 def _slices(values: np.ndarray, size: int) -> list[np.ndarray]:

@@ -13,8 +13,8 @@ from linesift.session import checkpoint
 NEW_WORD_LENGTHS = range(2, 5)
 MIN_NEW_WORD_USES = 3
 
-# A new word must occur about e to this power times more often than its characters would by chance.
-_MIN_COHESION_NATS = 5
+# A new word must occur e³ times, about 20 times, as often as its pieces would meet by chance.
+_MIN_COHESION_NATS = 3
 
 
 def word_frequencies(lexicon: DataFrame) -> DataFrame:
@@ -32,19 +32,12 @@ def corpus_word_counts(segmented: DataFrame, lexicon: DataFrame) -> DataFrame:
     return shares.join(listed, "word", "left").fillna({"in_lexicon": False})
 
 
-def _loose_characters(words: Column) -> Column:
-    """The text of ``words`` with a space for everything but the single Han characters."""
-    return join_tokens(
-        F.transform(words, lambda word: F.when(word.rlike(r"\A\p{IsHan}\z"), word).otherwise(" ")),
-        "",
-    )
-
-
 def new_word_candidates(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Short stretches of Han text that longest match keeps breaking into single characters."""
     # White space gives no word, so a sign takes its place and keeps neighboring runs apart.
     runs = F.regexp_replace("value", r"\P{IsHan}++", "|")
-    stretches = F.split(_loose_characters(F.col("words")), " +")
+    singles = F.transform("words", lambda word: F.when(F.length(word) == 1, word).otherwise("|"))
+    stretches = F.split(join_tokens(singles, ""), r"\|+")
     short = F.filter(stretches, lambda stretch: F.length(stretch).isin(*NEW_WORD_LENGTHS))
     found = LongestMatch(lexicon).cut(lines, runs, "words").select(short.alias("stretches"))
     counts = count_words(found, "stretches").withColumnRenamed("word", "candidate")
@@ -83,27 +76,37 @@ def relearn_frequencies(lines: DataFrame, lexicon: DataFrame, passes: int = 3) -
     )
 
 
+def _recurring_sequences(cuts: DataFrame) -> DataFrame:
+    """Short sequences of neighboring pieces, one of them a single character, with their counts."""
+    overlapping = [
+        F.regexp_extract_all("spaced", F.lit(rf"(?<!\S)(?=(\S+(?: \S+){{{pieces - 1}}}))"), 1)
+        for pieces in NEW_WORD_LENGTHS
+    ]
+    word = F.replace("sequence", F.lit(" "))
+    return (
+        cuts.select(join_tokens(F.col("cut.words")).alias("spaced"))
+        .select(F.explode(F.concat(*overlapping)).alias("sequence"))
+        .where(F.length(word).isin(*NEW_WORD_LENGTHS) & F.col("sequence").rlike(r"(^| )\S( |$)"))
+        .groupBy(word.alias("word"))
+        .agg(F.count("*").alias("frequency"))
+        .where(F.col("frequency") >= MIN_NEW_WORD_USES)
+    )
+
+
 def _cohesive_sequences(runs: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """Sequences of loose characters that occur together far more often than chance explains.
+    """Sequences of pieces that occur together far more often than chance explains.
 
-    A sequence's cost under the model is minus the log of that chance. Each distinct run counts
-    once, so a repeated line cannot turn its own text into words.
+    A sequence's cost under the model is minus the log of that chance. It also is the price of
+    spelling the word once in a lexicon, which its uses together have to save. Each distinct run
+    counts once, so a repeated line cannot turn its own text into words.
     """
     model = CheapestCut.from_frequencies(frequencies)
-    cuts = model.cut_han(runs, F.col("han_run"), "cut")
-    overlapping = [F.lit(f"(?=([^ ]{{{length}}}))") for length in NEW_WORD_LENGTHS]
-    sequences = F.concat(*(F.regexp_extract_all("loose", each, 1) for each in overlapping))
-    recurring = (
-        cuts.select(_loose_characters(F.col("cut.words")).alias("loose"))
-        .select(F.explode(F.array_distinct(sequences)).alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("frequency"))
-        .where(F.col("frequency") >= MIN_NEW_WORD_USES)
-    )
-    share = F.col("frequency") / frequencies.agg(F.sum("frequency")).scalar()
-    cohesion = F.ln(share) + F.col("cut.total_cost") / COST_PER_NAT
-    priced = model.cut_han(recurring, F.col("word"), "cut")
-    return priced.where(cohesion >= _MIN_COHESION_NATS).select("word", "frequency")
+    recurring = _recurring_sequences(model.cut_han(runs, F.col("han_run"), "cut"))
+    uses, nats = F.col("frequency"), F.col("cut.total_cost") / COST_PER_NAT
+    nats_as_a_word = model.unknown_cost / COST_PER_NAT - F.ln(uses)
+    cohesion = nats - nats_as_a_word
+    is_word = (cohesion >= _MIN_COHESION_NATS) & (uses * cohesion >= nats)
+    return model.cut_han(recurring, F.col("word"), "cut").where(is_word).drop("cut")
 
 
 def fit_language_model(lines: DataFrame, lexicon: DataFrame) -> DataFrame:

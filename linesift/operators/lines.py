@@ -6,7 +6,7 @@ Models read a line as ``message``, the list of its tokens. Other columns pass th
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, StringType
 
 from linesift.functions.measures import hash_bucket
 from linesift.functions.text import tokens
@@ -19,6 +19,12 @@ def tokenize(lines: DataFrame, text: str = "value") -> DataFrame:
     return lines.withColumn("message", tokens(F.col(text)))
 
 
+def tokens_of(lines: DataFrame, column: str) -> Column:
+    """The tokens in ``column``, whether it holds texts or lists of tokens."""
+    is_text = isinstance(lines.schema[column].dataType, StringType)
+    return tokens(F.col(column)) if is_text else F.col(column)
+
+
 def present(lines: DataFrame, *columns: str) -> DataFrame:
     """Keep the lines in which none of ``columns`` is null, as filters that reach the scan."""
     for column in columns:

@@ -79,7 +79,7 @@ def _fit_centers(examples: DataFrame, vector_size: int, seed: int) -> np.ndarray
         return to_lists(from_bytes(directions))
 
     sample = examples.sample(cells * _SAMPLE_PER_CELL / count, seed)
-    k_means = KMeans(k=cells, seed=seed, initMode="random", maxIter=4)
+    k_means = KMeans(k=cells, seed=seed, initMode="random", maxIter=2)
     features = array_to_vector(unpack("direction")).alias("features")
     fitted = k_means.fit(checkpoint(sample.select(features)))
     return unit_rows(np.array(fitted.clusterCenters())).astype(np.float32)

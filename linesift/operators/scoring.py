@@ -15,7 +15,7 @@ from linesift.functions.vectors import WordMatrix, to_matrix
 from linesift.model import ABNORMAL, LineModel
 from linesift.operators.dictionary import Dictionary
 from linesift.operators.labels import decode_label
-from linesift.operators.lines import drop_redeliveries, present, tokenize
+from linesift.operators.lines import drop_redeliveries, present, tokens_of
 
 _VERDICT_FIELDS = ("prediction", "score", "confidence")
 _VERDICT_TYPE = "struct<prediction: double, score: double, confidence: double>"
@@ -34,7 +34,7 @@ class _BatchClassifier:
         self.network = network
         self.is_flag = is_flag
 
-    def verdicts(self, messages: pa.ListArray) -> list[np.ndarray]:
+    def verdicts(self, messages: pa.Array) -> list[np.ndarray]:
         chances = self.network.probabilities(self.words.means(*self.words.locate(messages)))
         return [chances.argmax(axis=1), chances[:, self.is_flag].sum(axis=1), chances.max(axis=1)]
 
@@ -78,16 +78,16 @@ class Scorer:
         value_bytes = max(max(4 * m.vector_size, 8 * m.network.layers[1]) for m in models)
         self._dictionary = Dictionary(reduce(DataFrame.union, vectors), prepare, value_bytes)
 
-    def predict(self, messages: DataFrame) -> DataFrame:
-        """Add a verdict on the column ``message``."""
-        return self._predict_by_slot(messages, F.lit(len(self.models) - 1))
+    def predict(self, lines: DataFrame, column: str = "message") -> DataFrame:
+        """Add a verdict on ``column``, which holds either texts or lists of tokens."""
+        return self._predict_by_slot(lines, column, F.lit(len(self.models) - 1))
 
-    def predict_with_each(self, messages: DataFrame) -> DataFrame:
-        """One row per input row and model, with that model's verdict on ``message``."""
+    def predict_with_each(self, lines: DataFrame, column: str = "message") -> DataFrame:
+        """One row per input row and model, with that model's verdict on ``column``."""
         slots = F.sequence(F.lit(0), F.lit(len(self.models) - 1))
-        return self._predict_by_slot(messages, F.explode(slots))
+        return self._predict_by_slot(lines, column, F.explode(slots))
 
-    def predict_as_of(self, messages: DataFrame, time: Column) -> DataFrame:
+    def predict_as_of(self, lines: DataFrame, time: Column, column: str = "message") -> DataFrame:
         """Add the verdict of the model saved last at ``time``; nulls if there was none yet.
 
         Of models saved at the same moment, the one given last counts.
@@ -96,29 +96,29 @@ class Scorer:
             F.when(time >= F.lit(model.saved_at), slot)
             for slot, model in sorted(enumerate(self.models), key=lambda item: item[1].saved_at)
         ]
-        return self._predict_by_slot(messages, F.coalesce(*reversed(in_force)))
+        return self._predict_by_slot(lines, column, F.coalesce(*reversed(in_force)))
 
     def score(self, lines: DataFrame, text: str = "value") -> DataFrame:
         """Add a verdict and ``flagged`` to raw lines, dropping those whose ``text`` is null."""
-        predicted = self.predict(tokenize(present(lines, text), text)).drop("message")
+        predicted = self.predict(present(lines, text), text)
         return predicted.withColumn("flagged", F.col("predicted_label") == self.flag_label)
 
     def flagged(self, lines: DataFrame) -> DataFrame:
         """The raw lines predicted abnormal, with their verdicts."""
         return self.score(lines).where("flagged").drop("flagged")
 
-    def _predict_by_slot(self, messages: DataFrame, slot: Column) -> DataFrame:
+    def _predict_by_slot(self, lines: DataFrame, column: str, slot: Column) -> DataFrame:
         def by_slot(choices: Sequence[Column]) -> Column:
             return F.get(F.array(*choices), F.col("_slot"))
 
-        message, prediction = F.col("message"), F.col("_verdict.prediction")
+        prediction = F.col("_verdict.prediction")
         classified = self._dictionary.with_column(
-            messages.withColumn("_slot", slot),
+            lines.withColumn("_slot", slot),
             "_verdict",
             _classify,
             _VERDICT_TYPE,
-            arguments=[message, F.col("_slot")],
-            words=message,
+            arguments=[F.col(column), F.col("_slot")],
+            words=tokens_of(lines, column),
         )
         verdict = {
             "model_id": by_slot([F.lit(model.model_id).cast("bigint") for model in self.models]),

@@ -7,8 +7,9 @@ shuffles the text unless the lexicon is too large to broadcast.
 
 from collections import defaultdict
 from functools import cached_property
-from itertools import batched, groupby
+from itertools import batched, groupby, islice
 from math import log
+from operator import itemgetter
 from typing import NamedTuple, Self
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from linesift.functions.measures import total
 from linesift.functions.text import han_runs, no_words, to_halfwidth
+from linesift.functions.vectors import list_lengths
 from linesift.operators.dictionary import Dictionary
 from linesift.session import broadcast_limit
 
@@ -28,7 +30,7 @@ COST_PER_NAT = 1000
 
 # Outside Han text, a word is a run of Latin letters, a run of digits or one other visible character.
 _OTHER_WORD = r"\p{IsLatin}++|[0-9]++|[^ \t\r\n]"
-_BRANCHES_PER_CHOICE = 16
+_BRANCHES_PER_CHOICE = 8
 _CUT_TYPE = pa.struct([("words", pa.list_(pa.string())), ("total_cost", pa.int64())])
 
 
@@ -37,6 +39,12 @@ class _Shape(NamedTuple):
     word_lengths: list[int]
 
 
+class _Branch(NamedTuple):
+    low: str
+    high: str
+    pattern: str
+
+
 def _han_entries(lexicon: DataFrame) -> DataFrame:
     """Only entries that are Han throughout can match inside a Han run."""
     return lexicon.where(F.col("word").rlike(r"\A\p{IsHan}++\z"))
@@ -79,24 +87,25 @@ class LongestMatch:
 
 
 def _longest_of(words: list[str]) -> str:
-    """A regular expression for the longest of some sorted, distinct, non-empty Han words."""
+    """Alternatives that match the longest of some sorted, distinct, non-empty Han words."""
     branches = []
-    for first, group in groupby(words, key=lambda word: word[0]):
+    for first, group in groupby(words, key=itemgetter(0)):
         endings = [word[1:] for word in group]
-        longer = [ending for ending in endings if ending]
-        rest = _longest_of(longer) + ("?" if "" in endings else "") if longer else ""
-        branches.append((first, first, first + rest))
-    # Alternatives are tried one by one, so many of them are nested under character ranges.
+        rest = _longest_of([ending for ending in endings if ending])
+        if rest and "" in endings:
+            # An empty last alternative lets a word end here if no longer one matches.
+            rest += "|"
+        branches.append(_Branch(first, first, f"{first}(?:{rest})" if "|" in rest else first + rest))
     while len(branches) > _BRANCHES_PER_CHOICE:
-        branches = [
-            (some[0][0], some[-1][1], f"(?=[{some[0][0]}-{some[-1][1]}]){_any_of(some)}")
-            for some in batched(branches, _BRANCHES_PER_CHOICE)
-        ]
-    return _any_of(branches)
+        branches = [_behind_range(some) for some in batched(branches, _BRANCHES_PER_CHOICE)]
+    return "|".join(branch.pattern for branch in branches)
 
 
-def _any_of(branches: list[tuple[str, str, str]]) -> str:
-    return f"(?:{'|'.join(pattern for _, _, pattern in branches)})"
+def _behind_range(branches: tuple[_Branch, ...]) -> _Branch:
+    """Alternatives are tried one by one. A test of their first characters' range skips them all."""
+    low, high = branches[0].low, branches[-1].high
+    choices = "|".join(branch.pattern for branch in branches)
+    return _Branch(low, high, f"(?=[{low}-{high}])(?:{choices})")
 
 
 class _PieceCosts:
@@ -133,9 +142,11 @@ class _PieceCosts:
 def _cut_lines(costs: _PieceCosts, han_parts: pa.Array, other_parts: pa.Array) -> pa.Array:
     """Each part of a line is either a Han run, which is cut, or another word, which is kept."""
     cuts = []
-    for runs, others in zip(han_parts.to_pylist(), other_parts.to_pylist()):
+    runs, others = (lists.flatten().to_numpy(False) for lists in (han_parts, other_parts))
+    parts = zip(runs, others, strict=True)
+    for part_count in list_lengths(han_parts):
         words, total_cost = [], 0
-        for run, other in zip(runs or (), others or ()):
+        for run, other in islice(parts, part_count):
             pieces, cost = costs.cut(run) if run else ([other], 0)
             words += pieces
             total_cost += cost
@@ -151,6 +162,7 @@ class CheapestCut:
     """
 
     def __init__(self, costs: DataFrame, unknown_cost: int):
+        self.unknown_cost = unknown_cost
         self._dictionary = Dictionary(
             _han_entries(costs).select("word", "cost"),
             lambda entries: _PieceCosts(entries, unknown_cost),

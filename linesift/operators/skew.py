@@ -13,7 +13,7 @@ COPIES_PER_ROW = 100_000
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small file scan. A large scan is returned unshuffled."""
     cores = core_count(scan.sparkSession)
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
 def join_hot_keys(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linesift.functions.vectors import UNKNOWN, WordMatrix, owners, regroup
+from linesift.functions.vectors import UNKNOWN, WordMatrix, owners, regroup, to_matrix
 from linesift.model import ABNORMAL, LABELS, NORMAL, LineModel
 from linesift.operators.embedding import Embedder
 from linesift.operators.examples import Examples
 from linesift.operators.lines import drop_redeliveries, tokenize
 from linesift.operators.scoring import Scorer
-from linesift.operators.skew import spread, top_per_group
+from linesift.operators.skew import top_per_group
 from linesift.operators.training import summarize_features
 from linesift.session import checkpoint
 
@@ -90,20 +90,30 @@ def cluster_lines(
 
     Gives each line's ``cluster_id`` and its Euclidean ``distance`` from the mean of that cluster.
     """
-    distinct = spread(checkpoint(drop_redeliveries(lines.select("line_id", "value"))))
-    if distinct.isEmpty():
-        return distinct.select("line_id", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
-    features = array_to_vector(F.col("features")).alias("features")
-    embedded = checkpoint(embedder.embed(tokenize(distinct)).select("line_id", features))
-    k_means = KMeans(k=clusters, seed=seed, maxIter=40, tol=1e-3, predictionCol="cluster_id")
-    assigned = k_means.fit(embedded).transform(embedded)
+    if clusters < 2:
+        raise ValueError("At least two clusters are needed")
+    once = tokenize(drop_redeliveries(lines.select("line_id", "value")))
+    embedded = checkpoint(embedder.embed(once).select("line_id", F.col("features").alias("point")))
+    features = array_to_vector(F.col("point"))
+    points = checkpoint(embedded.groupBy("point").count().select(features.alias("features"), "count"))
+
+    # K-means needs as many different starting points as clusters, which distinct points ensure.
+    k = min(clusters, points.count())
+    if k < 2:
+        return embedded.select("line_id", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
+    k_means = KMeans(k=k, initMode="random", maxIter=40, tol=1e-3, seed=seed, weightCol="count")
+    fitted = k_means.fit(points).setPredictionCol("cluster_id")
 
     # The fitted centers lag one step behind the final assignment, so the means are taken anew.
-    mean = vector_to_array(Summarizer.mean(F.col("features")))
-    means = assigned.groupBy("cluster_id").agg(mean.alias("mean"))
-    point = vector_to_array(F.col("features"))
-    squares = F.zip_with(point, "mean", lambda x, center: (x - center) * (x - center))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    return assigned.join(F.broadcast(means), "cluster_id").select(
-        "line_id", "cluster_id", distance.alias("distance")
-    )
+    mean = Summarizer.mean(F.col("features"), F.col("count"))
+    means = np.zeros((k, embedder.vector_size))
+    for cluster_id, vector in fitted.transform(points).groupBy("cluster_id").agg(mean).collect():
+        means[cluster_id] = vector.toArray()
+
+    @F.arrow_udf("double")
+    def distance(vectors: pa.Array, cluster_ids: pa.Array) -> pa.Array:
+        offsets = to_matrix(vectors, means.shape[1]) - means[cluster_ids.to_numpy()]
+        return pa.array(np.linalg.norm(offsets, axis=1))
+
+    assigned = fitted.transform(embedded.withColumn("features", features))
+    return assigned.select("line_id", "cluster_id", distance("point", "cluster_id").alias("distance"))

@@ -13,7 +13,8 @@ from linesift.sources.tables import Tables
 
 
 def _predict(tables: Tables, models: list[LineModel]) -> DataFrame:
-    return Scorer(*models).predict_with_each(parse_usable(tables.read_spread("labeled_lines")))
+    lines = parse_usable(tables.read_spread("labeled_lines"))
+    return Scorer(*models).predict_with_each(lines, "text")
 
 
 def evaluate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

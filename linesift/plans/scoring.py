@@ -44,8 +44,8 @@ def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which label each model's class numbers stand for, and how many delivered lines get each."""
     tables = Tables(spark, data_dir)
-    messages = tokenize(present(tables.read_spread("log_lines"), "value"))
-    predicted = Scorer(*tables.models()).predict_with_each(messages)
+    lines = present(tables.read_spread("log_lines"), "value")
+    predicted = Scorer(*tables.models()).predict_with_each(lines, "value")
     classes = predicted.groupBy("model_id", "prediction", "predicted_label")
     return classes.agg(F.count("*").alias("row_count"))
 
@@ -72,8 +72,8 @@ def preview_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_as_of_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log line's verdict by the model that was in force when the line was written."""
     tables = Tables(spark, data_dir)
-    messages = tokenize(present(tables.read_spread("log_lines"), "value"))
-    predicted = Scorer(*tables.models()).predict_as_of(messages, F.col("logged_at"))
+    lines = present(tables.read_spread("log_lines"), "value")
+    predicted = Scorer(*tables.models()).predict_as_of(lines, F.col("logged_at"), "value")
     return drop_redeliveries(predicted.select("line_id", "model_id", "predicted_label", "score"))
 
 

@@ -49,9 +49,7 @@ class JdbcDatabase:
         try:
             return bool(self._load(dbtable=table).columns)
         except Py4JJavaError as error:
-            cause = error.java_exception
-            is_sql_error = is_instance_of(self.spark._sc._gateway, cause, "java.sql.SQLException")
-            if is_sql_error and self._dialect.isObjectNotFoundException(cause):
+            if self._means_not_found(error.java_exception):
                 return False
             raise
 
@@ -69,6 +67,13 @@ class JdbcDatabase:
     def _dialect(self) -> JavaObject:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
+    def _means_not_found(self, error: JavaObject | None) -> bool:
+        if error is None:
+            return False
+        if is_instance_of(self.spark._sc._gateway, error, "java.sql.SQLException"):
+            return self._dialect.isObjectNotFoundException(error)
+        return self._means_not_found(error.getCause())
+
     def _load(self, **options: str | int) -> DataFrame:
         reader = self.spark.read.format("jdbc").options(url=self.url, **options)
         return reader.options(**self.options).load()

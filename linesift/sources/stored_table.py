@@ -55,11 +55,13 @@ class StoredTable:
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Append ``rows``, or upsert them if the table has keys.
 
-        A ``batch_id`` that is already stored is ignored, so this is an exactly-once function for
-        ``foreachBatch``.
+        A ``batch_id`` that is already stored changes nothing, so this is an exactly-once function
+        for ``foreachBatch``.
         """
         number = self._number_for(batch_id)
         if number is None:
+            # A stream's stateful operators commit only if their output is consumed.
+            rows.write.format("noop").mode("append").save()
             return
         change, versions = self._stamp(rows, number), self._live_versions()
         if self.keys and len(versions) > self.max_changes:

@@ -64,8 +64,12 @@ def read_job_inputs(spark: SparkSession, inputs: Sequence[tuple[str, int]]) -> D
 def read_job_folders(spark: SparkSession, root: str) -> DataFrame:
     """The ``job_id`` and ``value`` of every line under ``root/job_id=N``, in one scan."""
     with listing_in_few_tasks(spark):
-        lines = spark.read.schema("value string, job_id bigint").text(root)
-    return lines.select("job_id", "value")
+        lines = read_lines(spark, root)
+    if "job_id" not in lines.columns and not lines.inputFiles():
+        lines = lines.withColumn("job_id", F.lit(0))
+    if dict(lines.dtypes).get("job_id") not in ("int", "bigint"):
+        raise ValueError(f"The files under {root} are not all in folders named job_id=<integer>")
+    return lines.select(F.col("job_id").cast("bigint"), "value")
 
 
 def write_job_folders(lines: DataFrame, root: str) -> None:

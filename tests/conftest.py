@@ -4,10 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from linesift.session import BROADCAST_LIMIT
 from linesift.sources.tables import Tables
 from tests import odd_tables
-from tests.helpers import settings
+from tests.helpers import NO_BROADCASTS, settings
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +15,7 @@ def spark(tmp_path_factory):
     derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .config("spark.ui.enabled", "false")
@@ -61,9 +61,7 @@ def odd(spark, odd_dir) -> Tables:
 
 @pytest.fixture
 def no_broadcast(spark):
-    """Treat every word list, vector table and join side as too large to broadcast."""
-    limits = {BROADCAST_LIMIT: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, limits):
+    with settings(spark, NO_BROADCASTS):
         yield
 
 

@@ -1,7 +1,9 @@
 """Build small inputs and compare results."""
 
+from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import cache
 
 import duckdb
 import numpy as np
@@ -9,9 +11,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from linesift.session import small_frame
+from linesift.session import BROADCAST_LIMIT, small_frame
 from linesift.sources.tables import SCHEMAS
 
+# Treats every word list, vector table and join side as too large to broadcast.
+NO_BROADCASTS = {BROADCAST_LIMIT: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @contextmanager
 def settings(spark, values: dict[str, str]):
@@ -47,6 +52,7 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+@cache
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
@@ -88,6 +94,23 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         )
 
 
+def assert_useful(predictions: list) -> None:
+    """Better than always answering normal, and finding most abnormal lines."""
+    right = [row for row in predictions if row.label == row.predicted_label]
+    labels, found = (Counter(row.label for row in rows) for rows in (predictions, right))
+    assert len(right) > max(labels["ham"], 0.95 * len(predictions))
+    assert found["spam"] >= 0.75 * labels["spam"]
+
+
+def assert_covers(predictions: list, lines: dict[int, tuple[str, str]]) -> None:
+    """One row per line with its label, and equal predictions for equal texts."""
+    assert sorted((row.line_id, row.label) for row in predictions) == sorted(
+        (line_id, label) for line_id, (label, _) in lines.items()
+    )
+    verdicts = {(lines[row.line_id][1], row.predicted_label) for row in predictions}
+    assert len(verdicts) == len(dict(verdicts))
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)

@@ -1,12 +1,13 @@
 """Every query that SQL can express must return what DuckDB computes from the same tables."""
 
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from linesift import plans
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import NO_BROADCASTS, assert_same_rows, run_sql
 
 
 def _queries_with_sql():
@@ -20,24 +21,30 @@ def _queries_with_sql():
                 yield pytest.param(query, sql, id=query.__name__)
 
 
-every_query = pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-
-
-@every_query
-def test_on_sample_tables(spark, small_dir, query, sql):
-    assert_same_rows(query(spark, small_dir).toArrow(), run_sql(small_dir, sql))
-
-
-@every_query
-def test_on_odd_rows(spark, odd_dir, query, sql):
-    assert_same_rows(query(spark, odd_dir).toArrow(), run_sql(odd_dir, sql))
-
-
-@every_query
-def test_on_odd_rows_without_broadcasts(spark, odd_dir, no_broadcast, query, sql):
-    assert_same_rows(query(spark, odd_dir).toArrow(), run_sql(odd_dir, sql))
-
-
-@every_query
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_same_rows(query(spark, empty_dir).toArrow(), run_sql(empty_dir, sql))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, odd_dir, empty_dir):
+    """Starts all selected comparisons side by side, as each alone leaves most cores idle."""
+    shuffling = spark.newSession()
+    for key, value in NO_BROADCASTS.items():
+        shuffling.conf.set(key, value)
+    setups = {
+        "sample": (spark, small_dir),
+        "odd": (spark, odd_dir),
+        "odd_without_broadcasts": (shuffling, odd_dir),
+        "empty": (spark, empty_dir),
+    }
+
+    def compare(query, sql, tables):
+        session, data_dir = setups[tables]
+        assert_same_rows(query(session, data_dir).toArrow(), run_sql(data_dir, sql))
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "odd_without_broadcasts", "empty"])
+@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
+def test_query_matches_sql(request, comparisons, query, sql, tables):
+    comparisons[request.node.nodeid].result()
