@@ -18,7 +18,7 @@ def as_token_lists(messages: pa.Array) -> pa.ListArray:
 
     A text reaches Python at half the cost of its token list, so it is best split here.
     """
-    if not pa.types.is_string(messages.type) and not pa.types.is_large_string(messages.type):
+    if pa.types.is_list(messages.type):
         return messages
     trimmed = pc.ascii_rtrim(messages, " ")
     only_spaces = pc.and_(pc.equal(trimmed, ""), pc.not_equal(messages, ""))

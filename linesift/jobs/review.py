@@ -21,8 +21,8 @@ def resync(table: StoredTable, lines: DataFrame, scorer: Scorer, run_time: datet
 
     Alerts that the model still raises keep their time and feedback, as do those of other jobs.
     """
-    stored = table.read()
-    plan = checkpoint(alerts.plan_resync(stored, scorer.flagged(lines), jobs_of(lines)))
+    stored, jobs = table.read(), checkpoint(jobs_of(lines))
+    plan = checkpoint(alerts.plan_resync(stored, scorer.flagged(lines), jobs))
     table.replace(alerts.apply_resync(stored, plan, run_time))
     return plan
 

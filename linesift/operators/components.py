@@ -33,6 +33,14 @@ def _finish(edges: pa.Table) -> pa.Table:
     return star_edges(ends.dictionary, roots)
 
 
+def _first_of_neighborhood(edges: DataFrame, seed: int) -> DataFrame:
+    """Each linked node with the one that hashes lowest among itself and its neighbors."""
+    ends = [F.col("node"), F.col("other")]
+    lower = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), end.alias("target")) for end in ends))
+    offers = edges.select(lower.alias("offer"), F.explode(F.array(*ends)).alias("end"))
+    return offers.groupBy("end").agg(F.min("offer")["target"])
+
+
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace each value of ``column`` by the node that ``moves`` sends it to, if any."""
     moved = join_hot_keys(rows, moves.toDF(column, "_target"), [column], "left")
@@ -42,7 +50,7 @@ def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
 def connected_components(
     nodes: DataFrame, edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK
 ) -> DataFrame:
-    """Give each ``node`` a ``component``: some node that the ``node``-``other`` edges connect it to.
+    """Give each ``node`` a ``component``: one member of its group under ``node``-``other`` edges.
 
     Each step merges every node into the one of its neighborhood that a fresh hash ranks first.
     That shrinks any graph by a constant factor, long chains too (Bögeholz et al., 2020). The
@@ -52,9 +60,7 @@ def connected_components(
     edges, step = checkpoint(edges.select("node", "other")), 0
     while edges.count() > max_edges_per_task:
         step += 1
-        ranked = [F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("to")) for end in edges.columns]
-        offers = edges.select(F.least(*ranked).alias("offer"), F.explode(F.array(*edges.columns)))
-        moves = checkpoint(offers.groupBy("col").agg(F.min("offer")["to"]))
+        moves = checkpoint(_first_of_neighborhood(edges, seed=step))
         members = checkpoint(_follow(members, "component", moves))
         merged = _follow(_follow(edges, "node", moves), "other", moves)
         edges = checkpoint(merged.where(F.col("node") != F.col("other")).distinct())

@@ -161,7 +161,7 @@ def score_calibration(predicted: DataFrame) -> DataFrame:
 
 
 def confident_errors(predicted: DataFrame, per_label: int = 50) -> DataFrame:
-    """The mistakes that the model is surest of, per true label. Often the label is what is wrong."""
+    """The mistakes that the model is surest of, per true label. Often the label is wrong."""
     wrong = predicted.where(~is_correct()).select("line_id", "label", "text", "confidence")
     order = [F.round("confidence", 9).desc(), F.asc("line_id")]
     return top_per_group(wrong, ["label"], order, per_label)

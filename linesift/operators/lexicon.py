@@ -1,11 +1,10 @@
 """Learn from a corpus what the lexicon lacks: current frequencies and missing words."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linesift.functions.text import join_tokens, to_halfwidth
 from linesift.operators.segmentation import COST_PER_NAT, CheapestCut, LongestMatch, count_han_runs
-from linesift.operators.skew import spread
 from linesift.operators.stopwords import remove_words
 from linesift.operators.vocabulary import count_words
 from linesift.session import checkpoint
@@ -44,11 +43,6 @@ def new_word_candidates(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     return counts.where(F.col("occurrences") >= MIN_NEW_WORD_USES)
 
 
-def _distinct_runs(lines: DataFrame) -> DataFrame:
-    """The corpus as distinct Han runs, stored for several passes that keep all cores busy."""
-    return spread(checkpoint(count_han_runs(lines)))
-
-
 def _count_pieces(runs: DataFrame, frequencies: DataFrame) -> DataFrame:
     """One step of hard expectation maximization: cut by ``frequencies`` and count the pieces."""
     cuts = CheapestCut.from_frequencies(frequencies).cut_han(runs, F.col("han_run"), "cut")
@@ -63,7 +57,7 @@ def relearn_frequencies(lines: DataFrame, lexicon: DataFrame, passes: int = 3) -
     """
     if passes < 1:
         raise ValueError("At least one pass is needed")
-    runs, listed = _distinct_runs(lines), word_frequencies(lexicon)
+    runs, listed = count_han_runs(lines), word_frequencies(lexicon)
     unused = lexicon.select("word", F.lit(0).alias("frequency"))
     frequencies = listed
     for _ in range(passes):
@@ -116,7 +110,7 @@ def fit_language_model(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     compete with each other in a second cut, in which the fragments of a name lose to the whole.
     Every lexicon word keeps one use in hand, so that a small corpus does not unlearn it.
     """
-    runs = _distinct_runs(lines)
+    runs = count_han_runs(lines)
     one_use_each = lexicon.select("word", F.lit(1).alias("frequency")).distinct()
 
     def smoothed(counts: DataFrame) -> DataFrame:

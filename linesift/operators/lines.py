@@ -4,6 +4,10 @@ A raw line is the column ``value``. A labeled line reads ``label<TAB>text``, wit
 Models read a line as ``message``, the list of its tokens. Other columns pass through.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
@@ -42,6 +46,21 @@ def drop_redeliveries(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(exact)
 
 
+def drop_redeliveries_in_stream(lines: DataFrame) -> DataFrame:
+    """Keep the first row of each ``line_id`` in a stream. The state holds the ids only.
+
+    Spark does not combine rows before this shuffle, so each task first thins out its own copies.
+    Otherwise a line that is delivered over and over would swamp the task that owns its id.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(ids: pa.Array) -> pa.Array:
+        return pa.array(~ids.to_pandas().duplicated())
+
+    thinned = lines.where(is_first_in_batch.asNondeterministic()("line_id"))
+    return thinned.dropDuplicates(["line_id"])
+
+
 def identify_lines(lines: DataFrame) -> DataFrame:
     """Give lines from a file a ``line_id`` that depends on neither their order nor the file layout.
 
@@ -112,8 +131,16 @@ def split_train_test(
 def first_lines(lines: DataFrame, count: int = 30) -> DataFrame:
     """The ``count`` lines with the smallest ``line_id``, for a quick look at a large input.
 
-    Only ids are shuffled. The texts come from a second scan that can skip nearly every row group.
+    One scan reads only ids, of which each task passes on its smallest. The texts come from a
+    second scan that can skip nearly every row group.
     """
-    smallest = lines.select("line_id").distinct().orderBy("line_id").limit(count)
-    last_id = smallest.agg(F.max("line_id")).first()[0]
+
+    def smallest_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        smallest = np.array([], np.int64)
+        for batch in batches:
+            smallest = np.union1d(smallest, batch["line_id"])[:count]
+        yield pa.record_batch([smallest], ["line_id"])
+
+    candidates = lines.select("line_id").mapInArrow(smallest_ids, "line_id bigint")
+    last_id = candidates.distinct().orderBy("line_id").limit(count).agg(F.max("line_id")).first()[0]
     return drop_redeliveries(lines.where(F.col("line_id") <= F.lit(last_id)))

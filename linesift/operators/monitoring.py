@@ -14,7 +14,7 @@ from linesift.operators.lines import drop_redeliveries
 
 
 def flag_rate_by_job(lines: DataFrame, flagged: DataFrame) -> DataFrame:
-    """Per job: rows delivered, distinct lines, null lines, and how many lines and texts are flagged.
+    """Per job: rows delivered, distinct lines, null lines, and flagged lines and texts.
 
     ``flagged`` is the part of ``lines`` that a model predicts abnormal.
     """

@@ -16,6 +16,7 @@ from linesift.model import ABNORMAL, LineModel
 from linesift.operators.dictionary import Dictionary
 from linesift.operators.labels import decode_label
 from linesift.operators.lines import drop_redeliveries, present, tokens_of
+from linesift.session import small_frame
 
 _VERDICT_FIELDS = ("prediction", "score", "confidence")
 _VERDICT_TYPE = "struct<prediction: double, score: double, confidence: double>"
@@ -35,6 +36,13 @@ class _BatchClassifier:
         self.is_flag = is_flag
 
     def verdicts(self, messages: pa.Array) -> list[np.ndarray]:
+        """One array per verdict field. Logs repeat themselves, so equal texts are scored once."""
+        if pa.types.is_list(messages.type):
+            return self._compute(messages)
+        texts = messages.dictionary_encode(null_encoding="encode")
+        return [values[texts.indices.to_numpy()] for values in self._compute(texts.dictionary)]
+
+    def _compute(self, messages: pa.Array) -> list[np.ndarray]:
         chances = self.network.probabilities(self.words.means(*self.words.locate(messages)))
         return [chances.argmax(axis=1), chances[:, self.is_flag].sum(axis=1), chances.max(axis=1)]
 
@@ -148,3 +156,29 @@ def compare_folded(lines: DataFrame, scorer: Scorer) -> DataFrame:
     changed = drop_redeliveries(lines.where(has_fullwidth(value)))
     raw = _with_verdict(changed.withColumn("folded", to_halfwidth(value)), scorer, "raw")
     return _with_verdict(raw, scorer, "folded", text="folded").drop("value", "folded")
+
+
+def describe_models(models: Sequence[LineModel], lines: DataFrame) -> DataFrame:
+    """One row per saved model: its tag, its shape and size, and how many of ``lines`` it flags."""
+    scorer = Scorer(*models)
+    flags = (
+        scorer.predict_with_each(present(lines, "value"), "value")
+        .groupBy("model_id")
+        .agg(F.count_if(F.col("predicted_label") == scorer.flag_label).alias("flagged_rows"))
+    )
+    facts = [
+        (
+            model.model_id,
+            model.version_tag,
+            model.labels,
+            model.network.layers,
+            model.vectors.count(),
+            len(model.network.weights),
+        )
+        for model in models
+    ]
+    schema = (
+        "model_id bigint, version_tag string, labels array<string>, layers array<int>, "
+        "word_count bigint, weight_count bigint"
+    )
+    return small_frame(lines.sparkSession, facts, schema).join(flags, "model_id", "left").fillna(0)

@@ -20,7 +20,8 @@ from linesift.functions.measures import total
 from linesift.functions.text import han_runs, no_words, to_halfwidth
 from linesift.functions.vectors import list_lengths
 from linesift.operators.dictionary import Dictionary
-from linesift.session import broadcast_limit
+from linesift.operators.skew import spread
+from linesift.session import broadcast_limit, checkpoint
 
 # Limits of a lexicon that is compiled into a regular expression.
 MAX_PATTERN_BYTES = 2**20
@@ -28,7 +29,7 @@ MAX_PATTERN_WORD_LENGTH = 64
 
 COST_PER_NAT = 1000
 
-# Outside Han text, a word is a run of Latin letters, a run of digits or one other visible character.
+# Outside Han text, a word is a run of Latin letters or of digits, or one other visible character.
 _OTHER_WORD = r"\p{IsLatin}++|[0-9]++|[^ \t\r\n]"
 _BRANCHES_PER_CHOICE = 8
 _CUT_TYPE = pa.struct([("words", pa.list_(pa.string())), ("total_cost", pa.int64())])
@@ -95,7 +96,8 @@ def _longest_of(words: list[str]) -> str:
         if rest and "" in endings:
             # An empty last alternative lets a word end here if no longer one matches.
             rest += "|"
-        branches.append(_Branch(first, first, f"{first}(?:{rest})" if "|" in rest else first + rest))
+        pattern = f"{first}(?:{rest})" if "|" in rest else first + rest
+        branches.append(_Branch(first, first, pattern))
     while len(branches) > _BRANCHES_PER_CHOICE:
         branches = [_behind_range(some) for some in batched(branches, _BRANCHES_PER_CHOICE)]
     return "|".join(branch.pattern for branch in branches)
@@ -202,9 +204,12 @@ class CheapestCut:
 
 
 def count_han_runs(lines: DataFrame) -> DataFrame:
-    """Each distinct ``han_run`` of the lines' values, with its ``occurrences``."""
+    """Each distinct ``han_run`` of the lines' values, with its ``occurrences``.
+
+    The result is stored and spread, as cutting the runs costs far more than their size suggests.
+    """
     runs = lines.select(F.explode(han_runs(F.col("value"))).alias("han_run"))
-    return runs.groupBy("han_run").agg(F.count("*").alias("occurrences"))
+    return spread(checkpoint(runs.groupBy("han_run").agg(F.count("*").alias("occurrences"))))
 
 
 def ambiguous_runs(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -215,7 +220,9 @@ def ambiguous_runs(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     run = F.col("han_run")
     mirrored = LongestMatch(lexicon.select(F.reverse("word").alias("word")))
     forward = LongestMatch(lexicon).cut(count_han_runs(lines), run, "forward_words")
-    both = mirrored.cut(forward, F.reverse(run), "backward_words").withColumn(
-        "backward_words", F.reverse(F.transform("backward_words", F.reverse))
-    )
-    return both.where(F.col("forward_words") != F.col("backward_words"))
+    both = mirrored.cut(forward, F.reverse(run), "mirrored_words")
+    backward = F.reverse(F.transform("mirrored_words", F.reverse)).alias("backward_words")
+    # Catalyst would copy both cuts into a plain filter, and so compute them twice.
+    cuts = F.array(F.struct("forward_words", backward))
+    differing = F.filter(cuts, lambda cut: cut.forward_words != cut.backward_words)
+    return both.select("han_run", "occurrences", F.inline(differing))

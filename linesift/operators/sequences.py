@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linesift.functions.measures import MICROS_PER_SECOND, period_number
 from linesift.operators.lines import drop_redeliveries
+from linesift.session import shuffle_partitions
 
 _CHUNKS_PER_PARTITION = 4
 
@@ -22,8 +23,7 @@ def chunk_bounds(lines: DataFrame) -> list[float]:
     They are quantiles, so both the size of a chunk and the number of chunks are bounded however
     the ids are spread. Finding them reads the id column only.
     """
-    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = _CHUNKS_PER_PARTITION * partitions
+    chunks = _CHUNKS_PER_PARTITION * shuffle_partitions(lines.sparkSession)
     shares = [number / chunks for number in range(1, chunks)]
     return lines.approxQuantile("line_id", shares, relativeError=0.5 / chunks)
 

@@ -5,15 +5,41 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linesift.session import checkpoint, core_count, small_frame
+from linesift.session import (
+    broadcast_limit,
+    checkpoint,
+    core_count,
+    shuffle_partitions,
+    small_frame,
+)
 
 COPIES_PER_ROW = 100_000
 
+_BYTES_PER_ID = 64
+
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small file scan. A large scan is returned unshuffled."""
-    cores = core_count(scan.sparkSession)
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    """Give every core a share of a small file scan. A large scan is returned unshuffled.
+
+    A split without a Parquet row group of its own is empty, so for a scan of about one split per
+    core the rows are counted, which reads no column.
+    """
+    cores, splits = core_count(scan.sparkSession), scan.rdd.getNumPartitions()
+    if splits > 2 * cores:
+        return scan
+    if 2 * splits > cores:
+        sizes = scan.groupBy(F.spark_partition_id()).count().toArrow()["count"].to_pylist()
+        if max(sizes, default=0) * cores <= 2 * sum(sizes):
+            return scan
+    return scan.repartition(cores)
+
+
+def keep_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer ``key`` is in ``listed``, without a shuffle if that list is short."""
+    ids = listed.select(key)
+    if ids.count() * _BYTES_PER_ID <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(ids), key, "left_semi")
+    return join_hot_keys(rows, ids, [key], "left_semi")
 
 
 def join_hot_keys(rows: DataFrame, per_key: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -46,7 +72,7 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     )
     copies = F.sequence(first, F.least(last, first + (COPIES_PER_ROW - 1)))
     return (
-        ranges.repartition(core_count(rows.sparkSession), *ranges.columns)
+        ranges.repartition(shuffle_partitions(rows.sparkSession), *ranges.columns)
         .withColumn("copy", F.explode(copies))
         .drop("_first", times)
     )

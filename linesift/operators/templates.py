@@ -69,10 +69,11 @@ def _count_support(patterns: DataFrame) -> DataFrame:
     cells = checkpoint(patterns).select("pattern_id", "group", with_start)
     support = cells.groupBy(*keys).agg(F.count("*").alias("support"))
     cell = F.when(F.col("place") > 0, F.struct("place", "token", "support"))
+    in_order = F.sort_array(F.collect_list(cell))
     return (
         join_hot_keys(cells, support, keys, "inner")
         .groupBy("pattern_id", "group")
-        .agg(F.max("support").alias("group_size"), F.sort_array(F.collect_list(cell)).alias("cells"))
+        .agg(F.max("support").alias("group_size"), in_order.alias("cells"))
     )
 
 

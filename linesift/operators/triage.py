@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -93,27 +93,28 @@ def cluster_lines(
     if clusters < 2:
         raise ValueError("At least two clusters are needed")
     once = tokenize(drop_redeliveries(lines.select("line_id", "value")))
-    embedded = checkpoint(embedder.embed(once).select("line_id", F.col("features").alias("point")))
-    features = array_to_vector(F.col("point"))
-    points = checkpoint(embedded.groupBy("point").count().select(features.alias("features"), "count"))
+    embedded = checkpoint(embedder.embed(once).select("line_id", "features"))
+    point = array_to_vector(F.col("features")).alias("point")
+    points = checkpoint(embedded.groupBy("features").count().select(point, "count"))
 
     # K-means needs as many different starting points as clusters, which distinct points ensure.
     k = min(clusters, points.count())
     if k < 2:
-        return embedded.select("line_id", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
-    k_means = KMeans(k=k, initMode="random", maxIter=40, tol=1e-3, seed=seed, weightCol="count")
-    fitted = k_means.fit(points).setPredictionCol("cluster_id")
+        one_cluster = {"cluster_id": F.lit(0), "distance": F.lit(0.0)}
+        return embedded.select("line_id").withColumns(one_cluster)
+    columns = {"featuresCol": "point", "weightCol": "count", "predictionCol": "cluster_id"}
+    fitted = KMeans(k=k, initMode="random", maxIter=40, tol=1e-3, seed=seed, **columns).fit(points)
 
     # The fitted centers lag one step behind the final assignment, so the means are taken anew.
-    mean = Summarizer.mean(F.col("features"), F.col("count"))
+    mean = Summarizer.mean(F.col("point"), F.col("count"))
     means = np.zeros((k, embedder.vector_size))
     for cluster_id, vector in fitted.transform(points).groupBy("cluster_id").agg(mean).collect():
         means[cluster_id] = vector.toArray()
 
     @F.arrow_udf("double")
-    def distance(vectors: pa.Array, cluster_ids: pa.Array) -> pa.Array:
+    def from_mean(vectors: pa.Array, cluster_ids: pa.Array) -> pa.Array:
         offsets = to_matrix(vectors, means.shape[1]) - means[cluster_ids.to_numpy()]
         return pa.array(np.linalg.norm(offsets, axis=1))
 
-    assigned = fitted.transform(embedded.withColumn("features", features))
-    return assigned.select("line_id", "cluster_id", distance("point", "cluster_id").alias("distance"))
+    distance = from_mean("features", "cluster_id").alias("distance")
+    return fitted.transform(embedded.select("*", point)).select("line_id", "cluster_id", distance)

@@ -16,6 +16,10 @@ from linesift.operators.skew import join_hot_keys, number_rows, top_per_group
 from linesift.operators.stopwords import remove_words
 from linesift.session import checkpoint
 
+# These bound a broadcast list of common tokens to about 13 MB.
+_COMMON_TOKENS = 50_000
+_COMMON_TOKEN_BYTES = 256
+
 
 def _tokens_by_day(lines: DataFrame, *columns: str) -> DataFrame:
     dated = lines.withColumn("log_day", utc_day(F.col("logged_at")))
@@ -47,9 +51,13 @@ def size_by_min_count(lines: DataFrame, min_counts: Sequence[int], vector_size:
     occurrences = F.col("occurrences")
     uses = lines.select("line_id", F.explode("message").alias("token"))
     counts = checkpoint(uses.groupBy("token").agg(F.count("*").alias("occurrences")))
-    rare = counts.where(occurrences < max(min_counts))
+    is_rare = occurrences < max(min_counts)
+    # Only rare tokens matter. Dropping the commonest ones first spares most of the shuffle.
+    common = counts.where(~is_rare & (F.octet_length("token") <= _COMMON_TOKEN_BYTES))
+    commonest = common.orderBy(occurrences.desc()).limit(_COMMON_TOKENS).select("token")
+    other_uses = uses.join(F.broadcast(commonest), "token", "left_anti")
     rarest_per_line = (
-        join_hot_keys(uses, rare, ["token"], "inner")
+        join_hot_keys(other_uses, counts.where(is_rare), ["token"], "inner")
         .groupBy("line_id")
         .agg(F.min(occurrences).alias("rarest"))
     )

@@ -58,7 +58,9 @@ def _cosine_blocks(pair: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.
         yield rows, columns, cosines
 
 
-def nearest_words(vectors: DataFrame, k: int = 5, words_per_tile: int = WORDS_PER_TILE) -> DataFrame:
+def nearest_words(
+    vectors: DataFrame, k: int = 5, words_per_tile: int = WORDS_PER_TILE
+) -> DataFrame:
     """Each word's ``k`` most similar others. Cosines equal at nine decimals go by code point."""
 
     def nearest_in_tile(pair: pa.Table) -> pa.Table:

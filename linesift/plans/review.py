@@ -5,13 +5,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesift.functions.text import without_brackets
+from linesift.functions.text import message_text, without_brackets
 from linesift.jobs import review
 from linesift.model import epoch_millis
 from linesift.operators import alerts
 from linesift.operators.scoring import Scorer
+from linesift.plans.scoring import flagged_log_lines
 from linesift.plans.workspace import RUN_TIME, Workspace
 from linesift.sources.csv_files import OUTPUT_NAME, read_messages, write_messages
+from linesift.sources.database import ALERTS
 from linesift.sources.stored_table import StoredTable
 from linesift.sources.tables import SCHEMAS, Tables
 
@@ -22,6 +24,12 @@ def _stored_alerts(tables: Tables) -> StoredTable:
     return table
 
 
+def _through_csv(tables: Tables, messages: DataFrame) -> DataFrame:
+    path = Workspace(tables).path(OUTPUT_NAME % epoch_millis(datetime.now(UTC)))
+    write_messages(messages, path)
+    return read_messages(tables.spark, path)
+
+
 def merge_missing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review table after adding the alerts it lacks, and after a rerun that adds nothing."""
     tables = Tables(spark, data_dir)
@@ -48,10 +56,20 @@ def compact_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_alerts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alert messages, as read back from one CSV file that is named after the run time."""
     tables = Tables(spark, data_dir)
-    path = Workspace(tables).path(OUTPUT_NAME % epoch_millis(datetime.now(UTC)))
     message = without_brackets(F.col("job_log_line"))
-    write_messages(tables.read("alerts").withColumn("message", message), path)
-    return read_messages(spark, path).select("message")
+    return _through_csv(tables, tables.read("alerts").withColumn("message", message))
+
+
+def sink_flagged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagged messages of all jobs together, as read back from one such CSV file."""
+    tables = Tables(spark, data_dir)
+    message = message_text(F.col("value"))
+    return _through_csv(tables, flagged_log_lines(tables).withColumn("message", message))
+
+
+def sink_alerts_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review table, as read back after loading it into a database."""
+    return Workspace(Tables(spark, data_dir)).database_with(ALERTS).read(ALERTS, split_by="job_id")
 
 
 def alert_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the queries of :mod:`linesift.plans.review` return, in DuckDB SQL."""
 
-from linesift.plans.shared_sql import DELIVERED, RUN_TIME, SCORED, alert_text, utc
+from linesift.plans.shared_sql import DELIVERED, RUN_TIME, SCORED, alert_text, message_text, utc
 
 _STORED = f"stored AS (SELECT * REPLACE ({utc('time_stamp')} AS time_stamp) FROM alerts)"
 
@@ -39,6 +39,11 @@ EXPORT_ALERTS_CSV = """
 SELECT CASE WHEN job_log_line LIKE '[%]' THEN job_log_line[2:-2] ELSE job_log_line END AS message
 FROM alerts"""
 
+SINK_FLAGGED_CSV = f"""
+WITH RECURSIVE {SCORED} SELECT {message_text("value")} AS message FROM scored_rows WHERE flagged"""
+
+SINK_ALERTS_JDBC = f"WITH {_STORED} SELECT * FROM stored"
+
 ALERT_STATUS_SUMMARY = f"""
 WITH {_STORED}
 SELECT job_id, time_stamp::DATE AS alert_day, feedback_status, count(*) AS alert_rows,

@@ -8,7 +8,8 @@ WITH RECURSIVE {SEGMENTED} SELECT line_id, words, len(words)::INT AS word_count
 SEGMENT_AMBIGUITY = f"""
 WITH RECURSIVE {FORWARD_CUTS},
 longest_to AS (
-    SELECT run, stop, min(start) AS start, arg_min(word, start) AS word FROM pieces GROUP BY run, stop
+    SELECT run, stop, min(start) AS start, arg_min(word, start) AS word
+    FROM pieces GROUP BY run, stop
 ),
 backward_steps AS (
     SELECT longest_to.* FROM longest_to JOIN runs USING (run) WHERE stop = size
@@ -30,7 +31,9 @@ FROM (SELECT line_id, unnest(words) AS word FROM content) GROUP BY word"""
 
 STOPWORD_USAGE = f"""
 WITH RECURSIVE {SEGMENTED},
-uses AS (SELECT used, count(*) AS n FROM (SELECT unnest(words) AS used FROM segmented) GROUP BY used)
+uses AS (
+    SELECT used, count(*) AS n FROM (SELECT unnest(words) AS used FROM segmented) GROUP BY used
+)
 SELECT word, count(*) AS listed_times, coalesce(max(exact.n), 0) AS removed_words,
     coalesce(max(tidy.n), 0) AS removed_if_cleaned
 FROM stop_words

@@ -45,7 +45,8 @@ SPLIT_BUCKET = "(('0x' || substr(md5('1234:' || line_id), 1, 8))::BIGINT % 100):
 NEWEST_MODEL = "(SELECT max(model_id) FROM saved_models)"
 ALL_MODELS = "(SELECT model_id FROM saved_models)"
 
-VOCABULARY = f"vocabulary AS (SELECT word, vector FROM word_vectors WHERE model_id = {NEWEST_MODEL})"
+VOCABULARY = f"""
+vocabulary AS (SELECT word, vector FROM word_vectors WHERE model_id = {NEWEST_MODEL})"""
 
 DELIVERED = f"""
 delivered AS (SELECT line_id, job_id, {utc("logged_at")} AS logged_at, value FROM log_lines),
@@ -76,7 +77,7 @@ known AS (
 embedded AS (
     SELECT messages.*, coalesce(len(vectors), 0) AS known_count, coalesce(
         list_transform(
-            list_reduce(vectors, lambda a, b: list_transform(list_zip(a, b), lambda p: p[1] + p[2])),
+            list_reduce(vectors, lambda a, b: [p[1] + p[2] FOR p IN list_zip(a, b)]),
             lambda total: total / len(message)
         ),
         repeat([0::DOUBLE], 200)
@@ -171,7 +172,8 @@ pieces AS (
 
 FORWARD_CUTS = f"""{HAN_RUNS},
 longest_from AS (
-    SELECT run, start, max(stop) AS stop, arg_max(word, stop) AS word FROM pieces GROUP BY run, start
+    SELECT run, start, max(stop) AS stop, arg_max(word, stop) AS word
+    FROM pieces GROUP BY run, start
 ),
 forward_steps AS (
     SELECT * FROM longest_from WHERE start = 0

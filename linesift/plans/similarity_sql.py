@@ -39,7 +39,8 @@ normal AS (
     WHERE label = 'ham' GROUP BY dimension
 ),
 distances AS (
-    SELECT item, sum(CASE WHEN variance > 1e-12 THEN (x - mean) ** 2 / variance ELSE 0 END) AS distance
+    SELECT item,
+        sum(CASE WHEN variance > 1e-12 THEN (x - mean) ** 2 / variance ELSE 0 END) AS distance
     FROM coordinates JOIN normal USING (dimension) GROUP BY item
 )
 SELECT job_id,
@@ -71,7 +72,8 @@ WORD_GROUPS = f"""
 WITH RECURSIVE {_COSINES},
 links AS MATERIALIZED (SELECT word, neighbor FROM cosines WHERE cosine >= 0.8),
 reached(word, source) AS (
-    SELECT word, word FROM vocabulary WHERE word NOT IN (SELECT word FROM links WHERE neighbor < word)
+    SELECT word, word FROM vocabulary
+    WHERE word NOT IN (SELECT word FROM links WHERE neighbor < word)
     UNION
     SELECT neighbor, source FROM reached JOIN links USING (word) WHERE source < neighbor
 )

@@ -1,4 +1,4 @@
-"""What the one exactly determined query of :mod:`linesift.plans.training` returns, in DuckDB SQL."""
+"""What the one exact query of :mod:`linesift.plans.training` returns, in DuckDB SQL."""
 
 from linesift.plans.shared_sql import LABELED, SPLIT_BUCKET
 

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linesift.model import TrainingConfig
 from linesift.operators import vocabulary
-from linesift.operators.lines import drop_redeliveries, parse_labeled, parse_usable, present, tokenize
+from linesift.operators.lines import (
+    drop_redeliveries,
+    parse_labeled,
+    parse_usable,
+    present,
+    tokenize,
+)
 from linesift.sources.tables import Tables
 
 MIN_COUNTS = (1, 2, 5, 10, 50, 100)
@@ -51,7 +57,7 @@ def top_unknown_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's tokens are from the training texts, which tells when to retrain."""
     tables = Tables(spark, data_dir)
-    training_lines = parse_usable(tables.read("labeled_lines"))
+    training_lines = parse_usable(tables.read_spread("labeled_lines"))
     return vocabulary.drift_by_day(_log_messages(tables, "logged_at"), training_lines)
 
 

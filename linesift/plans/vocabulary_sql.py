@@ -50,7 +50,8 @@ GROUP BY job_id"""
 
 TOP_UNKNOWN_TOKENS = f"""
 WITH {_LOGGED}, {VOCABULARY}
-SELECT log_day, row_number() OVER (PARTITION BY log_day ORDER BY count(*) DESC, token)::INT AS place,
+SELECT log_day,
+    row_number() OVER (PARTITION BY log_day ORDER BY count(*) DESC, token)::INT AS place,
     token, count(*) AS occurrences, count(DISTINCT job_id) AS job_count
 FROM logged ANTI JOIN vocabulary ON word = token
 WHERE log_day IS NOT NULL GROUP BY log_day, token QUALIFY place <= 20"""

@@ -12,7 +12,7 @@ RUN_TIME = datetime(2025, 4, 1, tzinfo=UTC)
 
 
 class Workspace:
-    """A fresh scratch folder with a database in it, so that a query can run a job from end to end."""
+    """A fresh scratch folder with a database in it, where a query can run a whole job."""
 
     def __init__(self, tables: Tables):
         self.tables = tables

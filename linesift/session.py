@@ -1,18 +1,25 @@
 """What the library reads from the caller's Spark session."""
 
 import tempfile
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 BROADCAST_LIMIT = "spark.linesift.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 256 * 2**20
 
+_MAX_CONCURRENT_STEPS = 4
+_SETTINGS_LOCK = RLock()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
@@ -25,22 +32,38 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges small ones."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that a word list or vector table may take and still be sent to every task."""
     return int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 @contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those ``defaults`` that the session has no value for."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
+def temporary_settings(
+    spark: SparkSession, defaults: Mapping[str, str], overrides: Mapping[str, str] | None = None
+) -> Iterator[None]:
+    """For a short block, apply ``overrides`` and the ``defaults`` that the session leaves open."""
+    with _SETTINGS_LOCK:
+        values = {key: spark.conf.get(key, value) for key, value in defaults.items()}
+        values.update(overrides or {})
+        before = {key: spark.conf.get(key, None) for key in values}
+        try:
+            _apply_settings(spark, values)
+            yield
+        finally:
+            _apply_settings(spark, before)
+
+
+def _apply_settings(spark: SparkSession, values: Mapping[str, str | None]) -> None:
+    for key, value in values.items():
+        if value is None:
             spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,6 +89,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def side_by_side[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent chains of Spark jobs at once, so that one fills the gaps of another."""
+    with ThreadPoolExecutor(_MAX_CONCURRENT_STEPS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A DataFrame of a few rows that can be read without starting a Python worker."""
     fields = StructType.fromDDL(schema)

@@ -1,11 +1,15 @@
 """The database that holds alerts, model metrics, output manifests and the training job list."""
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol
+from uuid import uuid4
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject, is_instance_of
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,45 +32,68 @@ class Database(Protocol):
         """The rows of ``table``. ``split_by`` names an integer column to read ranges of at once."""
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add ``rows`` to ``table``, creating it if needed. A failed write raises."""
+        """Add each of ``rows`` to ``table`` once, creating it if needed. A failed write raises."""
 
 
 @dataclass(frozen=True)
 class JdbcDatabase:
-    """A relational database. ``options`` are those of Spark's JDBC source, such as ``user``.
+    """A relational database.
 
-    Each task inserts its rows in batches within one transaction, so a lost task leaves nothing
-    behind. Only a task lost between its commit and its report stores its rows twice.
+    ``options`` are those of Spark's JDBC source, such as ``user``. ``table_names`` gives the
+    database's own name for a table where that differs from the library's.
     """
 
     spark: SparkSession
     url: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    table_names: Mapping[str, str] = field(default_factory=dict)
     max_connections: int = 8
     batch_rows: int = 5000
 
     def has_table(self, table: str) -> bool:
         try:
-            return bool(self._load(dbtable=table).columns)
+            return bool(self.read(table).columns)
         except Py4JJavaError as error:
             if self._means_not_found(error.java_exception):
                 return False
             raise
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
+        table = self.table_names.get(table, table)
         ranges = self._ranges(table, split_by) if split_by else {}
         return self._load(dbtable=table, fetchsize=self.batch_rows, **ranges)
 
     def append(self, table: str, rows: DataFrame) -> None:
+        """Add all of ``rows`` or none, and none twice even if executors are lost.
+
+        Tasks insert into a staging table, each attempt in one transaction and under its own
+        number. A single statement then copies the rows of one attempt per task.
+        """
+        table = self.table_names.get(table, table)
+        if not self.has_table(table):
+            self._insert(table, rows.limit(0))
+        staging = f"{table}_{uuid4().hex[:12]}"
+        columns = ", ".join(map(self._quoted, rows.columns))
+        task, attempt = self._quoted("task_number"), self._quoted("attempt_number")
         # The writer's own limit on connections would also narrow the work that produces the rows.
-        writer = rows.repartition(self.max_connections).write.format("jdbc").mode("append")
-        writer = writer.options(url=self.url, dbtable=table, batchsize=self.batch_rows)
-        writer.options(**self.options).save()
+        numbered = _with_task_and_attempt(rows.repartition(self.max_connections))
+        try:
+            self._insert(staging, numbered)
+            self._execute(
+                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging} "
+                f"WHERE {attempt} IN (SELECT MAX({attempt}) FROM {staging} GROUP BY {task})"
+            )
+        finally:
+            if self.has_table(staging):
+                self._execute(f"DROP TABLE {staging}")
 
     @property
     def _dialect(self) -> JavaObject:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
+    def _quoted(self, column: str) -> str:
+        return self._dialect.quoteIdentifier(column)
+
     def _means_not_found(self, error: JavaObject | None) -> bool:
         if error is None:
             return False
@@ -75,11 +102,21 @@ class JdbcDatabase:
         return self._means_not_found(error.getCause())
 
     def _load(self, **options: str | int) -> DataFrame:
-        reader = self.spark.read.format("jdbc").options(url=self.url, **options)
-        return reader.options(**self.options).load()
+        return self.spark.read.load(format="jdbc", url=self.url, **(options | self.options))
+
+    def _insert(self, table: str, rows: DataFrame) -> None:
+        options = {"dbtable": table, "batchsize": self.batch_rows, **self.options}
+        rows.write.save(format="jdbc", mode="append", url=self.url, **options)
+
+    def _execute(self, statement: str) -> None:
+        properties = self.spark._jvm.java.util.Properties()
+        properties.putAll(dict(self.options))
+        connect = self.spark._jvm.java.sql.DriverManager.getConnection
+        with closing(connect(self.url, properties)) as connection:
+            connection.createStatement().executeUpdate(statement)
 
     def _ranges(self, table: str, column: str) -> dict[str, str | int]:
-        quoted = self._dialect.quoteIdentifier(column)
+        quoted = self._quoted(column)
         bounds = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}"
         lowest, highest = self._load(query=bounds).first()
         if lowest is None:
@@ -92,31 +129,47 @@ class JdbcDatabase:
         }
 
 
+def _with_task_and_attempt(rows: DataFrame) -> DataFrame:
+    @F.arrow_udf("bigint")
+    def attempt_of(tasks: pa.Array) -> pa.Array:
+        return pa.repeat(TaskContext.get().taskAttemptId(), len(tasks))
+
+    with_task = rows.withColumn("task_number", F.spark_partition_id())
+    return with_task.withColumn("attempt_number", attempt_of.asNondeterministic()("task_number"))
+
+
 @dataclass(frozen=True)
 class ParquetDatabase:
     """A warehouse folder with one Parquet table per name, for volumes beyond a database server."""
 
     spark: SparkSession
     root: str
+    table_names: Mapping[str, str] = field(default_factory=dict)
 
     def has_table(self, table: str) -> bool:
-        names = Folder(self.spark, f"{self.root}/{table}").names()
+        names = Folder(self.spark, self._path(table)).names()
         return any(not name.startswith(("_", ".")) for name in names)
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{table}")
+        return self.spark.read.parquet(self._path(table))
 
     def append(self, table: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(f"{self.root}/{table}")
+        rows.write.mode("append").parquet(self._path(table))
+
+    def _path(self, table: str) -> str:
+        return f"{self.root}/{self.table_names.get(table, table)}"
 
 
 def open_database(
-    spark: SparkSession, location: str, options: Mapping[str, str] | None = None
+    spark: SparkSession,
+    location: str,
+    options: Mapping[str, str] | None = None,
+    table_names: Mapping[str, str] | None = None,
 ) -> Database:
     """The database at a JDBC URL, or else in a warehouse folder."""
     if location.startswith("jdbc:"):
-        return JdbcDatabase(spark, location, options or {})
-    return ParquetDatabase(spark, location)
+        return JdbcDatabase(spark, location, options or {}, table_names or {})
+    return ParquetDatabase(spark, location, table_names or {})
 
 
 def embedded_location(spark: SparkSession, folder: str) -> str:
@@ -126,12 +179,15 @@ def embedded_location(spark: SparkSession, folder: str) -> str:
     one, so a cluster gets a warehouse folder instead.
     """
     uri = Folder(spark, f"{folder}/database").uri()
-    if is_local(spark) and uri.startswith("file:"):
-        return f"jdbc:derby:{uri.removeprefix('file:')};create=true"
-    return uri
+    if not is_local(spark) or not uri.startswith("file:"):
+        return uri
+    path = uri.removeprefix("file:")
+    # Derby would otherwise leave its log in the working directory.
+    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{path}.log")
+    return f"jdbc:derby:{path};create=true"
 
 
-def read_train_jobs(database: Database, table: str = TRAIN_JOBS) -> DataFrame:
+def read_train_jobs(database: Database) -> DataFrame:
     """The ``id``, ``name`` and ``status`` of every training job, all as strings."""
-    jobs = database.read(table, split_by="id")
+    jobs = database.read(TRAIN_JOBS, split_by="id")
     return jobs.select(*(F.col(name).cast("string") for name in ("id", "name", "status")))

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from linesift.session import core_count, default_settings, shared_folder
+from linesift.session import core_count, shared_folder, temporary_settings
 
 _MARKER = re.compile(r"(?P<name>(?P<number>\d+)-(?P<kind>[a-z]+)-[0-9a-f]+)\.done")
 
@@ -42,10 +42,6 @@ class Folder:
         entries = self._file_system.listStatus(self._hadoop_path)
         return [entry.getPath().getName() for entry in entries]
 
-    def touch(self, name: str) -> None:
-        """Create an empty file in the folder."""
-        self._file_system.create((self / name)._hadoop_path, False).close()
-
     def move_to(self, target: "Folder") -> None:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not move {self.path} to {target.path}")
@@ -55,11 +51,16 @@ class OwnFolder(Folder):
     """A folder that this run creates under a unique name: the only kind that it ever removes."""
 
     def __init__(self, parent: Folder, prefix: str):
-        self.name = f"{prefix}-{uuid4().hex}"
-        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid4().hex}")
         self.create()
 
+    def mark_done(self) -> None:
+        """Put an empty marker file beside the folder."""
+        self._file_system.create(self._hadoop_path.suffix(".done"), False).close()
+
     def remove(self) -> None:
+        """Remove the folder, and before that its marker."""
+        self._file_system.delete(self._hadoop_path.suffix(".done"), False)
         self._file_system.delete(self._hadoop_path, True)
 
     def remove_on_exit(self) -> None:
@@ -76,7 +77,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block, a reader lists many folders in one wave of tasks, not in a task each."""
     parallelism = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return default_settings(spark, {parallelism: str(core_count(spark))})
+    return temporary_settings(spark, {parallelism: str(core_count(spark))})
 
 
 @dataclass(frozen=True, order=True)
@@ -117,7 +118,7 @@ class Versions:
         """Let ``write`` fill a new, empty folder, and then make that folder visible."""
         folder = OwnFolder(self.root, f"{number:010d}-{kind}")
         write(folder.path)
-        self.root.touch(f"{folder.name}.done")
+        folder.mark_done()
         self._published.append(folder)
 
     def remove_own_superseded(self) -> None:

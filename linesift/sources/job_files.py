@@ -85,7 +85,7 @@ def _write_file(file_system: fs.FileSystem, folder: str, name: str, texts: Itera
     file_system.create_dir(folder)
     with file_system.open_output_stream(hidden_file) as stream:
         for text in texts:
-            # Readers drop a mark at the start of a file, so one that belongs to the text is doubled.
+            # Readers drop a mark at the start of a file, so one that is text is doubled.
             if stream.tell() == 0 and text.startswith(BYTE_ORDER_MARK):
                 stream.write(BYTE_ORDER_MARK.encode())
             stream.write(text.encode())

@@ -48,7 +48,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from :meth:`read`."""
-        number = self._number_for(batch_id)
+        number = _number_for(batch_id, self._live_versions())
         if number is not None:
             self._publish(self._stamp(rows, number), number, _WHOLE)
 
@@ -58,24 +58,19 @@ class StoredTable:
         A ``batch_id`` that is already stored changes nothing, so this is an exactly-once function
         for ``foreachBatch``.
         """
-        number = self._number_for(batch_id)
+        versions = self._live_versions()
+        number = _number_for(batch_id, versions)
         if number is None:
             # A stream's stateful operators commit only if their output is consumed.
             rows.write.format("noop").mode("append").save()
             return
-        change, versions = self._stamp(rows, number), self._live_versions()
+        change = self._stamp(rows, number)
         if self.keys and len(versions) > self.max_changes:
             merged = self._latest_per_key(self._scan(versions).unionByName(change))
             self._publish(merged.where(~F.col(DELETED)), number, _WHOLE)
         else:
             self._publish(change, number, _CHANGE)
 
-    def _number_for(self, batch_id: int | None) -> int | None:
-        upcoming = self._versions.next_number()
-        if batch_id is None:
-            return upcoming
-        return batch_id if batch_id >= upcoming else None
-
     def _live_versions(self) -> list[Version]:
         versions = self._versions.complete()
         start = max((v.number for v in versions if v.kind == _WHOLE), default=0)
@@ -99,3 +94,11 @@ class StoredTable:
 
     def _publish(self, rows: DataFrame, number: int, kind: str) -> None:
         self._versions.publish(number, kind, rows.write.mode("append").parquet)
+
+
+def _number_for(batch_id: int | None, versions: list[Version]) -> int | None:
+    """The number of the next version, or None if ``batch_id`` is stored already."""
+    upcoming = versions[-1].number + 1 if versions else 0
+    if batch_id is None:
+        return upcoming
+    return batch_id if batch_id >= upcoming else None

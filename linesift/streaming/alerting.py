@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linesift.functions.measures import utc_hour
 from linesift.operators.alerts import NO_FEEDBACK, with_alert_text
-from linesift.operators.lines import present
+from linesift.operators.lines import drop_redeliveries_in_stream, present
 from linesift.operators.scoring import Scorer
 from linesift.operators.sequences import incident_fragments, unite_incidents
 from linesift.session import checkpoint
@@ -27,15 +27,14 @@ ALERT_SCHEMA = (
 
 def _newly_flagged(run: StreamRun, lines: DataFrame, scorer: Scorer) -> DataFrame:
     """Scoring comes first, so that only the ids of flagged lines are shuffled and remembered."""
-    return run.apply("flagging", lines, scorer.flagged).dropDuplicates(["line_id"])
+    return drop_redeliveries_in_stream(run.apply("flagging", lines, scorer.flagged))
 
 
 def store_alerts(run: StreamRun, lines: DataFrame, scorer: Scorer, path: str) -> None:
     """Append one alert per flagged line to the Parquet folder ``path``."""
-    alerts = with_alert_text(_newly_flagged(run, lines, scorer)).select(
-        "line_id", "job_id", "job_log_line", "logged_at", F.lit(NO_FEEDBACK).alias("feedback_status")
-    )
-    run.append("alerts", alerts, path)
+    flagged = with_alert_text(_newly_flagged(run, lines, scorer))
+    alerts = flagged.select("line_id", "job_id", "job_log_line", "logged_at")
+    run.append("alerts", alerts.withColumn("feedback_status", F.lit(NO_FEEDBACK)), path)
 
 
 def hourly_alert_table(spark: SparkSession, path: str) -> StoredTable:

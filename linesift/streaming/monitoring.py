@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesift.operators.evaluation import confusion_counts
-from linesift.operators.lines import find_bad_lines, is_well_formed, parse_labeled, present, tokenize
+from linesift.operators.lines import (
+    drop_redeliveries_in_stream,
+    find_bad_lines,
+    is_well_formed,
+    parse_labeled,
+    present,
+    tokenize,
+)
 from linesift.operators.scoring import Scorer
 from linesift.operators.stopwords import remove_words
 from linesift.sources.stored_table import StoredTable
@@ -31,8 +38,7 @@ def count_flag_windows(
     """Count each job's distinct lines and flagged lines in sliding windows of ``logged_at``."""
     scored = run.apply("scoring", present(lines, "logged_at"), scorer.score)
     counts = (
-        scored.select("line_id", "job_id", "logged_at", "flagged")
-        .dropDuplicates(["line_id"])
+        drop_redeliveries_in_stream(scored.select("line_id", "job_id", "logged_at", "flagged"))
         .groupBy("job_id", F.window("logged_at", length, slide)["start"].alias("window_start"))
         .agg(F.count("*").alias("line_count"), F.count_if("flagged").alias("flagged_lines"))
         .withColumn("flag_rate", F.col("flagged_lines") / F.col("line_count"))

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linesift.session import shuffle_partitions
 from linesift.sources.folders import Folder
 from linesift.streaming.run import StreamRun
 
@@ -19,6 +20,8 @@ class Replay:
     def __init__(self, table: DataFrame, path: str, deliveries: int = 3):
         self.spark = table.sparkSession
         self.path = path
+        # Every state partition costs each batch a commit, so a small table gets few of them.
+        self._partitions = min(2 * table.rdd.getNumPartitions(), shuffle_partitions(self.spark))
         self._inbox = Folder(self.spark, f"{path}/inbox")
         self._inbox.create()
         reader = self.spark.readStream.schema(table.schema)
@@ -41,7 +44,7 @@ class Replay:
 
     def new_run(self, interval: str | None = None) -> StreamRun:
         """A run that continues where the last run of this replay stopped."""
-        return StreamRun(self.spark, f"{self.path}/progress", interval)
+        return StreamRun(self.spark, f"{self.path}/progress", interval, self._partitions)
 
     def feed(self, job: Callable[[StreamRun, DataFrame], None]) -> None:
         """Run ``job`` over the whole table, stopping after each delivery and restarting it."""

@@ -7,10 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linesift.operators.dictionary import TooLargeForStream
-from linesift.session import core_count, default_settings
+from linesift.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_settings
 from linesift.sources.folders import Folder, OwnFolder
 from linesift.sources.stored_table import StoredTable
 
+# Late lines always count, so state never expires and has to live on disk, not on the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamRun:
     """One run of a streaming job, from a start or restart to a stop. Use it in a ``with`` block.
@@ -18,12 +26,20 @@ class StreamRun:
     Progress and state are kept under ``path``, and a new run on the same path continues from
     there. Without an ``interval``, the block ends when everything that has arrived is processed.
     With one, such as ``"30 seconds"``, the queries poll for input until the block is left.
+    The first run fixes the number of ``state_partitions`` for good.
     """
 
-    def __init__(self, spark: SparkSession, path: str, interval: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        interval: str | None = None,
+        state_partitions: int | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.interval = interval
+        self.state_partitions = state_partitions or shuffle_partitions(spark)
         self.queries: list[StreamingQuery] = []
 
     def __enter__(self) -> Self:
@@ -49,7 +65,9 @@ class StreamRun:
         """Start a query whose checkpoint is kept under ``name``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.path}/{name}").trigger(**trigger)
-        with default_settings(self.spark, _state_settings(self.spark)):
+        partitions = {SHUFFLE_PARTITIONS: str(self.state_partitions)}
+        # A query copies the session's settings when it starts.
+        with temporary_settings(self.spark, _STATE_DEFAULTS, overrides=partitions):
             self.queries.append(writer.start())
 
     def append(self, name: str, rows: DataFrame, path: str) -> None:
@@ -91,18 +109,3 @@ class StreamRun:
             self.catch_up()
         schema = transform(self.spark.createDataFrame([], stream.schema)).schema
         return self.spark.readStream.schema(schema).parquet(finished.path, recursiveFileLookup=True)
-
-
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Defaults for a starting query, which keeps its own copy of the session's settings.
-
-    Late lines always count, so state never expires and has to live on disk, not on the heap.
-    """
-    store = "spark.sql.streaming.stateStore"
-    return {
-        f"{store}.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(core_count(spark)),
-    }

@@ -10,20 +10,21 @@ from tests.helpers import NO_BROADCASTS, settings
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     """A session in a zone with a half-hour offset, so that anything not in UTC shows."""
-    derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        # On inputs this small, optimizing compilation and call-site capture only cost time.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1")
+        .config("spark.driver.defaultJavaOptions", "-XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "10")
         .getOrCreate()
     )
-    session._jvm.System.setProperty("derby.stream.error.file", str(derby_log))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

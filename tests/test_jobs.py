@@ -91,7 +91,8 @@ def test_a_trained_model_is_saved_recorded_and_used(spark, command, database, tm
 
     model = ModelStore(spark, f"{tmp_path}/model").load()
     assert (model.labels, model.network.layers) == (("spam", "ham"), (200, 80, 5, 2))
-    assert (report.usable_lines, report.rejected_lines, report.accuracy_pct) == (100, 0, "100.0000%")
+    assert (report.usable_lines, report.rejected_lines) == (100, 0)
+    assert report.accuracy_pct == "100.0000%"
     assert tuples(database.read("model_metrics")) == [(7, 1.0, "0")]
     assert tuples(database.read("alerts")) == [(8, "[ERROR, disk, full]", NOW, 0)]
 

@@ -53,7 +53,8 @@ def test_decoding_undoes_encoding(spark):
 
 
 def test_word_removal_is_exact_and_keeps_order_and_repeats(spark, either_lookup):
-    lists = numbered(spark, [["The", "the", "x", "", "x", "a "], [], ["the"]], "words array<string>")
+    values = [["The", "the", "x", "", "x", "a "], [], ["the"]]
+    lists = numbered(spark, values, "words array<string>")
     kept = remove_words(lists, "words", word_list(spark, ["the", "the", "", "a"]))
     assert in_order(kept, "words") == [["The", "x", "x", "a "], [], []]
 
@@ -66,6 +67,7 @@ def test_a_short_stop_list_stays_in_the_jvm(odd):
 
 def test_a_long_stop_list_needs_no_shuffle(spark):
     listed = spark.range(10_000).select(F.col("id").cast("string").alias("word"))
-    kept = remove_words(numbered(spark, [["7", "x", "10000"]], "words array<string>"), "words", listed)
+    lists = numbered(spark, [["7", "x", "10000"]], "words array<string>")
+    kept = remove_words(lists, "words", listed)
     assert in_order(kept, "words") == [["x", "10000"]]
     assert "Exchange" not in physical_plan(kept)

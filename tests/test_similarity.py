@@ -45,12 +45,10 @@ def cosines_of(words: dict[str, np.ndarray]) -> dict[str, dict[str, float]]:
 
 @pytest.mark.parametrize("words_per_tile", [9, 1000])
 def test_neighbors_do_not_depend_on_the_tiling(spark, grid_words, words_per_tile):
-    expected = [
-        (word, place, neighbor)
-        for word, cosines in cosines_of(grid_words).items()
-        for place, neighbor in enumerate(sorted(cosines, key=lambda b: (-round(cosines[b], 9), b)), 1)
-        if place <= 5
-    ]
+    expected = []
+    for word, cosines in cosines_of(grid_words).items():
+        ranked = sorted((-round(cosine, 9), other) for other, cosine in cosines.items())
+        expected += [(word, place, other) for place, (_, other) in enumerate(ranked[:5], 1)]
     vectors = small_frame(spark, grid_words.items(), "word string, vector array<double>")
     nearest = word_similarity.nearest_words(vectors, words_per_tile=words_per_tile)
     assert tuples(nearest, "word", "place", "neighbor") == sorted(expected)
@@ -80,7 +78,8 @@ def shortfalls(data_dir: str, texts: dict[int, str], matches: list) -> np.ndarra
     assert sorted(match.line_id for match in matches) == sorted(lines)
     for match in matches:
         assert match.example_label == labeled[match.example_id][0]
-        assert match.cosine == pytest.approx(lines[match.line_id] @ examples[match.example_id], 1e-9)
+        true_cosine = lines[match.line_id] @ examples[match.example_id]
+        assert match.cosine == pytest.approx(true_cosine, 1e-9)
     candidates = np.array(list(examples.values()))
     return np.array([(candidates @ lines[m.line_id]).max() - m.cosine for m in matches])
 

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from linesift import session
 from linesift.session import small_frame
 from linesift.sources import csv_files, text_files
-from linesift.sources.database import JdbcDatabase, ParquetDatabase, embedded_location, open_database
+from linesift.sources.database import (
+    JdbcDatabase,
+    ParquetDatabase,
+    embedded_location,
+    open_database,
+)
 from linesift.sources.folders import scratch_path
 from linesift.sources.model_store import ModelNotFound, ModelStore, save_version
 from linesift.sources.stored_table import DELETED, StoredTable
@@ -59,6 +64,14 @@ def test_csv_quotes_only_where_needed(spark, tmp_path):
     assert (header, sorted(records)) == ("message", [r'"a, \"b\", c"', "ok"])
 
 
+def test_every_short_message_survives_a_job_output(spark, tmp_path):
+    values = ["".join(each) for n in range(4) for each in product('a ,"\\\t#', repeat=n)]
+    messages = small_frame(spark, [(7, value) for value in values], "job_id bigint, message string")
+    csv_files.write_job_outputs(messages.select("job_id").distinct(), messages, str(tmp_path))
+    stored = csv_files.read_job_outputs(spark, str(tmp_path))
+    assert tuples(stored) == sorted(("test7.csv", value) for value in values)
+
+
 @pytest.fixture(params=["jdbc", "parquet"])
 def database(request, spark, tmp_path):
     is_jdbc = request.param == "jdbc"
@@ -76,9 +89,26 @@ def test_a_database_appends_and_reads_in_ranges(odd, database):
     assert tuples(database.read("alerts", split_by="job_id")) == tuples(alerts.union(alerts))
 
 
-def test_a_failed_append_raises(spark, database):
+def test_a_failed_append_raises_and_adds_nothing(spark, database):
+    database.append("notes", numbered(spark, ["first"]))
+    rows = spark.range(99).selectExpr("id line_id", f"if(id = 98, {FAILING_COLUMN}, 'ok') value")
     with pytest.raises(PySparkException, match="made to fail"):
-        database.append("alerts", spark.range(1).selectExpr(f"{FAILING_COLUMN} as text"))
+        database.append("notes", rows)
+    assert tuples(database.read("notes")) == [(0, "first")]
+
+
+def test_rows_that_a_task_committed_twice_are_appended_once(spark, tmp_path):
+    class EveryTaskRetried(JdbcDatabase):
+        def _insert(self, table, rows):
+            super()._insert(table, rows)
+            super()._insert(table, rows)
+
+    url, rows = embedded_location(spark, tmp_path), spark.range(40).selectExpr("id % 3 as number")
+    EveryTaskRetried(spark, url, table_names={"alerts": "our_alerts"}).append("alerts", rows)
+    database = JdbcDatabase(spark, url)
+    assert tuples(database.read("our_alerts")) == tuples(rows)
+    user_tables = database.read("sys.systables").where("tabletype = 'T'")
+    assert tuples(user_tables, "tablename") == [("OUR_ALERTS",)]
 
 
 def test_an_unreachable_database_is_not_mistaken_for_an_empty_one(spark, tmp_path):

@@ -35,7 +35,8 @@ def test_planted_templates_are_recovered(spark):
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
 def test_template_and_parameters_give_back_each_flagged_line(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    flagged, texts_by_template = brute_force.NewestModel(data_dir).flagged(data_dir), defaultdict(set)
+    flagged = brute_force.NewestModel(data_dir).flagged(data_dir)
+    texts_by_template = defaultdict(set)
     mined = mine_line_templates(spark, data_dir).collect()
     assert sorted(row.line_id for row in mined) == sorted(flagged)
     for row in mined:

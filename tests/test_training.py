@@ -103,11 +103,11 @@ def test_the_better_shape_is_marked_best(spark, medium_dir):
 
 def test_each_large_enough_job_gets_its_own_classifier(spark, medium_dir):
     job_of = {row["line_id"]: row["job_id"] for row in table_rows(medium_dir, "labeled_lines")}
-    held_out, training_labels = brute_force.held_out(medium_dir), defaultdict(list)
+    held_out, labels_by_job = brute_force.held_out(medium_dir), defaultdict(list)
     for line_id, (label, _) in brute_force.labeled(medium_dir).items():
         if line_id not in held_out:
-            training_labels[job_of[line_id]].append(label)
-    trained = {job for job, seen in training_labels.items() if len(seen) >= 50 and len({*seen}) == 2}
+            labels_by_job[job_of[line_id]].append(label)
+    trained = {job for job, seen in labels_by_job.items() if len(seen) >= 50 and len({*seen}) == 2}
 
     predictions = jobs.train_per_job(spark, medium_dir).collect()
     assert sorted(row.line_id for row in predictions) == sorted(
