@@ -5,13 +5,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linesift.session import (
-    broadcast_limit,
-    checkpoint,
-    core_count,
-    shuffle_partitions,
-    small_frame,
-)
+from linesift.session import broadcast_limit, checkpoint, core_count, small_frame
 
 COPIES_PER_ROW = 100_000
 
@@ -72,7 +66,7 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     )
     copies = F.sequence(first, F.least(last, first + (COPIES_PER_ROW - 1)))
     return (
-        ranges.repartition(shuffle_partitions(rows.sparkSession), *ranges.columns)
+        ranges.repartition(core_count(rows.sparkSession), *ranges.columns)
         .withColumn("copy", F.explode(copies))
         .drop("_first", times)
     )

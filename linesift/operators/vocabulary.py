@@ -20,6 +20,8 @@ from linesift.session import checkpoint
 _COMMON_TOKENS = 50_000
 _COMMON_TOKEN_BYTES = 256
 
+_SKETCH_MERGE_GROUPS = 1024
+
 
 def _tokens_by_day(lines: DataFrame, *columns: str) -> DataFrame:
     dated = lines.withColumn("log_day", utc_day(F.col("logged_at")))
@@ -162,6 +164,11 @@ def drift_by_day(lines: DataFrame, training_lines: DataFrame) -> DataFrame:
     )
 
 
+def _merge_group() -> Column:
+    """Sketches are merged in two steps, so that no task has to merge those of all partitions."""
+    return (F.spark_partition_id() % _SKETCH_MERGE_GROUPS).alias("merge_group")
+
+
 def estimate_growth_by_day(lines: DataFrame) -> DataFrame:
     """Estimated distinct tokens per UTC day and up to that day, with a standard error near 0.6%.
 
@@ -172,8 +179,10 @@ def estimate_growth_by_day(lines: DataFrame) -> DataFrame:
     so_far = F.hll_union_agg("sketch").over(Window.orderBy("log_day"))
     return (
         _tokens_by_day(lines)
-        .groupBy("log_day")
+        .groupBy("log_day", _merge_group())
         .agg(sketch.alias("sketch"))
+        .groupBy("log_day")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
         .select(
             "log_day",
             F.hll_sketch_estimate("sketch").alias("day_words"),
@@ -189,10 +198,13 @@ def estimate_frequent_tokens(lines: DataFrame, min_share: float = 0.001) -> Data
     slots, which are chosen to keep that under a quarter of ``min_share``.
     """
     slots, reported = ceil(16 / min_share), ceil(2 / min_share)
-    top = F.call_function("approx_top_k", F.col("token"), F.lit(reported), F.lit(slots))
+    sketch = F.expr(f"approx_top_k_accumulate(token, {slots})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {slots}), {reported})")
     return (
         lines.select(F.explode("message").alias("token"))
-        .agg(top.alias("top"), F.count("*").alias("total_tokens"))
+        .groupBy(_merge_group())
+        .agg(sketch.alias("sketch"), F.count("*").alias("tokens"))
+        .agg(top.alias("top"), F.sum("tokens").alias("total_tokens"))
         .select(F.inline("top").alias("token", "estimated_count"), "total_tokens")
         .where(F.col("estimated_count") >= F.col("total_tokens") * (0.75 * min_share))
     )

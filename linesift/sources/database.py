@@ -75,8 +75,8 @@ class JdbcDatabase:
         staging = f"{table}_{uuid4().hex[:12]}"
         columns = ", ".join(map(self._quoted, rows.columns))
         task, attempt = self._quoted("task_number"), self._quoted("attempt_number")
-        # The writer's own limit on connections would also narrow the work that produces the rows.
-        numbered = _with_task_and_attempt(rows.repartition(self.max_connections))
+        # Without the shuffle, the limit on connections would also narrow the work before it.
+        numbered = _with_task_and_attempt(rows.hint("rebalance").coalesce(self.max_connections))
         try:
             self._insert(staging, numbered)
             self._execute(

@@ -59,6 +59,8 @@ class StreamRun:
             if self.interval is None:
                 query.awaitTermination()
             else:
+                # The first wait can be ended by a poll that began before the latest input came.
+                query.processAllAvailable()
                 query.processAllAvailable()
 
     def start(self, name: str, writer: DataStreamWriter) -> None:
