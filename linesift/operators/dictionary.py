@@ -14,7 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from linesift.functions.measures import total
 from linesift.session import broadcast_limit, checkpoint
 
-BLOCK_ROWS = 20_000
+# Larger blocks share more words, and so move fewer entries, but take more memory in a task.
+BLOCK_ROWS = 50_000
 
 # What a Python string and its slot in a dict take beyond the characters themselves.
 _ENTRY_OVERHEAD_BYTES = 128

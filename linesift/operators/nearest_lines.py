@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from linesift.functions.vectors import from_bytes, to_bytes, to_lists, unit_rows
 from linesift.operators.embedding import Embedder
-from linesift.operators.skew import spread
+from linesift.operators.lines import drop_redeliveries, tokenize
+from linesift.operators.skew import join_hot_keys, spread
 from linesift.session import checkpoint
 
 # This bounds the broadcast centers, to 52 MB at 200 dimensions, and the broadcast cell sizes.
@@ -38,24 +39,25 @@ class SearchConfig:
 def nearest_examples(
     lines: DataFrame, labeled: DataFrame, embedder: Embedder, config: SearchConfig = SearchConfig()
 ) -> DataFrame:
-    """For each line, a labeled line whose message vector has nearly the greatest cosine with it.
+    """For each raw line, a ``labeled`` line whose vector has nearly the greatest cosine with it.
 
-    Both inputs have ``line_id`` and ``message``. Lines with a zero vector have no direction and
-    are left out. The ``cosine`` returned is exact for the pair.
+    Lines with a zero vector have no direction and are left out. The ``cosine`` returned is exact
+    for the pair. Each distinct text is searched for once, among examples of distinct directions.
     """
     example = F.min(F.struct("line_id", "label")).alias("example")
     examples = checkpoint(_with_direction(labeled, embedder).groupBy("direction").agg(example))
     centers = _fit_centers(examples, embedder.vector_size, config.seed)
     homes = checkpoint(_with_cells(spread(examples), centers, 1))
-    queries = _with_direction(lines, embedder).select("line_id", "direction")
-    visits = checkpoint(_with_cells(queries, centers, config.probes))
+
+    once = checkpoint(drop_redeliveries(lines.select("line_id", "value")))
+    queries = _with_direction(tokenize(once.select("value").distinct()), embedder)
+    visits = checkpoint(_with_cells(queries.drop("message"), centers, config.probes))
 
     matches = _match_within_cells(visits, homes, config.rows_per_task)
-    best = F.max(F.struct("cosine", F.bitwise_not("example_id"), "example_id", "example_label"))
-    return (
-        matches.groupBy("line_id")
-        .agg(best.alias("best"))
-        .select("line_id", "best.example_id", "best.example_label", "best.cosine")
+    ranked = F.struct(-F.col("cosine"), "example_id", "example_label", "cosine")
+    best = matches.groupBy("value").agg(F.min(ranked).alias("best"))
+    return join_hot_keys(once, best, ["value"], "inner").select(
+        "line_id", "best.example_id", "best.example_label", "best.cosine"
     )
 
 
@@ -119,9 +121,9 @@ def _match_within_cells(visits: DataFrame, homes: DataFrame, rows_per_task: int)
     grid = F.broadcast(parts(visits, "line_parts").join(parts(homes, "example_parts"), "cell"))
     lines = visits.join(grid, "cell").select(
         "cell",
-        one_of("line_parts", "line_id").alias("line_part"),
+        one_of("line_parts", "value").alias("line_part"),
         each_of("example_parts").alias("example_part"),
-        "line_id",
+        "value",
         "direction",
     )
     examples = homes.join(grid, "cell").select(
@@ -132,7 +134,7 @@ def _match_within_cells(visits: DataFrame, homes: DataFrame, rows_per_task: int)
         "direction",
     )
     task = ["cell", "line_part", "example_part"]
-    schema = "line_id bigint, example_id bigint, example_label string, cosine double"
+    schema = "value string, example_id bigint, example_label string, cosine double"
     return lines.groupBy(*task).cogroup(examples.groupBy(*task)).applyInArrow(_best_matches, schema)
 
 
@@ -144,7 +146,7 @@ def _best_matches(lines: pa.Table, examples: pa.Table) -> pa.Table:
     best = np.concatenate([(block @ candidates.T).argmax(axis=1) for block in _blocks(queries)])
     return pa.table(
         {
-            "line_id": lines["line_id"],
+            "value": lines["value"],
             "example_id": examples["line_id"].take(best),
             "example_label": examples["label"].take(best),
             "cosine": np.einsum("ij,ij->i", queries, candidates[best]),

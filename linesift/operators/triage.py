@@ -14,7 +14,7 @@ from linesift.operators.embedding import Embedder
 from linesift.operators.examples import Examples
 from linesift.operators.lines import drop_redeliveries, tokenize
 from linesift.operators.scoring import Scorer
-from linesift.operators.skew import top_per_group
+from linesift.operators.skew import spread, top_per_group
 from linesift.operators.training import summarize_features
 from linesift.session import checkpoint
 
@@ -92,16 +92,16 @@ def cluster_lines(
     """
     if clusters < 2:
         raise ValueError("At least two clusters are needed")
-    once = tokenize(drop_redeliveries(lines.select("line_id", "value")))
-    embedded = checkpoint(embedder.embed(once).select("line_id", "features"))
+    once = checkpoint(drop_redeliveries(lines.select("line_id", "value")))
+    texts = embedder.embed(tokenize(once.groupBy("value").count()))
     point = array_to_vector(F.col("features")).alias("point")
-    points = checkpoint(embedded.groupBy("features").count().select(point, "count"))
+    weighted = texts.groupBy("features").agg(F.sum("count").alias("count"))
+    points = checkpoint(weighted.select(point, "count"))
 
     # K-means needs as many different starting points as clusters, which distinct points ensure.
     k = min(clusters, points.count())
     if k < 2:
-        one_cluster = {"cluster_id": F.lit(0), "distance": F.lit(0.0)}
-        return embedded.select("line_id").withColumns(one_cluster)
+        return once.select("line_id", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
     columns = {"featuresCol": "point", "weightCol": "count", "predictionCol": "cluster_id"}
     fitted = KMeans(k=k, initMode="random", maxIter=40, tol=1e-3, seed=seed, **columns).fit(points)
 
@@ -117,4 +117,5 @@ def cluster_lines(
         return pa.array(np.linalg.norm(offsets, axis=1))
 
     distance = from_mean("features", "cluster_id").alias("distance")
-    return fitted.transform(embedded.select("*", point)).select("line_id", "cluster_id", distance)
+    embedded = embedder.embed(tokenize(spread(once))).select("*", point)
+    return fitted.transform(embedded).select("line_id", "cluster_id", distance)

@@ -204,6 +204,8 @@ def estimate_frequent_tokens(lines: DataFrame, min_share: float = 0.001) -> Data
         lines.select(F.explode("message").alias("token"))
         .groupBy(_merge_group())
         .agg(sketch.alias("sketch"), F.count("*").alias("tokens"))
+        # A constant key gives no row without input, where combining no sketches would fail.
+        .groupBy(F.lit("all"))
         .agg(top.alias("top"), F.sum("tokens").alias("total_tokens"))
         .select(F.inline("top").alias("token", "estimated_count"), "total_tokens")
         .where(F.col("estimated_count") >= F.col("total_tokens") * (0.75 * min_share))

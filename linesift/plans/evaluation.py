@@ -5,16 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from linesift.jobs.train import record_accuracies
 from linesift.model import LineModel
 from linesift.operators import evaluation
-from linesift.operators.lines import parse_usable
 from linesift.operators.scoring import Scorer
+from linesift.plans.inputs import usable_lines
 from linesift.plans.workspace import Workspace
 from linesift.sources.database import MODEL_METRICS
 from linesift.sources.tables import Tables
 
 
 def _predict(tables: Tables, models: list[LineModel]) -> DataFrame:
-    lines = parse_usable(tables.read_spread("labeled_lines"))
-    return Scorer(*models).predict_with_each(lines, "text")
+    return Scorer(*models).predict_with_each(usable_lines(tables), "text")
 
 
 def evaluate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linesift.operators import monitoring, sequences, templates
-from linesift.plans.scoring import flagged_log_lines, scored_log_lines
+from linesift.plans.inputs import flagged_log_lines, scored_log_lines
 from linesift.sources.tables import Tables
 
 SCORE_PERCENTS = (50, 90, 99)

@@ -10,7 +10,7 @@ from linesift.jobs import review
 from linesift.model import epoch_millis
 from linesift.operators import alerts
 from linesift.operators.scoring import Scorer
-from linesift.plans.scoring import flagged_log_lines
+from linesift.plans.inputs import flagged_log_lines
 from linesift.plans.workspace import RUN_TIME, Workspace
 from linesift.sources.csv_files import OUTPUT_NAME, read_messages, write_messages
 from linesift.sources.database import ALERTS

@@ -4,31 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesift.operators.alerts import build_alerts
+from linesift.operators.comparison import compare_folded, compare_models
 from linesift.operators.embedding import Embedder
 from linesift.operators.lines import drop_redeliveries, first_lines, present, tokenize
-from linesift.operators.scoring import Scorer, compare_folded, compare_models
-from linesift.plans.text import distinct_messages
+from linesift.operators.scoring import Scorer
+from linesift.plans.inputs import flagged_log_lines, log_messages, scored_log_lines
 from linesift.plans.workspace import RUN_TIME
 from linesift.sources.tables import Tables
 
 
-def scored_log_lines(tables: Tables, *required: str) -> DataFrame:
-    """Every delivered log line that has the ``required`` columns, with the newest verdict."""
-    lines = present(tables.read_spread("log_lines"), *required)
-    return Scorer(tables.newest_model()).score(lines)
-
-
-def flagged_log_lines(tables: Tables) -> DataFrame:
-    """Every delivered log line that the newest model predicts abnormal."""
-    return scored_log_lines(tables).where("flagged")
-
-
 def embed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log line as the mean of its word vectors under the newest model."""
     tables = Tables(spark, data_dir)
     return (
         Embedder.of(tables.newest_model())
-        .embed(distinct_messages(tables))
+        .embed(log_messages(tables))
         .select("line_id", F.size("message").alias("token_count"), "known_count", "features")
     )
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linesift.operators import triage, word_similarity
 from linesift.operators.embedding import Embedder
-from linesift.operators.lines import drop_redeliveries, parse_usable, tokenize
 from linesift.operators.nearest_lines import nearest_examples
 from linesift.operators.scoring import Scorer
+from linesift.plans.inputs import usable_lines
 from linesift.sources.tables import Tables
 
 
@@ -19,7 +19,7 @@ def explain_flagged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's ten unflagged lines least like normal ones: possible new kinds of fault."""
     tables = Tables(spark, data_dir)
-    labeled = parse_usable(tables.read_spread("labeled_lines"))
+    labeled = usable_lines(tables)
     return triage.outlier_lines(tables.read_spread("log_lines"), labeled, tables.newest_model())
 
 
@@ -36,9 +36,7 @@ def approx_nearest_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     model = tables.newest_model()
     flagged = Scorer(model).flagged(tables.read_spread("log_lines"))
-    lines = tokenize(drop_redeliveries(flagged.select("line_id", "value")))
-    labeled = parse_usable(tables.read_spread("labeled_lines"))
-    return nearest_examples(lines, labeled, Embedder.of(model))
+    return nearest_examples(flagged, usable_lines(tables), Embedder.of(model))
 
 
 def word_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,17 +6,12 @@ from pyspark.sql import functions as F
 from linesift.functions import text
 from linesift.operators import labels, lines
 from linesift.operators.stopwords import remove_words
+from linesift.plans.inputs import log_messages
 from linesift.plans.workspace import Workspace
 from linesift.sources import text_files
 from linesift.sources.tables import Tables
 
 
-def distinct_messages(tables: Tables, *columns: str) -> DataFrame:
-    """One row per log line, however often it was delivered, with ``message`` and ``columns``."""
-    delivered = tables.read("log_lines").select("line_id", "value", *columns)
-    return lines.tokenize(lines.drop_redeliveries(delivered)).drop("value")
-
-
 def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log line after a round trip through text files, in which a null is a blank line."""
     path = Workspace(Tables(spark, data_dir)).as_text_files("log_lines")
@@ -43,12 +38,12 @@ def normalize_fullwidth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_space(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log line's tokens, exactly as training and scoring see them."""
-    return distinct_messages(Tables(spark, data_dir)).withColumn("token_count", F.size("message"))
+    return log_messages(Tables(spark, data_dir)).withColumn("token_count", F.size("message"))
 
 
 def join_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log line's tokens put together again: by spaces, and by commas as in an export."""
-    return distinct_messages(Tables(spark, data_dir)).select(
+    return log_messages(Tables(spark, data_dir)).select(
         "line_id",
         text.join_tokens(F.col("message")).alias("spaced"),
         text.join_tokens(F.col("message"), ", ").alias("listed"),
@@ -66,7 +61,7 @@ def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     path = Workspace(tables).as_text_files("stop_words", "word")
     stop_words = text_files.read_stop_words(spark, path)
-    messages = distinct_messages(tables).withColumn("length", F.size("message"))
+    messages = log_messages(tables).withColumn("length", F.size("message"))
     return remove_words(messages, "message", stop_words).select(
         "line_id", "message", (F.col("length") - F.size("message")).alias("removed_count")
     )

@@ -4,24 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linesift.model import TrainingConfig
 from linesift.operators import vocabulary
-from linesift.operators.lines import (
-    drop_redeliveries,
-    parse_labeled,
-    parse_usable,
-    present,
-    tokenize,
-)
+from linesift.operators.lines import parse_labeled, present, tokenize
+from linesift.plans.inputs import log_messages, usable_lines
 from linesift.sources.tables import Tables
 
 MIN_COUNTS = (1, 2, 5, 10, 50, 100)
 
 
-def _log_messages(tables: Tables, *columns: str) -> DataFrame:
-    """The tokens of each log line that has a value and all of ``columns``, once per line."""
-    lines = present(tables.read("log_lines"), "value", *columns)
-    return tokenize(drop_redeliveries(lines.select("line_id", "value", *columns)))
-
-
 def vocabulary_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked vocabulary that word vectors would be learned for."""
     lines = parse_labeled(Tables(spark, data_dir).read_spread("labeled_lines"))
@@ -36,29 +25,28 @@ def vocabulary_size_by_min_count(spark: SparkSession, data_dir: str) -> DataFram
 
 def flag_indicator_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each token on at least ten lines points to abnormal or to normal lines."""
-    lines = parse_usable(Tables(spark, data_dir).read_spread("labeled_lines"))
-    return vocabulary.indicator_tokens(lines)
+    return vocabulary.indicator_tokens(usable_lines(Tables(spark, data_dir)))
 
 
 def unknown_token_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each scoring job's input the newest model has no vectors for."""
     tables = Tables(spark, data_dir)
-    lines = _log_messages(tables, "job_id")
+    lines = log_messages(tables, "value", "job_id")
     return vocabulary.unknown_rate_by_job(lines, tables.newest_model().vectors)
 
 
 def top_unknown_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's 20 most frequent tokens that the newest model does not know."""
     tables = Tables(spark, data_dir)
-    lines = _log_messages(tables, "job_id", "logged_at")
+    lines = log_messages(tables, "value", "job_id", "logged_at")
     return vocabulary.top_unknown_by_day(lines, tables.newest_model().vectors)
 
 
 def token_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's tokens are from the training texts, which tells when to retrain."""
     tables = Tables(spark, data_dir)
-    training_lines = parse_usable(tables.read_spread("labeled_lines"))
-    return vocabulary.drift_by_day(_log_messages(tables, "logged_at"), training_lines)
+    lines = log_messages(tables, "value", "logged_at")
+    return vocabulary.drift_by_day(lines, usable_lines(tables))
 
 
 def approx_vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:

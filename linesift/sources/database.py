@@ -51,12 +51,7 @@ class JdbcDatabase:
     batch_rows: int = 5000
 
     def has_table(self, table: str) -> bool:
-        try:
-            return bool(self.read(table).columns)
-        except Py4JJavaError as error:
-            if self._means_not_found(error.java_exception):
-                return False
-            raise
+        return self._columns_of(self.table_names.get(table, table)) is not None
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         table = self.table_names.get(table, table)
@@ -70,23 +65,34 @@ class JdbcDatabase:
         number. A single statement then copies the rows of one attempt per task.
         """
         table = self.table_names.get(table, table)
-        if not self.has_table(table):
+        existing = self._columns_of(table)
+        if existing is None:
             self._insert(table, rows.limit(0))
-        staging = f"{table}_{uuid4().hex[:12]}"
-        columns = ", ".join(map(self._quoted, rows.columns))
+            existing = rows.columns
+        targets = ", ".join(map(self._quoted, _match_columns(rows.columns, existing)))
+        sources = ", ".join(map(self._quoted, rows.columns))
         task, attempt = self._quoted("task_number"), self._quoted("attempt_number")
+        staging = f"{table}_{uuid4().hex[:12]}"
         # Without the shuffle, the limit on connections would also narrow the work before it.
         numbered = _with_task_and_attempt(rows.hint("rebalance").coalesce(self.max_connections))
         try:
             self._insert(staging, numbered)
             self._execute(
-                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging} "
+                f"INSERT INTO {table} ({targets}) SELECT {sources} FROM {staging} "
                 f"WHERE {attempt} IN (SELECT MAX({attempt}) FROM {staging} GROUP BY {task})"
             )
         finally:
-            if self.has_table(staging):
+            if self._columns_of(staging):
                 self._execute(f"DROP TABLE {staging}")
 
+    def _columns_of(self, table: str) -> list[str] | None:
+        try:
+            return self._load(dbtable=table).columns
+        except Py4JJavaError as error:
+            if self._means_not_found(error.java_exception):
+                return None
+            raise
+
     @property
     def _dialect(self) -> JavaObject:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
@@ -116,6 +122,7 @@ class JdbcDatabase:
             connection.createStatement().executeUpdate(statement)
 
     def _ranges(self, table: str, column: str) -> dict[str, str | int]:
+        [column] = _match_columns([column], self._load(dbtable=table).columns)
         quoted = self._quoted(column)
         bounds = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}"
         lowest, highest = self._load(query=bounds).first()
@@ -129,6 +136,16 @@ class JdbcDatabase:
         }
 
 
+def _match_columns(wanted: list[str], existing: list[str]) -> list[str]:
+    """A table's columns for ``wanted``: by name in any case, or else all of them by position."""
+    by_name = {column.lower(): column for column in existing}
+    if all(column.lower() in by_name for column in wanted):
+        return [by_name[column.lower()] for column in wanted]
+    if len(wanted) != len(existing):
+        raise ValueError(f"The columns {wanted} do not fit a table of {existing}")
+    return existing
+
+
 def _with_task_and_attempt(rows: DataFrame) -> DataFrame:
     @F.arrow_udf("bigint")
     def attempt_of(tasks: pa.Array) -> pa.Array:

@@ -15,10 +15,6 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
-        # On inputs this small, optimizing compilation and call-site capture only cost time.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1")
-        .config("spark.driver.defaultJavaOptions", "-XX:ReservedCodeCacheSize=512m")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .config("spark.ui.enabled", "false")

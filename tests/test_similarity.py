@@ -7,7 +7,7 @@ import pytest
 from linesift.operators import word_similarity
 from linesift.operators.components import connected_components
 from linesift.operators.embedding import Embedder
-from linesift.operators.lines import parse_usable, tokenize
+from linesift.operators.lines import parse_usable
 from linesift.operators.nearest_lines import SearchConfig, nearest_examples
 from linesift.plans import similarity as plans
 from linesift.session import small_frame
@@ -96,7 +96,7 @@ def test_split_cells_lose_no_example(spark, small_dir):
     tables = Tables(spark, small_dir)
     texts = dict(list(brute_force.NewestModel(small_dir).flagged(small_dir).items())[:40])
     matches = nearest_examples(
-        tokenize(small_frame(spark, texts.items(), "line_id bigint, value string")),
+        small_frame(spark, texts.items(), "line_id bigint, value string"),
         parse_usable(tables.read("labeled_lines")),
         Embedder.of(tables.newest_model()),
         SearchConfig(probes=1000, rows_per_task=15),

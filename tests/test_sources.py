@@ -111,6 +111,21 @@ def test_rows_that_a_task_committed_twice_are_appended_once(spark, tmp_path):
     assert tuples(user_tables, "tablename") == [("OUR_ALERTS",)]
 
 
+@pytest.mark.parametrize(
+    ("definition", "stored"),
+    [
+        ("(text VARCHAR(9), note INT DEFAULT 5, job_id INT)", ("[a]", 5, 7)),
+        ("(job_id INT, line VARCHAR(9))", (7, "[a]")),
+    ],
+)
+def test_rows_go_into_an_existing_table_by_name_or_by_position(spark, tmp_path, definition, stored):
+    database = JdbcDatabase(spark, embedded_location(spark, tmp_path))
+    assert not database.has_table("alerts")
+    database._execute(f"CREATE TABLE alerts {definition}")
+    database.append("alerts", small_frame(spark, [(7, "[a]")], "job_id bigint, text string"))
+    assert tuples(database.read("alerts", split_by="job_id")) == [stored]
+
+
 def test_an_unreachable_database_is_not_mistaken_for_an_empty_one(spark, tmp_path):
     with pytest.raises(Py4JJavaError, match="not found"):
         JdbcDatabase(spark, f"jdbc:derby:{tmp_path}/missing").has_table("alerts")
