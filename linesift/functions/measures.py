@@ -35,11 +35,6 @@ def period_number(time: Column, seconds: int) -> Column:
     return F.call_function("div", micros - F.pmod(micros, length), length)
 
 
-def utc_hour(time: Column) -> Column:
-    """The start of the UTC hour of ``time``, whatever the session's time zone."""
-    return F.timestamp_seconds(period_number(time, SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
-
-
 def utc_day(time: Column) -> Column:
     """The UTC date of ``time``, whatever the session's time zone."""
     return F.date_from_unix_date(period_number(time, SECONDS_PER_DAY).cast("int"))

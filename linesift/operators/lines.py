@@ -46,21 +46,6 @@ def drop_redeliveries(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(exact)
 
 
-def drop_redeliveries_in_stream(lines: DataFrame) -> DataFrame:
-    """Keep the first row of each ``line_id`` in a stream. The state holds the ids only.
-
-    Spark does not combine rows before this shuffle, so each task first thins out its own copies.
-    Otherwise a line that is delivered over and over would swamp the task that owns its id.
-    """
-
-    @F.arrow_udf("boolean")
-    def is_first_in_batch(ids: pa.Array) -> pa.Array:
-        return pa.array(~ids.to_pandas().duplicated())
-
-    thinned = lines.where(is_first_in_batch.asNondeterministic()("line_id"))
-    return thinned.dropDuplicates(["line_id"])
-
-
 def identify_lines(lines: DataFrame) -> DataFrame:
     """Give lines from a file a ``line_id`` that depends on neither their order nor the file layout.
 

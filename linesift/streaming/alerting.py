@@ -1,7 +1,7 @@
 """Raise alerts from log lines as they arrive.
 
 ``lines`` is a stream with ``line_id``, ``job_id``, ``logged_at`` and ``value``. A line counts once
-however often it is delivered, and it counts however late it is, so there are no watermarks.
+however often it is delivered, and however late unless the run has a ``max_delay``.
 """
 
 from functools import lru_cache
@@ -9,15 +9,15 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesift.functions.measures import utc_hour
 from linesift.operators.alerts import NO_FEEDBACK, with_alert_text
-from linesift.operators.lines import drop_redeliveries_in_stream, present
+from linesift.operators.lines import present
 from linesift.operators.scoring import Scorer
 from linesift.operators.sequences import incident_fragments, unite_incidents
 from linesift.session import checkpoint
 from linesift.sources.folders import Version
 from linesift.sources.model_store import ModelStore
 from linesift.sources.stored_table import DELETED, StoredTable
+from linesift.streaming.deliveries import first_deliveries
 from linesift.streaming.run import StreamRun
 
 ALERT_SCHEMA = (
@@ -27,7 +27,7 @@ ALERT_SCHEMA = (
 
 def _newly_flagged(run: StreamRun, lines: DataFrame, scorer: Scorer) -> DataFrame:
     """Scoring comes first, so that only the ids of flagged lines are shuffled and remembered."""
-    return drop_redeliveries_in_stream(run.apply("flagging", lines, scorer.flagged))
+    return first_deliveries(run.apply("flagging", lines, scorer.flagged), run.max_delay)
 
 
 def store_alerts(run: StreamRun, lines: DataFrame, scorer: Scorer, path: str) -> None:
@@ -49,12 +49,12 @@ def hourly_alert_table(spark: SparkSession, path: str) -> StoredTable:
 def suppress_repeats(run: StreamRun, lines: DataFrame, scorer: Scorer, table: StoredTable) -> None:
     """Keep the earliest alert per job, text and UTC hour, and count the ones held back."""
     flagged = with_alert_text(_newly_flagged(run, present(lines, "logged_at"), scorer))
-    hour_start = utc_hour(F.col("logged_at")).alias("hour_start")
-    storms = flagged.groupBy("job_id", hour_start, "job_log_line").agg(
+    storms = flagged.groupBy("job_id", F.window("logged_at", "1 hour"), "job_log_line").agg(
         F.min(F.struct("logged_at", "line_id")).alias("earliest"),
         (F.count("*") - 1).alias("suppressed"),
     )
-    run.upsert("hourly-alerts", storms.select(*table.keys, "earliest.*", "suppressed"), table)
+    alerts = storms.select("*", F.col("window.start").alias("hour_start"), "earliest.*")
+    run.upsert("hourly-alerts", alerts.select(*table.columns), table)
 
 
 def incident_table(spark: SparkSession, path: str) -> StoredTable:

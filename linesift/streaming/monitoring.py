@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from linesift.operators.evaluation import confusion_counts
 from linesift.operators.lines import (
-    drop_redeliveries_in_stream,
     find_bad_lines,
     is_well_formed,
     parse_labeled,
@@ -15,6 +14,7 @@ from linesift.operators.lines import (
 from linesift.operators.scoring import Scorer
 from linesift.operators.stopwords import remove_words
 from linesift.sources.stored_table import StoredTable
+from linesift.streaming.deliveries import first_deliveries
 from linesift.streaming.run import StreamRun
 
 
@@ -38,9 +38,10 @@ def count_flag_windows(
     """Count each job's distinct lines and flagged lines in sliding windows of ``logged_at``."""
     scored = run.apply("scoring", present(lines, "logged_at"), scorer.score)
     counts = (
-        drop_redeliveries_in_stream(scored.select("line_id", "job_id", "logged_at", "flagged"))
-        .groupBy("job_id", F.window("logged_at", length, slide)["start"].alias("window_start"))
+        first_deliveries(scored.select("line_id", "job_id", "logged_at", "flagged"), run.max_delay)
+        .groupBy("job_id", F.window("logged_at", length, slide))
         .agg(F.count("*").alias("line_count"), F.count_if("flagged").alias("flagged_lines"))
+        .withColumn("window_start", F.col("window.start"))
         .withColumn("flag_rate", F.col("flagged_lines") / F.col("line_count"))
     )
     run.upsert("flag-windows", counts, table)

@@ -11,7 +11,7 @@ from linesift.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_s
 from linesift.sources.folders import Folder, OwnFolder
 from linesift.sources.stored_table import StoredTable
 
-# Late lines always count, so state never expires and has to live on disk, not on the heap.
+# State holds an id per line, which is too much for the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,7 +26,9 @@ class StreamRun:
     Progress and state are kept under ``path``, and a new run on the same path continues from
     there. Without an ``interval``, the block ends when everything that has arrived is processed.
     With one, such as ``"30 seconds"``, the queries poll for input until the block is left.
-    The first run fixes the number of ``state_partitions`` for good.
+
+    The first run fixes the number of ``state_partitions``, and whether there is a ``max_delay``
+    after which log lines are ignored (see :func:`deliveries.first_deliveries`).
     """
 
     def __init__(
@@ -35,11 +37,13 @@ class StreamRun:
         path: str,
         interval: str | None = None,
         state_partitions: int | None = None,
+        max_delay: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.interval = interval
         self.state_partitions = state_partitions or shuffle_partitions(spark)
+        self.max_delay = max_delay
         self.queries: list[StreamingQuery] = []
 
     def __enter__(self) -> Self:

@@ -36,12 +36,13 @@ def process(spark, tmp_path):
     """Restarts a job after delivering abnormal lines of job 1, given as seconds by ``line_id``."""
     inbox, numbers = f"{tmp_path}/inbox", count()
 
-    def deliver_and_run(job, times: dict[int, float]) -> None:
+    def deliver_and_run(job, times: dict[int, float], **options) -> StreamRun:
         rows = [(line_id, 1, at(seconds), "ERROR disk") for line_id, seconds in times.items()]
         small_frame(spark, rows, SCHEMAS["log_lines"]).write.parquet(f"{inbox}/{next(numbers)}")
         lines = spark.readStream.schema(SCHEMAS["log_lines"]).parquet(f"{inbox}/*")
-        with StreamRun(spark, f"{tmp_path}/progress") as run:
+        with StreamRun(spark, f"{tmp_path}/progress", state_partitions=2, **options) as run:
             job(run, lines)
+        return run
 
     return deliver_and_run
 
@@ -91,6 +92,25 @@ def test_a_stop_between_storing_and_committing_a_batch_loses_and_doubles_nothing
     assert tuples(table.read(), "flagged_lines") == [(3,)] * stored_rows
 
 
+@pytest.mark.parametrize(
+    ("job", "open_table", "column", "counts"),
+    [
+        (monitoring.count_flag_windows, monitoring.flag_window_table, "line_count", [1, 1, 2, 2]),
+        (alerting.suppress_repeats, alerting.hourly_alert_table, "suppressed", [0, 1]),
+        (alerting.track_incidents, alerting.incident_table, "flagged_lines", [1, 2]),
+    ],
+)
+def test_a_maximum_delay_bounds_the_state_and_ignores_later_lines(
+    spark, scorer, process, tmp_path, job, open_table, column, counts
+):
+    table, next_day = open_table(spark, f"{tmp_path}/table"), 86_400
+    bounded = partial(process, partial(job, scorer=scorer, table=table), max_delay="2 hours")
+    bounded({1: 0, 2: next_day})
+    [query] = bounded({3: 1, 2: next_day, 4: next_day - 1}).queries
+    assert tuples(table.read(), column) == list(zip(counts))
+    assert max(state.numRowsTotal for state in query.lastProgress.stateOperators) == 2
+
+
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, scorer, process, tmp_path):
     before = spark.conf.getAll
     process(partial(alerting.store_alerts, scorer=scorer, path=f"{tmp_path}/alerts"), {1: 0})

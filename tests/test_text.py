@@ -11,7 +11,7 @@ from linesift.functions import measures, text
 from linesift.functions.vectors import as_token_lists
 from linesift.session import small_frame
 from tests import brute_force
-from tests.helpers import in_order, numbered, tuples
+from tests.helpers import in_order, numbered
 
 SHORT_TEXTS = ["".join(characters) for n in range(6) for characters in product("a1 \t", repeat=n)]
 
@@ -73,7 +73,6 @@ def test_percent_text_rounds_exact_halves_up(spark):
 def test_hours_and_days_are_utc_also_before_the_epoch(spark):
     time = F.col("time")
     times = numbered(spark, [datetime(1969, 12, 31, 23, 59, 59, 999999, UTC)], "time timestamp")
-    units = times.select(measures.utc_hour(time), measures.utc_day(time))
-    assert tuples(units.toDF("hour", "day")) == [
-        (datetime(1969, 12, 31, 23, tzinfo=UTC), date(1969, 12, 31))
-    ]
+    hour = measures.period_number(time, measures.SECONDS_PER_HOUR)
+    assert in_order(times, hour) == [-1]
+    assert in_order(times, measures.utc_day(time)) == [date(1969, 12, 31)]
