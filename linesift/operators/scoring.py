@@ -106,6 +106,8 @@ class Scorer:
 
     def score(self, lines: DataFrame, text: str = "value") -> DataFrame:
         """Add a verdict and ``flagged`` to raw lines, dropping those whose ``text`` is null."""
+        if self.flag_label not in self.models[-1].labels:
+            raise ValueError(f"The model has no label {self.flag_label!r}, so it can flag nothing")
         predicted = self.predict(present(lines, text), text)
         return predicted.withColumn("flagged", F.col("predicted_label") == self.flag_label)
 

@@ -28,8 +28,15 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def core_count(spark: SparkSession) -> int:
-    """How many tasks can run at once."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks can run at once.
+
+    A cluster that adds executors on demand may have hardly any yet, so there the number of shuffle
+    partitions stands in for its eventual size.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return max(cores, shuffle_partitions(spark))
+    return cores
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

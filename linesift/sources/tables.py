@@ -42,7 +42,10 @@ class Tables:
         return spread(self.read(name))
 
     def models(self, newest: int | None = None) -> list[LineModel]:
-        """The saved models by rising ``model_id``: all of them, or the ``newest`` few."""
+        """The saved models by rising ``model_id``: all of them, or the ``newest`` few.
+
+        A standard network takes 130 kB here. Its word vectors stay in their table.
+        """
         networks, vectors = self.read("saved_models"), self.read("word_vectors")
         if newest is not None:
             networks = networks.orderBy(F.desc("model_id")).limit(newest)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linesift.operators.skew import spread
 from linesift.session import shuffle_partitions
 from linesift.sources.folders import Folder
 from linesift.streaming.run import StreamRun
@@ -28,7 +29,7 @@ class Replay:
         self.stream = reader.parquet(self._inbox.path, recursiveFileLookup=True)
 
         waiting = Folder(self.spark, f"{path}/waiting")
-        dealt = table.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+        dealt = spread(table).withColumn("delivery", F.monotonically_increasing_id() % deliveries)
         dealt.write.partitionBy("delivery").parquet(waiting.path)
         self._waiting = [waiting / f"delivery={number}" for number in reversed(range(deliveries))]
 

@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -10,17 +11,23 @@ from tests.helpers import NO_BROADCASTS, settings
 
 
 @pytest.fixture(scope="session")
-def spark():
-    """A session in a zone with a half-hour offset, so that anything not in UTC shows."""
-    session = (
+def spark(tmp_path_factory):
+    """A session whose tasks, like those on a cluster, cannot import the package.
+
+    Its time zone has a half-hour offset, so that anything not in UTC shows.
+    """
+    builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = builder.getOrCreate()
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

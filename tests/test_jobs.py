@@ -11,6 +11,7 @@ from linesift.jobs import review, train
 from linesift.operators.lines import parse_usable
 from linesift.operators.scoring import Scorer
 from linesift.plans import jobs as plans
+from linesift.plans import jobs_sql
 from linesift.session import small_frame
 from linesift.sources.database import ParquetDatabase
 from linesift.sources.job_model_store import JobModelStore
@@ -19,7 +20,7 @@ from linesift.sources.stored_table import StoredTable
 from linesift.sources.tables import SCHEMAS
 from linesift.sources.text_files import BadTrainingLine
 from tests import brute_force
-from tests.helpers import tuples
+from tests.helpers import assert_same_rows, run_sql, tuples
 
 NOW = datetime(2025, 4, 1, tzinfo=UTC)
 
@@ -130,6 +131,20 @@ def test_a_fresh_model_labels_log_lines_like_the_training_texts(spark, medium_di
     assert all(sum(found) > 0.8 * len(found) for found in hits.values())
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (plans.score_job, jobs_sql.SCORE_JOB),
+        (plans.score_resume_job, jobs_sql.SCORE_RESUME_JOB),
+        (plans.scan_train_jobs, jobs_sql.SCAN_TRAIN_JOBS),
+    ],
+    ids=["score", "resume", "list"],
+)
+def test_jobs_give_the_same_with_the_database_of_a_cluster(spark, odd_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    assert_same_rows(query(spark, odd_dir).toArrow(), run_sql(odd_dir, sql))
+
+
 def test_scoring_needs_a_model(command, tmp_path):
     with pytest.raises(ModelNotFound):
         command("run", f"--table={tmp_path}/lines")

@@ -43,6 +43,8 @@ def test_any_label_can_be_the_one_to_flag(spark, odd):
     scorer = Scorer(replace(odd.newest_model(), labels=("bad", "ok")), flag_label="bad")
     flagged = scorer.flagged(numbered(spark, ["INFO ok", "ERROR disk full", None]))
     assert tuples(flagged, "line_id", "predicted_label") == [(1, "bad")]
+    with pytest.raises(ValueError, match="no label 'spam'"):
+        Scorer(*scorer.models).flagged(numbered(spark, ["ERROR"]))
 
 
 def test_a_model_without_words_scores_every_line_alike(spark, odd):
