@@ -9,9 +9,10 @@ an earlier attempt and never adds to it.
 import re
 from collections.abc import Iterator
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter
 from uuid import uuid4
 
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
@@ -24,6 +25,15 @@ from linesift.sources.folders import Folder
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
+def bundle_texts(texts: DataFrame) -> DataFrame:
+    """Join the ``text`` values of each ``job_id`` within each batch, ahead of a shuffle."""
+
+    def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from map(_bundled, batches)
+
+    return texts.mapInPandas(bundle, "job_id bigint, text string")
+
+
 def write_job_files(texts: DataFrame, root: str, folder_name: str, file_name: str) -> DataFrame:
     """Write each job's ``text`` values, which include their line ends, under ``root``.
 
@@ -35,16 +45,18 @@ def write_job_files(texts: DataFrame, root: str, folder_name: str, file_name: st
     folder.create()
     root_uri = folder.uri()
 
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         file_system, base = _open(root_uri)
         name, written = file_name.format(partition=TaskContext.get().partitionId()), []
-        for job_id, pieces in groupby(_text_by_job(batches), key=itemgetter(0)):
+        bundles = (row for batch in batches for row in _bundled(batch).itertuples())
+        for job_id, own in groupby(bundles, key=attrgetter("job_id")):
             output = f"{base}/{folder_name % job_id}"
-            _write_file(file_system, output, name, map(itemgetter(1), pieces))
+            _write_file(file_system, output, name, (bundle.text for bundle in own))
             written.append(job_id)
-        yield pa.record_batch([pa.array(written, pa.int64())], ["job_id"])
+        yield pd.DataFrame({"job_id": written}, dtype="int64")
 
-    return checkpoint(texts.sortWithinPartitions("job_id").mapInArrow(write_files, "job_id bigint"))
+    by_job = texts.sortWithinPartitions("job_id")
+    return checkpoint(by_job.mapInPandas(write_files, "job_id bigint"))
 
 
 def require_no_job_folders(jobs: DataFrame, root: str, folder_name: str) -> None:
@@ -73,11 +85,8 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
-def _text_by_job(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str]]:
-    """The texts of sorted batches, joined into one per job and batch."""
-    for batch in batches:
-        for job_id, texts in batch.to_pandas().groupby("job_id")["text"]:
-            yield job_id, "".join(texts)
+def _bundled(batch: pd.DataFrame) -> pd.DataFrame:
+    return batch.groupby("job_id", as_index=False)["text"].agg("".join)
 
 
 def _write_file(file_system: fs.FileSystem, folder: str, name: str, texts: Iterator[str]) -> None:
