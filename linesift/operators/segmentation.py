@@ -7,9 +7,8 @@ shuffles the text unless the lexicon is too large to broadcast.
 
 from collections import defaultdict
 from functools import cached_property
-from itertools import batched, groupby, islice
+from itertools import islice
 from math import log
-from operator import itemgetter
 from typing import NamedTuple, Self
 
 import pyarrow as pa
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from linesift.functions.measures import total
 from linesift.functions.text import han_runs, no_words, to_halfwidth
 from linesift.functions.vectors import list_lengths
+from linesift.functions.word_pattern import longest_word_pattern
 from linesift.operators.dictionary import Dictionary
 from linesift.operators.skew import spread
 from linesift.session import broadcast_limit, checkpoint
@@ -31,7 +31,6 @@ COST_PER_NAT = 1000
 
 # Outside Han text, a word is a run of Latin letters or of digits, or one other visible character.
 _OTHER_WORD = r"\p{IsLatin}++|[0-9]++|[^ \t\r\n]"
-_BRANCHES_PER_CHOICE = 8
 _CUT_TYPE = pa.struct([("words", pa.list_(pa.string())), ("total_cost", pa.int64())])
 
 
@@ -40,12 +39,6 @@ class _Shape(NamedTuple):
     word_lengths: list[int]
 
 
-class _Branch(NamedTuple):
-    low: str
-    high: str
-    pattern: str
-
-
 def _han_entries(lexicon: DataFrame) -> DataFrame:
     """Only entries that are Han throughout can match inside a Han run."""
     return lexicon.where(F.col("word").rlike(r"\A\p{IsHan}++\z"))
@@ -83,31 +76,8 @@ class LongestMatch:
             or max(shape.word_lengths, default=0) > MAX_PATTERN_WORD_LENGTH
         ):
             return None
-        words = sorted(self._entries.toArrow()["word"].unique().to_pylist())
-        return f"{_longest_of(words)}|{_OTHER_WORD}" if words else _OTHER_WORD
-
-
-def _longest_of(words: list[str]) -> str:
-    """Alternatives that match the longest of some sorted, distinct, non-empty Han words."""
-    branches = []
-    for first, group in groupby(words, key=itemgetter(0)):
-        endings = [word[1:] for word in group]
-        rest = _longest_of([ending for ending in endings if ending])
-        if rest and "" in endings:
-            # An empty last alternative lets a word end here if no longer one matches.
-            rest += "|"
-        pattern = f"{first}(?:{rest})" if "|" in rest else first + rest
-        branches.append(_Branch(first, first, pattern))
-    while len(branches) > _BRANCHES_PER_CHOICE:
-        branches = [_behind_range(some) for some in batched(branches, _BRANCHES_PER_CHOICE)]
-    return "|".join(branch.pattern for branch in branches)
-
-
-def _behind_range(branches: tuple[_Branch, ...]) -> _Branch:
-    """Alternatives are tried one by one. A test of their first characters' range skips them all."""
-    low, high = branches[0].low, branches[-1].high
-    choices = "|".join(branch.pattern for branch in branches)
-    return _Branch(low, high, f"(?=[{low}-{high}])(?:{choices})")
+        words = self._entries.toArrow()["word"].to_pylist()
+        return f"{longest_word_pattern(words)}|{_OTHER_WORD}" if words else _OTHER_WORD
 
 
 class _PieceCosts:
@@ -144,7 +114,7 @@ class _PieceCosts:
 def _cut_lines(costs: _PieceCosts, han_parts: pa.Array, other_parts: pa.Array) -> pa.Array:
     """Each part of a line is either a Han run, which is cut, or another word, which is kept."""
     cuts = []
-    runs, others = (lists.flatten().to_numpy(False) for lists in (han_parts, other_parts))
+    runs, others = (lists.flatten().to_pandas() for lists in (han_parts, other_parts))
     parts = zip(runs, others, strict=True)
     for part_count in list_lengths(han_parts):
         words, total_cost = [], 0
@@ -191,6 +161,7 @@ class CheapestCut:
         return self._cut(rows, text, name, rf"(\p{{IsHan}}++)|({_OTHER_WORD})")
 
     def _cut(self, rows: DataFrame, text: Column, name: str, part: str) -> DataFrame:
+        """``part`` matches either a Han run, as group 1, or another word to keep, as group 2."""
         parts = [F.regexp_extract_all(text, F.lit(part), group) for group in (1, 2)]
         result_type = "struct<words: array<string>, total_cost: bigint>"
         possible = no_words() if self._dictionary.can_broadcast else self._possible_pieces(text)

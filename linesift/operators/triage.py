@@ -1,5 +1,7 @@
 """Help with reading a model's findings: why a line is flagged, its kind, and what may be missed."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
@@ -8,6 +10,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linesift.functions.network import Network
 from linesift.functions.vectors import UNKNOWN, WordMatrix, owners, regroup, to_matrix
 from linesift.model import ABNORMAL, LABELS, NORMAL, LineModel
 from linesift.operators.embedding import Embedder
@@ -19,36 +22,46 @@ from linesift.operators.training import summarize_features
 from linesift.session import checkpoint
 
 _TRIALS_PER_STEP = 20_000
+_MIN_VARIANCE = 1e-12
 
 
-def explain_flagged(lines: DataFrame, model: LineModel) -> DataFrame:
-    """For each flagged line, the known ``token`` whose absence lowers its score most.
+def _leave_each_out(
+    network: Network, flag_class: int, words: WordMatrix, messages: pa.ListArray
+) -> pa.ListArray:
+    """Per message, one trial for each distinct known token: the score without that token.
 
     A token is taken out by subtracting its share from the first layer's input, so the cost grows
-    with a line's length and not with the square of it.
+    with a message's length and not with the square of it.
     """
-    network, flag_class = model.network, model.labels.index(ABNORMAL)
-
-    def leave_each_out(words: WordMatrix, messages: pa.ListArray) -> pa.Array:
-        positions, lengths = words.locate(messages)
-        known = np.flatnonzero(positions != UNKNOWN)
-        line_of_token = owners(lengths)[known]
-        used, word_of_token = np.unique(positions[known], return_inverse=True)
-        _, first, repeats = np.unique(
-            line_of_token * len(used) + word_of_token, return_index=True, return_counts=True
-        )
-        line, word = line_of_token[first], word_of_token[first]
-        whole = network.project(words.means(positions, lengths))
-        parts, shares = network.project(words.rows[used]), (repeats / lengths[line])[:, None]
-        scores = np.zeros(len(line))
-        for start in range(0, len(line), _TRIALS_PER_STEP):
-            some = slice(start, start + _TRIALS_PER_STEP)
-            remainder = whole[line[some]] - shares[some] * parts[word[some]]
-            scores[some] = network.probabilities(remainder)[:, flag_class]
-        fields = [scores.round(9), messages.flatten().take(known[first]), scores]
-        trials = pa.StructArray.from_arrays(fields, ["rounded", "token", "score_without"])
-        return regroup(trials, np.bincount(line, minlength=len(lengths)))
+    positions, lengths = words.locate(messages)
+    known = np.flatnonzero(positions != UNKNOWN)
+    used_words, word_of_token = np.unique(positions[known], return_inverse=True)
+    line_of_token = owners(lengths)[known]
+    _, first_token, repeats = np.unique(
+        line_of_token * len(used_words) + word_of_token, return_index=True, return_counts=True
+    )
+    line, word = line_of_token[first_token], word_of_token[first_token]
+    share = (repeats / lengths[line])[:, None]
+
+    line_inputs = network.project(words.means(positions, lengths))
+    word_inputs = network.project(words.rows[used_words])
+    scores = np.zeros(len(line))
+    for start in range(0, len(line), _TRIALS_PER_STEP):
+        some = slice(start, start + _TRIALS_PER_STEP)
+        remainder = line_inputs[line[some]] - share[some] * word_inputs[word[some]]
+        scores[some] = network.probabilities(remainder)[:, flag_class]
+
+    fields = [scores.round(9), messages.flatten().take(known[first_token]), scores]
+    trials = pa.StructArray.from_arrays(fields, ["rounded", "token", "score_without"])
+    return regroup(trials, np.bincount(line, minlength=len(lengths)))
+
 
+def explain_flagged(lines: DataFrame, model: LineModel) -> DataFrame:
+    """For each flagged line, the known ``token`` whose absence lowers its score most.
+
+    Of tokens that are equal at nine decimals, the first in code point order is named.
+    """
+    leave_each_out = partial(_leave_each_out, model.network, model.labels.index(ABNORMAL))
     trials_type = "array<struct<rounded: double, token: string, score_without: double>>"
     flagged = tokenize(Scorer(model).flagged(lines))
     tried = Embedder.of(model).map_messages(flagged, "trials", leave_each_out, trials_type)
@@ -70,7 +83,7 @@ def outlier_lines(
         lines, center, weights = lines.limit(0), 0, np.zeros(model.vector_size)
     else:
         center = normal.mean
-        weights = 1 / np.where(normal.variance > 1e-12, normal.variance, np.inf)
+        weights = 1 / np.where(normal.variance > _MIN_VARIANCE, normal.variance, np.inf)
 
     def distance(vectors: np.ndarray) -> pa.Array:
         return pa.array(np.einsum("ij,j->i", np.square(vectors - center), weights))

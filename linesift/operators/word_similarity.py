@@ -24,7 +24,10 @@ _ROWS_PER_PRODUCT = 256
 
 
 def _tile_pairs(vectors: DataFrame, words_per_tile: int, both_ways: bool) -> GroupedData:
-    """A group per ``row_tile`` and ``column_tile``, with the non-zero vectors of both tiles."""
+    """A group per pair of tiles, with their non-zero vectors marked ``is_row`` or ``is_column``.
+
+    With ``both_ways``, two different tiles form two groups, so that each gets to be the rows.
+    """
     cores = core_count(vectors.sparkSession)
     tiles = max(ceil(vectors.count() / words_per_tile), ceil(sqrt(cores)))
     tile, partner = F.col("tile"), F.col("partner")

@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linesift.operators.dictionary import TooLargeForStream
-from linesift.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_settings
+from linesift.session import (
+    BROADCAST_LIMIT,
+    SHUFFLE_PARTITIONS,
+    shuffle_partitions,
+    temporary_settings,
+)
 from linesift.sources.folders import Folder, OwnFolder
 from linesift.sources.stored_table import StoredTable
 
@@ -91,11 +96,21 @@ class StreamRun:
 
         If that is too large to broadcast, it has to be co-grouped with the rows, which Spark offers
         for batches only. The transform then runs as a query of its own and feeds a second stream.
+        A restart keeps to the way of the first run, as the other would read all input again.
         """
+        root = Folder(self.spark, self.path)
+        began_by_batch, began_directly = root / name, root / f"{name}-direct"
+        if began_by_batch.exists():
+            return self._apply_by_batch(name, stream, transform)
         try:
-            return transform(stream)
-        except TooLargeForStream:
+            transformed = transform(stream)
+        except TooLargeForStream as error:
+            if began_directly.exists():
+                error.add_note(f"Raise {BROADCAST_LIMIT}, or start afresh on a new path.")
+                raise
             return self._apply_by_batch(name, stream, transform)
+        began_directly.create()
+        return transformed
 
     def _apply_by_batch(
         self, name: str, stream: DataFrame, transform: Callable[[DataFrame], DataFrame]

@@ -44,7 +44,15 @@ def comparisons(request, spark, small_dir, odd_dir, empty_dir):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "odd", "odd_without_broadcasts", "empty"])
+@pytest.mark.parametrize(
+    "tables",
+    [
+        "sample",
+        "odd",
+        pytest.param("odd_without_broadcasts", marks=pytest.mark.exhaustive),
+        pytest.param("empty", marks=pytest.mark.exhaustive),
+    ],
+)
 @pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
 def test_query_matches_sql(request, comparisons, query, sql, tables):
     comparisons[request.node.nodeid].result()

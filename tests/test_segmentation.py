@@ -1,9 +1,13 @@
+import re
 from collections import Counter
 from random import Random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from linesift.functions.word_pattern import longest_word_pattern
 from linesift.operators.lexicon import segment_statistically
 from linesift.operators.segmentation import CheapestCut, LongestMatch
 from linesift.plans import segmentation as plans
@@ -22,6 +26,14 @@ def random_runs(random: Random, count: int, longest: int, characters=CHARACTERS)
     return ["".join(random.choices(characters, weights, k=length)) for length in lengths]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text(CHARACTERS[::8], min_size=1, max_size=3), min_size=1), st.data())
+def test_the_word_pattern_matches_the_longest_word(words, data):
+    text = data.draw(st.sampled_from(words)) + data.draw(st.text(CHARACTERS[::8], max_size=2))
+    longest = max((word for word in words if text.startswith(word)), key=len)
+    assert re.match(longest_word_pattern(words), text).group() == longest
+
+
 def test_mixed_text_is_folded_and_cut(spark, either_lookup):
     matcher = LongestMatch(word_list(spark, ["数据库", "数据", "连接", "失败", "接ok", ""]))
     lines = numbered(spark, ["数据库连接失败了", "数据 库连接ｏｋ４２é!?\tж", " ", None])

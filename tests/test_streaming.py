@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from linesift.operators.dictionary import TooLargeForStream
 from linesift.operators.embedding import Embedder
 from linesift.operators.lines import parse_usable
 from linesift.operators.scoring import Scorer
@@ -18,7 +19,7 @@ from linesift.streaming import alerting, monitoring
 from linesift.streaming.learning import OnlineClassifier
 from linesift.streaming.run import StreamRun
 from tests import brute_force
-from tests.helpers import assert_covers, assert_useful, tuples
+from tests.helpers import NO_BROADCASTS, assert_covers, assert_useful, settings, tuples
 from tests.odd_tables import START
 
 
@@ -111,6 +112,22 @@ def test_a_maximum_delay_bounds_the_state_and_ignores_later_lines(
     assert max(state.numRowsTotal for state in query.lastProgress.stateOperators) == 2
 
 
+def test_a_stream_that_began_without_a_broadcast_goes_on_that_way(spark, odd, process, tmp_path):
+    table = monitoring.unknown_token_table(spark, f"{tmp_path}/tokens")
+    job = partial(monitoring.count_unknown_tokens, vocabulary=odd.read("stop_words"), table=table)
+    with settings(spark, NO_BROADCASTS):
+        process(job, {1: 0})
+    process(job, {2: 0})
+    assert tuples(table.read(), "token", "occurrences") == [("ERROR", 2), ("disk", 2)]
+
+
+def test_a_stream_refuses_a_model_that_has_outgrown_its_broadcast(spark, scorer, process, tmp_path):
+    job = partial(alerting.store_alerts, scorer=scorer, path=f"{tmp_path}/alerts")
+    process(job, {1: 0})
+    with settings(spark, NO_BROADCASTS), pytest.raises(TooLargeForStream, match="start afresh"):
+        process(job, {2: 0})
+
+
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, scorer, process, tmp_path):
     before = spark.conf.getAll
     process(partial(alerting.store_alerts, scorer=scorer, path=f"{tmp_path}/alerts"), {1: 0})
