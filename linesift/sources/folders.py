@@ -6,6 +6,7 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from uuid import uuid4
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from linesift.session import core_count, shared_folder, temporary_settings
@@ -74,6 +75,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+def arrow_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a Hadoop URI, through which a task can reach a file."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), re.sub("^file:/+", "/", uri)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block, a reader lists many folders in one wave of tasks, not in a task each."""
     parallelism = "spark.sql.sources.parallelPartitionDiscovery.parallelism"

@@ -6,7 +6,6 @@ and gives them their final names by a rename. A retried task or a restarted job
 an earlier attempt and never adds to it.
 """
 
-import re
 from collections.abc import Iterator
 from itertools import groupby
 from operator import attrgetter
@@ -46,7 +45,7 @@ def write_job_files(texts: DataFrame, root: str, folder_name: str, file_name: st
     root_uri = folder.uri()
 
     def write_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        file_system, base = _open(root_uri)
+        file_system, base = arrow_file_system(root_uri)
         name, written = file_name.format(partition=TaskContext.get().partitionId()), []
         bundles = (row for batch in batches for row in _bundled(batch).itertuples())
         for job_id, own in groupby(bundles, key=attrgetter("job_id")):
@@ -68,7 +67,7 @@ def require_no_job_folders(jobs: DataFrame, root: str, folder_name: str) -> None
 
     @F.arrow_udf("boolean")
     def has_folder(job_ids: pa.Array) -> pa.Array:
-        file_system, base = _open(root_uri)
+        file_system, base = arrow_file_system(root_uri)
         paths = [f"{base}/{folder_name % job_id}" for job_id in job_ids.to_pylist()]
         found = file_system.get_file_info(paths)
         return pa.array([entry.type != fs.FileType.NotFound for entry in found], pa.bool_())
@@ -78,13 +77,6 @@ def require_no_job_folders(jobs: DataFrame, root: str, folder_name: str) -> None
         raise FileExistsError(f"{root}/{folder_name % clash.job_id} exists already")
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a Hadoop URI."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub("^file:/+", "/", uri)
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 def _bundled(batch: pd.DataFrame) -> pd.DataFrame:
     return batch.groupby("job_id", as_index=False)["text"].agg("".join)
 
