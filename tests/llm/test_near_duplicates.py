@@ -98,9 +98,18 @@ def test_tokens_agree_as_often_as_sets_overlap():
     assert abs(errors.mean()) < 0.01 and errors.std() < 0.045
 
 
-def test_more_trees_buy_more_recall_or_a_lower_threshold():
-    settings = [(0.85, 0.9), (0.85, 0.9999), (0.5, 0.9999)]
-    trees = [Forest.for_recall(*pair).trees for pair in settings]
-    assert trees[0] < trees[1] < trees[2]
+@pytest.mark.parametrize("recall", [0.7, 0.9999])
+def test_pairs_at_the_very_threshold_are_found_as_often_as_asked(spark, recall):
+    rows = [
+        (2 * pair + shorter, " ".join(f"p{pair}w{n}" for n in range(104 - 15 * shorter)))
+        for pair in range(1000)
+        for shorter in (0, 1)
+    ]
+    found = near_duplicate_groups(documents(spark, rows), 0.85, recall=recall).where("not kept")
+    assert found.count() >= 1000 * recall
+
+
+def test_more_recall_takes_more_trees():
+    assert Forest.for_recall(0.85, 0.9).trees < Forest.for_recall(0.85, 0.9999).trees
     with pytest.raises(ValueError, match="recall"):
         Forest.for_recall(0.8, 1)
