@@ -15,15 +15,17 @@ _DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 class Schedule:
     """How a machine is fitted: ``steps`` of Adam on 256 rows each, at a falling rate.
 
-    The penalties are on the summed loss, so they fade as the rows grow in number.
+    The penalties are on squares and are added to the summed loss, so they fade as the rows grow in
+    number. Each step hides a share ``dropout`` of the features at random. Without that, a feature
+    that mostly comes with others of its kind would never learn to count on its own.
     """
 
     rank: int = 8
-    steps: int = 1500
+    steps: int = 1000
     learning_rate: float = 0.1
-    weight_penalty: float = 0.02
-    factor_penalty: float = 0.5
-    sparsity_penalty: float = 0.2
+    weight_penalty: float = 0.05
+    factor_penalty: float = 5.0
+    dropout: float = 0.5
     seed: int = 0
 
 
@@ -71,9 +73,9 @@ def fit_machine(
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
     for step in range(1, schedule.steps + 1):
         batch = random.integers(count, size=_BATCH_ROWS)
-        slopes = machine.gradients(rows_at(batch), labels[batch].astype(np.float32))
+        shown = random.random((_BATCH_ROWS, width), np.float32) >= schedule.dropout
+        slopes = machine.gradients(rows_at(batch) * shown, labels[batch].astype(np.float32))
         slopes[1] += schedule.weight_penalty / count * weights
-        slopes[1] += schedule.sparsity_penalty / count * np.sign(weights)
         slopes[2] += schedule.factor_penalty / count * factors
         rate = schedule.learning_rate * (1 - (step - 1) / schedule.steps)
         rate *= (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _DECAY**step)

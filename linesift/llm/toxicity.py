@@ -161,7 +161,7 @@ def _features(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, ...]:
     owners, hashes, counts, words = _count_terms(texts)
     columns = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
     known = columns >= 0
-    values = np.log2(1 + counts[known]) / (1 + words[owners[known]] / _TYPICAL_WORDS) ** 0.5
+    values = np.log2(1 + counts[known]) / (1 + words[owners[known]] / _TYPICAL_WORDS) ** 0.25
     return owners[known], columns[known], values.astype(np.float32)
 
 
