@@ -85,15 +85,28 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="linesift-")
+        _remove_on_exit(spark, f"file:{folder}")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where no lost executor can change them."""
+    """Compute ``rows`` once into the shared folder, where no lost executor can change them.
+
+    The files of this one checkpoint are removed when the application ends.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    files = stored._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if files.isDefined():
+        _remove_on_exit(rows.sparkSession, files.get())
+    return stored
+
+
+def _remove_on_exit(spark: SparkSession, own_path: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(own_path)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
 
 
 def side_by_side[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
