@@ -92,6 +92,11 @@ def longest_match(run: str, words) -> list[str]:
     return pieces
 
 
+def words(text: str, lexicon) -> list[str]:
+    parts = regex.findall(r"(\p{Han}+)|(\p{Latin}+|[0-9]+|[^ \t\r\n])", fold(text))
+    return [word for run, other in parts for word in longest_match(run, lexicon) or [other]]
+
+
 def lexicon_frequencies(data_dir: str) -> dict[str, int]:
     frequencies = {}
     for row in table_rows(data_dir, "lexicon"):

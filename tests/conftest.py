@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from linesift.plans.workspace import Workspace
 from linesift.sources.tables import Tables
 from tests import odd_tables
 from tests.helpers import NO_BROADCASTS, settings
@@ -33,15 +34,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Enough lines for held-out accuracy to mean something."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -63,6 +70,19 @@ def odd(spark, odd_dir) -> Tables:
     return Tables(spark, odd_dir)
 
 
+@pytest.fixture
+def workspaces(monkeypatch) -> list[Workspace]:
+    """The workspaces that queries open during a test, to see what they stored there."""
+    opened, initialize = [], Workspace.__init__
+
+    def initialize_and_note(workspace: Workspace, tables: Tables) -> None:
+        initialize(workspace, tables)
+        opened.append(workspace)
+
+    monkeypatch.setattr(Workspace, "__init__", initialize_and_note)
+    return opened
+
+
 @pytest.fixture
 def no_broadcast(spark):
     with settings(spark, NO_BROADCASTS):

@@ -1,5 +1,6 @@
 """Build small inputs and compare results."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -12,6 +13,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from linesift.session import BROADCAST_LIMIT, small_frame
+from linesift.sources.folders import Folder
+from linesift.sources.model_store import ModelStore
 from linesift.sources.tables import SCHEMAS
 
 # Treats every word list, vector table and join side as too large to broadcast.
@@ -45,6 +48,12 @@ def in_order(rows: DataFrame, column) -> list:
     return [value for _, value in sorted(rows.select("line_id", column).collect())]
 
 
+def only_version(spark, workspace):
+    """The one model that a query saved as a version in its workspace."""
+    [name] = Folder(spark, workspace.path("versions")).names()
+    return ModelStore(spark, workspace.path(f"versions/{name}")).load()
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples with times in UTC."""
     table = rows.select(*columns or rows.columns).toArrow()
@@ -71,9 +80,9 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Compare as multisets: fractions to nine digits, everything else exactly."""
+    """Compare as multisets: doubles to nine digits, floats to six, everything else exactly."""
     assert sorted(actual.column_names) == sorted(expected.column_names)
-    fractions = [field.name for field in actual.schema if "double" in str(field.type)]
+    fractions = [one.name for one in actual.schema if re.search("double|float", str(one.type))]
     exact = [name for name in actual.column_names if name not in fractions]
 
     def exact_part(row: dict) -> list:
@@ -89,8 +98,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     for name in fractions:
         left, right = ([row[name] for row in rows] for rows in (found, wanted))
         assert [value is None for value in left] == [value is None for value in right], name
+        rtol = 1e-6 if "float" in str(actual[name].type) else 1e-9
         np.testing.assert_allclose(
-            np.array(left, float), np.array(right, float), rtol=1e-9, atol=1e-12, err_msg=name
+            np.array(left, float), np.array(right, float), rtol=rtol, atol=1e-12, err_msg=name
         )
 
 

@@ -18,7 +18,18 @@ def _queries_with_sql():
         for constant, sql in vars(import_module(f"{name}_sql")).items():
             query = getattr(queries, constant.lower(), None)
             if constant.isupper() and getattr(query, "__module__", None) == name:
-                yield pytest.param(query, sql, id=query.__name__)
+                yield query, sql
+
+
+def _cases():
+    """Of each module, one query always runs on empty tables and without broadcasts too."""
+    covered = set()
+    for query, sql in _queries_with_sql():
+        sweep = [pytest.mark.exhaustive] if query.__module__ in covered else []
+        covered.add(query.__module__)
+        marks = {"sample": [], "odd": [], "odd_without_broadcasts": sweep, "empty": sweep}
+        for tables, own in marks.items():
+            yield pytest.param(query, sql, tables, marks=own, id=f"{query.__name__}-{tables}")
 
 
 @pytest.fixture(scope="module")
@@ -44,15 +55,6 @@ def comparisons(request, spark, small_dir, odd_dir, empty_dir):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    "tables",
-    [
-        "sample",
-        "odd",
-        pytest.param("odd_without_broadcasts", marks=pytest.mark.exhaustive),
-        pytest.param("empty", marks=pytest.mark.exhaustive),
-    ],
-)
-@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
+@pytest.mark.parametrize(("query", "sql", "tables"), list(_cases()))
 def test_query_matches_sql(request, comparisons, query, sql, tables):
     comparisons[request.node.nodeid].result()
