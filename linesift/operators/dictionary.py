@@ -3,8 +3,10 @@
 import pickle
 from collections.abc import Callable
 from functools import cached_property
-from typing import Any
+from math import inf
+from typing import Any, Self
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from linesift.functions.measures import total
+from linesift.functions.vectors import list_lengths, owners
 from linesift.session import broadcast_limit, checkpoint
 
 # Larger blocks share more words, and so move fewer entries, but take more memory in a task.
@@ -20,18 +23,17 @@ BLOCK_ROWS = 50_000
 # What a Python string and its slot in a dict take beyond the characters themselves.
 _ENTRY_OVERHEAD_BYTES = 128
 
-
-class TooLargeForStream(ValueError):
-    """The dictionary cannot be broadcast, so a stream has to consult it batch by batch."""
+_FILTER_BITS_PER_WORD = 1024
+_MAX_FILTER_BITS = 2**29
 
 
 class Dictionary:
     """A DataFrame keyed by ``word`` that an Arrow function consults while it maps rows.
 
-    A dictionary within the broadcast limit goes to every task and the rows are not shuffled.
-    Beyond the limit, the rows are cut into blocks and each block is co-grouped with just the
-    entries it uses. A word then travels once per block, not once per occurrence, so frequent
-    words cause no skew.
+    A dictionary within the broadcast limit goes to every task and the rows are not shuffled. Of a
+    larger one, the entries that the rows use most go to every task, and that is often all they use.
+    Only the rows that need one of the other entries are then cut into blocks, and each block is
+    co-grouped with its own entries. A word travels once per block, so frequent ones cause no skew.
 
     ``prepare`` turns an Arrow table of entries into whatever the function wants to consult, and
     ``value_bytes`` is the memory that this takes per entry, besides the word.
@@ -47,8 +49,7 @@ class Dictionary:
     @cached_property
     def size_bytes(self) -> int:
         """The memory that all entries take in a task, measured by Spark."""
-        entry_bytes = F.octet_length("word") + (self.value_bytes + _ENTRY_OVERHEAD_BYTES)
-        return self.entries.agg(total(entry_bytes)).first()[0]
+        return self.entries.agg(self._total_bytes()).first()[0]
 
     @property
     def can_broadcast(self) -> bool:
@@ -68,18 +69,46 @@ class Dictionary:
         ``words`` is an array of all the words that the function may look up for a row.
         """
         if self.can_broadcast:
-            shared = self._broadcast
+            return rows.withColumn(name, self._in_place(function, return_type)(*arguments))
+        if rows.isStreaming:
+            raise ValueError("A stream must consult a dictionary of this size batch by batch")
+        tier = F.floor(F.log2(F.count("*"))).alias("_tier")
+        uses = rows.select(F.explode(words).alias("word")).groupBy("word").agg(tier)
+        used = checkpoint(self.entries.join(uses, "word"))
+        common, rare = self._split_by_use(used)
+        in_place = common._in_place(function, return_type)(*arguments)
+        if rare.isEmpty():
+            return rows.withColumn(name, in_place)
+        needs_more = _may_hold_any(words, rare)
+        mapped = self._map_blocks(
+            rows.where(needs_more), used.drop("_tier"), function, return_type, arguments, words
+        )
+        others = mapped.withColumn(name, F.col("_result")).drop("_result")
+        return rows.where(~needs_more).withColumn(name, in_place).unionByName(others)
 
-            def consult(*arrays: pa.Array) -> pa.Array:
-                return function(shared.value, *arrays)
+    def _in_place(self, function: Callable[..., pa.Array], return_type: str) -> Callable:
+        shared = self._broadcast
 
-            # Otherwise Catalyst copies the call into any filter on its result and runs it twice.
-            once_per_row = F.arrow_udf(consult, return_type).asNondeterministic()
-            return rows.withColumn(name, once_per_row(*arguments))
-        if rows.isStreaming:
-            raise TooLargeForStream(f"A dictionary of {self.size_bytes} bytes cannot be broadcast")
-        mapped = self._map_blocks(rows, function, return_type, arguments, words)
-        return mapped.withColumn(name, F.col("_result")).drop("_result")
+        def consult(*arrays: pa.Array) -> pa.Array:
+            return function(shared.value, *arrays)
+
+        # Otherwise Catalyst copies the call into any filter on its result and runs it twice.
+        return F.arrow_udf(consult, return_type).asNondeterministic()
+
+    def _split_by_use(self, used: DataFrame) -> tuple[Self, DataFrame]:
+        """The entries of the highest ``_tier`` values that fit a broadcast, and the rest."""
+        room, lowest = broadcast_limit(used.sparkSession), inf
+        sizes = used.groupBy("_tier").agg(self._total_bytes()).collect()
+        for tier, size in sorted(sizes, reverse=True):
+            room -= size
+            if room >= 0:
+                lowest = tier
+        fits = F.col("_tier") >= lowest
+        common = type(self)(used.where(fits).drop("_tier"), self.prepare, self.value_bytes)
+        return common, used.where(~fits)
+
+    def _total_bytes(self) -> Column:
+        return total(F.octet_length("word") + (self.value_bytes + _ENTRY_OVERHEAD_BYTES))
 
     @cached_property
     def _broadcast(self) -> Broadcast:
@@ -89,6 +118,7 @@ class Dictionary:
     def _map_blocks(
         self,
         rows: DataFrame,
+        entries: DataFrame,
         function: Callable[..., pa.Array],
         return_type: str,
         arguments: list[Column],
@@ -108,7 +138,7 @@ class Dictionary:
         used_entries = (
             blocks.select(F.col("_block").alias("_user"), F.explode(words).alias("word"))
             .distinct()
-            .join(self.entries, "word")
+            .join(entries, "word")
         )
         return (
             blocks.withColumn("_arguments", F.struct(*arguments))
@@ -118,6 +148,32 @@ class Dictionary:
         )
 
 
+def _may_hold_any(words: Column, entries: DataFrame) -> Column:
+    """True wherever ``words`` has a ``word`` of ``entries``, and seldom elsewhere.
+
+    The test is a bitmap of their hashes, which takes 64 MiB at most.
+    """
+    size = min(_FILTER_BITS_PER_WORD * entries.count(), _MAX_FILTER_BITS)
+
+    def bit_of(word: Column) -> Column:
+        return F.pmod(F.xxhash64(word), F.lit(size))
+
+    bit = bit_of(F.col("word"))
+    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64))
+    numbers, masks = entries.groupBy(F.shiftright(bit, 6)).agg(mask).toArrow().columns
+    bitmap = np.zeros(size // 64, np.int64)
+    bitmap[numbers.to_numpy()] = masks.to_numpy()
+    shared = entries.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.arrow_udf("boolean")
+    def any_set(lists: pa.Array) -> pa.Array:
+        bits = lists.flatten().to_numpy()
+        is_set = shared.value[bits >> 6] >> (bits & 63) & 1
+        return pa.array(np.bincount(owners(list_lengths(lists)), is_set, len(lists)) > 0)
+
+    return any_set(F.transform(words, bit_of))
+
+
 class _WithItsClass:
     """Unpickles as the wrapped value, even on an executor that cannot import the value's class."""
 

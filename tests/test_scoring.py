@@ -8,9 +8,10 @@ from linesift.functions.network import Network
 from linesift.operators import dictionary
 from linesift.operators.lines import tokenize
 from linesift.operators.scoring import Scorer
+from linesift.session import BROADCAST_LIMIT
 from linesift.sources.tables import Tables
 from tests import brute_force
-from tests.helpers import in_order, numbered, physical_plan, tuples
+from tests.helpers import assert_same_rows, in_order, numbered, physical_plan, settings, tuples
 from tests.odd_tables import TEXTS
 
 
@@ -63,7 +64,36 @@ def test_flagging_is_one_narrow_pass_over_a_pruned_scan(odd):
     assert "ReadSchema: struct<job_id:bigint,value:string>" in plan
 
 
-def test_a_model_beyond_the_limit_is_cogrouped_with_the_lines(odd, no_broadcast):
+def test_without_any_room_to_broadcast_lines_are_cogrouped_with_their_words(odd, no_broadcast):
     plan = physical_plan(Scorer(odd.newest_model()).score(odd.read("log_lines")))
-    assert "FlatMapCoGroupsInArrow" in plan
-    assert "Broadcast" not in plan and "ArrowEvalPython" not in plan
+    assert "FlatMapCoGroupsInArrow" in plan and "Broadcast" not in plan
+
+
+def test_a_large_model_whose_used_words_fit_neither_copies_nor_shuffles_lines(spark, odd):
+    model = odd.newest_model()
+    one_off_ids = spark.range(2000).selectExpr("'id' || id", "array_repeat(float(1), 200)")
+    large = replace(model, vectors=model.vectors.union(one_off_ids))
+    with settings(spark, {BROADCAST_LIMIT: "100000"}):
+        flagged = Scorer(large).flagged(odd.read("log_lines")).select("job_id", "score")
+    plan = physical_plan(flagged)
+    assert "Exchange" not in plan and "ReadSchema: struct<job_id:bigint,value:string>" in plan
+    expected = Scorer(model).flagged(odd.read("log_lines")).select("job_id", "score")
+    assert_same_rows(flagged.toArrow(), expected.toArrow())
+
+
+def test_only_lines_with_words_beyond_the_broadcast_are_moved(spark, medium_dir, monkeypatch):
+    tables, moved, map_blocks = Tables(spark, medium_dir), [], dictionary.Dictionary._map_blocks
+    lines = tables.read("log_lines")
+
+    def count_and_map(self, rows, *rest):
+        moved.append(rows.count())
+        return map_blocks(self, rows, *rest)
+
+    def scores():
+        return Scorer(tables.newest_model()).score(lines).select("line_id", "score").toArrow()
+
+    expected = scores()
+    monkeypatch.setattr(dictionary.Dictionary, "_map_blocks", count_and_map)
+    with settings(spark, {BROADCAST_LIMIT: "1500000"}):
+        assert_same_rows(scores(), expected)
+    assert 0 < sum(moved) < lines.count() / 4
