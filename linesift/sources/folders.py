@@ -40,8 +40,11 @@ class Folder:
         """The names of the folder's files and subfolders; none if it does not exist."""
         if not self.exists():
             return []
-        entries = self._file_system.listStatus(self._hadoop_path)
-        return [entry.getPath().getName() for entry in entries]
+        # Fetching the entries one by one would take several calls into the JVM each.
+        jvm, entries = self.spark._jvm, self._file_system.listStatus(self._hadoop_path)
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in listing.split("\0") if path]
 
     def move_to(self, target: "Folder") -> None:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):

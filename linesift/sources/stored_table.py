@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,7 +20,7 @@ class StoredTable:
 
     A change to a table without ``keys`` adds rows. With ``keys`` it is an upsert: only changed
     rows are written, readers take the latest row of each key, and after ``max_changes`` changes
-    the table is written whole again.
+    the table is written whole again, in the order of its keys.
     """
 
     def __init__(
@@ -38,10 +38,14 @@ class StoredTable:
         self._stored_schema = f"{schema}, _version bigint, {DELETED} boolean"
         self._versions = Versions(spark, path)
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later changes do not affect the result."""
+    def read(self, condition: Column | None = None) -> DataFrame:
+        """The table as it is now. Later changes do not affect the result.
+
+        A ``condition`` goes to the scan, which then skips row groups by their statistics. If it
+        holds for a row, it must hold for all later rows and deletions with that key.
+        """
         versions = self._live_versions()
-        rows = self._scan(versions)
+        rows = self._scan(versions).where(F.lit(True) if condition is None else condition)
         if self.keys and len(versions) > 1:
             rows = self._latest_per_key(rows)
         return rows.where(~F.col(DELETED)).select(*self.columns)
@@ -67,7 +71,7 @@ class StoredTable:
         change = self._stamp(rows, number)
         if self.keys and len(versions) > self.max_changes:
             merged = self._latest_per_key(self._scan(versions).unionByName(change))
-            self._publish(merged.where(~F.col(DELETED)), number, _WHOLE)
+            self._publish(merged.where(~F.col(DELETED)).orderBy(*self.keys), number, _WHOLE)
         else:
             self._publish(change, number, _CHANGE)
 

@@ -6,9 +6,10 @@ however often it is delivered, and however late unless the run has a ``max_delay
 
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linesift.functions.measures import MICROS_PER_SECOND
 from linesift.operators.alerts import NO_FEEDBACK, with_alert_text
 from linesift.operators.lines import present
 from linesift.operators.scoring import Scorer
@@ -63,7 +64,7 @@ def incident_table(spark: SparkSession, path: str) -> StoredTable:
         "job_id bigint, started_at timestamp, ended_at timestamp, "
         "flagged_lines bigint, peak_score double"
     )
-    return StoredTable(spark, path, schema, keys=["job_id", "started_at"])
+    return StoredTable(spark, path, schema, keys=["started_at", "job_id"])
 
 
 def track_incidents(
@@ -72,19 +73,21 @@ def track_incidents(
     """Group each job's flagged lines into incidents that end after ``quiet_seconds`` of silence.
 
     Without a watermark, Spark's session windows would rewrite all incidents in every batch. Here
-    a batch is united with the stored incidents of its jobs, and only what changed is written. A
+    a batch reads the stored incidents of its jobs and time range, and writes only what changed. A
     late line can move an incident's start or join two incidents, so a change can be a deletion.
     """
 
     def merge_batch(flagged: DataFrame, batch_id: int) -> None:
         fragments = checkpoint(incident_fragments(flagged, quiet_seconds))
-        before = table.read().join(fragments, "job_id", "left_semi")
+        nearby = table.read(_within_reach(fragments, quiet_seconds))
+        before = nearby.join(fragments, "job_id", "left_semi")
         after = unite_incidents(before.unionByName(fragments), quiet_seconds)
-        old = before.select(*table.keys, F.col("flagged_lines").alias("lines_before"))
+        old = before.select(*table.keys, F.struct("flagged_lines", "ended_at").alias("old"))
         changes = (
             after.join(old, table.keys, "full")
-            .where(~F.col("flagged_lines").eqNullSafe(F.col("lines_before")))
+            .where(~F.col("flagged_lines").eqNullSafe(F.col("old.flagged_lines")))
             .withColumn(DELETED, F.isnull("flagged_lines"))
+            .withColumn("ended_at", F.coalesce("ended_at", "old.ended_at"))
         )
         table.merge(changes, batch_id)
 
@@ -93,6 +96,20 @@ def track_incidents(
     run.start("incidents", events.writeStream.foreachBatch(merge_batch))
 
 
+def _within_reach(fragments: DataFrame, quiet_seconds: int) -> Column:
+    """Which stored incidents are close enough in time to be touched by any of ``fragments``.
+
+    An incident's end never moves back, and a deletion keeps it, so this also holds for every later
+    version of an incident that it holds for.
+    """
+    quiet = quiet_seconds * MICROS_PER_SECOND
+    first, last = fragments.agg(
+        F.unix_micros(F.min("started_at")) - quiet, F.unix_micros(F.max("ended_at")) + quiet
+    ).first()
+    earliest, latest = (F.timestamp_micros(F.lit(time).cast("bigint")) for time in (first, last))
+    return (F.col("ended_at") >= earliest) & (F.col("started_at") <= latest)
+
+
 def verdict_table(spark: SparkSession, path: str) -> StoredTable:
     """The table that :func:`score_with_current_model` appends to."""
     schema = "line_id bigint, batch_number bigint, model_id bigint, predicted_label string"

@@ -36,9 +36,12 @@ def count_flag_windows(
     slide: str = "30 minutes",
 ) -> None:
     """Count each job's distinct lines and flagged lines in sliding windows of ``logged_at``."""
-    scored = run.apply("scoring", present(lines, "logged_at"), scorer.score)
+
+    def verdicts(batch: DataFrame) -> DataFrame:
+        return scorer.score(batch).select("line_id", "job_id", "logged_at", "flagged")
+
     counts = (
-        first_deliveries(scored.select("line_id", "job_id", "logged_at", "flagged"), run.max_delay)
+        first_deliveries(run.apply("scoring", present(lines, "logged_at"), verdicts), run.max_delay)
         .groupBy("job_id", F.window("logged_at", length, slide))
         .agg(F.count("*").alias("line_count"), F.count_if("flagged").alias("flagged_lines"))
         .withColumn("window_start", F.col("window.start"))
@@ -89,5 +92,9 @@ def count_confusions(
     """
     malformed = find_bad_lines(raw_lines.where(~is_well_formed(F.col("value"))))
     run.append("quarantine", malformed, quarantine_path)
-    predicted = run.apply("scoring", parse_labeled(raw_lines), scorer.predict_with_each)
+
+    def verdicts(batch: DataFrame) -> DataFrame:
+        return scorer.predict_with_each(batch).select("model_id", "label", "predicted_label")
+
+    predicted = run.apply("scoring", parse_labeled(raw_lines), verdicts)
     run.upsert("confusions", confusion_counts(predicted), table)

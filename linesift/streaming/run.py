@@ -6,18 +6,14 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from linesift.operators.dictionary import TooLargeForStream
-from linesift.session import (
-    BROADCAST_LIMIT,
-    SHUFFLE_PARTITIONS,
-    shuffle_partitions,
-    temporary_settings,
-)
+from linesift.session import SHUFFLE_PARTITIONS, shuffle_partitions, small_frame, temporary_settings
 from linesift.sources.folders import Folder, OwnFolder
 from linesift.sources.stored_table import StoredTable
 
-# State holds an id per line, which is too much for the heap.
-_STATE_DEFAULTS = {
+_QUERY_DEFAULTS = {
+    # Unlike Spark's usual form of timestamps, this one has statistics that let a scan skip by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # State holds an id per line, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -78,7 +74,7 @@ class StreamRun:
         writer = writer.option("checkpointLocation", f"{self.path}/{name}").trigger(**trigger)
         partitions = {SHUFFLE_PARTITIONS: str(self.state_partitions)}
         # A query copies the session's settings when it starts.
-        with temporary_settings(self.spark, _STATE_DEFAULTS, overrides=partitions):
+        with temporary_settings(self.spark, _QUERY_DEFAULTS, overrides=partitions):
             self.queries.append(writer.start())
 
     def append(self, name: str, rows: DataFrame, path: str) -> None:
@@ -94,27 +90,10 @@ class StreamRun:
     ) -> DataFrame:
         """Apply a row-wise ``transform`` that consults a model or a lexicon.
 
-        If that is too large to broadcast, it has to be co-grouped with the rows, which Spark offers
-        for batches only. The transform then runs as a query of its own and feeds a second stream.
-        A restart keeps to the way of the first run, as the other would read all input again.
+        The transform runs batch by batch in a query of its own, and feeds the stream returned. Only
+        a batch can be joined with a dictionary too large to broadcast, so this way the progress
+        under ``path`` stays valid however the model grows or shrinks between runs.
         """
-        root = Folder(self.spark, self.path)
-        began_by_batch, began_directly = root / name, root / f"{name}-direct"
-        if began_by_batch.exists():
-            return self._apply_by_batch(name, stream, transform)
-        try:
-            transformed = transform(stream)
-        except TooLargeForStream as error:
-            if began_directly.exists():
-                error.add_note(f"Raise {BROADCAST_LIMIT}, or start afresh on a new path.")
-                raise
-            return self._apply_by_batch(name, stream, transform)
-        began_directly.create()
-        return transformed
-
-    def _apply_by_batch(
-        self, name: str, stream: DataFrame, transform: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
         staging = Folder(self.spark, f"{self.path}/{name}-rows")
         finished = staging / "finished"
         finished.create()
@@ -128,5 +107,5 @@ class StreamRun:
         self.start(name, stream.writeStream.foreachBatch(stage))
         if self.interval is None:
             self.catch_up()
-        schema = transform(self.spark.createDataFrame([], stream.schema)).schema
+        schema = transform(small_frame(self.spark, [], stream.schema.toDDL())).schema
         return self.spark.readStream.schema(schema).parquet(finished.path, recursiveFileLookup=True)

@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from linesift.operators.dictionary import TooLargeForStream
 from linesift.operators.embedding import Embedder
 from linesift.operators.lines import parse_usable
 from linesift.operators.scoring import Scorer
@@ -19,7 +18,14 @@ from linesift.streaming import alerting, monitoring
 from linesift.streaming.learning import OnlineClassifier
 from linesift.streaming.run import StreamRun
 from tests import brute_force
-from tests.helpers import NO_BROADCASTS, assert_covers, assert_useful, settings, tuples
+from tests.helpers import (
+    NO_BROADCASTS,
+    assert_covers,
+    assert_useful,
+    physical_plan,
+    settings,
+    tuples,
+)
 from tests.odd_tables import START
 
 
@@ -107,12 +113,12 @@ def test_a_maximum_delay_bounds_the_state_and_ignores_later_lines(
     table, next_day = open_table(spark, f"{tmp_path}/table"), 86_400
     bounded = partial(process, partial(job, scorer=scorer, table=table), max_delay="2 hours")
     bounded({1: 0, 2: next_day})
-    [query] = bounded({3: 1, 2: next_day, 4: next_day - 1}).queries
+    *_, query = bounded({3: 1, 2: next_day, 4: next_day - 1}).queries
     assert tuples(table.read(), column) == list(zip(counts))
     assert max(state.numRowsTotal for state in query.lastProgress.stateOperators) == 2
 
 
-def test_a_stream_that_began_without_a_broadcast_goes_on_that_way(spark, odd, process, tmp_path):
+def test_a_stream_goes_on_when_its_word_list_comes_to_fit(spark, odd, process, tmp_path):
     table = monitoring.unknown_token_table(spark, f"{tmp_path}/tokens")
     job = partial(monitoring.count_unknown_tokens, vocabulary=odd.read("stop_words"), table=table)
     with settings(spark, NO_BROADCASTS):
@@ -121,11 +127,34 @@ def test_a_stream_that_began_without_a_broadcast_goes_on_that_way(spark, odd, pr
     assert tuples(table.read(), "token", "occurrences") == [("ERROR", 2), ("disk", 2)]
 
 
-def test_a_stream_refuses_a_model_that_has_outgrown_its_broadcast(spark, scorer, process, tmp_path):
-    job = partial(alerting.store_alerts, scorer=scorer, path=f"{tmp_path}/alerts")
+def test_a_stream_goes_on_when_its_model_outgrows_the_broadcast(spark, odd, process, tmp_path):
+    def job(run, lines):
+        alerting.store_alerts(run, lines, Scorer(odd.newest_model()), f"{tmp_path}/alerts")
+
     process(job, {1: 0})
-    with settings(spark, NO_BROADCASTS), pytest.raises(TooLargeForStream, match="start afresh"):
-        process(job, {2: 0})
+    with settings(spark, NO_BROADCASTS):
+        process(job, {1: 0, 2: 0})
+    assert tuples(spark.read.parquet(f"{tmp_path}/alerts"), "line_id") == [(1,), (2,)]
+
+
+def test_malformed_lines_of_a_stream_are_quarantined(spark, odd, workspaces):
+    plans.stream_confusion_matrix(spark, odd.data_dir)
+    every = {line_id for (line_id,) in tuples(odd.read("labeled_lines"), "line_id")}
+    malformed = sorted(zip(every - set(brute_force.labeled(odd.data_dir, None))))
+    quarantine = spark.read.parquet(workspaces[0].path("output/quarantine"))
+    assert tuples(quarantine, "line_id") == malformed != []
+
+
+def test_a_batch_reads_only_the_incidents_near_it_in_time(spark, scorer, process, tmp_path):
+    table, seen = alerting.incident_table(spark, f"{tmp_path}/incidents"), []
+    job, read = partial(alerting.track_incidents, scorer=scorer, table=table), table.read
+    process(job, {1: 0, 2: 5000, 3: 5500, 4: 9000})
+    process(job, {5: 5250})
+    table.read = lambda condition: seen.append(read(condition)) or seen[-1]
+    process(job, {6: 5800})
+    assert tuples(seen[0], "started_at", "flagged_lines") == [(at(5000), 3)]
+    assert "GreaterThanOrEqual(ended_at" in physical_plan(seen[0])
+    assert tuples(read(), "flagged_lines") == [(1,), (1,), (4,)]
 
 
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, scorer, process, tmp_path):
