@@ -47,8 +47,12 @@ def to_bytes(matrix: np.ndarray) -> pa.BinaryArray:
 
 def from_bytes(values: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
     """The matrix whose rows :func:`to_bytes` packed. There must be at least one."""
-    packed = b"".join(values.to_numpy(zero_copy_only=False))
-    return np.frombuffer(packed, dtype).reshape(len(values), -1)
+    if isinstance(values, pa.ChunkedArray):
+        values = values.combine_chunks()
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    start, stop = np.frombuffer(offsets, np.int64)[[values.offset, values.offset + len(values)]]
+    return np.frombuffer(data[start:stop], dtype).reshape(len(values), -1)
 
 
 def regroup(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:

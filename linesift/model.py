@@ -12,6 +12,9 @@ NORMAL = "ham"
 ABNORMAL = "spam"
 LABELS = (NORMAL, ABNORMAL)
 
+# The hidden layer sizes of the deeper alternative to the standard network.
+DEEP_HIDDEN_LAYERS = (50, 20, 10)
+
 VECTOR_SCHEMA = "word string, vector array<float>"
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -22,17 +25,43 @@ def epoch_millis(time: datetime) -> int:
     return (time - EPOCH) // timedelta(milliseconds=1)
 
 
+def version_tag(saved_at: datetime, job_id: int) -> str:
+    """When a model was saved and by which training job, as in ``1741500946334_101``."""
+    return f"{epoch_millis(saved_at)}_{job_id}"
+
+
 @dataclass(frozen=True)
 class TrainingConfig:
-    """How word vectors and network are learned. The defaults give the standard 200-80-5-2 model."""
+    """How word vectors and network are learned. The defaults give the standard 200-80-5-2 model.
+
+    A model depends on the lines and on these settings, and not on the cores or partitions at hand.
+
+    Word vectors are learned on shards of about ``tokens_per_shard`` tokens, in waves that each have
+    ``wave_growth`` times as many shards as the one before.
+
+    The network is learned on shards of about ``lines_per_shard`` lines. An iteration makes
+    ``epochs_per_iteration`` passes over every shard, in minibatches of ``block_size``, and
+    minimizes cross-entropy plus ``weight_decay`` times half the squared weights. An iteration that
+    fails to lower this by ``tolerance`` is a stall and multiplies ``step_size`` by ``step_decay``.
+    Training has converged after ``patience`` stalls in a row: then even finer steps gain nothing.
+    """
 
     vector_size: int = 200
     window: int = 5
     min_count: int = 1
+    tokens_per_shard: int = 40_000
+    wave_growth: int = 4
     hidden_layers: tuple[int, ...] = (80, 5)
+    lines_per_shard: int = 10_000
     block_size: int = 512
-    seed: int = 1234
+    epochs_per_iteration: int = 4
+    step_size: float = 0.02
+    step_decay: float = 0.2
+    weight_decay: float = 1e-3
+    tolerance: float = 1e-4
+    patience: int = 2
     max_iterations: int = 512
+    seed: int = 1234
     test_percent: int = 10
 
 
@@ -61,5 +90,4 @@ class LineModel:
 
     @property
     def version_tag(self) -> str:
-        """When the model was saved and by which training job, as in ``1741500946334_101``."""
-        return f"{epoch_millis(self.saved_at)}_{self.job_id}"
+        return version_tag(self.saved_at, self.job_id)

@@ -5,7 +5,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linesift.functions.vectors import UNKNOWN, WordMatrix, owners, to_lists, to_matrix
@@ -34,6 +34,11 @@ class Embedder:
     def of(cls, model: LineModel) -> Self:
         return cls(model.vectors, model.vector_size)
 
+    @property
+    def keeps_partitions(self) -> bool:
+        """Whether lines are embedded where they are, without a shuffle."""
+        return self._dictionary.can_broadcast
+
     def embed(self, lines: DataFrame) -> DataFrame:
         """Add ``known_count``, the tokens of ``message`` that have a vector, and ``features``."""
 
@@ -68,9 +73,11 @@ class Embedder:
         self,
         lines: DataFrame,
         name: str,
-        function: Callable[[WordMatrix, pa.ListArray], pa.Array],
+        function: Callable[..., pa.Array],
         return_type: str,
+        *more: Column,
     ) -> DataFrame:
-        """Add the column ``name``, computed from the word vectors and each batch of messages."""
+        """Add the column ``name``, computed as ``function(word vectors, messages, *more)``."""
         message = F.col("message")
-        return self._dictionary.with_column(lines, name, function, return_type, [message], message)
+        arguments = [message, *more]
+        return self._dictionary.with_column(lines, name, function, return_type, arguments, message)

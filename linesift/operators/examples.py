@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
+from itertools import groupby
+from operator import itemgetter
 from typing import Self
 
 import numpy as np
@@ -12,10 +14,13 @@ from pyspark.sql import functions as F
 from linesift.functions.vectors import from_bytes, to_bytes
 from linesift.operators.embedding import Embedder
 from linesift.operators.labels import encode_label
+from linesift.operators.shards import assign_shards, gather_shards
 
 # How many partial sums one task adds up, and how many reach the application in the end.
 FAN_IN = 256
 
+_GRID = 2.0**-42
+
 Batch = tuple[np.ndarray, np.ndarray]
 
 
@@ -26,6 +31,8 @@ class Examples:
     Used in a ``with`` block they are cached; a lost partition is recomputed from ``lines``.
     """
 
+    _carried: tuple[str, ...] = ()
+
     def __init__(
         self, lines: DataFrame, embedder: Embedder, labels: Sequence[str], dtype: type = np.float64
     ):
@@ -34,7 +41,7 @@ class Examples:
 
         class_number = encode_label(F.col("label"), labels).cast("int").alias("class_number")
         embedded = embedder.map_vectors(lines, "features", pack, "binary")
-        self.rows = embedded.select("features", class_number)
+        self.rows = embedded.select("features", class_number, *self._carried)
         self.vector_size = embedder.vector_size
         self.class_count = len(labels)
         self.dtype = dtype
@@ -54,23 +61,19 @@ class Examples:
         self, function: Callable[[np.ndarray, np.ndarray], np.ndarray]
     ) -> np.ndarray | None:
         """Add up ``function(features, classes)`` over all batches; None if there are no lines."""
-        return self.sum_over_partitions(lambda batches: (function(*batch) for batch in batches))
+        dtype = self.dtype
+        return self._sum(lambda batches: (function(*_unpacked(batch, dtype)) for batch in batches))
 
-    def sum_over_partitions(
-        self, function: Callable[[Iterator[Batch]], Iterator[np.ndarray]]
+    def _sum(
+        self, function: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
     ) -> np.ndarray | None:
         """Add up the flat arrays that ``function`` yields for each partition's batches.
 
         The sum is formed in a tree, so no process receives more than ``FAN_IN`` arrays.
         """
-        dtype = self.dtype
 
         def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            unpacked = (
-                (from_bytes(batch["features"], dtype), batch["class_number"].to_numpy())
-                for batch in batches
-            )
-            subtotal = sum(function(unpacked))
+            subtotal = sum(function(batches))
             if isinstance(subtotal, np.ndarray):
                 yield from _as_table(subtotal).to_batches()
 
@@ -87,6 +90,56 @@ class Examples:
         return _add_up(remaining) if len(remaining) else None
 
 
+class ShardedExamples(Examples):
+    """Examples of lines with a ``line_id``, dealt into shards of about ``lines_per_shard``."""
+
+    _carried = ("shard", "place")
+
+    def __init__(
+        self,
+        lines: DataFrame,
+        embedder: Embedder,
+        labels: Sequence[str],
+        lines_per_shard: int,
+        seed: int,
+    ):
+        self.count = lines.count()
+        shards = -(-self.count // lines_per_shard)
+        dealt = gather_shards(assign_shards(lines, shards, seed), shards)
+        super().__init__(dealt, embedder, labels, np.float32)
+        if not embedder.keeps_partitions:
+            self.rows = gather_shards(self.rows, shards).drop("task")
+        self.rows = self.rows.sortWithinPartitions(*self._carried, "class_number", "features")
+
+    def mean_over_shards(
+        self, function: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    ) -> np.ndarray | None:
+        """The mean of ``function(features, classes)`` over whole shards, weighted by their lines.
+
+        Each term is rounded to a fixed binary grid. Such terms add up exactly, so the result does
+        not depend on which shards share a task.
+        """
+        count = self.count
+
+        def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            for _, parts in groupby(_cut_at_shards(batches), key=itemgetter(0)):
+                shard = pa.concat_batches([part for _, part in parts])
+                term = function(*_unpacked(shard, np.float32)).astype(np.float64)
+                yield np.round(term * (len(shard) / count / _GRID)) * _GRID
+
+        return self._sum(terms)
+
+
+def _cut_at_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        runs = np.unique(batch["shard"], return_index=True, return_counts=True)
+        yield from ((shard, batch.slice(start, length)) for shard, start, length in zip(*runs))
+
+
+def _unpacked(batch: pa.RecordBatch, dtype: type) -> Batch:
+    return from_bytes(batch["features"], dtype), batch["class_number"].to_numpy()
+
+
 def _as_table(subtotal: np.ndarray) -> pa.Table:
     return pa.table({"subtotal": to_bytes(subtotal.astype(np.float64)[None])})
 

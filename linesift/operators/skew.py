@@ -5,7 +5,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linesift.session import broadcast_limit, checkpoint, core_count, small_frame
+from linesift.session import (
+    broadcast_limit,
+    checkpoint,
+    core_count,
+    shuffle_partitions,
+    small_frame,
+)
 
 COPIES_PER_ROW = 100_000
 
@@ -58,18 +64,16 @@ def top_per_group(rows: DataFrame, keys: list[str], order: list[Column], k: int)
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, numbering each ``copy`` from 0.
 
-    A large count is first cut into ranges that go to different tasks.
+    A large count is first cut into ranges that go to different tasks. Other rows stay in place.
     """
-    last, first = F.col(times) - 1, F.col("_first")
-    ranges = rows.where(F.col(times) > 0).withColumn(
-        "_first", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_ROW)))
-    )
-    copies = F.sequence(first, F.least(last, first + (COPIES_PER_ROW - 1)))
-    return (
-        ranges.repartition(core_count(rows.sparkSession), *ranges.columns)
-        .withColumn("copy", F.explode(copies))
-        .drop("_first", times)
+    count, first = F.col(times), F.col("_first")
+    small = rows.where(count.between(1, COPIES_PER_ROW)).withColumn("_first", F.lit(0))
+    ranges = rows.where(count > COPIES_PER_ROW).withColumn(
+        "_first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_ROW)))
     )
+    large = ranges.repartition(shuffle_partitions(rows.sparkSession), *ranges.columns)
+    copies = F.sequence(first, F.least(count, first + COPIES_PER_ROW) - 1)
+    return small.union(large).withColumn("copy", F.explode(copies)).drop("_first", times)
 
 
 def number_rows(rows: DataFrame, order: list[Column], name: str) -> DataFrame:
