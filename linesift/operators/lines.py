@@ -4,7 +4,7 @@ A raw line is the column ``value``. A labeled line reads ``label<TAB>text``, wit
 Models read a line as ``message``, the list of its tokens. Other columns pass through.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,8 @@ from linesift.functions.text import tokens
 from linesift.model import LABELS, NORMAL, TrainingConfig
 from linesift.operators.skew import repeat_rows
 
+PREVIEW_ROWS = 30
+
 
 def tokenize(lines: DataFrame, text: str = "value") -> DataFrame:
     """Add ``message``, the space-separated tokens of the column ``text``."""
@@ -71,12 +73,16 @@ def parse_labeled(lines: DataFrame) -> DataFrame:
     return tokenize(lines.where(is_well_formed(value)).withColumns(fields).drop("value"), "text")
 
 
-def parse_usable(lines: DataFrame) -> DataFrame:
-    """Like :func:`parse_labeled`, keeping only the lines labeled exactly normal or abnormal."""
-    return parse_labeled(lines).where(F.col("label").isin(*LABELS))
+def _is_among(label: Column, labels: Sequence[str] | None) -> Column:
+    return F.lit(True) if labels is None else label.isin(*labels)
+
+
+def parse_usable(lines: DataFrame, labels: Sequence[str] | None = LABELS) -> DataFrame:
+    """Like :func:`parse_labeled`, keeping only the lines with one of ``labels``; any if None."""
+    return parse_labeled(lines).where(_is_among(F.col("label"), labels))
 
 
-def find_bad_lines(lines: DataFrame) -> DataFrame:
+def find_bad_lines(lines: DataFrame, labels: Sequence[str] | None = LABELS) -> DataFrame:
     """The lines that :func:`parse_usable` drops, each with the first ``reason`` that applies."""
     value = F.col("value")
     reason = (
@@ -84,7 +90,7 @@ def find_bad_lines(lines: DataFrame) -> DataFrame:
         .when(value == "", "empty_line")
         .when(~value.contains("\t"), "no_tab")
         .when(~is_well_formed(value), "no_text")
-        .when(~_label(value).isin(*LABELS), "unknown_label")
+        .when(~_is_among(_label(value), labels), "unknown_label")
     )
     return present(lines.withColumn("reason", reason), "reason")
 
@@ -113,7 +119,7 @@ def split_train_test(
     )
 
 
-def first_lines(lines: DataFrame, count: int = 30) -> DataFrame:
+def first_lines(lines: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     """The ``count`` lines with the smallest ``line_id``, for a quick look at a large input.
 
     One scan reads only ids, of which each task passes on its smallest. The texts come from a

@@ -24,9 +24,9 @@ def _stored_alerts(tables: Tables) -> StoredTable:
     return table
 
 
-def _through_csv(tables: Tables, messages: DataFrame) -> DataFrame:
+def _through_csv(tables: Tables, messages: DataFrame, single_file: bool) -> DataFrame:
     path = Workspace(tables).path(OUTPUT_NAME % epoch_millis(datetime.now(UTC)))
-    write_messages(messages, path)
+    write_messages(messages, path, single_file=single_file)
     return read_messages(tables.spark, path)
 
 
@@ -56,15 +56,15 @@ def compact_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_alerts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alert messages, as read back from one CSV file that is named after the run time."""
     tables = Tables(spark, data_dir)
-    message = without_brackets(F.col("job_log_line"))
-    return _through_csv(tables, tables.read("alerts").withColumn("message", message))
+    message = without_brackets(F.col("job_log_line")).alias("message")
+    return _through_csv(tables, tables.read_spread("alerts").select(message), single_file=True)
 
 
 def sink_flagged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagged messages of all jobs together, as read back from one such CSV file."""
+    """The flagged messages of all jobs together, as read back from CSV files written at once."""
     tables = Tables(spark, data_dir)
-    message = message_text(F.col("value"))
-    return _through_csv(tables, flagged_log_lines(tables).withColumn("message", message))
+    message = message_text(F.col("value")).alias("message")
+    return _through_csv(tables, flagged_log_lines(tables).select(message), single_file=False)
 
 
 def sink_alerts_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """The database that holds alerts, model metrics, output manifests and the training job list."""
 
+from bisect import bisect_left
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
+from itertools import accumulate, pairwise
 from typing import Protocol
 from uuid import uuid4
 
 import pyarrow as pa
-from py4j.java_gateway import JavaObject, is_instance_of
-from py4j.protocol import Py4JJavaError
+from py4j.java_gateway import JavaObject
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from linesift.session import is_local
@@ -21,6 +22,8 @@ MODEL_METRICS = "model_metrics"
 OUTPUT_MANIFESTS = "output_manifests"
 TRAIN_JOBS = "train_jobs"
 
+_HISTOGRAM_STEPS = 4096
+
 
 class Database(Protocol):
     """Named tables that jobs read and append to."""
@@ -31,67 +34,105 @@ class Database(Protocol):
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """The rows of ``table``. ``split_by`` names an integer column to read ranges of at once."""
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add each of ``rows`` to ``table`` once, creating it if needed. A failed write raises."""
+    def append(self, table: str, rows: DataFrame, by_position: bool = False) -> None:
+        """Add ``rows`` to ``table``, matching columns by name if they can be. A failure raises."""
+
+
+class TableNotFound(LookupError):
+    """A table is missing, and the settings do not allow creating it."""
 
 
 @dataclass(frozen=True)
-class JdbcDatabase:
-    """A relational database.
+class DatabaseSettings:
+    """How a database is used.
 
-    ``options`` are those of Spark's JDBC source, such as ``user``. ``table_names`` gives the
-    database's own name for a table where that differs from the library's.
+    ``table_names`` gives the database's own name for a table where that differs from the library's.
+    A missing table is created by the first append, unless ``create_tables`` is off. The rest is for
+    JDBC only: ``options`` are those of Spark's JDBC source, such as ``user``, and ``staged`` makes
+    appends all-or-nothing at the price of writing twice and of creating and dropping a table.
     """
 
-    spark: SparkSession
-    url: str
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
     table_names: Mapping[str, str] = field(default_factory=dict)
+    create_tables: bool = True
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
     batch_rows: int = 5000
+    staged: bool = False
+
+    def name_of(self, table: str) -> str:
+        return self.table_names.get(table, table)
+
+    def require_creatable(self, table: str) -> None:
+        if not self.create_tables:
+            raise TableNotFound(f"The database has no table {self.name_of(table)}")
+
+
+@dataclass(frozen=True)
+class JdbcDatabase:
+    """A relational database."""
+
+    spark: SparkSession
+    url: str
+    settings: DatabaseSettings = DatabaseSettings()
 
     def has_table(self, table: str) -> bool:
-        return self._columns_of(self.table_names.get(table, table)) is not None
+        return bool(self._columns_of(self.settings.name_of(table)))
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        table = self.table_names.get(table, table)
-        ranges = self._ranges(table, split_by) if split_by else {}
-        return self._load(dbtable=table, fetchsize=self.batch_rows, **ranges)
+        table = self.settings.name_of(table)
+        properties = {"fetchsize": str(self.settings.batch_rows), **self.settings.options}
+        ranges = self._balanced_ranges(table, split_by) if split_by else None
+        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
 
-    def append(self, table: str, rows: DataFrame) -> None:
+    def append(self, table: str, rows: DataFrame, by_position: bool = False) -> None:
+        """Insert ``rows`` in batches, with one transaction per task.
+
+        For a table that exists, this takes no right but INSERT. A task that is lost just after its
+        commit is run again, so its rows can arrive twice, unless the settings ask for staging.
+        """
+        name = self.settings.name_of(table)
+        existing = self._columns_of(name)
+        if not existing:
+            self.settings.require_creatable(table)
+            self._create(name, rows)
+        named = rows.toDF(*_match_columns(rows.columns, existing or rows.columns, by_position))
+        # Without the shuffle, the limit on connections would also narrow the work before it.
+        balanced = named.hint("rebalance").coalesce(self.settings.max_connections)
+        insert = self._insert_through_staging if self.settings.staged else self._insert
+        insert(name, balanced)
+
+    def _insert_through_staging(self, table: str, rows: DataFrame) -> None:
         """Add all of ``rows`` or none, and none twice even if executors are lost.
 
         Tasks insert into a staging table, each attempt in one transaction and under its own
         number. A single statement then copies the rows of one attempt per task.
         """
-        table = self.table_names.get(table, table)
-        existing = self._columns_of(table)
-        if existing is None:
-            self._insert(table, rows.limit(0))
-            existing = rows.columns
-        targets = ", ".join(map(self._quoted, _match_columns(rows.columns, existing)))
-        sources = ", ".join(map(self._quoted, rows.columns))
+        columns = ", ".join(map(self._quoted, rows.columns))
         task, attempt = self._quoted("task_number"), self._quoted("attempt_number")
-        staging = f"{table}_{uuid4().hex[:12]}"
-        # Without the shuffle, the limit on connections would also narrow the work before it.
-        numbered = _with_task_and_attempt(rows.hint("rebalance").coalesce(self.max_connections))
+        staging, numbered = f"{table}_{uuid4().hex[:12]}", _with_task_and_attempt(rows)
+        self._create(staging, numbered)
         try:
             self._insert(staging, numbered)
             self._execute(
-                f"INSERT INTO {table} ({targets}) SELECT {sources} FROM {staging} "
+                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging} "
                 f"WHERE {attempt} IN (SELECT MAX({attempt}) FROM {staging} GROUP BY {task})"
             )
         finally:
-            if self._columns_of(staging):
-                self._execute(f"DROP TABLE {staging}")
-
-    def _columns_of(self, table: str) -> list[str] | None:
-        try:
-            return self._load(dbtable=table).columns
-        except Py4JJavaError as error:
-            if self._means_not_found(error.java_exception):
-                return None
-            raise
+            self._execute(f"DROP TABLE {staging}")
+
+    def _columns_of(self, table: str) -> list[str]:
+        """A table's columns, or none if it is missing. The catalog tells without a SELECT."""
+        with self._connection() as connection:
+            catalog = connection.getMetaData()
+            *qualifiers, name = (_as_stored(part, catalog) for part in table.split("."))
+            place = [connection.getCatalog(), connection.getSchema()]
+            levels = 2 if catalog.supportsSchemasInDataManipulation() else 1
+            place[levels - len(qualifiers) : levels] = qualifiers
+            found, columns = catalog.getColumns(*place, name, "%"), []
+            while found.next():
+                if found.getString("TABLE_NAME").lower() == name.lower():
+                    columns.append(found.getString("COLUMN_NAME"))
+            return columns
 
     @property
     def _dialect(self) -> JavaObject:
@@ -100,46 +141,68 @@ class JdbcDatabase:
     def _quoted(self, column: str) -> str:
         return self._dialect.quoteIdentifier(column)
 
-    def _means_not_found(self, error: JavaObject | None) -> bool:
-        if error is None:
-            return False
-        if is_instance_of(self.spark._sc._gateway, error, "java.sql.SQLException"):
-            return self._dialect.isObjectNotFoundException(error)
-        return self._means_not_found(error.getCause())
-
-    def _load(self, **options: str | int) -> DataFrame:
-        return self.spark.read.load(format="jdbc", url=self.url, **(options | self.options))
+    def _create(self, table: str, like: DataFrame) -> None:
+        like.limit(0).write.jdbc(self.url, table, properties=dict(self.settings.options))
 
     def _insert(self, table: str, rows: DataFrame) -> None:
-        options = {"dbtable": table, "batchsize": self.batch_rows, **self.options}
-        rows.write.save(format="jdbc", mode="append", url=self.url, **options)
+        """Spark's JDBC writer, without the SELECT by which ``write.jdbc`` probes the table."""
+        jvm = self.spark._jvm
+        source = jvm.org.apache.spark.sql.execution.datasources.jdbc
+        options = {"batchsize": str(self.settings.batch_rows), **self.settings.options}
+        target = source.JdbcOptionsInWrite(self.url, table, jvm.PythonUtils.toScalaMap(options))
+        source.JdbcUtils.saveTable(rows._jdf, jvm.scala.Option.empty(), True, target)
+
+    def _connection(self) -> closing[JavaObject]:
+        jvm = self.spark._jvm
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
+            self.url, "unused", jvm.PythonUtils.toScalaMap(dict(self.settings.options))
+        )
+        return closing(self._dialect.createConnectionFactory(options).apply(-1))
 
     def _execute(self, statement: str) -> None:
-        properties = self.spark._jvm.java.util.Properties()
-        properties.putAll(dict(self.options))
-        connect = self.spark._jvm.java.sql.DriverManager.getConnection
-        with closing(connect(self.url, properties)) as connection:
+        with self._connection() as connection:
             connection.createStatement().executeUpdate(statement)
 
-    def _ranges(self, table: str, column: str) -> dict[str, str | int]:
-        [column] = _match_columns([column], self._load(dbtable=table).columns)
-        quoted = self._quoted(column)
-        bounds = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}"
-        lowest, highest = self._load(query=bounds).first()
-        if lowest is None:
-            return {}
-        return {
-            "partitionColumn": column,
-            "lowerBound": lowest,
-            "upperBound": highest,
-            "numPartitions": max(1, min(self.max_connections, highest - lowest)),
-        }
-
-
-def _match_columns(wanted: list[str], existing: list[str]) -> list[str]:
+    def _select(self, few_rows: str) -> list[Row]:
+        reader = self.spark.read.format("jdbc").options(url=self.url, **self.settings.options)
+        return reader.option("query", f"SELECT {few_rows}").load().collect()
+
+    def _balanced_ranges(self, table: str, column: str) -> list[str] | None:
+        """One predicate per connection, such that each selects about equally many rows.
+
+        The cuts come from a histogram of fixed size that the database makes of ``column``.
+        """
+        [column] = _match_columns([column], self._columns_of(table) or [column])
+        quoted, parts = self._quoted(column), self.settings.max_connections
+        [(lowest, highest)] = self._select(f"MIN({quoted}) AS a, MAX({quoted}) AS b FROM {table}")
+        if lowest == highest:
+            return None
+        step = f"FLOOR(({quoted} - ({lowest})) / {(highest - lowest) // _HISTOGRAM_STEPS + 1})"
+        steps = f"(SELECT {quoted}, {step} AS step FROM {table} WHERE {quoted} IS NOT NULL) steps"
+        histogram = self._select(f"MAX({quoted}) AS a, COUNT(*) AS b FROM {steps} GROUP BY step")
+        ends, counts = zip(*sorted(histogram))
+        through = list(accumulate(counts))
+        bounds = [ends[bisect_left(through, through[-1] * n / parts)] for n in range(1, parts + 1)]
+        cuts = sorted(set(bounds))[:-1]
+        if not cuts:
+            return None
+        inner = [f"{quoted} > {low} AND {quoted} <= {high}" for low, high in pairwise(cuts)]
+        return [f"{quoted} <= {cuts[0]} OR {quoted} IS NULL", *inner, f"{quoted} > {cuts[-1]}"]
+
+
+def _as_stored(identifier: str, catalog: JavaObject) -> str:
+    """A name as the database's catalog spells it."""
+    if identifier.startswith(('"', "`", "[")):
+        return identifier[1:-1]
+    if catalog.storesUpperCaseIdentifiers():
+        return identifier.upper()
+    return identifier.lower() if catalog.storesLowerCaseIdentifiers() else identifier
+
+
+def _match_columns(wanted: list[str], existing: list[str], by_position: bool = False) -> list[str]:
     """A table's columns for ``wanted``: by name in any case, or else all of them by position."""
     by_name = {column.lower(): column for column in existing}
-    if all(column.lower() in by_name for column in wanted):
+    if not by_position and all(column.lower() in by_name for column in wanted):
         return [by_name[column.lower()] for column in wanted]
     if len(wanted) != len(existing):
         raise ValueError(f"The columns {wanted} do not fit a table of {existing}")
@@ -161,7 +224,7 @@ class ParquetDatabase:
 
     spark: SparkSession
     root: str
-    table_names: Mapping[str, str] = field(default_factory=dict)
+    settings: DatabaseSettings = DatabaseSettings()
 
     def has_table(self, table: str) -> bool:
         names = Folder(self.spark, self._path(table)).names()
@@ -170,23 +233,25 @@ class ParquetDatabase:
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         return self.spark.read.parquet(self._path(table))
 
-    def append(self, table: str, rows: DataFrame) -> None:
+    def append(self, table: str, rows: DataFrame, by_position: bool = False) -> None:
+        if self.has_table(table):
+            existing = self.read(table)
+            named = rows.toDF(*_match_columns(rows.columns, existing.columns, by_position))
+            rows = named.to(existing.schema)
+        else:
+            self.settings.require_creatable(table)
         rows.write.mode("append").parquet(self._path(table))
 
     def _path(self, table: str) -> str:
-        return f"{self.root}/{self.table_names.get(table, table)}"
+        return f"{self.root}/{self.settings.name_of(table)}"
 
 
 def open_database(
-    spark: SparkSession,
-    location: str,
-    options: Mapping[str, str] | None = None,
-    table_names: Mapping[str, str] | None = None,
+    spark: SparkSession, location: str, settings: DatabaseSettings = DatabaseSettings()
 ) -> Database:
     """The database at a JDBC URL, or else in a warehouse folder."""
-    if location.startswith("jdbc:"):
-        return JdbcDatabase(spark, location, options or {}, table_names or {})
-    return ParquetDatabase(spark, location, table_names or {})
+    kind = JdbcDatabase if location.startswith("jdbc:") else ParquetDatabase
+    return kind(spark, location, settings)
 
 
 def embedded_location(spark: SparkSession, folder: str) -> str:

@@ -4,13 +4,18 @@
 takes longer than the write once there are thousands of jobs. Here each task creates its own files
 and gives them their final names by a rename. A retried task or a restarted job therefore replaces
 an earlier attempt and never adds to it.
+
+A large file can get a hidden index of places where it may be cut, so that many tasks can read it
+even if its records hold line breaks.
 """
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import attrgetter
+from urllib.parse import urlsplit
 from uuid import uuid4
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
@@ -18,10 +23,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linesift.session import checkpoint
-from linesift.sources.folders import Folder
+from linesift.session import checkpoint, core_count
+from linesift.sources.folders import Folder, arrow_file_system
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+BLOCK_BYTES = 2**22
 
 
 def bundle_texts(texts: DataFrame) -> DataFrame:
@@ -33,12 +39,15 @@ def bundle_texts(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(bundle, "job_id bigint, text string")
 
 
-def write_job_files(texts: DataFrame, root: str, folder_name: str, file_name: str) -> DataFrame:
+def write_job_files(
+    texts: DataFrame, root: str, folder_name: str, file_name: str, block_bytes: int | None = None
+) -> DataFrame:
     """Write each job's ``text`` values, which include their line ends, under ``root``.
 
-    ``folder_name`` has a ``%s`` for the ``job_id``. A job gets one file from each partition of
-    ``texts`` that it occurs in, so ``file_name`` needs a ``{partition}`` unless that is only one.
-    Returns the ``job_id`` of every file, once all are complete.
+    Each partition of ``texts`` must be sorted by ``job_id``, for which ``folder_name`` may have a
+    ``%s``. A job gets one file from each partition that it occurs in, so ``file_name`` needs a
+    ``{partition}`` unless that is only one. With ``block_bytes``, files are indexed for
+    :func:`read_blocks`, between texts. Returns each file's ``job_id`` once all are complete.
     """
     folder = Folder(texts.sparkSession, root)
     folder.create()
@@ -47,15 +56,53 @@ def write_job_files(texts: DataFrame, root: str, folder_name: str, file_name: st
     def write_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         file_system, base = arrow_file_system(root_uri)
         name, written = file_name.format(partition=TaskContext.get().partitionId()), []
-        bundles = (row for batch in batches for row in _bundled(batch).itertuples())
+        frames = batches if block_bytes else map(_bundled, batches)
+        bundles = (row for frame in frames for row in frame.itertuples())
         for job_id, own in groupby(bundles, key=attrgetter("job_id")):
-            output = f"{base}/{folder_name % job_id}"
-            _write_file(file_system, output, name, (bundle.text for bundle in own))
+            output = f"{base}/{folder_name.replace('%s', str(job_id))}".rstrip("/")
+            _write_file(file_system, output, name, (bundle.text for bundle in own), block_bytes)
             written.append(job_id)
         yield pd.DataFrame({"job_id": written}, dtype="int64")
 
-    by_job = texts.sortWithinPartitions("job_id")
-    return checkpoint(by_job.mapInPandas(write_files, "job_id bigint"))
+    return checkpoint(texts.mapInPandas(write_files, "job_id bigint"))
+
+
+def read_blocks(folders: DataFrame, file_name: str) -> DataFrame:
+    """Add the ``text`` of each block of the file ``file_name`` in each row's ``folder``.
+
+    Only tasks touch the files, and the blocks of a large one go to different tasks. An empty file
+    is one empty block, and a missing one fails the job.
+    """
+    spark = folders.sparkSession
+    home, root = (Folder(spark, path).uri().removesuffix("/") for path in (".", "/"))
+
+    def locate(folder: str) -> tuple[fs.FileSystem, str]:
+        if not urlsplit(folder).scheme:
+            folder = f"{root}{folder}" if folder.startswith("/") else f"{home}/{folder}"
+        return arrow_file_system(folder)
+
+    @F.arrow_udf("array<struct<_start: bigint, _stop: bigint>>")
+    def blocks_in(paths: pa.Array) -> pa.Array:
+        bounds = (_block_bounds(*locate(folder), file_name) for folder in paths.to_pylist())
+        block = pa.struct({"_start": pa.int64(), "_stop": pa.int64()})
+        return pa.array([list(pairwise(own)) for own in bounds], pa.list_(block))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["_stop"].to_numpy() - batch["_start"].to_numpy()
+            _, firsts = np.unique(np.cumsum(sizes) // BLOCK_BYTES, return_index=True)
+            for first, stop in pairwise([*firsts, len(batch)]):
+                texts = [read_one(block) for block in batch[first:stop].to_pylist()]
+                yield batch[first:stop].append_column("text", pa.array(texts))
+
+    def read_one(block: dict) -> str:
+        file_system, folder = locate(block["folder"])
+        with file_system.open_input_file(f"{folder}/{file_name}") as file:
+            return file.read_at(block["_stop"] - block["_start"], block["_start"]).decode()
+
+    blocks = folders.select("*", F.inline(blocks_in("folder"))).repartition(core_count(spark))
+    schema = blocks.withColumn("text", F.lit("")).schema
+    return blocks.mapInArrow(read, schema).drop("_start", "_stop")
 
 
 def require_no_job_folders(jobs: DataFrame, root: str, folder_name: str) -> None:
@@ -81,13 +128,37 @@ def _bundled(batch: pd.DataFrame) -> pd.DataFrame:
     return batch.groupby("job_id", as_index=False)["text"].agg("".join)
 
 
-def _write_file(file_system: fs.FileSystem, folder: str, name: str, texts: Iterator[str]) -> None:
-    hidden_file = f"{folder}/.{uuid4().hex}"
+def _write_file(
+    file_system: fs.FileSystem,
+    folder: str,
+    name: str,
+    texts: Iterator[str],
+    block_bytes: int | None = None,
+) -> None:
+    hidden_file, bounds = f"{folder}/.{uuid4().hex}", [0]
     file_system.create_dir(folder)
     with file_system.open_output_stream(hidden_file) as stream:
-        for text in texts:
+        for text in filter(None, texts):
             # Readers drop a mark at the start of a file, so one that is text is doubled.
             if stream.tell() == 0 and text.startswith(BYTE_ORDER_MARK):
                 stream.write(BYTE_ORDER_MARK.encode())
+            elif block_bytes and stream.tell() >= bounds[-1] + block_bytes:
+                bounds.append(stream.tell())
             stream.write(text.encode())
+        bounds.append(stream.tell())
+    if block_bytes and bounds[-1] > block_bytes:
+        _write_file(file_system, folder, f".{name}.blocks", (f"{bound}\n" for bound in bounds))
     file_system.move(hidden_file, f"{folder}/{name}")
+
+
+def _block_bounds(file_system: fs.FileSystem, folder: str, name: str) -> list[int]:
+    """The recorded bounds of a file's blocks, or just its ends if none fit its size."""
+    file, index = file_system.get_file_info([f"{folder}/{name}", f"{folder}/.{name}.blocks"])
+    if not file.is_file:
+        raise FileNotFoundError(f"The output {file.path} is missing")
+    if index.is_file:
+        with file_system.open_input_stream(index.path) as stream:
+            bounds = list(map(int, stream.read().split()))
+        if bounds[-1] == file.size:
+            return bounds
+    return [0, file.size]

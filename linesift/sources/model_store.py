@@ -8,9 +8,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linesift.functions.measures import total
 from linesift.functions.network import Network
 from linesift.model import EPOCH, VECTOR_SCHEMA, LineModel
-from linesift.session import small_frame
+from linesift.session import DEFAULT_BROADCAST_LIMIT, broadcast_limit, small_frame
 from linesift.sources.folders import Version, Versions
 
 NETWORK_SCHEMA = (
@@ -25,7 +26,13 @@ class ModelNotFound(FileNotFoundError):
 
 
 def read_models(networks: DataFrame, vectors_of: Callable[[int], DataFrame]) -> list[LineModel]:
-    """One model per row of ``networks``. Only the weights are fetched, not the word vectors."""
+    """One model per row of ``networks``. Only the weights are fetched, not the word vectors.
+
+    They go to every task that scores, so they must fit the broadcast limit together.
+    """
+    weight_bytes = networks.agg(total(8 * F.size("weights").cast("bigint"))).first()[0]
+    if weight_bytes > max(broadcast_limit(networks.sparkSession), DEFAULT_BROADCAST_LIMIT):
+        raise ValueError(f"The models have {weight_bytes} bytes of weights; ask for fewer of them")
     return [
         LineModel(
             labels=tuple(row.labels),

@@ -6,9 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linesift.model import LABELS
 from linesift.operators.lines import find_bad_lines, parse_labeled
 from linesift.sources.folders import Folder, listing_in_few_tasks
-from linesift.sources.job_files import write_job_files
+from linesift.sources.job_files import BYTE_ORDER_MARK, write_job_files
+
+_IDS_PER_PARTITION = 2**33
 
 
 class BadTrainingLine(ValueError):
@@ -22,7 +25,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str, column: str = "value") -> None:
     """Write one line per row, a null as a blank line. Fails if ``path`` exists."""
-    lines.select(column).write.mode("errorifexists").text(path)
+    # Readers drop a mark at the start of a file, so one that is text is doubled there.
+    line = F.col(column)
+    starts_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    doubled = F.when(starts_file & line.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
+    protected = lines.select(F.concat_ws("", doubled, line))
+    protected.write.mode("errorifexists").option("maxRecordsPerFile", 0).text(path)
 
 
 def read_labeled(spark: SparkSession, path: str) -> DataFrame:
@@ -33,16 +41,18 @@ def read_labeled(spark: SparkSession, path: str) -> DataFrame:
     return parse_labeled(read_lines(spark, path))
 
 
-def require_usable(lines: DataFrame) -> None:
+def require_usable(lines: DataFrame, labels: Sequence[str] | None = LABELS) -> None:
     """Raise :class:`BadTrainingLine` if any raw labeled line cannot be trained on."""
-    bad = find_bad_lines(lines).first()
+    bad = find_bad_lines(lines, labels).first()
     if bad is not None:
         raise BadTrainingLine(f"Cannot train on the line {bad.value!r}: {bad.reason}")
 
 
-def quarantine_bad_lines(lines: DataFrame, path: str) -> DataFrame:
+def quarantine_bad_lines(
+    lines: DataFrame, path: str, labels: Sequence[str] | None = LABELS
+) -> DataFrame:
     """Store the raw labeled lines that cannot be trained on, and return them with their reasons."""
-    bad = find_bad_lines(lines)
+    bad = find_bad_lines(lines, labels)
     bad.write.mode("errorifexists").parquet(path)
     return lines.sparkSession.read.schema(bad.schema).parquet(path)
 
@@ -80,5 +90,5 @@ def write_job_folders(lines: DataFrame, root: str) -> None:
     if Folder(lines.sparkSession, root).exists():
         raise FileExistsError(f"{root} exists already")
     text = F.concat_ws("", "value", F.lit("\n")).alias("text")
-    by_job = lines.select("job_id", text).hint("rebalance", "job_id")
+    by_job = lines.select("job_id", text).hint("rebalance", "job_id").sortWithinPartitions("job_id")
     write_job_files(by_job, root, "job_id=%s", "part-{partition:05d}.txt")

@@ -1,3 +1,5 @@
+import subprocess
+import sys
 from dataclasses import replace
 from itertools import product
 from pathlib import Path
@@ -11,8 +13,10 @@ from linesift import session
 from linesift.session import small_frame
 from linesift.sources import csv_files, text_files
 from linesift.sources.database import (
+    DatabaseSettings,
     JdbcDatabase,
     ParquetDatabase,
+    TableNotFound,
     embedded_location,
     open_database,
 )
@@ -21,6 +25,7 @@ from linesift.sources.model_store import ModelNotFound, ModelStore, save_version
 from linesift.sources.stored_table import DELETED, StoredTable
 from tests.helpers import numbered, settings, tuples
 
+ROOT = Path(__file__).parents[1]
 FAILING_COLUMN = "cast(raise_error('made to fail') as string)"
 
 
@@ -37,6 +42,12 @@ def test_text_lines_come_back_and_are_never_overwritten(spark, tmp_path):
     assert tuples(text_files.read_stop_words(spark, f"{tmp_path}/out")) == sorted(zip(set(values)))
 
 
+def test_a_byte_order_mark_that_is_text_survives_at_the_start_of_a_file(spark, tmp_path):
+    values = [f"\N{ZERO WIDTH NO-BREAK SPACE}{number}" for number in range(9)]
+    text_files.write_lines(numbered(spark, values).repartition(3), f"{tmp_path}/out")
+    assert tuples(text_files.read_lines(spark, f"{tmp_path}/out")) == list(zip(values))
+
+
 def test_a_large_job_is_written_by_several_tasks(spark, tmp_path):
     job_id = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 50).alias("job_id")
     lines = spark.range(30_000, numPartitions=8).select(job_id, F.md5(F.hex("id")).alias("value"))
@@ -46,7 +57,7 @@ def test_a_large_job_is_written_by_several_tasks(spark, tmp_path):
     assert tuples(text_files.read_job_folders(spark, f"{tmp_path}/jobs")) == tuples(lines)
 
 
-@pytest.mark.parametrize(("header", "single_file"), [(True, True), (False, False)])
+@pytest.mark.parametrize(("header", "single_file"), list(product([True, False], repeat=2)))
 def test_every_short_message_survives_csv(spark, tmp_path, header, single_file):
     values = ["".join(each) for n in range(4) for each in product('a ,"\\\t#\n\r', repeat=n)]
     values += ["message", "数据🔥"]
@@ -59,7 +70,7 @@ def test_every_short_message_survives_csv(spark, tmp_path, header, single_file):
 
 def test_csv_quotes_only_where_needed(spark, tmp_path):
     messages = numbered(spark, ["ok", 'a, "b", c'], "message string")
-    csv_files.write_messages(messages, f"{tmp_path}/out")
+    csv_files.write_messages(messages, f"{tmp_path}/out", single_file=True)
     header, *records = data_files(tmp_path)[0].read_text().splitlines()
     assert (header, sorted(records)) == ("message", [r'"a, \"b\", c"', "ok"])
 
@@ -67,9 +78,39 @@ def test_csv_quotes_only_where_needed(spark, tmp_path):
 def test_every_short_message_survives_a_job_output(spark, tmp_path):
     values = ["".join(each) for n in range(4) for each in product('a ,"\\\t#', repeat=n)]
     messages = small_frame(spark, [(7, value) for value in values], "job_id bigint, message string")
-    csv_files.write_job_outputs(messages.select("job_id").distinct(), messages, str(tmp_path))
-    stored = csv_files.read_job_outputs(spark, str(tmp_path))
-    assert tuples(stored) == sorted(("test7.csv", value) for value in values)
+    jobs = messages.select("job_id").distinct()
+    stored = csv_files.read_job_outputs(csv_files.write_job_outputs(jobs, messages, str(tmp_path)))
+    assert tuples(stored, "job_id", "message") == sorted((7, value) for value in values)
+    by_spark = spark.read.csv(f"{tmp_path}/test7.csv", "message string").fillna("")
+    assert tuples(by_spark) == sorted(zip(values))
+
+
+def test_a_single_file_is_formatted_and_parsed_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "BLOCK_BYTES", 1)
+    message = F.concat(F.spark_partition_id(), F.lit(',\n"line"\r\n'), "id").alias("message")
+    messages = spark.range(400, numPartitions=4).select(message)
+    csv_files.write_messages(messages, f"{tmp_path}/out", single_file=True)
+    stored = csv_files.read_messages(spark, f"{tmp_path}/out")
+    assert tuples(stored) == tuples(messages)
+    assert tuples(spark.read.csv(f"{tmp_path}/out", header=True, multiLine=True, lineSep="\n")) == (
+        tuples(messages)
+    )
+    tasks = set(stored.select(F.left("message", F.lit(1)), F.spark_partition_id()).collect())
+    assert [len(set(side)) for side in zip(*tasks)] == [4, 4]
+
+
+def test_outputs_are_read_from_the_paths_that_manifests_name(spark, tmp_path):
+    for folder in ("one", "other"):
+        (tmp_path / folder / "test7.csv").mkdir(parents=True)
+        (tmp_path / folder / "test7.csv" / "part-00000.csv").write_text(f"{folder}\n")
+
+    def read(folder: str) -> list[tuple]:
+        manifest = small_frame(spark, [(f"{tmp_path}/{folder}/test7.csv",)], "output_path string")
+        return tuples(csv_files.read_job_outputs(manifest), "message")
+
+    assert read("other") == [("other",)]
+    with pytest.raises(PySparkException, match="lost/test7.csv/part-00000.csv is missing"):
+        read("lost")
 
 
 @pytest.fixture(params=["jdbc", "parquet"])
@@ -89,6 +130,49 @@ def test_a_database_appends_and_reads_in_ranges(odd, database):
     assert tuples(database.read("alerts", split_by="job_id")) == tuples(alerts.union(alerts))
 
 
+def test_a_missing_table_fails_clearly_if_none_may_be_created(odd, database):
+    with pytest.raises(TableNotFound, match="no table alerts"):
+        insert_only = replace(database, settings=DatabaseSettings(create_tables=False))
+        insert_only.append("alerts", odd.read("alerts"))
+    assert not database.has_table("alerts")
+
+
+def test_columns_can_be_filled_by_position_whatever_their_names(spark, database):
+    database.append("pairs", small_frame(spark, [(1, 2)], "b int, a int"))
+    database.append("pairs", small_frame(spark, [(3, 4)], "a int, b int"), by_position=True)
+    assert tuples(database.read("pairs"), "b", "a") == [(1, 2), (3, 4)]
+
+
+def test_a_login_that_may_only_insert_can_append(spark, tmp_path):
+    url = embedded_location(spark, tmp_path)
+    owner = JdbcDatabase(spark, url)
+    owner._execute(
+        "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.database.sqlAuthorization', 'true')"
+    )
+    with pytest.raises(Py4JJavaError, match="shutdown"):
+        JdbcDatabase(spark, url.replace("create", "shutdown")).has_table("notes")
+    owner._execute("CREATE TABLE notes (line_id BIGINT, value VARCHAR(9))")
+    owner._execute("GRANT INSERT ON notes TO clerk")
+    # This login is made up for the test.
+    login = DatabaseSettings({"notes": "app.notes"}, options={"user": "clerk"})
+    clerk = JdbcDatabase(spark, url, login)
+    clerk.append("notes", numbered(spark, ["first"]))
+    assert tuples(owner.read("notes")) == [(0, "first")]
+    with pytest.raises(Py4JJavaError, match="does not have SELECT permission"):
+        clerk.read("notes")
+    with pytest.raises(Py4JJavaError, match="can not perform the operation in schema"):
+        replace(clerk, settings=replace(login, staged=True)).append("notes", numbered(spark, ["x"]))
+
+
+def test_reads_use_as_many_connections_as_allowed_and_share_rows_evenly(spark, tmp_path):
+    location, three = embedded_location(spark, tmp_path), DatabaseSettings(max_connections=3)
+    database = open_database(spark, location, three)
+    database.append("numbers", spark.range(600).selectExpr("nullif(id * id * id, 8) - 99 AS n"))
+    sizes = database.read("numbers", split_by="n").groupBy(F.spark_partition_id()).count()
+    counts = [count for _, count in sizes.collect()]
+    assert counts == pytest.approx([200] * 3, abs=5) and sum(counts) == 600
+
+
 def test_a_failed_append_raises_and_adds_nothing(spark, database):
     database.append("notes", numbered(spark, ["first"]))
     rows = spark.range(99).selectExpr("id line_id", f"if(id = 98, {FAILING_COLUMN}, 'ok') value")
@@ -104,7 +188,8 @@ def test_rows_that_a_task_committed_twice_are_appended_once(spark, tmp_path):
             super()._insert(table, rows)
 
     url, rows = embedded_location(spark, tmp_path), spark.range(40).selectExpr("id % 3 as number")
-    EveryTaskRetried(spark, url, table_names={"alerts": "our_alerts"}).append("alerts", rows)
+    staged = DatabaseSettings(table_names={"alerts": "our_alerts"}, staged=True)
+    EveryTaskRetried(spark, url, staged).append("alerts", rows)
     database = JdbcDatabase(spark, url)
     assert tuples(database.read("our_alerts")) == tuples(rows)
     user_tables = database.read("sys.systables").where("tabletype = 'T'")
@@ -206,6 +291,19 @@ def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
     assert scratch_path(spark, "test").startswith(session.shared_folder(spark))
 
 
+def test_a_finished_application_leaves_no_checkpoint(tmp_path):
+    script = f"""
+from pyspark.sql import SparkSession
+from linesift.session import checkpoint
+settings = {{"spark.ui.enabled": "false", "spark.checkpoint.dir": "{tmp_path}"}}
+spark = SparkSession.builder.master("local[1]").config(map=settings).getOrCreate()
+assert checkpoint(spark.range(5)).count() == 5
+spark.range(5).checkpoint()
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=ROOT, check=True, capture_output=True)
+    assert len(data_files(tmp_path)) == 1, "only the caller's own checkpoint may stay"
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(session, "CHECKPOINT_DIR", "spark.linesift.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
