@@ -1,23 +1,24 @@
 """Cut unspaced Han text into words with a lexicon.
 
 Longest match runs in the JVM: the lexicon becomes one regular expression shaped like a trie. The
-cheapest cut needs a small dynamic program per Han run, which runs in an Arrow function. Neither
+cheapest cut is a dynamic program, which NumPy runs across the distinct Han runs of a batch. Neither
 shuffles the text unless the lexicon is too large to broadcast.
 """
 
-from collections import defaultdict
 from functools import cached_property
-from itertools import islice
 from math import log
 from typing import NamedTuple, Self
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linesift.functions.cheapest_cut import PieceCosts
 from linesift.functions.measures import total
 from linesift.functions.text import han_runs, no_words, to_halfwidth
-from linesift.functions.vectors import list_lengths
+from linesift.functions.vectors import list_lengths, regroup
 from linesift.functions.word_pattern import longest_word_pattern
 from linesift.operators.dictionary import Dictionary
 from linesift.operators.skew import spread
@@ -31,7 +32,6 @@ COST_PER_NAT = 1000
 
 # Outside Han text, a word is a run of Latin letters or of digits, or one other visible character.
 _OTHER_WORD = r"\p{IsLatin}++|[0-9]++|[^ \t\r\n]"
-_CUT_TYPE = pa.struct([("words", pa.list_(pa.string())), ("total_cost", pa.int64())])
 
 
 class _Shape(NamedTuple):
@@ -80,50 +80,20 @@ class LongestMatch:
         return f"{longest_word_pattern(words)}|{_OTHER_WORD}" if words else _OTHER_WORD
 
 
-class _PieceCosts:
-    """The cost of every piece, inside a task."""
-
-    def __init__(self, entries: pa.Table, unknown_cost: int):
-        self.costs = dict(zip(entries["word"].to_pylist(), entries["cost"].to_pylist()))
-        self.unknown_cost = unknown_cost
-        lengths = defaultdict(set)
-        for word in self.costs:
-            if len(word) > 1:
-                lengths[word[:2]].add(len(word))
-        self.lengths_by_start = {start: sorted(found) for start, found in lengths.items()}
-
-    def cut(self, run: str) -> tuple[list[str], int]:
-        """The cheapest pieces of ``run`` and their cost. Ties go to the longer earlier piece."""
-        size = len(run)
-        rest_cost, piece_end = [0] * (size + 1), list(range(1, size + 1))
-        for start in reversed(range(size)):
-            best = self.costs.get(run[start], self.unknown_cost) + rest_cost[start + 1]
-            for length in self.lengths_by_start.get(run[start : start + 2], ()):
-                end = start + length
-                cost = self.costs.get(run[start:end]) if end <= size else None
-                if cost is not None and cost + rest_cost[end] <= best:
-                    best, piece_end[start] = cost + rest_cost[end], end
-            rest_cost[start] = best
-        pieces, start = [], 0
-        while start < size:
-            pieces.append(run[start : piece_end[start]])
-            start = piece_end[start]
-        return pieces, rest_cost[0]
-
-
-def _cut_lines(costs: _PieceCosts, han_parts: pa.Array, other_parts: pa.Array) -> pa.Array:
+def _cut_lines(costs: PieceCosts, han_parts: pa.Array, other_parts: pa.Array) -> pa.Array:
     """Each part of a line is either a Han run, which is cut, or another word, which is kept."""
-    cuts = []
-    runs, others = (lists.flatten().to_pandas() for lists in (han_parts, other_parts))
-    parts = zip(runs, others, strict=True)
-    for part_count in list_lengths(han_parts):
-        words, total_cost = [], 0
-        for run, other in islice(parts, part_count):
-            pieces, cost = costs.cut(run) if run else ([other], 0)
-            words += pieces
-            total_cost += cost
-        cuts.append((words, total_cost))
-    return pa.array(cuts, _CUT_TYPE)
+    runs, others = han_parts.flatten().dictionary_encode(), other_parts.flatten()
+    pieces, run_costs = costs.cut(runs.dictionary)
+    choices = pa.concat_arrays([pieces, regroup(others.cast(pa.string()), np.ones(len(others)))])
+    numbers, is_run = runs.indices.to_numpy(), pc.binary_length(others).to_numpy() == 0
+    parts = choices.take(np.where(is_run, numbers, len(pieces) + np.arange(len(others))))
+    line_ends = np.append(0, np.cumsum(list_lengths(han_parts)))
+    word_counts, total_costs = (
+        np.diff(np.append(0, np.cumsum(per_part))[line_ends])
+        for per_part in (list_lengths(parts), run_costs[numbers])
+    )
+    fields = [regroup(parts.flatten(), word_counts), total_costs]
+    return pa.StructArray.from_arrays(fields, ["words", "total_cost"])
 
 
 class CheapestCut:
@@ -137,7 +107,7 @@ class CheapestCut:
         self.unknown_cost = unknown_cost
         self._dictionary = Dictionary(
             _han_entries(costs).select("word", "cost"),
-            lambda entries: _PieceCosts(entries, unknown_cost),
+            lambda entries: PieceCosts(entries, unknown_cost),
             value_bytes=128,
         )
 
