@@ -1,13 +1,19 @@
 """Condense lines into patterns and templates, so that a kind of fault is read once."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linesift.functions.text import WILDCARD, join_tokens, masked_text
+from linesift.functions.text import WILDCARD, join_tokens, masked_text, to_halfwidth
 from linesift.operators.lines import drop_redeliveries
 from linesift.operators.skew import join_hot_keys
 from linesift.session import checkpoint
 
+_HAN_RUN_OR_SIGN_BESIDE_ONE = r"\p{IsHan}++|(?<=\p{IsHan})\p{P}|\p{P}(?=\p{IsHan})"
+_HAN_CHARACTERS_PER_WORD = 2
+_MIN_SUPPORT_TO_SPLIT = 3
+
 
 def summarize_patterns(lines: DataFrame) -> DataFrame:
     """One row per text that remains when tokens with digits are masked, with its lines' extent."""
@@ -25,17 +31,19 @@ def summarize_patterns(lines: DataFrame) -> DataFrame:
     )
 
 
-def mine_templates(lines: DataFrame, splits: int = 2) -> DataFrame:
+def mine_templates(lines: DataFrame) -> DataFrame:
     """Give each line its ``template`` and the ``parameters`` that fill the template's wildcards.
 
-    Distinct patterns start out grouped by layout: token count, punctuation and places of numbers.
-    A group whose members agree on fewer than half of their words is split, up to ``splits`` times,
-    by the commonest word that they do not all share. A template is what a group's members agree
-    on, so names and other variable words are masked although they hold no digit.
+    Lines are read with their width folded and with each Han run as a token of its own. Distinct
+    patterns start out grouped by layout: token count, punctuation and places of numbers. A group
+    whose members agree on fewer than half of their words is split by the commonest word that they
+    do not all share, until no group can be. A template is what a group's members agree on, so
+    names and other variable words are masked although they hold no digit.
 
     Groups exist only as keys of counts. No task ever holds a group or compares two patterns.
     """
-    pattern = masked_text(F.col("value"))
+    text = F.regexp_replace(to_halfwidth(F.col("value")), _HAN_RUN_OR_SIGN_BESIDE_ONE, " $0 ")
+    pattern = masked_text(text)
     distinct_lines = drop_redeliveries(lines.select("line_id", "job_id", "value"))
     identified = checkpoint(distinct_lines.withColumn("pattern_id", F.md5(pattern)))
 
@@ -45,11 +53,9 @@ def mine_templates(lines: DataFrame, splits: int = 2) -> DataFrame:
         .distinct()
         .select("pattern_id", F.md5(layout).alias("group"), F.split("pattern", " ").alias("tokens"))
     )
-    for _ in range(splits):
-        patterns = _split_loose_groups(_count_support(patterns))
-    templates = _count_support(patterns).select("pattern_id", _agreed_tokens().alias("slots"))
+    templates = _settle_groups(checkpoint(patterns))
 
-    tokens = F.array_remove(F.split("value", " "), "")
+    tokens = F.array_remove(F.split(text, " "), "")
     parameters = F.filter(tokens, lambda _, place: F.get("slots", place) == WILDCARD)
     return join_hot_keys(identified, templates, ["pattern_id"], "inner").select(
         "line_id",
@@ -59,6 +65,22 @@ def mine_templates(lines: DataFrame, splits: int = 2) -> DataFrame:
     )
 
 
+def _settle_groups(patterns: DataFrame) -> DataFrame:
+    """Each pattern's ``slots``. Only the groups that were just split are counted again."""
+    settled, was_split = [], F.col("was_split")
+    while True:
+        judged = checkpoint(_count_support(patterns).withColumn("anchor", _splitting_word()))
+        split = judged.dropna(subset="anchor").select("group", F.lit(True).alias("was_split"))
+        if split.isEmpty():
+            every = reduce(DataFrame.unionByName, settled, judged)
+            return every.select("pattern_id", _agreed_tokens().alias("slots"))
+        marked = join_hot_keys(judged, split.distinct(), ["group"], "left")
+        settled.append(marked.where(was_split.isNull()).drop(was_split))
+        group = F.md5(F.concat_ws(" ", "group", "anchor")).alias("group")
+        tokens = F.col("cells.token").alias("tokens")
+        patterns = marked.where(was_split).select("pattern_id", group, tokens)
+
+
 def _count_support(patterns: DataFrame) -> DataFrame:
     """Per pattern, the ``group_size`` and ``cells``: each token and how many members share it.
 
@@ -66,7 +88,7 @@ def _count_support(patterns: DataFrame) -> DataFrame:
     """
     keys = ["group", "place", "token"]
     with_start = F.posexplode(F.array_prepend("tokens", "")).alias("place", "token")
-    cells = checkpoint(patterns).select("pattern_id", "group", with_start)
+    cells = patterns.select("pattern_id", "group", with_start)
     support = cells.groupBy(*keys).agg(F.count("*").alias("support"))
     cell = F.when(F.col("place") > 0, F.struct("place", "token", "support"))
     in_order = F.sort_array(F.collect_list(cell))
@@ -85,16 +107,24 @@ def _words() -> Column:
     return F.filter("cells", lambda cell: cell.token != WILDCARD)
 
 
-def _split_loose_groups(supported: DataFrame) -> DataFrame:
+def _words_in(cell: Column) -> Column:
+    han_words = F.ceil(F.length(cell.token) / _HAN_CHARACTERS_PER_WORD)
+    return F.when(cell.token.rlike(r"^\p{IsHan}"), han_words).otherwise(1)
+
+
+def _splitting_word() -> Column:
+    """What a pattern leaves its group by, or null if the group is tight or offers nothing.
+
+    Patterns that have only rare words to go by stay together: those are variable values.
+    """
+
+    def count_words(cells: Column) -> Column:
+        return F.aggregate(cells, F.lit(0).cast("bigint"), lambda n, cell: n + _words_in(cell))
+
     disputed = F.filter(_words(), lambda cell: ~_is_agreed(cell))
-    commonest = F.array_max(
-        F.transform(disputed, lambda cell: F.struct(cell.support, -cell.place, cell.token))
-    )
-    is_loose = 2 * F.size(disputed) > F.size(_words())
-    # Patterns that have only rare words to go by stay together: those words are variable values.
-    anchor = F.when(is_loose & (commonest["support"] >= 3), F.to_json(commonest))
-    group = F.md5(F.concat_ws(" ", "group", anchor)).alias("group")
-    return supported.select("pattern_id", group, F.col("cells.token").alias("tokens"))
+    common = F.filter(disputed, lambda cell: cell.support >= _MIN_SUPPORT_TO_SPLIT)
+    ranked = F.transform(common, lambda cell: F.struct(cell.support, -cell.place, cell.token))
+    return F.when(2 * count_words(disputed) > count_words(_words()), F.to_json(F.array_max(ranked)))
 
 
 def _agreed_tokens() -> Column:

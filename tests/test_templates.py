@@ -1,8 +1,11 @@
 from collections import defaultdict
+from itertools import product
 from random import Random
 
 import pytest
+import regex
 
+from linesift.functions.text import FULL_WIDTH, HALF_WIDTH
 from linesift.operators.templates import mine_templates
 from linesift.plans.monitoring import mine_line_templates
 from linesift.session import small_frame
@@ -32,6 +35,28 @@ def test_planted_templates_are_recovered(spark):
     assert in_order(mine_templates(lines), "template") == planted
 
 
+def templates_of(spark, values: list[str]) -> list[str]:
+    rows = [(line_id, 1, value) for line_id, value in enumerate(values)]
+    lines = small_frame(spark, rows, "line_id bigint, job_id bigint, value string")
+    return in_order(mine_templates(lines), "template")
+
+
+def test_templates_are_found_inside_unspaced_han_text(spark):
+    forms = {
+        "ERROR 用户{}登录失败，重试{}次": "ERROR 用户 * 登录失败 , 重试 * 次",
+        "ＥＲＲＯＲ 节点{}磁盘已满,剩余{}块": "ERROR 节点 * 磁盘已满 , 剩余 * 块",
+    }
+    values = [form.format(name, len(name)) for form in forms for name in ("al", "bea", "cleo")]
+    assert templates_of(spark, values) == [template for template in forms.values() for _ in "abc"]
+
+
+def test_groups_are_split_as_often_as_it_takes(spark):
+    paths = ["".join(turns) for turns in product("lr", repeat=4)]
+    planted = [f"{path[:1]} {path[:2]} {path[:3]} {path} * * * *" for path in paths]
+    values = [one.replace("*", name + path) for one, path in zip(planted, paths) for name in "xyz"]
+    assert templates_of(spark, values) == [template for template in planted for _ in "xyz"]
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
 def test_template_and_parameters_give_back_each_flagged_line(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -42,6 +67,8 @@ def test_template_and_parameters_give_back_each_flagged_line(spark, request, tab
     for row in mined:
         parameters = iter(row.parameters)
         filled = [next(parameters) if slot == "*" else slot for slot in row.template.split(" ")]
-        assert " ".join(filled) == " ".join(filter(None, flagged[row.line_id].split(" ")))
+        folded = flagged[row.line_id].translate(str.maketrans(FULL_WIDTH, HALF_WIDTH))
+        spaced = regex.sub(r"\p{Han}+|(?<=\p{Han})\p{P}|\p{P}(?=\p{Han})", r" \g<0> ", folded)
+        assert " ".join(filled) == " ".join(filter(None, spaced.split(" ")))
         texts_by_template[row.template].add(flagged[row.line_id])
     assert tables != "medium_dir" or len(texts_by_template) < len(set(flagged.values())) / 5
