@@ -1,7 +1,9 @@
 """Find a closely similar labeled line for each of many lines, with an inverted-file index.
 
 Both sides grow with the data, so neither is broadcast. K-means centers divide the labeled lines
-into cells, and a line is compared only with the cells of its nearest few centers.
+into cells, and a line is first compared with the cells of its nearest few centers. It then visits
+every other cell that could hold a clearly better match, going by the cell's angular radius. So the
+result is within a stated tolerance of the best for every line, at any size.
 """
 
 from dataclasses import dataclass
@@ -9,29 +11,34 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linesift.functions.vectors import from_bytes, to_bytes, to_lists, unit_rows
+from linesift.functions.vectors import from_bytes, regroup, to_bytes, to_lists, to_matrix, unit_rows
 from linesift.operators.embedding import Embedder
 from linesift.operators.lines import drop_redeliveries, tokenize
 from linesift.operators.skew import join_hot_keys, spread
 from linesift.session import checkpoint
 
-# This bounds the broadcast centers, to 52 MB at 200 dimensions, and the broadcast cell sizes.
-MAX_CELLS = 65_536
-
-_SAMPLE_PER_CELL = 32
 _ROWS_PER_PRODUCT = 256
 
 
 @dataclass(frozen=True)
 class SearchConfig:
-    """``probes`` trades time for recall. A cell with more than ``rows_per_task`` rows is split."""
+    """Every match has a cosine within ``tolerance`` of the best. The rest affects only the speed.
+
+    There are about as many cells as the square root of the examples. ``max_cells`` bounds their
+    broadcast centers, to 105 MB at 200 dimensions. A line first visits ``probes`` cells, and a cell
+    with more than ``rows_per_task`` rows is split.
+    """
 
+    tolerance: float = 0.05
     probes: int = 4
+    max_cells: int = 65_536
+    k_means_steps: int = 5
     rows_per_task: int = 20_000
     seed: int = 1234
 
@@ -42,23 +49,31 @@ def nearest_examples(
     """For each raw line, a ``labeled`` line whose vector has nearly the greatest cosine with it.
 
     Lines with a zero vector have no direction and are left out. The ``cosine`` returned is exact
-    for the pair. Each distinct text is searched for once, among examples of distinct directions.
+    for the pair. On both sides, each distinct text is embedded once.
     """
     example = F.min(F.struct("line_id", "label")).alias("example")
-    examples = checkpoint(_with_direction(labeled, embedder).groupBy("direction").agg(example))
-    centers = _fit_centers(examples, embedder.vector_size, config.seed)
-    homes = checkpoint(_with_cells(spread(examples), centers, 1))
+    texts = tokenize(labeled.groupBy("text").agg(example), "text")
+    examples = spread(checkpoint(_with_direction(texts, embedder).select("example", "direction")))
+    fitted = _fit_centers(examples, embedder.vector_size, config)
+    centers = lines.sparkSession.sparkContext.broadcast(fitted)
+    homes = _with_cells(examples, centers, 1)
 
     once = checkpoint(drop_redeliveries(lines.select("line_id", "value")))
     queries = _with_direction(tokenize(once.select("value").distinct()), embedder)
     visits = checkpoint(_with_cells(queries.drop("message"), centers, config.probes))
+    found = checkpoint(_best_per_text(_match_within_cells(visits, homes, config.rows_per_task)))
 
-    matches = _match_within_cells(visits, homes, config.rows_per_task)
+    goal = (F.col("cosine") + config.tolerance).alias("goal")
+    unsure = visits.join(found.select("value", goal), "value", "left").fillna({"goal": -2.0})
+    further = _with_further_cells(unsure.where(F.col("goal") < 1), homes, centers)
+    best = _best_per_text(found.union(_match_within_cells(further, homes, config.rows_per_task)))
+    return join_hot_keys(once, best, ["value"], "inner").drop("value")
+
+
+def _best_per_text(matches: DataFrame) -> DataFrame:
     ranked = F.struct(-F.col("cosine"), "example_id", "example_label", "cosine")
     best = matches.groupBy("value").agg(F.min(ranked).alias("best"))
-    return join_hot_keys(once, best, ["value"], "inner").select(
-        "line_id", "best.example_id", "best.example_label", "best.cosine"
-    )
+    return best.select("value", "best.example_id", "best.example_label", "best.cosine")
 
 
 def _with_direction(lines: DataFrame, embedder: Embedder) -> DataFrame:
@@ -69,36 +84,58 @@ def _with_direction(lines: DataFrame, embedder: Embedder) -> DataFrame:
     return embedder.map_vectors(lines, "direction", direction, "binary").dropna(subset="direction")
 
 
-def _fit_centers(examples: DataFrame, vector_size: int, seed: int) -> np.ndarray:
-    """About as many centers as the square root of the examples, placed by a sample of them."""
-    count = examples.count()
-    cells = min(ceil(sqrt(count)), count // _SAMPLE_PER_CELL, MAX_CELLS)
+def _fit_centers(examples: DataFrame, vector_size: int, config: SearchConfig) -> np.ndarray:
+    cells = min(ceil(sqrt(examples.count())), config.max_cells)
     if cells < 2:
-        return np.zeros((1, vector_size), np.float32)
+        return np.zeros((1, vector_size))
 
     @F.arrow_udf("array<double>")
     def unpack(directions: pa.Array) -> pa.Array:
         return to_lists(from_bytes(directions))
 
-    sample = examples.sample(cells * _SAMPLE_PER_CELL / count, seed)
-    k_means = KMeans(k=cells, seed=seed, initMode="random", maxIter=2)
-    features = array_to_vector(unpack("direction")).alias("features")
-    fitted = k_means.fit(checkpoint(sample.select(features)))
-    return unit_rows(np.array(fitted.clusterCenters())).astype(np.float32)
+    k_means = KMeans(k=cells, seed=config.seed, initMode="random", maxIter=config.k_means_steps)
+    fitted = k_means.fit(examples.select(array_to_vector(unpack("direction")).alias("features")))
+    return unit_rows(np.array(fitted.clusterCenters()))
+
+
+def _angles(directions: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    return np.arccos((directions @ centers.T).clip(-1, 1))
+
+
+def _with_cells(rows: DataFrame, centers: Broadcast, probes: int) -> DataFrame:
+    """Add the nearest few ``cells``, and the ``angle`` to the very nearest center."""
+    probes = min(probes, len(centers.value))
+
+    @F.arrow_udf("cells array<bigint>, angle double")
+    def nearest(directions: pa.Array) -> pa.Array:
+        cells, least = [], []
+        for block in _blocks(from_bytes(directions)):
+            angles = _angles(block, centers.value)
+            cells.append(np.argpartition(angles, probes - 1)[:, :probes].copy())
+            least.append(angles.min(axis=1))
+        fields = [to_lists(np.vstack(cells)), np.concatenate(least)]
+        return pa.StructArray.from_arrays(fields, ["cells", "angle"])
+
+    return rows.withColumn("_nearest", nearest("direction")).select(*rows.columns, "_nearest.*")
 
 
-def _with_cells(rows: DataFrame, centers: np.ndarray, probes: int) -> DataFrame:
-    shared, probes = rows.sparkSession.sparkContext.broadcast(centers), min(probes, len(centers))
+def _with_further_cells(visits: DataFrame, homes: DataFrame, centers: Broadcast) -> DataFrame:
+    """Replace ``cells`` by the others that are wide and near enough for a cosine above ``goal``."""
+    radii = np.full(len(centers.value), np.nan)
+    for cell, radius in homes.groupBy(F.col("cells")[0]).agg(F.max("angle")).collect():
+        radii[cell] = radius
 
-    @F.arrow_udf("array<int>")
-    def nearest_cells(directions: pa.Array) -> pa.Array:
-        nearest = [
-            np.argpartition(block @ shared.value.T, -probes)[:, -probes:].astype(np.int32)
-            for block in _blocks(from_bytes(directions).astype(np.float32))
-        ]
-        return to_lists(np.vstack(nearest))
+    @F.arrow_udf("array<bigint>")
+    def further(directions: pa.Array, goals: pa.Array, visited: pa.Array) -> pa.Array:
+        inputs = from_bytes(directions), goals.to_numpy(), to_matrix(visited, len(visited[0]))
+        lists = []
+        for block, goal, seen in zip(*map(_blocks, inputs)):
+            promising = np.cos((_angles(block, centers.value) - radii).clip(0)) > goal[:, None]
+            np.put_along_axis(promising, seen, False, axis=1)
+            lists.append(regroup(pa.array(promising.nonzero()[1]), promising.sum(axis=1)))
+        return pa.concat_arrays(lists)
 
-    return rows.withColumn("cells", nearest_cells("direction"))
+    return visits.withColumn("cells", further("direction", "goal", "cells"))
 
 
 def _match_within_cells(visits: DataFrame, homes: DataFrame, rows_per_task: int) -> DataFrame:

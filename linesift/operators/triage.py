@@ -97,11 +97,17 @@ def outlier_lines(
 
 
 def cluster_lines(
-    lines: DataFrame, embedder: Embedder, clusters: int = 20, seed: int = 1234
+    lines: DataFrame,
+    embedder: Embedder,
+    clusters: int = 20,
+    tolerance: float = 1e-3,
+    max_steps: int = 300,
+    seed: int = 1234,
 ) -> DataFrame:
     """Group raw lines by k-means over their message vectors.
 
     Gives each line's ``cluster_id`` and its Euclidean ``distance`` from the mean of that cluster.
+    K-means runs until no center moves by more than ``tolerance``, or for ``max_steps``.
     """
     if clusters < 2:
         raise ValueError("At least two clusters are needed")
@@ -116,7 +122,8 @@ def cluster_lines(
     if k < 2:
         return once.select("line_id", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
     columns = {"featuresCol": "point", "weightCol": "count", "predictionCol": "cluster_id"}
-    fitted = KMeans(k=k, initMode="random", maxIter=40, tol=1e-3, seed=seed, **columns).fit(points)
+    k_means = KMeans(k=k, initMode="random", maxIter=max_steps, tol=tolerance, seed=seed, **columns)
+    fitted = k_means.fit(points)
 
     # The fitted centers lag one step behind the final assignment, so the means are taken anew.
     mean = Summarizer.mean(F.col("point"), F.col("count"))
