@@ -56,6 +56,19 @@ def accuracy_by_model(predicted: DataFrame, models: Sequence[LineModel]) -> Data
     return _with_accuracy(counts)
 
 
+def count_by_class(predicted: DataFrame, models: Sequence[LineModel]) -> DataFrame:
+    """Every class of every model with its label and its ``row_count``, even if that is 0."""
+    classes = [
+        (model.model_id, float(number), label)
+        for model in models
+        for number, label in enumerate(model.labels)
+    ]
+    schema = "model_id bigint, prediction double, predicted_label string"
+    rows = _with_empty_groups(predicted, classes, schema)
+    by_class = rows.groupBy("model_id", "prediction", "predicted_label")
+    return by_class.agg(F.count("score").alias("row_count"))
+
+
 def metric_records(accuracies: DataFrame) -> DataFrame:
     """Rows for the metric table, from rows with ``job_id`` and ``accuracy``."""
     return accuracies.select("job_id", "accuracy", F.lit(NEW_METRIC_STATUS).alias("status"))

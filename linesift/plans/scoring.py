@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from linesift.operators.alerts import build_alerts
 from linesift.operators.comparison import compare_folded, compare_models
 from linesift.operators.embedding import Embedder
+from linesift.operators.evaluation import count_by_class
 from linesift.operators.lines import drop_redeliveries, first_lines, present, tokenize
 from linesift.operators.scoring import Scorer
 from linesift.plans.inputs import flagged_log_lines, log_messages, scored_log_lines
@@ -35,9 +36,8 @@ def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which label each model's class numbers stand for, and how many delivered lines get each."""
     tables = Tables(spark, data_dir)
     lines = present(tables.read_spread("log_lines"), "value")
-    predicted = Scorer(*tables.models()).predict_with_each(lines, "value")
-    classes = predicted.groupBy("model_id", "prediction", "predicted_label")
-    return classes.agg(F.count("*").alias("row_count"))
+    models = tables.models()
+    return count_by_class(Scorer(*models).predict_with_each(lines, "value"), models)
 
 
 def filter_flagged(spark: SparkSession, data_dir: str) -> DataFrame:

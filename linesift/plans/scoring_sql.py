@@ -24,8 +24,15 @@ WITH RECURSIVE {SCORED} SELECT line_id, job_id, prediction, predicted_label, sco
 
 DECODE_LABELS = f"""
 WITH RECURSIVE {verdicts(_VALUES, ALL_MODELS)}
-SELECT model_id, prediction, predicted_label, count(*) AS row_count
-FROM log_lines JOIN verdicts ON value = text GROUP BY ALL"""
+SELECT model_id, prediction, predicted_label, count(line_id) AS row_count
+FROM (
+    SELECT model_id, unnest(range(len(labels)))::DOUBLE AS prediction,
+        unnest(labels) AS predicted_label
+    FROM saved_models
+)
+LEFT JOIN (SELECT * FROM log_lines JOIN verdicts ON value = text)
+USING (model_id, prediction, predicted_label)
+GROUP BY ALL"""
 
 FILTER_FLAGGED = f"""
 WITH RECURSIVE {SCORED}
