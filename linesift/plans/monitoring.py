@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linesift.operators import monitoring, sequences, templates
+from linesift.operators import monitoring, sequences, successions, templates
 from linesift.plans.inputs import flagged_log_lines, scored_log_lines
 from linesift.sources.tables import Tables
 
@@ -48,3 +48,8 @@ def flagged_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def mine_line_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The template behind each flagged line, with variable words masked even without digits."""
     return templates.mine_templates(flagged_log_lines(Tables(spark, data_dir)))
+
+
+def fault_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patterns of flagged lines that keep following one another within five minutes."""
+    return successions.pattern_successions(flagged_log_lines(Tables(spark, data_dir)))

@@ -43,11 +43,31 @@ SELECT line_id, job_id, value,
     coalesce(list(value) OVER (job ROWS BETWEEN 1 FOLLOWING AND 2 FOLLOWING), []) AS lines_after
 FROM scored WINDOW job AS (PARTITION BY job_id ORDER BY line_id) QUALIFY flagged"""
 
+_PATTERN = """coalesce(array_to_string(
+    [CASE WHEN regexp_matches(t, '[0-9]') THEN '*' ELSE t END FOR t IN message IF t <> ''], ' '
+), '')"""
+
 FLAGGED_PATTERNS = f"""
 WITH RECURSIVE {SCORED}
-SELECT coalesce(array_to_string(
-        [CASE WHEN regexp_matches(t, '[0-9]') THEN '*' ELSE t END FOR t IN message IF t <> ''], ' '
-    ), '') AS pattern,
+SELECT {_PATTERN} AS pattern,
     count(*) AS line_count, count(DISTINCT job_id) AS job_count, min(logged_at) AS first_seen,
     max(logged_at) AS last_seen, min(line_id) AS example_id
 FROM scored WHERE flagged GROUP BY 1"""
+
+FAULT_SEQUENCES = f"""
+WITH RECURSIVE {SCORED},
+taken AS (
+    SELECT line_id, job_id, epoch_us(logged_at) AS micros, {_PATTERN} AS pattern
+    FROM scored WHERE flagged AND logged_at IS NOT NULL
+),
+followed AS (
+    SELECT a.line_id, a.job_id, a.pattern AS first_pattern, b.pattern AS next_pattern,
+        min(b.micros - a.micros) / 1e6 AS delay
+    FROM taken a JOIN taken b ON a.job_id = b.job_id AND a.pattern <> b.pattern
+        AND b.micros > a.micros AND b.micros <= a.micros + 300000000
+    GROUP BY ALL
+)
+SELECT first_pattern, next_pattern, count(*) AS followed_lines, count(DISTINCT job_id) AS job_count,
+    count(*) / (SELECT count(*) FROM taken WHERE pattern = first_pattern) AS follow_rate,
+    avg(delay) AS mean_delay
+FROM followed GROUP BY first_pattern, next_pattern HAVING count(*) >= 2"""
