@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from linesift.model import LABELS
 from linesift.operators.skew import number_rows
 
+MAX_LABELS = 100_000
+
 
 def _label_counts(lines: DataFrame) -> DataFrame:
     return lines.groupBy("label").agg(F.count("*").alias("line_count"))
@@ -31,10 +33,23 @@ def index_labels(lines: DataFrame) -> DataFrame:
     return numbered.withColumn("indexed_label", F.col("indexed_label").cast("double"))
 
 
+def count_labels(lines: DataFrame, labels: Sequence[str] | None = LABELS) -> dict[str, int]:
+    """The lines of each of ``labels``, absent ones included, from most to least frequent.
+
+    With None, every label found counts. More than ``MAX_LABELS`` are an error, as they mean that
+    the first field of the lines is no label.
+    """
+    wanted = lines if labels is None else lines.where(F.col("label").isin(*labels))
+    found = _label_counts(wanted).limit(MAX_LABELS + 1).collect()
+    if len(found) > MAX_LABELS:
+        raise ValueError(f"The lines have more than {MAX_LABELS} different labels")
+    counts = dict.fromkeys(labels or (), 0) | dict(found)
+    return {label: counts[label] for label in _by_falling_count(counts)}
+
+
 def order_labels(lines: DataFrame, labels: Sequence[str] = LABELS) -> tuple[str, ...]:
     """The given ``labels`` from most to least frequent in ``lines``, absent ones included."""
-    counts = _label_counts(lines.where(F.col("label").isin(*labels))).collect()
-    return _by_falling_count(dict.fromkeys(labels, 0) | dict(counts))
+    return tuple(count_labels(lines, labels))
 
 
 def common_labels(lines: DataFrame, min_percent: int = 1) -> tuple[str, ...]:

@@ -1,6 +1,10 @@
 """The batch jobs and their command line. All log lines here are made up for the tests."""
 
+import re
+import time
+from collections import Counter
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -8,10 +12,13 @@ from pyspark.sql import functions as F
 
 from linesift import cli
 from linesift.jobs import review, train
+from linesift.operators import new_words
 from linesift.operators.lines import parse_usable
 from linesift.operators.scoring import Scorer
 from linesift.plans import jobs as plans
 from linesift.plans import jobs_sql
+from linesift.plans.evaluation import evaluate_accuracy
+from linesift.plans.review import export_alerts_csv
 from linesift.session import small_frame
 from linesift.sources.database import ParquetDatabase
 from linesift.sources.job_model_store import JobModelStore
@@ -20,7 +27,7 @@ from linesift.sources.stored_table import StoredTable
 from linesift.sources.tables import SCHEMAS
 from linesift.sources.text_files import BadTrainingLine
 from tests import brute_force
-from tests.helpers import assert_same_rows, run_sql, tuples
+from tests.helpers import assert_covers, assert_same_rows, only_version, run_sql, table_rows, tuples
 
 NOW = datetime(2025, 4, 1, tzinfo=UTC)
 
@@ -58,6 +65,8 @@ def inputs(spark, odd, tmp_path) -> list[str]:
         "train --input=x --model=m --database=d",
         "train --input=x --job-id=seven --model=m --database=d",
         "train --input=x --job-id=1_0 --model=m --database=d",
+        "train --input=x --job-id=1 --model=m --database=d --hidden-layers 4 0",
+        "train --input=x --job-id=1 --model=m --database=d --any-labels --labels a b",
         "run --job-id=1 --model=m --database=d",
         "run --input=x --input=y --job-id=1 --model=m --database=d",
         "run --input=x --job-id=9223372036854775808 --model=m --database=d",
@@ -98,6 +107,70 @@ def test_a_trained_model_is_saved_recorded_and_used(spark, command, database, tm
     assert tuples(database.read("alerts")) == [(8, "[ERROR, disk, full]", NOW, 0)]
 
 
+def test_own_labels_and_layers_are_saved_as_a_version_and_any_label_can_flag(
+    spark, command, database, tmp_path
+):
+    lessons = "ok\tINFO ok\nslow\tWARN late\nbad\tERROR disk\nham\thi\n"
+    (tmp_path / "labeled").write_text(lessons * 40)
+    (tmp_path / "log").write_text("INFO ok\nWARN late\nERROR disk\n")
+    (tmp_path / "model" / "earlier").mkdir(parents=True)
+    options = f"--labels ok slow bad --hidden-layers 6 --versioned --quarantine={tmp_path}/bad"
+    report = command("train", f"--input={tmp_path}/labeled", "--job-id=7", *options.split()).first()
+    version = f"{tmp_path}/model/1743465600000_7"
+    line = f"run --input={tmp_path}/log --job-id=8 --model={version} --database={tmp_path}/db"
+    cli.execute(spark, [*line.split(), "--flag-label=slow"])
+
+    model = ModelStore(spark, version).load()
+    assert (model.labels, model.network.layers) == (("bad", "ok", "slow"), (200, 6, 3))
+    assert (report.usable_lines, report.rejected_lines) == (120, 40)
+    assert (tmp_path / "model" / "earlier").exists()
+    assert tuples(database.read("alerts"), "job_log_line") == [("[WARN, late]",)]
+
+
+@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
+def test_every_label_found_becomes_a_class(spark, request, tables, workspaces, capsys):
+    data_dir = request.getfixturevalue(tables)
+    lines = brute_force.labeled(data_dir, None)
+    counts = Counter(label for label, _ in lines.values())
+    labels = sorted(counts, key=lambda label: (-counts[label], label))
+    predictions = plans.train_own_labels_job(spark, data_dir).collect()
+    assert_covers(predictions, brute_force.held_out(data_dir, None))
+    for row in predictions:
+        assert row.message == brute_force.tokens(lines[row.line_id][1])
+        assert (row.indexed_label, row.version_tag) == (labels.index(row.label), "1743465600000_7")
+        assert row.layers == [200, 50, 20, 10, len(labels)]
+    accuracy = sum(row.label == row.predicted_label for row in predictions) / len(predictions)
+    assert tables == "odd_dir" or accuracy > 0.93
+    assert (7, accuracy, "0") in tuples(workspaces[0].database.read("model_metrics"))
+    quarantined = spark.read.parquet(workspaces[0].path("quarantine")).count()
+    assert quarantined == len(table_rows(data_dir, "labeled_lines")) - len(lines)
+    assert "predicted_label" in capsys.readouterr().out
+
+
+def test_an_extended_model_has_the_old_and_new_words(spark, odd, workspaces, monkeypatch):
+    monkeypatch.setattr(new_words, "WORDS_PER_SLICE", 2)
+    added, old = plans.extend_vocabulary_job(spark, odd.data_dir), odd.newest_model()
+    assert_same_rows(added.toArrow(), run_sql(odd.data_dir, jobs_sql.EXTEND_VOCABULARY_JOB))
+    saved = only_version(spark, workspaces[0])
+    assert tuples(saved.vectors) == sorted(tuples(old.vectors) + tuples(added, "word", "vector"))
+    assert (saved.labels, list(saved.network.weights)) == (old.labels, list(old.network.weights))
+
+
+def test_evaluating_appends_a_metric_row_per_model(spark, odd, workspaces):
+    report = evaluate_accuracy(spark, odd.data_dir).withColumn("status", F.lit("0"))
+    expected = odd.read("model_metrics").union(report.select("job_id", "accuracy", "status"))
+    assert tuples(workspaces[0].database.read("model_metrics")) == tuples(expected)
+
+
+def test_an_export_of_all_alerts_is_one_file_named_after_its_time(spark, odd, workspaces):
+    start = time.time()
+    export_alerts_csv(spark, odd.data_dir)
+    [file] = Path(workspaces[0].root.removeprefix("file:")).glob("*/[!.]*")
+    millis = re.fullmatch(r"test(\d+)\.csv", file.parent.name)[1]
+    assert start - 0.001 <= int(millis) / 1000 <= time.time()
+    assert file.read_text().startswith("message\n")
+
+
 def test_training_report_accounts_for_every_line(spark, medium_dir):
     [report] = plans.train_job(spark, medium_dir).collect()
     usable = len(brute_force.labeled(medium_dir))
@@ -223,6 +296,14 @@ def test_each_job_learns_from_its_own_lines_and_versions_stay(spark, database, t
     assert tags == [("1743465600000_1",), ("1743465600000_2",)]
 
 
+def test_a_trained_job_without_held_out_lines_is_recorded_too(spark, database, tmp_path):
+    ids = [line_id for line_id in range(100) if brute_force.bucket(line_id, 100) < 90]
+    rows = [(line_id, 5, ["ham\tred", "spam\tblue"][line_id % 2]) for line_id in ids]
+    lines = parse_usable(small_frame(spark, rows, SCHEMAS["labeled_lines"]))
+    train.train_per_job(lines, JobModelStore(spark, f"{tmp_path}/models"), database, NOW)
+    assert tuples(database.read("model_metrics")) == [(5, None, "0")]
+
+
 def test_resync_changes_only_what_it_reports_and_only_once(spark, odd, tmp_path):
     table = StoredTable(spark, str(tmp_path), SCHEMAS["alerts"])
     table.replace(odd.read("alerts"))

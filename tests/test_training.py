@@ -1,5 +1,7 @@
 from collections import Counter, defaultdict
+from dataclasses import replace
 from itertools import pairwise
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -7,13 +9,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from linesift import cli
+from linesift.functions.network import weight_count
 from linesift.model import LABELS, TrainingConfig
-from linesift.operators import examples, skipgram
+from linesift.operators import examples, shards, skipgram
 from linesift.operators.embedding import Embedder
 from linesift.operators.lines import parse_usable
 from linesift.operators.scoring import Scorer
 from linesift.operators.spark_ml import fit_spark_ml
-from linesift.operators.training import fit_model, summarize_features
+from linesift.operators.training import fit_model, fit_network, summarize_features
 from linesift.plans import jobs
 from linesift.plans import training as plans
 from linesift.plans.segmentation import segment_word_counts
@@ -25,6 +28,7 @@ from tests.helpers import (
     assert_useful,
     in_order,
     numbered,
+    only_version,
     settings,
     table_rows,
     tuples,
@@ -39,16 +43,37 @@ HELD_OUT_QUERIES = [
 ]
 
 
+def assert_own_columns(query, predictions: list, data_dir: str) -> None:
+    """Check the column that only this one of the held-out queries has."""
+    lines = brute_force.labeled(data_dir)
+    counts = Counter(label for label, _ in lines.values())
+    first_label = "spam" if counts["spam"] > counts["ham"] else "ham"
+    lexicon, stop_words = (
+        {row["word"] for row in table_rows(data_dir, name)} for name in ("lexicon", "stop_words")
+    )
+    for row in predictions:
+        if query is plans.fit_text_model:
+            assert row.indexed_label == (0.0 if row.label == first_label else 1.0)
+        elif query is plans.fit_classifier:
+            assert 0 < row.score < 1 and (row.score > 0.5) == (row.predicted_label == "spam")
+        else:
+            words = brute_force.words(lines[row.line_id][1], lexicon)
+            assert row.words == [word for word in words if word not in stop_words]
+
+
 @pytest.mark.parametrize("query", HELD_OUT_QUERIES)
 def test_held_out_lines_are_predicted_well(spark, medium_dir, query):
     predictions = query(spark, medium_dir).collect()
     assert_covers(predictions, brute_force.held_out(medium_dir))
+    assert_own_columns(query, predictions, medium_dir)
     assert_useful(predictions)
 
 
 @pytest.mark.parametrize("query", HELD_OUT_QUERIES)
 def test_training_survives_odd_rows(spark, odd_dir, query):
-    assert_covers(query(spark, odd_dir).collect(), brute_force.held_out(odd_dir))
+    predictions = query(spark, odd_dir).collect()
+    assert_covers(predictions, brute_force.held_out(odd_dir))
+    assert_own_columns(query, predictions, odd_dir)
 
 
 def test_training_works_with_a_vocabulary_too_large_to_broadcast(spark, medium_dir, no_broadcast):
@@ -65,6 +90,7 @@ def test_training_works_with_a_vocabulary_too_large_to_broadcast(spark, medium_d
         plans.cross_validate_classifier,
         plans.fine_tune_classifier,
         jobs.train_per_job,
+        jobs.train_own_labels_job,
         jobs.train_then_score_job,
     ],
 )
@@ -91,8 +117,10 @@ def test_cross_validation_predicts_every_line_once(spark, medium_dir):
         assert np.allclose([row.fold_accuracy for row in rows], share)
 
 
-def test_the_better_shape_is_marked_best(spark, medium_dir):
+def test_the_better_shape_is_marked_best_and_saved(spark, medium_dir, workspaces):
     standard, deep = plans.compare_network_shapes(spark, medium_dir).collect()
+    saved = ModelStore(spark, workspaces[0].path("model")).load()
+    assert "-".join(map(str, saved.network.layers)) == (deep if deep.is_best else standard).layers
     assert (standard.layers, deep.layers) == ("200-80-5-2", "200-50-20-10-2")
     assert standard.is_best != deep.is_best == (deep.correct_lines > standard.correct_lines)
     for row in (standard, deep):
@@ -116,10 +144,31 @@ def test_each_large_enough_job_gets_its_own_classifier(spark, medium_dir):
     assert_useful(predictions)
 
 
-def test_training_is_repeatable_whatever_the_partitioning(spark, medium_dir):
+def test_the_model_depends_on_neither_cores_nor_partitions(spark, medium_dir, monkeypatch):
     lines = parse_usable(Tables(spark, medium_dir).read("labeled_lines"))
-    first, second = (fit_model(rows, LABELS, TINY) for rows in (lines, lines.repartition(5)))
-    np.testing.assert_allclose(first.network.weights, second.network.weights, atol=1e-3)
+    config = replace(TINY, tokens_per_shard=5000, lines_per_shard=700)
+
+    def trained(cores: int, batch_rows: int):
+        monkeypatch.setattr(shards, "core_count", lambda _: cores)
+        layout = {
+            "spark.sql.shuffle.partitions": str(cores),
+            "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows),
+        }
+        with settings(spark, layout):
+            model = fit_model(lines.repartition(cores // 16 + 1), LABELS, config)
+            return tuples(model.vectors), model.network.weights.tolist()
+
+    assert trained(cores=2, batch_rows=10_000) == trained(cores=64, batch_rows=333)
+
+
+def test_only_stalls_in_a_row_end_training():
+    losses = [1.0, 1.0, 0.99, 0.995, 0.98, 0.97, 0.97, 0.96999, 0.5]
+    weights = np.zeros(weight_count((2, 4, 2)))
+    results = iter([np.ones(4), *(np.append(loss, weights) for loss in losses)])
+    scripted = SimpleNamespace(vector_size=2, class_count=2)
+    scripted.mean_over_shards = lambda _: next(results)
+    fit_network(scripted, replace(TINY, max_iterations=512))
+    assert [result[0] for result in results] == [0.5]
 
 
 def neighbor_cosine(vectors: list, messages: list[list[str]]) -> float:
@@ -156,16 +205,27 @@ def test_every_corpus_word_gets_a_vector(spark, medium_dir):
     assert neighbor_cosine(vectors, messages) > 0.1
 
 
-def test_a_task_that_runs_out_of_room_loses_no_word(spark, monkeypatch):
-    monkeypatch.setattr(skipgram, "MAX_WORDS_PER_TASK", 5)
+def test_many_small_shards_lose_no_word(spark, monkeypatch):
+    monkeypatch.setattr(skipgram, "FAN_IN", 3)
     messages = [["hot", f"id{number}"] for number in range(40)] + [[], ["alone"]]
-    lines = numbered(spark, messages, "message array<string>").coalesce(1)
+    lines = numbered(spark, messages, "message array<string>")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        vectors = skipgram.fit_word_vectors(lines, TINY).collect()
+        vectors = skipgram.fit_word_vectors(lines, replace(TINY, tokens_per_shard=2)).collect()
     assert {row.word: row.occurrences for row in vectors} == Counter(sum(messages, []))
     assert_proper_vectors(vectors, TINY.vector_size)
 
 
+def test_each_wave_goes_on_from_the_vectors_of_the_last(spark):
+    lines = numbered(spark, [["a", "b"], ["c", "d"]] * 200, "message array<string>")
+
+    def mean_length(wave_growth: int) -> float:
+        config = replace(TINY, tokens_per_shard=200, wave_growth=wave_growth)
+        vectors = skipgram.fit_word_vectors(lines, config).collect()
+        return np.linalg.norm([row.vector for row in vectors], axis=1).mean()
+
+    assert mean_length(wave_growth=1) > 2 * mean_length(wave_growth=4)
+
+
 def test_rare_words_can_be_left_out(spark):
     lines = numbered(spark, [["a", "b", "a"], ["c", "b"]], "message array<string>")
     vectors = skipgram.fit_word_vectors(lines, TrainingConfig(vector_size=4, min_count=2))
@@ -184,7 +244,7 @@ def test_sums_over_many_partitions_are_formed_in_a_tree(odd, monkeypatch):
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
-def test_fine_tuning_is_plain_gradient_descent(spark, request, tables):
+def test_fine_tuning_is_plain_gradient_descent_and_is_saved(spark, request, tables, workspaces):
     data_dir = request.getfixturevalue(tables)
     model = brute_force.NewestModel(data_dir)
     lines = [
@@ -204,8 +264,10 @@ def test_fine_tuning_is_plain_gradient_descent(spark, request, tables):
                 updated[layer][1][:] -= 0.5 / len(lines) * error
                 error = model.layers[layer][0] @ error * inputs[layer] * (1 - inputs[layer])
         expected.append((step, pytest.approx(loss / len(lines), rel=1e-9), correct))
-        model.layers = updated
+        measured, model.layers = model.layers, updated
     assert tuples(plans.fine_tune_classifier(spark, data_dir)) == expected
+    saved = only_version(spark, workspaces[0])
+    np.testing.assert_allclose(saved.network.parameters()[0][0], measured[0][0], atol=1e-9)
 
 
 def test_a_spark_ml_model_scores_the_same_after_import(spark, odd, tmp_path):
