@@ -159,7 +159,9 @@ def canonical_turns(
     return unkeyed(rows, **{name: F.col("converted")[name] for name in result.names})
 
 
-def _convert(text: str | None, layouts: Sequence[Layout], chosen: dict[str, Layout | None]) -> tuple:
+def _convert(
+    text: str | None, layouts: Sequence[Layout], chosen: dict[str, Layout | None]
+) -> tuple:
     try:
         record = json.loads(text or "")
     except (ValueError, RecursionError):

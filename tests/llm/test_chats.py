@@ -25,7 +25,9 @@ RECORDS = {
             {"role": "assistant", "content": "ho"},
         ]
     },
-    "speakers": {"conversations": [{"from": "human", "value": "hi"}, {"from": "gpt", "value": "ho"}]},
+    "speakers": {
+        "conversations": [{"from": "human", "value": "hi"}, {"from": "gpt", "value": "ho"}]
+    },
     "parts": {
         "contents": [
             {"role": "user", "parts": [{"text": "hi"}]},

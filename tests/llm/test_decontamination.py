@@ -88,7 +88,8 @@ def test_items_of_every_size_are_found_at_every_offset(spark, either_lookup):
     expected += [(1000, True, 2, 3, 1.0), (1001, True, 1, None, 1.0)]
     expected += [(doc_id, False, 0, None, 0.0) for doc_id, _ in ODD_ROWS]
     odd_items = [(50, ITEMS[4][1]), (51, None), (52, ""), (53, "another text"), (None, "磁盘已满请清理")]
-    found = mark_contaminated(documents(spark, rows + ODD_ROWS), benchmark(spark, ITEMS + odd_items))
+    items = benchmark(spark, ITEMS + odd_items)
+    found = mark_contaminated(documents(spark, rows + ODD_ROWS), items)
     columns = found.select("doc_id", "contaminated", "n_items", "best_item", "similarity")
     assert unordered(columns.collect()) == unordered(expected)
 

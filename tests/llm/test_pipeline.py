@@ -53,7 +53,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert len(left) == len(texts)
     assert (texts[101], texts[102]) == (planted[1][1], prose(102, 90))
     assert all((row.n_chars, row.score) == (len(row.text), "mine") for row in left)
-    assert {row.doc_id for row in corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()} == ids
+    _, pack = corpus_pipeline.STAGES[-1]
+    assert {row.doc_id for row in pack(spark, docs, folder).collect()} == ids
 
 
 @pytest.mark.parametrize("rows", [[], [(doc_id, text, "en") for doc_id, text in ODD_ROWS]])

@@ -1,6 +1,7 @@
 import hashlib
 import re
 from collections import Counter
+from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
@@ -45,9 +46,9 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(piece, repeats,
     prefixes = sorted((text[start : start + depth], start) for start in range(len(text)))
     order = suffix_array(data, depth)
     assert order.tolist() == [start for _, start in prefixes]
-    assert common_prefixes(data, order, depth).tolist() == [
-        len(commonprefix([before, own])) for (before, _), (own, _) in zip([(b"", 0), *prefixes], prefixes)
-    ]
+    neighbors = pairwise([b"", *(prefix for prefix, _ in prefixes)])
+    shared = [len(commonprefix(pair)) for pair in neighbors]
+    assert common_prefixes(data, order, depth).tolist() == shared
 
 
 @settings(deadline=None)
