@@ -28,6 +28,20 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has too few row groups to keep the cores busy. Others stay as is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if len(scan.inputFiles()) >= cores:
+        return scan
+    busy = scan.select(F.spark_partition_id()).distinct().count()
+    return scan if 2 * busy > cores else scan.repartition(cores)
+
+
+def ids_and_texts(documents: DataFrame) -> DataFrame:
+    """Just ``doc_id`` and ``text``, in the types that tasks expect."""
+    return documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+
+
 def keyed(documents: DataFrame) -> DataFrame:
     """The ``KEY`` and ``text`` of each row, and the row itself as the struct ``document``.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from linesift.llm.arrays import list_array
 from linesift.llm.chosen_path import Forest, candidate_groups
-from linesift.llm.frames import join_measured, stage
+from linesift.llm.frames import ids_and_texts, join_measured, stage
 from linesift.llm.shingles import TOKEN_COUNT, linked_roots, minwise_tokens, shingle_sets
 from linesift.llm.stars import smallest_reachable
 from linesift.operators.skew import join_hot_keys
@@ -49,7 +49,7 @@ def near_duplicate_groups(
     component. Other columns are ignored.
     """
     forest = Forest.for_recall(threshold, recall)
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
+    texts = ids_and_texts(documents)
     sketches = stage(texts.mapInArrow(lambda batches: _sketch(batches, shingle_words), _SKETCH))
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     same = [F.first(name).alias(name) for name in ("n_shingles", "tokens")]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linesift.llm.arrays import binary_array, bounds_of, ranges, small_batches
-from linesift.llm.frames import stage, unkeyed
+from linesift.llm.frames import ids_and_texts, stage, unkeyed
 from linesift.llm.tokenizing import BATCH_BYTES, SharedEncoder
 
 CAPACITY = 2048
@@ -57,7 +57,7 @@ def cut_into_pieces(
             )
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, schema)
+    return ids_and_texts(documents).mapInArrow(cut, schema)
 
 
 def pack(

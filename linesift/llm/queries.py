@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesift.llm.decontamination import mark_contaminated
-from linesift.llm.frames import is_held_out
+from linesift.llm.frames import ids_and_texts, is_held_out, on_all_cores
 from linesift.llm.language import fit_dictionaries, identify_language
 from linesift.llm.line_dedup import dedup_lines
 from linesift.llm.near_duplicates import near_duplicate_groups
@@ -18,7 +18,6 @@ from linesift.llm.token_files import read_token_files, write_token_files
 from linesift.llm.tokenizing import tokenizer_path
 from linesift.llm.top_k import quantize, top_inner_products
 from linesift.llm.toxicity import fit_toxicity, score_toxicity
-from linesift.operators.skew import spread
 from linesift.sources.folders import scratch_path
 
 
@@ -101,10 +100,10 @@ def training_dictionaries(documents: DataFrame) -> dict[str, bytes]:
 
 def packing_plan(documents: DataFrame) -> DataFrame:
     """The pieces of ``documents`` with their places, and a checksum in place of their ids."""
-    texts = spread(documents.select("doc_id", "text"))
+    texts = on_all_cores(ids_and_texts(documents))
     pieces = cut_into_pieces(texts, tokenizer_path("byte_bpe_50k.json"), end_id=0)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return on_all_cores(ids_and_texts(read_table(spark, data_dir, "documents")))

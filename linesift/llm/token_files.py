@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from linesift.llm.arrays import binary_array, bounds_of, slices_by_size, small_batches
 from linesift.llm.elias_fano import EliasFano
-from linesift.llm.frames import stage
+from linesift.llm.frames import ids_and_texts, stage
 from linesift.llm.tokenizing import BATCH_BYTES, SharedEncoder
 from linesift.session import shuffle_partitions
 from linesift.sources.folders import Folder, arrow_file_system
@@ -79,7 +79,7 @@ def write_token_files(
 
     order = [F.col("doc_id").asc_nulls_last(), F.col("tiebreak")]
     shards = stage(
-        documents.select(F.col("doc_id").cast("bigint"), "text")
+        ids_and_texts(documents)
         .withColumn("tiebreak", F.xxhash64("text"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
