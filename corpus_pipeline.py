@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesift.llm.decontamination import drop_contaminated
-from linesift.llm.frames import stage, unkeyed
+from linesift.llm.frames import on_all_cores, stage, unkeyed
 from linesift.llm.language import identify_language
 from linesift.llm.line_dedup import dedup_lines
 from linesift.llm.near_duplicates import drop_near_duplicates
 from linesift.llm.queries import packing_plan, read_table, training_dictionaries
-from linesift.operators.skew import spread
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,12 +39,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by a five-word shingle similarity of 0.8."""
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(on_all_cores(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the table ``benchmark``."""
-    return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(on_all_cores(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,4 +71,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _with_whole_row(docs: DataFrame) -> DataFrame:
     """What an operator reads, beside the row itself, where its results overwrite no column."""
-    return spread(docs).select("doc_id", "text", F.struct("*").alias("document"))
+    return on_all_cores(docs).select("doc_id", "text", F.struct("*").alias("document"))
