@@ -1,11 +1,12 @@
 """Find a closely similar labeled line for each of many lines, with an inverted-file index.
 
 Both sides grow with the data, so neither is broadcast. K-means centers divide the labeled lines
-into cells, and a line is first compared with the cells of its nearest few centers. It then visits
-every other cell that could hold a clearly better match, going by the cell's angular radius. So the
-result is within a stated tolerance of the best for every line, at any size.
+into cells, and a line is compared with the cells of its nearest few centers. How many that must be
+is measured in every run, on a few lines that are compared with all examples, so the search widens
+as the data demands.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import ceil, sqrt
 
@@ -17,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linesift.functions.vectors import from_bytes, regroup, to_bytes, to_lists, to_matrix, unit_rows
+from linesift.functions.vectors import from_bytes, to_bytes, to_lists, unit_rows
 from linesift.operators.embedding import Embedder
 from linesift.operators.lines import drop_redeliveries, tokenize
 from linesift.operators.skew import join_hot_keys, spread
@@ -28,14 +29,17 @@ _ROWS_PER_PRODUCT = 256
 
 @dataclass(frozen=True)
 class SearchConfig:
-    """Every match has a cosine within ``tolerance`` of the best. The rest affects only the speed.
+    """A ``recall`` share of the matches should have a cosine within ``tolerance`` of the best.
 
-    There are about as many cells as the square root of the examples. ``max_cells`` bounds their
-    broadcast centers, to 105 MB at 200 dimensions. A line first visits ``probes`` cells, and a cell
-    with more than ``rows_per_task`` rows is split.
+    Every line visits as many cells as it takes to achieve that on ``calibration_lines`` random
+    ones, and ``probes`` at least. There are about as many cells as the square root of the examples,
+    placed by k-means on all of them; ``max_cells`` bounds their broadcast centers, to 52 MB at 200
+    dimensions. A cell with more than ``rows_per_task`` rows is split.
     """
 
     tolerance: float = 0.05
+    recall: float = 0.99
+    calibration_lines: int = 256
     probes: int = 4
     max_cells: int = 65_536
     k_means_steps: int = 5
@@ -59,21 +63,16 @@ def nearest_examples(
     homes = _with_cells(examples, centers, 1)
 
     once = checkpoint(drop_redeliveries(lines.select("line_id", "value")))
-    queries = _with_direction(tokenize(once.select("value").distinct()), embedder)
-    visits = checkpoint(_with_cells(queries.drop("message"), centers, config.probes))
-    found = checkpoint(_best_per_text(_match_within_cells(visits, homes, config.rows_per_task)))
+    queries = _with_direction(tokenize(once.select("value").distinct()), embedder).drop("message")
+    probes = max(config.probes, _probes_needed(queries, homes, centers, config))
+    visits = checkpoint(_with_cells(queries, centers, probes))
 
-    goal = (F.col("cosine") + config.tolerance).alias("goal")
-    unsure = visits.join(found.select("value", goal), "value", "left").fillna({"goal": -2.0})
-    further = _with_further_cells(unsure.where(F.col("goal") < 1), homes, centers)
-    best = _best_per_text(found.union(_match_within_cells(further, homes, config.rows_per_task)))
-    return join_hot_keys(once, best, ["value"], "inner").drop("value")
-
-
-def _best_per_text(matches: DataFrame) -> DataFrame:
+    matches = _match_within_cells(visits, homes, config.rows_per_task)
     ranked = F.struct(-F.col("cosine"), "example_id", "example_label", "cosine")
     best = matches.groupBy("value").agg(F.min(ranked).alias("best"))
-    return best.select("value", "best.example_id", "best.example_label", "best.cosine")
+    return join_hot_keys(once, best, ["value"], "inner").select(
+        "line_id", "best.example_id", "best.example_label", "best.cosine"
+    )
 
 
 def _with_direction(lines: DataFrame, embedder: Embedder) -> DataFrame:
@@ -87,7 +86,7 @@ def _with_direction(lines: DataFrame, embedder: Embedder) -> DataFrame:
 def _fit_centers(examples: DataFrame, vector_size: int, config: SearchConfig) -> np.ndarray:
     cells = min(ceil(sqrt(examples.count())), config.max_cells)
     if cells < 2:
-        return np.zeros((1, vector_size))
+        return np.zeros((1, vector_size), np.float32)
 
     @F.arrow_udf("array<double>")
     def unpack(directions: pa.Array) -> pa.Array:
@@ -95,47 +94,56 @@ def _fit_centers(examples: DataFrame, vector_size: int, config: SearchConfig) ->
 
     k_means = KMeans(k=cells, seed=config.seed, initMode="random", maxIter=config.k_means_steps)
     fitted = k_means.fit(examples.select(array_to_vector(unpack("direction")).alias("features")))
-    return unit_rows(np.array(fitted.clusterCenters()))
-
-
-def _angles(directions: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    return np.arccos((directions @ centers.T).clip(-1, 1))
+    return unit_rows(np.array(fitted.clusterCenters())).astype(np.float32)
 
 
 def _with_cells(rows: DataFrame, centers: Broadcast, probes: int) -> DataFrame:
-    """Add the nearest few ``cells``, and the ``angle`` to the very nearest center."""
     probes = min(probes, len(centers.value))
 
-    @F.arrow_udf("cells array<bigint>, angle double")
-    def nearest(directions: pa.Array) -> pa.Array:
-        cells, least = [], []
-        for block in _blocks(from_bytes(directions)):
-            angles = _angles(block, centers.value)
-            cells.append(np.argpartition(angles, probes - 1)[:, :probes].copy())
-            least.append(angles.min(axis=1))
-        fields = [to_lists(np.vstack(cells)), np.concatenate(least)]
-        return pa.StructArray.from_arrays(fields, ["cells", "angle"])
-
-    return rows.withColumn("_nearest", nearest("direction")).select(*rows.columns, "_nearest.*")
-
-
-def _with_further_cells(visits: DataFrame, homes: DataFrame, centers: Broadcast) -> DataFrame:
-    """Replace ``cells`` by the others that are wide and near enough for a cosine above ``goal``."""
-    radii = np.full(len(centers.value), np.nan)
-    for cell, radius in homes.groupBy(F.col("cells")[0]).agg(F.max("angle")).collect():
-        radii[cell] = radius
-
-    @F.arrow_udf("array<bigint>")
-    def further(directions: pa.Array, goals: pa.Array, visited: pa.Array) -> pa.Array:
-        inputs = from_bytes(directions), goals.to_numpy(), to_matrix(visited, len(visited[0]))
-        lists = []
-        for block, goal, seen in zip(*map(_blocks, inputs)):
-            promising = np.cos((_angles(block, centers.value) - radii).clip(0)) > goal[:, None]
-            np.put_along_axis(promising, seen, False, axis=1)
-            lists.append(regroup(pa.array(promising.nonzero()[1]), promising.sum(axis=1)))
-        return pa.concat_arrays(lists)
-
-    return visits.withColumn("cells", further("direction", "goal", "cells"))
+    @F.arrow_udf("array<int>")
+    def nearest_cells(directions: pa.Array) -> pa.Array:
+        nearest = [
+            np.argpartition(block @ centers.value.T, -probes)[:, -probes:].astype(np.int32)
+            for block in _blocks(from_bytes(directions).astype(np.float32))
+        ]
+        return to_lists(np.vstack(nearest))
+
+    return rows.withColumn("cells", nearest_cells.asNondeterministic()("direction"))
+
+
+def _probes_needed(
+    queries: DataFrame, homes: DataFrame, centers: Broadcast, config: SearchConfig
+) -> int:
+    """How many cells the calibration lines must visit for ``config.recall`` of them to do well.
+
+    One pass over the examples finds each line's best cosine, and a second the first of its cells
+    that has an example within the tolerance of that.
+    """
+    drawn = queries.orderBy(F.xxhash64("value")).limit(config.calibration_lines).toArrow()
+    if not len(drawn):
+        return 1
+    asked = from_bytes(drawn["direction"])
+
+    def least(measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """Per line, the least ``measure(cosines, places of their cells)`` over all examples."""
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            places = (-centers.value @ asked.T).argsort(axis=0).argsort(axis=0) + 1
+            lowest = np.full(len(asked), np.inf)
+            for batch in batches:
+                columns = from_bytes(batch["direction"]), batch["cells"].flatten().to_numpy()
+                for block, cells in zip(*map(_blocks, columns)):
+                    lowest = np.minimum(lowest, measure(block @ asked.T, places[cells]).min(axis=0))
+            yield pa.record_batch({"line": np.arange(len(asked)), "lowest": lowest})
+
+        found = homes.select("direction", "cells").mapInArrow(scan, "line bigint, lowest double")
+        return found.groupBy("line").min("lowest").toArrow().sort_by("line")[1].to_numpy()
+
+    goals = -least(lambda cosines, _: -cosines) - config.tolerance
+    if not np.isfinite(goals).any():
+        return 1
+    needed = least(lambda cosines, places: np.where(cosines >= goals, places, np.inf))
+    return int(np.quantile(needed, config.recall, method="higher"))
 
 
 def _match_within_cells(visits: DataFrame, homes: DataFrame, rows_per_task: int) -> DataFrame:

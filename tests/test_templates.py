@@ -42,6 +42,7 @@ def templates_of(spark, values: list[str]) -> list[str]:
 
 
 def test_templates_are_found_inside_unspaced_han_text(spark):
+    # These log formats are made up for the test too.
     forms = {
         "ERROR 用户{}登录失败，重试{}次": "ERROR 用户 * 登录失败 , 重试 * 次",
         "ＥＲＲＯＲ 节点{}磁盘已满,剩余{}块": "ERROR 节点 * 磁盘已满 , 剩余 * 块",
