@@ -1,11 +1,12 @@
 """Exact cosine neighbors and families among a model's words.
 
-No index finds exact neighbors in 200 dimensions faster than a matrix product does, so the words
-are hashed into tiles and each task multiplies two tiles. Pairs of words never become rows: a task
-passes on a few neighbors or a single link per word.
+Words are sorted by direction and cut into tiles, and each task multiplies two tiles. A pair of
+tiles is skipped if the angle between their centers, less both radii, is too wide to matter. How
+much that saves depends on how clustered the vectors are; the results never depend on it. Pairs of
+words never become rows: a task passes on a few neighbors or a single link per word.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import ceil, sqrt
 
 import numpy as np
@@ -13,45 +14,105 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from linesift.functions.vectors import to_matrix, unit_rows
+from linesift.functions.vectors import to_lists, to_matrix, unit_rows
 from linesift.operators.components import connected_components, merge_roots, star_edges
-from linesift.operators.skew import join_hot_keys, top_per_group
+from linesift.operators.skew import join_hot_keys, number_rows, top_per_group
 from linesift.session import checkpoint, core_count
 
 WORDS_PER_TILE = 32_768
 
 _ROWS_PER_PRODUCT = 256
+_LANDMARKS_PER_TILE = 4
+_ROUNDING_MARGIN = 1e-6
 
 
-def _tile_pairs(vectors: DataFrame, words_per_tile: int, both_ways: bool) -> GroupedData:
-    """A group per pair of tiles, with their non-zero vectors marked ``is_row`` or ``is_column``.
+def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return unit_rows(to_matrix(vectors, len(vectors[0])))
 
-    With ``both_ways``, two different tiles form two groups, so that each gets to be the rows.
+
+def _row_blocks(matrix: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(matrix, ceil(len(matrix) / _ROWS_PER_PRODUCT))
+
+
+def _as_tour(vectors: pa.ChunkedArray) -> np.ndarray:
+    """The directions of a few vectors, each followed by the nearest one that is left."""
+    units = _units(vectors) if len(vectors) else np.zeros((0, 0))
+    for done in range(1, len(units)):
+        nearest = done + (units[done:] @ units[done - 1]).argmax()
+        units[[done, nearest]] = units[[nearest, done]]
+    return units
+
+
+def _in_tiles(vectors: DataFrame, words_per_tile: int) -> DataFrame:
+    """The non-zero vectors in equal tiles, sorted by the nearest of some randomly drawn ones."""
+    words = vectors.where((F.array_min("vector") != 0) | (F.array_max("vector") != 0))
+    count = words.count()
+    tiles = max(ceil(count / words_per_tile), ceil(sqrt(core_count(vectors.sparkSession))))
+    drawn = words.orderBy(F.hash("word")).limit(_LANDMARKS_PER_TILE * tiles).toArrow()["vector"]
+    landmarks = vectors.sparkSession.sparkContext.broadcast(_as_tour(drawn))
+
+    @F.arrow_udf("bigint")
+    def nearest(own: pa.Array) -> pa.Array:
+        blocks = _row_blocks(_units(own))
+        return pa.array(np.concatenate([(block @ landmarks.value.T).argmax(1) for block in blocks]))
+
+    placed = words.select("word", "vector", nearest("vector").alias("landmark"))
+    numbered = number_rows(placed, [F.asc("landmark"), F.asc("word")], "number")
+    tile = F.floor(F.col("number") / max(1, ceil(count / tiles)))
+    return numbered.select("word", "vector", tile.alias("tile"))
+
+
+def _tile_pairs(
+    vectors: DataFrame, words_per_tile: int, floor: Callable[[np.ndarray], float], both_ways: bool
+) -> GroupedData:
+    """A group per pair of tiles that may matter, with vectors marked ``is_row`` or ``is_column``.
+
+    ``floor`` tells from a tile's unit vectors below which cosine nothing matters to it. With
+    ``both_ways``, two different tiles form two groups, so that each gets to be the rows.
     """
-    cores = core_count(vectors.sparkSession)
-    tiles = max(ceil(vectors.count() / words_per_tile), ceil(sqrt(cores)))
-    tile, partner = F.col("tile"), F.col("partner")
-    placements = F.array_distinct(F.array(F.array(tile, partner), F.array(partner, tile)))
-    placed = (
-        vectors.where((F.array_min("vector") != 0) | (F.array_max("vector") != 0))
-        .select("word", "vector", F.pmod(F.hash("word"), tiles).alias("tile"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-        .withColumn("pair", F.explode(placements))
-        .where(F.lit(both_ways) | (F.col("pair")[0] <= F.col("pair")[1]))
+
+    def outline(tile: pa.Table) -> pa.Table:
+        units = _units(tile["vector"])
+        center = unit_rows(units.sum(axis=0, keepdims=True))
+        radius = np.arccos((units @ center[0]).min().clip(-1, 1))
+        measures = {"center": to_lists(center), "radius": [radius], "floor": [floor(units)]}
+        return pa.table({"tile": tile["tile"][:1], **measures})
+
+    tiled, spark = _in_tiles(vectors, words_per_tile), vectors.sparkSession
+    schema = "tile bigint, center array<double>, radius double, floor double"
+    outlines = tiled.groupBy("tile").applyInArrow(outline, schema).toArrow().sort_by("tile")
+    shared, tiles = spark.sparkContext.broadcast(outlines), len(outlines)
+
+    @F.arrow_udf("array<bigint>")
+    def partners(row_tiles: pa.Array) -> pa.Array:
+        centers, found = _units(shared.value["center"]), []
+        radii, floors = (shared.value[name].to_numpy() for name in ("radius", "floor"))
+        for row in row_tiles.to_pylist():
+            gaps = np.arccos((centers @ centers[row]).clip(-1, 1)) - radii - radii[row]
+            close = np.flatnonzero(np.cos(gaps.clip(0)) >= floors[row] - _ROUNDING_MARGIN)
+            found.append(close if both_ways else close[close >= row])
+        return pa.array(found, pa.list_(pa.int64()))
+
+    row, column, tile = F.col("id"), F.col("column"), F.col("tile")
+    pairs = (
+        spark.range(tiles)
+        .withColumn("column", F.explode(partners(row)))
+        .withColumn("tile", F.explode(F.array_distinct(F.array(row, column))))
     )
-    rows = placed.select(
+    rows = tiled.join(pairs, "tile").select(
         "word",
         "vector",
-        (F.col("pair")[0].cast("bigint") * tiles + F.col("pair")[1]).alias("pair_number"),
-        (F.col("pair")[0] == tile).alias("is_row"),
-        (F.col("pair")[1] == tile).alias("is_column"),
+        (row * tiles + column).alias("pair_number"),
+        (row == tile).alias("is_row"),
+        (column == tile).alias("is_column"),
     )
-    return rows.repartition(min(tiles**2, 16 * cores), "pair_number").groupBy("pair_number")
+    tasks = max(1, min(tiles**2, 16 * core_count(spark)))
+    return rows.repartition(tasks, "pair_number").groupBy("pair_number")
 
 
 def _cosine_blocks(pair: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Row positions, column positions and their cosines; minus infinity for a word with itself."""
-    units = unit_rows(to_matrix(pair["vector"], len(pair["vector"][0])))
+    units = _units(pair["vector"])
     all_rows, columns = (np.flatnonzero(pair[side].to_numpy()) for side in ("is_row", "is_column"))
     column_units = units[columns].T
     for start in range(0, len(all_rows), _ROWS_PER_PRODUCT):
@@ -86,7 +147,14 @@ def nearest_words(
             }
         )
 
-    candidates = _tile_pairs(vectors, words_per_tile, both_ways=True).applyInArrow(
+    def worst_at_home(units: np.ndarray) -> float:
+        """The lowest cosine that any word of a tile needs for ``k`` neighbors within it."""
+        if len(units) <= k:
+            return -1.0
+        cosines = (block @ units.T for block in _row_blocks(units))
+        return min(np.partition(block, -k - 1)[:, -k - 1].min() for block in cosines)
+
+    candidates = _tile_pairs(vectors, words_per_tile, worst_at_home, both_ways=True).applyInArrow(
         nearest_in_tile, "word string, neighbor string, cosine double, rounded double"
     )
     nearest = top_per_group(candidates, ["word"], [F.desc("rounded"), F.asc("neighbor")], k)
@@ -105,9 +173,8 @@ def word_groups(
             merge_roots(roots, rows[left], columns[right])
         return star_edges(pair["word"], roots)
 
-    links = _tile_pairs(vectors, words_per_tile, both_ways=False).applyInArrow(
-        links_in_tile, "node string, other string"
-    )
+    pairs = _tile_pairs(vectors, words_per_tile, lambda _: float(min_cosine), both_ways=False)
+    links = pairs.applyInArrow(links_in_tile, "node string, other string")
     members = checkpoint(connected_components(vectors.select(F.col("word").alias("node")), links))
     families = members.groupBy("component").agg(
         F.min("node").alias("group_word"), F.count("*").alias("group_size")

@@ -54,6 +54,17 @@ def test_neighbors_do_not_depend_on_the_tiling(spark, grid_words, words_per_tile
     assert tuples(nearest, "word", "place", "neighbor") == sorted(expected)
 
 
+def test_tiles_that_point_apart_are_not_multiplied_and_no_neighbor_is_lost(spark):
+    noise = np.random.default_rng(0).normal(0, 0.02, (120, 6))
+    words = {f"w{number:03d}": np.eye(6)[number % 6] + noise[number] for number in range(120)}
+    vectors = small_frame(spark, words.items(), "word string, vector array<double>")
+    pairs = word_similarity._tile_pairs(vectors, 10, lambda _: 0.8, both_ways=True)
+    assert pairs.count().count() < 12**2 / 2
+    nearest = word_similarity.nearest_words(vectors, k=1, words_per_tile=10)
+    expected = [(word, max(own, key=own.get)) for word, own in cosines_of(words).items()]
+    assert tuples(nearest, "word", "neighbor") == expected
+
+
 def test_groups_join_links_from_different_tiles(spark, grid_words):
     group_of = {word: {word} for word in grid_words}
     for word, cosines in cosines_of(grid_words).items():
