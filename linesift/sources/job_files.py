@@ -9,6 +9,7 @@ A large file can get a hidden index of places where it may be cut, so that many
 even if its records hold line breaks.
 """
 
+import os
 from collections.abc import Iterator
 from itertools import groupby, pairwise
 from operator import attrgetter
@@ -55,6 +56,8 @@ def write_job_files(
 
     def write_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         file_system, base = arrow_file_system(root_uri)
+        if file_system.type_name == "local" and not os.path.isdir(base):
+            raise FileNotFoundError(f"{root} is not shared: this executor cannot see it")
         name, written = file_name.format(partition=TaskContext.get().partitionId()), []
         frames = batches if block_bytes else map(_bundled, batches)
         bundles = (row for frame in frames for row in frame.itertuples())
