@@ -15,7 +15,7 @@ def fingerprint_windows(windows: DataFrame, largest: int) -> DataFrame:
     Each of its 64 bits is the majority of that bit in the window, so ``size`` must be odd; it is at
     most ``largest``. All 64 votes are counted at once, by a tree of bitwise full adders. The tree
     has one input less than a power of two, so its last carry is the majority. Spare inputs get as
-    many zeros as ones.
+    many zeros as ones. All other columns must be integers.
     """
     carried = [name for name in windows.columns if name != "hashes"]
     inputs = 2 ** largest.bit_length() - 1
@@ -28,7 +28,7 @@ def fingerprint_windows(windows: DataFrame, largest: int) -> DataFrame:
         # Every adder reads its inputs twice, so each layer is named before the next one uses it.
         names = [[f"v{w}_{n}" for n in range(len(own))] for w, own in enumerate(by_weight)]
         named = (vote.alias(name) for pair in zip(by_weight, names) for vote, name in zip(*pair))
-        rows = rows.select(*carried, *named)
+        rows = rows.select(*(_passed_on(F.col(name)).alias(name) for name in carried), *named)
         by_weight = _add_in_threes([list(map(F.col, own)) for own in names])
     return rows.select(*carried, by_weight[-1][0].alias("fingerprint"))
 
@@ -79,5 +79,14 @@ def _add_in_threes(by_weight: list[list[Column]]) -> list[list[Column]]:
             either = a.bitwiseXOR(b)
             added[weight].append(either.bitwiseXOR(c))
             added[weight + 1].append(a.bitwiseAND(b).bitwiseOR(either.bitwiseAND(c)))
-        added[weight] += votes[whole:]
+        added[weight] += map(_passed_on, votes[whole:])
     return added
+
+
+def _passed_on(number: Column) -> Column:
+    """``number`` itself, read twice.
+
+    Spark compiles a projection into a method of its own only if it reads all its inputs twice. As
+    one method, the whole tree would be too long for the JVM to compile, and would be interpreted.
+    """
+    return number.bitwiseOR(number)
