@@ -16,11 +16,13 @@ from linesift.llm.frames import KEY, join_measured, keyed, let, stage, unkeyed
 from linesift.llm.simhash import block_keys, fingerprint_windows, nearby_block_keys
 from linesift.operators.skew import join_hot_keys
 
-# A Han character, or a run of other letters, marks and digits.
-_WORD = r"[\p{L}\p{M}\p{N}&&[^㐀-鿿]]+|[㐀-鿿]"
+# A word is a run of letters and digits, or one character of the main Han blocks.
+_WORD = r"\p{LD}++"
+_HAN = r"[\u3400-\u9FFF]"
 _WINDOW_SIZES = (3, 7, 11, 15, 23, 31, 47, 63)
 _LARGEST_SHARE_OF_ITEM = 0.85
 _EXTRA_WORDS_SHARE = 0.25
+_SHORT_WORD_BYTES = 3
 _WEIGHT_UNIT = 1000
 _BYTES_PER_ENTRY = 32
 
@@ -86,7 +88,7 @@ def mark_contaminated(
     """Add ``contaminated``, ``n_items``, and the ``best_item`` with its ``similarity``, or else 0.
 
     ``benchmark`` has ``item_id`` and ``text``. Items with the same words count once, under their
-    smallest id, which also wins ties. An item with fewer words than a shingle, or than three, is
+    smallest id, which also wins ties. An item with fewer words than a shingle, or than four, is
     too short to be evidence and matches nothing. A null text has no words. Each row is judged on
     its own text, whatever its ``doc_id``. Columns with the names of the results are replaced.
     """
@@ -114,7 +116,21 @@ def drop_contaminated(
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0))
+    spaced = F.regexp_replace(F.lower(text), _HAN, " $0 ")
+    return F.regexp_extract_all(spaced, F.lit(_WORD), F.lit(0))
+
+
+def _features(words: Column) -> Column:
+    """A hash for each word but the last. A short word is hashed together with the next one.
+
+    On their own, the few commonest words would outvote the rest and make all windows look alike.
+    """
+
+    def feature(word: Column, following: Column) -> Column:
+        return F.xxhash64(word, F.when(F.octet_length(word) <= _SHORT_WORD_BYTES, following))
+
+    count = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), feature)
 
 
 def _shingles(words: Column, size: int) -> Column:
@@ -129,7 +145,7 @@ def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     return (
         benchmark.groupBy(_words(F.col("text")).alias("words"))
         .agg(F.min("item_id").alias("item_id"))
-        .where(length >= max(shingle_words, _WINDOW_SIZES[0]))
+        .where(length >= max(shingle_words, _WINDOW_SIZES[0] + 1))
         .withColumn("item", F.monotonically_increasing_id())
         .withColumn("length", length)
         .withColumn("size", F.coalesce(F.array_max(fitting), F.lit(_WINDOW_SIZES[0])))
@@ -156,8 +172,8 @@ def _candidates(rows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     An item is indexed by all its windows. So a document's windows can skip as many words as the
     shortest item of a class is longer than the window, and one of them still falls inside.
     """
-    size, hashes = F.col("size"), F.transform("words", lambda word: F.xxhash64(word))
-    stride = F.least(F.min("length") - size + 1, size)
+    size, hashes = F.col("size"), _features(F.col("words"))
+    stride = F.least(F.min("length") - size, size)
     classes = sorted(items.groupBy("size").agg(stride).collect()) or [(_WINDOW_SIZES[0], 1)]
     largest = classes[-1][0]
 
