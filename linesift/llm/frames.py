@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linesift.operators.skew import join_hot_keys
-from linesift.session import broadcast_limit
+from linesift.session import broadcast_limit, temporary_settings
 from linesift.sources.folders import scratch_path
 
 KEY = ["id", "variant"]
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BYTES_PER_ROW = 96
 # While a broadcast is built, its rows are held as fetched, as a hash table and in serialized form.
 _COPIES_IN_MEMORY = 4
@@ -20,11 +21,13 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and read from there.
 
     Like a checkpoint, the table outlives every executor. It is also compressed, and later steps
-    read only the columns and row groups that they need.
+    read only the columns and row groups that they need. The shuffle files that led to it are of no
+    further use, so Spark is asked to release them at once.
     """
     spark = rows.sparkSession
     path = f"{scratch_path(spark, 'stage')}/rows"
-    rows.write.option("compression", "zstd").parquet(path)
+    with temporary_settings(spark, {_RELEASE_SHUFFLES: "true"}):
+        rows.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

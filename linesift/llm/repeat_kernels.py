@@ -56,7 +56,7 @@ def cut_passages(segments: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
     for batch in small_batches(segments, "bytes", 8 * _BATCH_BYTES):
         data, bounds = flat_bytes(batch["bytes"])
         fields = batch["suspects"].flatten().flatten()
-        starts, counts, anchors, totals = (field.to_numpy() for field in fields)
+        starts, counts, anchors, totals, places = (field.to_numpy() for field in fields)
         owners = np.repeat(np.arange(len(batch)), batch["suspects"].value_lengths())
         starts = starts + (bounds[:-1] - batch["start"].to_numpy())[owners]
         firsts, _ = runs(starts - bounds_of(counts)[:-1])
@@ -68,7 +68,7 @@ def cut_passages(segments: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
             "anchors": list_array(anchors, run_bounds),
             "totals": list_array(totals, run_bounds),
             "home": anchors[least],
-            "home_total": totals[least],
+            "home_places": places[least],
         }
         yield pa.record_batch(_located(batch, bounds, starts[firsts]) | columns)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linesift.llm import repeat_kernels as kernels
-from linesift.llm.frames import KEY, join_measured, keyed, stage, unkeyed
+from linesift.llm.frames import KEY, keyed, stage, unkeyed
 from linesift.llm.suffix_arrays import MAX_SHARD_BYTES
 from linesift.operators.skew import join_hot_keys
 
@@ -29,14 +29,13 @@ _SPAN = f"{_PLACE}, stop bigint"
 _ANCHOR = f"{_PLACE}, anchor bigint, windows bigint, places bigint"
 _PASSAGE = (
     f"{_PLACE}, bytes binary, anchors array<bigint>, totals array<bigint>, home bigint,"
-    " home_total bigint"
+    " home_places bigint"
 )
 _FINDING = (
     f"{_SPAN}, bytes binary, ranks array<int>, lead int, bucket bigint, total bigint, shard bigint"
 )
 _SEGMENTS_PER_SHARD = 4
-_BYTES_PER_SPAN = 32
-_BYTES_PER_SUSPECT = 48
+_COPIES_PER_HOME = 128
 
 
 def remove_repeated_passages(
@@ -59,7 +58,7 @@ def remove_repeated_passages(
         raise ValueError("min_bytes is too small, or shard_bytes too large")
     rows = keyed(documents).withColumn("text", F.col("text").cast("binary"))
     passages = _suspect_passages(rows, min_bytes, max(1, shard_bytes // _SEGMENTS_PER_SHARD))
-    salt = F.pmod(F.xxhash64(*KEY, "start"), F.ceil(F.col("home_total") / windows_per_merge))
+    salt = F.pmod(F.xxhash64(*KEY, "start"), F.ceil(F.col("home_places") / _COPIES_PER_HOME))
     search = partial(kernels.search_shards, window=min_bytes, shard_bytes=shard_bytes)
     findings = stage(
         passages.repartition("home", salt).sortWithinPartitions("home").mapInArrow(search, _FINDING)
@@ -87,18 +86,16 @@ def _suspect_passages(rows: DataFrame, window: int, segment_windows: int) -> Dat
         anchors.groupBy("anchor")
         .agg(F.sum("windows").alias("total"), F.sum("places").alias("places"))
         .where(F.col("places") > 1)
-        .drop("places")
     )
-    suspect = F.struct("start", "windows", "anchor", "total")
+    suspect = F.struct("start", "windows", "anchor", "total", "places")
     suspects = stage(
-        join_hot_keys(anchors, recurring, ["anchor"], "inner")
+        join_hot_keys(anchors.drop("places"), recurring, ["anchor"], "inner")
         .withColumn("suspect", suspect)
         .withColumn("start", F.col("start") - F.col("start") % segment_windows)
         .groupBy(*KEY, "start")
-        .agg(F.sort_array(F.collect_list("suspect")).alias("suspects"))
+        .agg(F.sort_array(F.collect_set("suspect")).alias("suspects"))
     )
-    payload = F.size("suspects") * _BYTES_PER_SUSPECT
-    marked = join_measured(segments, suspects, [*KEY, "start"], "inner", payload)
+    marked = join_hot_keys(segments, suspects, [*KEY, "start"], "inner")
     return marked.mapInArrow(partial(kernels.cut_passages, window=window), _PASSAGE)
 
 
@@ -159,7 +156,7 @@ def _remove(rows: DataFrame, spans: DataFrame) -> DataFrame:
 
     in_order = F.sort_array(F.collect_set(F.struct("start", "stop")))
     by_document = stage(spans.groupBy(*KEY).agg(in_order.alias("spans")))
-    marked = join_measured(rows, by_document, KEY, "left", F.size("spans") * _BYTES_PER_SPAN)
+    marked = join_hot_keys(rows, by_document, KEY, "left")
     text, is_cut = F.col("text"), F.col("spans").isNotNull()
     return unkeyed(
         marked.withColumn("cut", remove(F.when(is_cut, text), "spans")),
