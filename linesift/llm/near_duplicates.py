@@ -159,15 +159,15 @@ class _Verifier:
     @staticmethod
     def _against_all_blocks(strays: DataFrame, members: DataFrame) -> DataFrame:
         """One ``tile`` for each block of a group's strays with each block of its members."""
-        counts = strays.groupBy("anchor").agg(F.first("blocks").alias("stray_blocks"))
-        rows = strays.withColumnRenamed("block", "stray_block").withColumn(
-            "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-        )
-        columns = join_hot_keys(members, counts, ["anchor"], "inner").withColumn(
-            "stray_block", F.explode(F.sequence(F.lit(0), F.col("stray_blocks") - 1))
-        )
-        tile = F.col("stray_block") * F.col("blocks") + F.col("block")
-        return rows.unionByName(columns.drop("stray_blocks")).withColumn("tile", tile)
+
+        def with_each_block_of(own: DataFrame, other: DataFrame) -> DataFrame:
+            last = other.groupBy("anchor").agg((F.max("blocks") - 1).alias("last"))
+            facing = F.explode(F.sequence(F.lit(0), "last"))
+            return join_hot_keys(own, last, ["anchor"], "inner").withColumn("facing", facing)
+
+        rows = with_each_block_of(strays, members).withColumn("tile", F.array("block", "facing"))
+        columns = with_each_block_of(members, strays).withColumn("tile", F.array("facing", "block"))
+        return rows.unionByName(columns)
 
     def _compare(self, tiles: DataFrame) -> DataFrame:
         """Each member's smallest connected ``other`` in its tile, and if it is ``anchored``."""

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from linesift.llm.chosen_path import Forest
-from linesift.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from linesift.llm.near_duplicates import _Verifier, drop_near_duplicates, near_duplicate_groups
 from linesift.llm.shingles import minwise_tokens, shingle_sets
 from linesift.llm.stars import smallest_reachable
 from linesift.session import small_frame
@@ -67,6 +67,16 @@ def test_a_crowd_around_the_threshold_loses_no_link(spark, sizes):
     assert_exact(spark, list(enumerate(texts)), 0.8, **sizes)
 
 
+def test_members_far_from_their_anchor_meet_across_all_blocks(spark):
+    center = prose(0, 200)
+    near = [edited(center, seed, 3) for seed in range(80)]
+    rows = list(enumerate([center, *near, *(edited(near[n], 100 + n, 3) for n in range(20))]))
+    texts = documents(spark, rows).select("doc_id", "text")
+    one_group = texts.selectExpr("0L AS anchor", "doc_id")
+    links = _Verifier(texts, one_group, Fraction(4, 5), shingle_words=5, block_size=8).links()
+    assert sorted(smallest_reachable(links).collect()) == [(n, 0) for n in range(1, len(rows))]
+
+
 def test_an_empty_table(spark):
     assert_exact(spark, [], 0.8)
 
