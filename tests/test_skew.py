@@ -38,11 +38,11 @@ def test_top_rows_are_limited_before_the_shuffle(hot_rows):
 
 def test_many_copies_are_made_by_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(skew, "COPIES_PER_ROW", 10)
-    monkeypatch.setattr(skew, "core_count", lambda _: 8)
     counts = [("hot", 1001), ("once", 1), ("never", 0), ("negative", -3)]
     copies = skew.repeat_rows(small_frame(spark, counts, "text string, n bigint"), "n")
     assert tuples(copies) == [*(("hot", copy) for copy in range(1001)), ("once", 0)]
-    assert copies.select(F.spark_partition_id()).distinct().count() == 8
+    tasks = copies.select("text", F.spark_partition_id()).distinct().groupBy("text").count()
+    assert tuples(tasks) == [("hot", 8), ("once", 1)]
 
 
 def test_rows_are_numbered_across_partitions(spark, hot_rows):
