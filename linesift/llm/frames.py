@@ -11,7 +11,12 @@ from linesift.sources.folders import scratch_path
 
 KEY = ["id", "variant"]
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STAGE_DEFAULTS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, in the JVM and in Python, and neither gives the
+    # memory back soon.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 _BYTES_PER_ROW = 96
 # While a broadcast is built, its rows are held as fetched, as a hash table and in serialized form.
 _COPIES_IN_MEMORY = 4
@@ -26,7 +31,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_path(spark, 'stage')}/rows"
-    with temporary_settings(spark, {_RELEASE_SHUFFLES: "true"}):
+    with temporary_settings(spark, _STAGE_DEFAULTS):
         rows.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

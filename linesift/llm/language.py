@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linesift.llm.arrays import flat_bytes, slices_by_bytes
-from linesift.llm.frames import unkeyed
+from linesift.llm.frames import KEY, ids_and_texts, join_measured, keyed, stage, unkeyed
 from linesift.operators.skew import top_per_group
 from linesift.session import small_frame
 
@@ -107,6 +107,15 @@ def identify_language(
     )
 
 
+def drop_unidentified(
+    documents: DataFrame, dictionaries: dict[str, bytes], min_margin: float = MIN_MARGIN
+) -> DataFrame:
+    """The rows that ``identify_language`` does not reject, with their columns as they are."""
+    verdicts = identify_language(ids_and_texts(documents), dictionaries, min_margin)
+    rejected = stage(keyed(verdicts.where("rejected")).select(*KEY).distinct())
+    return unkeyed(join_measured(keyed(documents), rejected, KEY, "left_anti"))
+
+
 def _has_letter(text: Column) -> Column:
     return text.rlike(_LETTER)
 

@@ -22,7 +22,7 @@ from linesift.llm.arrays import (
     slices_by_bytes,
 )
 
-BATCH_BYTES = 2**22
+BATCH_BYTES = 5 * 2**19
 
 _REMEMBERED_WORDS = 2**19
 _REMEMBERED_BYTES = 2**24
@@ -89,6 +89,7 @@ class Encoder:
         data, bounds = flat_bytes(texts)
         cuts = _word_bounds(data, bounds) if self._wordwise else np.unique(bounds)
         ids, id_bounds = flat_values(self._look_up(binary_array(data, cuts)))
+        pa.default_memory_pool().release_unused()
         id_bounds = id_bounds[np.searchsorted(cuts, bounds)]
         return np.insert(ids, id_bounds[1:], end_id), id_bounds + np.arange(len(bounds))
 
