@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linesift.llm.decontamination import drop_contaminated
 from linesift.llm.frames import on_all_cores, stage, unkeyed
-from linesift.llm.language import identify_language
+from linesift.llm.language import drop_unidentified
 from linesift.llm.line_dedup import dedup_lines
 from linesift.llm.near_duplicates import drop_near_duplicates
 from linesift.llm.queries import packing_plan, read_table, training_dictionaries
@@ -21,8 +21,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     The languages are learned from the documents' own ``lang`` labels, so without any, none stays.
     """
-    identified = identify_language(_with_whole_row(docs), training_dictionaries(docs))
-    return unkeyed(identified.where(~F.col("rejected")))
+    return drop_unidentified(on_all_cores(docs), training_dictionaries(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +33,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     if "n_chars" in docs.columns:
         shortened = F.when(F.col("n_dropped") > 0, F.length("text"))
         changed["n_chars"] = shortened.otherwise(F.col("document.n_chars"))
-    return unkeyed(dedup_lines(_with_whole_row(docs)), **changed)
+    # Inside the struct, no column of the input can be replaced by a result of the operator.
+    rows = on_all_cores(docs).select("doc_id", "text", F.struct("*").alias("document"))
+    return unkeyed(dedup_lines(rows), **changed)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,8 +68,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
-
-
-def _with_whole_row(docs: DataFrame) -> DataFrame:
-    """What an operator reads, beside the row itself, where its results overwrite no column."""
-    return on_all_cores(docs).select("doc_id", "text", F.struct("*").alias("document"))
