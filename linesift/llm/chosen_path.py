@@ -3,7 +3,7 @@
 All sets start in the root of a tree. A node selects a few token positions by its own hash and
 branches by the minwise tokens that its sets have there, so similar sets tend to stay together.
 A small node is a leaf and is compared exhaustively. A large node whose sets are so alike that
-branching would only multiply their pairs is dense, and is handed on whole. Independent trees raise
+branching would not even halve their pairs is dense, and is handed on whole. Independent trees raise
 the recall.
 """
 
@@ -119,11 +119,13 @@ def _judge_density(members: DataFrame, sets: DataFrame, forest: Forest) -> DataF
     lots = (F.hash("doc_id", "node", F.lit(draw)) for draw in range(_DENSITY_SAMPLE))
     drawn = F.array(*(F.min_by("tokens", lot) for lot in lots))
 
-    def is_like_next(index: Column) -> Column:
+    def add_odds(total: Column, index: Column) -> Column:
         equal = F.zip_with(F.col("drawn")[index], F.col("drawn")[index + 1], lambda a, b: a == b)
-        return F.size(F.array_remove(equal, False)) >= forest.min_agreement
+        return total + (F.size(F.array_remove(equal, False)) / TOKEN_COUNT) ** forest.tokens
 
-    is_dense = F.forall(F.lit(list(range(_DENSITY_SAMPLE - 1))), is_like_next)
+    pairs = list(range(_DENSITY_SAMPLE - 1))
+    stay_together = F.aggregate(F.lit(pairs), F.lit(0.0), add_odds) / len(pairs)
+    is_dense = forest.branches * stay_together > 0.5
     samples = members.join(sets, "doc_id").groupBy("node").agg(drawn.alias("drawn"))
     verdicts = samples.select("node", is_dense.alias("dense"))
     return join_hot_keys(members, verdicts, ["node"], "inner")
