@@ -3,6 +3,7 @@
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 from string import ascii_letters
@@ -11,23 +12,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
-from linesift.llm.arrays import (
-    binary_array,
-    bounds_of,
-    flat_bytes,
-    flat_values,
-    list_array,
-    slices_by_bytes,
-)
+from linesift.llm.arrays import binary_array, flat_bytes, flat_values
 
 BATCH_BYTES = 5 * 2**19
 
-_REMEMBERED_WORDS = 2**19
+_REMEMBERED_WORDS = 3 * 2**18
 _REMEMBERED_BYTES = 2**24
-_BYTES_PER_CALL = 2**11
-_SEPARATOR = "\x01"
+# The code points of the Latin, Greek and Cyrillic alphabets, among which no two letters combine.
+_ALPHABETS = range(0x41, 0x500)
+_CLOSING_SIGNS = '!"#$%&)*,.:;?'
 
 # Pairs of normalizer and pre-tokenizer, as a tokenizer file states them, under which no token
 # reaches across the places that ``_word_bounds`` cuts at.
@@ -61,6 +56,7 @@ _WORDWISE_SETUPS = [
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _STARTS_VISIBLE = np.array([code > 0x20 and code not in _SPACE_LEADS for code in range(256)])
+_IS_CLOSING_SIGN = np.array([chr(code) in _CLOSING_SIGNS for code in range(256)])
 _IS_ASCII_LETTER = np.array([chr(code) in ascii_letters for code in range(256)])
 
 
@@ -94,45 +90,50 @@ class Encoder:
         return np.insert(ids, id_bounds[1:], end_id), id_bounds + np.arange(len(bounds))
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = coded.dictionary[known:].cast(pa.string())
-        encoded = [self._encode_each(new[rows]) for rows in slices_by_bytes(new, _BYTES_PER_CALL)]
-        ids = pa.concat_arrays([self._word_ids, *encoded])
-        ends = np.cumsum(pc.binary_length(coded.dictionary[:_REMEMBERED_WORDS]).to_numpy())
-        remembered = int(np.searchsorted(ends, _REMEMBERED_BYTES))
-        self._words, self._word_ids = coded.dictionary[:remembered], ids[:remembered]
-        return ids.take(coded.indices[known:])
-
-    def _encode_each(self, words: pa.Array) -> pa.Array:
-        """Each word's ids. One call with separators between words is twice as fast as many."""
-        strings = words.to_pylist()
-        joined = _SEPARATOR.join(strings) + _SEPARATOR
-        if not self._wordwise or joined.count(_SEPARATOR) > len(strings):
-            encodings = [self._plain.encode(word, add_special_tokens=False) for word in strings]
-            return pa.array([encoding.ids for encoding in encodings], self._word_ids.type)
-        [encoding] = self._separating.encode_batch_fast([joined], add_special_tokens=False)
-        ids = np.array(encoding.ids, np.uint32)
-        is_separator = ids == self._separating.token_to_id(_SEPARATOR)
-        lengths = np.diff(np.flatnonzero(is_separator), prepend=-1) - 1
-        return list_array(ids[~is_separator], bounds_of(lengths))
+        coded = words.dictionary_encode()
+        wanted_at = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        known = np.flatnonzero(wanted_at >= 0)
+        places = np.full(len(coded.dictionary), -1)
+        places[wanted_at[known]] = known
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        encoded = map(self._encode_word, new.cast(pa.string()).to_numpy(zero_copy_only=False))
+        ids = pa.concat_arrays([self._word_ids, pa.array(encoded, self._word_ids.type)])
+        if len(ids) <= _REMEMBERED_WORDS and self._words.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._word_ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places).take(coded.indices)
 
     @cached_property
-    def _plain(self) -> Tokenizer:
-        return self._load()
+    def _encode_word(self) -> Callable[[str], list[int]]:
+        """Most new words are plain letters. They go straight to the model, at a third of the cost.
 
-    @cached_property
-    def _separating(self) -> Tokenizer:
-        tokenizer = self._load()
-        tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        return tokenizer
-
-    def _load(self) -> Tokenizer:
+        What normalizer and pre-tokenizer would do to them is asked of those once, letter by letter.
+        """
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = self._specials_as_text
-        return tokenizer
+
+        def in_full(text: str) -> list[int]:
+            return tokenizer.encode(text, add_special_tokens=False).ids
+
+        if not self._wordwise:
+            return in_full
+
+        def pieces(text: str) -> list[str]:
+            normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+        letters = [one for one in map(chr, _ALPHABETS) if one.isalpha() and len(pieces(one)) == 1]
+        spellings = {ord(one): "".join(pieces(one)) for one in [" ", *letters]}
+        is_plain, split = re.compile(f" ?[{''.join(letters)}]+").fullmatch, tokenizer.model.tokenize
+
+        def encode_word(word: str) -> list[int]:
+            if is_plain(word):
+                return [token.id for token in split(word.translate(spellings))]
+            return in_full(word)
+
+        return encode_word
 
 
 class SharedEncoder:
@@ -157,7 +158,8 @@ class SharedEncoder:
 def _is_wordwise(definition: dict) -> bool:
     def stays_whole(token: dict) -> bool:
         looks_around = token["single_word"] or token["lstrip"] or token["rstrip"]
-        return not looks_around and not re.search(r"[\x00-\x20.,]", token["content"])
+        can_be_cut = re.search(rf"[\x00-\x20{_CLOSING_SIGNS}]", token["content"])
+        return not (looks_around or can_be_cut or token["content"].isalpha())
 
     return (
         (definition["normalizer"], definition["pre_tokenizer"]) in _WORDWISE_SETUPS
@@ -170,7 +172,7 @@ def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Where texts can be cut without changing their tokens.
 
     That is before a space and around a line feed if a visible character follows, and between an
-    ASCII letter and a period or comma.
+    ASCII letter and a closing sign.
     """
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
@@ -178,7 +180,7 @@ def _word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     feeds = np.flatnonzero(data[:-1] == ord("\n"))
     feeds = feeds[_STARTS_VISIBLE[data[feeds + 1]]]
     is_cut[feeds] = is_cut[feeds + 1] = True
-    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    marks = np.flatnonzero(_IS_CLOSING_SIGN.take(data[1:]))
     is_cut[marks[_IS_ASCII_LETTER[data[marks]]] + 1] = True
     # What follows the last byte of a text belongs to the next text, so it justifies no cut.
     is_cut[bounds[bounds > 0] - 1] = False

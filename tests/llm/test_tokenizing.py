@@ -47,6 +47,12 @@ def test_encoding_by_words_changes_no_id(name, specials_as_text, texts):
     assert_same_ids(*both(definition(name), specials_as_text), texts)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_every_character_of_the_common_alphabets_keeps_its_ids(name):
+    texts = [f"{one} {one}a a{one}b {one}{one} a{one}" for one in map(chr, range(0x600))]
+    assert_same_ids(*both(definition(name)), texts)
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_a_full_memory_changes_no_id(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 20)
