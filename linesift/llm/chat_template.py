@@ -96,13 +96,14 @@ def format_chats(
     order = [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
     header, body = template.header(F.col("role")), template.escape(F.col("text"))
     so_far = (
-        Window.partitionBy("chat", "part")
+        Window.partitionBy("chat")
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     placed = (
         _in_parts(rows, order, turns_per_part)
-        .repartition("chat", "part")
+        .withColumn("chat", F.struct("chat.conv_id", "part"))
+        .repartition("chat")
         .withColumn("body", body)
         .withColumn("rendered", F.concat(header, "body", F.lit(template.closer)))
         .withColumn("size", F.length("body"))
@@ -112,9 +113,9 @@ def format_chats(
     spans = F.collect_list(F.when(F.col("role").isin(*template.trained_roles), span))
     rendered = F.sort_array(F.collect_list(F.struct("stop", "rendered")))["rendered"]
     return (
-        placed.groupBy("chat", "part")
+        placed.groupBy("chat")
         .agg(F.array_join(rendered, "").alias("text"), F.sort_array(spans).alias("loss_spans"))
-        .select("chat.conv_id", "part", "text", "loss_spans")
+        .select("chat.*", "text", "loss_spans")
     )
 
 
