@@ -4,16 +4,21 @@ Items are put into classes by length, and each class slides a window of nearly t
 every document. A window whose SimHash is within a Hamming radius of one of an item's own windows is
 a candidate; multi-index blocks find all of those by an equi-join. The item-sized stretch around a
 candidate is then compared with the whole item, by exact weighted shingles.
+
+The windows of a corpus take many times its bytes, so they are never shuffled or stored. The index
+comes to them, in parts of a bounded size, with one scan of the corpus per part.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from functools import reduce
+from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linesift.llm.frames import KEY, join_measured, keyed, let, stage, unkeyed
-from linesift.llm.simhash import block_keys, fingerprint_windows, nearby_block_keys
+from linesift.llm.simhash import BLOCKS, fingerprint_windows, nearby_count, within_radius
 from linesift.operators.skew import join_hot_keys
 
 # A word is a run of letters and digits, or one character of the main Han blocks.
@@ -34,11 +39,15 @@ class Matching:
     Its similarity is the weight of the item's distinct shingles that it holds, as a share of them
     all. A shingle's weight is its inverse frequency among the items, so the stock phrases of a
     benchmark count for little.
+
+    ``index_entries`` bounds the part of the index that is broadcast at a time, at under 100 bytes
+    an entry. It decides how often the corpus is scanned, and never what is found.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 7
+    index_entries: int = 700_000
 
 
 DEFAULT_MATCHING = Matching()
@@ -55,7 +64,7 @@ def find_benchmark_items(
     items = stage(_items(benchmark, matching.shingle_words))
     rows = keyed(documents).select(*KEY, "text")
     candidates = stage(
-        _candidates(rows, items, matching.radius)
+        _candidates(rows, items, matching)
         .groupBy(*KEY)
         .agg(F.collect_set(F.struct("item", "length", "start")).alias("candidates"))
     )
@@ -166,40 +175,57 @@ def _weighted(items: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def _candidates(rows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
+def _candidates(rows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """The ``start``, in words, at which an ``item`` of some ``length`` may lie in a document.
 
     An item is indexed by all its windows. So a document's windows can skip as many words as the
     shortest item of a class is longer than the window, and one of them still falls inside.
     """
-    size, hashes = F.col("size"), _features(F.col("words"))
-    stride = F.least(F.min("length") - size, size)
-    classes = sorted(items.groupBy("size").agg(stride).collect()) or [(_WINDOW_SIZES[0], 1)]
-    largest = classes[-1][0]
-
-    def windows_of(texts: DataFrame, step: Column) -> DataFrame:
-        last = F.size("hashes") - size
-        starts = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, step)))
-        return fingerprint_windows(texts.withColumn("start", starts), largest)
-
-    own = windows_of(items.select("item", "length", "size", hashes.alias("hashes")), F.lit(1))
-    index = own.select(
-        F.explode(nearby_block_keys(size, F.col("fingerprint"), radius)).alias("block"),
-        "item",
-        "length",
-        F.col("start").alias("offset"),
-        F.col("fingerprint").alias("wanted"),
-    )
-    each_class = F.explode(F.create_map(*map(F.lit, chain.from_iterable(classes))))
-    texts = (
-        rows.withColumn("words", _words(F.col("text")))
-        .select(*KEY, hashes.alias("hashes"))
-        .select("*", each_class.alias("size", "stride"))
-    )
-    blocks = F.explode(block_keys(size, F.col("fingerprint")))
-    probes = windows_of(texts, F.col("stride")).withColumn("block", blocks)
-    return (
-        join_measured(probes, stage(index), ["block"], "inner")
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))) <= radius)
-        .select(*KEY, "item", "length", (F.col("start") - F.col("offset")).alias("start"))
+    size, hashes = F.col("size"), _features(F.col("words")).alias("hashes")
+    strides = dict(items.groupBy("size").agg(F.least(F.min("length") - size, size)).collect())
+    strides = strides or {_WINDOW_SIZES[0]: 1}
+    each_start = items.select("item", "length", "size", F.lit(1).alias("stride"), hashes)
+    own = stage(_windows(each_start, max(strides)))
+    texts = rows.withColumn("words", _words(F.col("text"))).select(*KEY, hashes)
+    is_small = own.count() * nearby_count(matching.radius) <= matching.index_entries
+
+    def matches(sizes: list[int], part: DataFrame) -> DataFrame:
+        each_class = F.explode(_as_map({one: strides[one] for one in sizes}))
+        windows = _windows(texts.select("*", each_class.alias("size", "stride")), max(sizes))
+        return stage(within_radius(windows, part, matching.radius, widen_stored=is_small))
+
+    parts = _index_parts(own, sorted(strides), max(1, matching.index_entries // BLOCKS))
+    matched = reduce(DataFrame.union, (matches(*part) for part in parts))
+    places = own.withColumnsRenamed({"start": "offset", "fingerprint": "wanted"})
+    return join_hot_keys(matched, places, ["size", "wanted"], "inner").select(
+        *KEY, "item", "length", (F.col("start") - F.col("offset")).alias("start")
     )
+
+
+def _windows(texts: DataFrame, largest: int) -> DataFrame:
+    """The ``start`` and ``fingerprint`` of a window of ``size`` at every ``stride`` hashes."""
+    last = F.size("hashes") - F.col("size")
+    starts = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last, F.col("stride"))))
+    return fingerprint_windows(texts.withColumn("start", starts).drop("stride"), largest)
+
+
+def _index_parts(
+    windows: DataFrame, sizes: list[int], per_part: int
+) -> Iterator[tuple[list[int], DataFrame]]:
+    """The distinct fingerprints in parts of about ``per_part``, each with the sizes it holds.
+
+    Sizes are laid end to end before cutting, so that a scan slides only a few of them.
+    """
+    distinct = windows.select("size", "fingerprint").distinct()
+    counts = dict.fromkeys(sizes, 1) | dict(distinct.groupBy("size").count().collect())
+    ends = dict(zip(counts, accumulate(counts.values())))
+    size = F.col("size")
+    place = _as_map(ends)[size] - 1 - F.pmod(F.xxhash64("fingerprint"), _as_map(counts)[size])
+    for first in range(0, sum(counts.values()), per_part):
+        last = first + per_part - 1
+        held = [one for one in sizes if ends[one] > first and ends[one] - counts[one] <= last]
+        yield held, distinct.where(place.between(first, last))
+
+
+def _as_map(numbers: dict[int, int]) -> Column:
+    return F.create_map(*map(F.lit, chain.from_iterable(numbers.items())))

@@ -1,12 +1,16 @@
-"""SimHash fingerprints of windows, and their multi-index blocks, as DataFrame expressions."""
+"""SimHash fingerprints of windows, and their multi-index blocks, as DataFrame expressions.
+
+The long expressions are written as SQL text. Built from Columns, each of their hundreds of nodes
+would cost several calls into the JVM, which adds up to seconds.
+"""
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_BLOCKS = 4
-_BLOCK_BITS = 64 // _BLOCKS
+BLOCKS = 4
+_BLOCK_BITS = 64 // BLOCKS
 
 
 def fingerprint_windows(windows: DataFrame, largest: int) -> DataFrame:
@@ -19,74 +23,95 @@ def fingerprint_windows(windows: DataFrame, largest: int) -> DataFrame:
     """
     carried = [name for name in windows.columns if name != "hashes"]
     inputs = 2 ** largest.bit_length() - 1
-    spare = F.array(*(F.lit(-(number % 2)).cast("bigint") for number in range(inputs)))
-    padded = F.concat(F.slice("hashes", F.col("start") + 1, F.col("size")), spare)
-    rows = windows.select(*carried, padded.alias("votes"))
-    votes = [F.coalesce(F.get("votes", number), F.lit(0)) for number in range(inputs)]
+    spare = ", ".join(f"{-(number % 2)}L" for number in range(inputs))
+    padded = f"concat(slice(hashes, start + 1, size), array({spare}))"
+    rows = windows.selectExpr(*carried, f"{padded} AS votes")
+    votes = [f"coalesce(get(votes, {number}), 0L)" for number in range(inputs)]
     by_weight = [votes] + [[] for _ in range(largest.bit_length() - 1)]
     while not by_weight[-1]:
         # Every adder reads its inputs twice, so each layer is named before the next one uses it.
         names = [[f"v{w}_{n}" for n in range(len(own))] for w, own in enumerate(by_weight)]
-        named = (vote.alias(name) for pair in zip(by_weight, names) for vote, name in zip(*pair))
-        rows = rows.select(*(_passed_on(F.col(name)).alias(name) for name in carried), *named)
-        by_weight = _add_in_threes([list(map(F.col, own)) for own in names])
-    return rows.select(*carried, by_weight[-1][0].alias("fingerprint"))
+        named = (f"{vote} AS {name}" for pair in zip(by_weight, names) for vote, name in zip(*pair))
+        rows = rows.selectExpr(*(f"{_passed_on(name)} AS {name}" for name in carried), *named)
+        by_weight = _add_in_threes(names)
+    return rows.selectExpr(*carried, f"{by_weight[-1][0]} AS fingerprint")
+
+
+def within_radius(
+    windows: DataFrame, stored: DataFrame, radius: int, widen_stored: bool
+) -> DataFrame:
+    """Each window with every ``wanted`` fingerprint of its size in ``stored`` within ``radius``.
+
+    Both have ``size`` and ``fingerprint``, and a pair comes once for each block that finds it. The
+    index of ``stored`` is broadcast, so the caller must bound it. It has ``BLOCKS`` entries per
+    fingerprint, and a window looks up ``nearby_count`` keys; ``widen_stored`` swaps these numbers.
+    """
+    if widen_stored:
+        probes, entries = _with_own_blocks(windows), _with_nearby_blocks(stored, radius)
+    else:
+        probes, entries = _with_nearby_blocks(windows, radius), _with_own_blocks(stored)
+    index = entries.groupBy("block").agg(F.collect_list("fingerprint").alias("bucket"))
+    return (
+        probes.join(F.broadcast(index), "block")
+        .select(*windows.columns, F.explode("bucket").alias("wanted"))
+        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))) <= radius)
+    )
 
 
-def block_keys(size: Column, fingerprint: Column) -> Column:
-    """One key per block of 16 bits, which also tells the block's place and the window's size."""
-    return F.array(*(_block_key(size, fingerprint, block) for block in range(_BLOCKS)))
+def nearby_count(radius: int) -> int:
+    """How many block keys it takes to reach every fingerprint within ``radius`` bits of one."""
+    return len(_flips(radius))
 
 
-def nearby_block_keys(size: Column, fingerprint: Column, radius: int) -> Column:
-    """Keys such that every fingerprint within ``radius`` bits has one among its ``block_keys``.
+def _with_own_blocks(rows: DataFrame) -> DataFrame:
+    """One row per ``block`` of 16 bits, whose key also tells its place and the window's size."""
+    return _with_blocks(rows, [place << _BLOCK_BITS for place in range(BLOCKS)])
+
+
+def _with_nearby_blocks(rows: DataFrame, radius: int) -> DataFrame:
+    """Rows such that every fingerprint within ``radius`` bits has a ``block`` among them.
 
     The blocks share ``radius + 1`` bits of allowance. A fingerprint within the radius cannot use up
     the allowance of every block, so some block differs in fewer bits (Norouzi et al., 2012).
     """
-
-    def nearby(block: int, flips: list[int]) -> Column:
-        key = _block_key(size, fingerprint, block)
-        return F.transform(F.lit(flips), lambda flip: key.bitwiseXOR(flip))
-
-    return F.concat(*(nearby(*pair) for pair in enumerate(_flips(radius)) if pair[1]))
+    return _with_blocks(rows, _flips(radius))
 
 
-def _flips(radius: int) -> list[list[int]]:
-    """For each block, the masks of all changes that stay below its allowance."""
+def _flips(radius: int) -> list[int]:
+    """The masks of all changes that stay below a block's allowance, each led by its place."""
     return [
-        [
-            sum(1 << bit for bit in bits)
-            for changed in range((radius + _BLOCKS - block) // _BLOCKS)
-            for bits in combinations(range(_BLOCK_BITS), changed)
-        ]
-        for block in range(_BLOCKS)
+        place << _BLOCK_BITS | sum(1 << bit for bit in bits)
+        for place in range(BLOCKS)
+        for changed in range((radius + BLOCKS - place) // BLOCKS)
+        for bits in combinations(range(_BLOCK_BITS), changed)
     ]
 
 
-def _block_key(size: Column, fingerprint: Column, block: int) -> Column:
-    bits = F.shiftright(fingerprint, block * _BLOCK_BITS).bitwiseAND(2**_BLOCK_BITS - 1)
-    place = F.shiftleft(size.cast("bigint"), _BLOCK_BITS + 2).bitwiseOR(block << _BLOCK_BITS)
-    return place.bitwiseOR(bits)
+def _with_blocks(rows: DataFrame, flips: list[int]) -> DataFrame:
+    shift = F.shiftright("flip", _BLOCK_BITS) * _BLOCK_BITS
+    bits = F.call_function("shiftright", "fingerprint", shift).bitwiseAND(2**_BLOCK_BITS - 1)
+    size = F.shiftleft(F.col("size").cast("bigint"), _BLOCK_BITS + 2)
+    block = size.bitwiseOR(bits).bitwiseXOR(F.col("flip")).alias("block")
+    each_flip = F.expr(f"explode(array({', '.join(map(str, flips))}))")
+    return rows.withColumn("flip", each_flip).select(*rows.columns, block)
 
 
-def _add_in_threes(by_weight: list[list[Column]]) -> list[list[Column]]:
+def _add_in_threes(by_weight: list[list[str]]) -> list[list[str]]:
     """Turn every three votes of one weight into a sum of that weight and a carry of the next."""
-    added: list[list[Column]] = [[] for _ in by_weight]
+    added: list[list[str]] = [[] for _ in by_weight]
     for weight, votes in enumerate(by_weight):
         whole = len(votes) - len(votes) % 3
         for a, b, c in zip(*(votes[offset:whole:3] for offset in range(3))):
-            either = a.bitwiseXOR(b)
-            added[weight].append(either.bitwiseXOR(c))
-            added[weight + 1].append(a.bitwiseAND(b).bitwiseOR(either.bitwiseAND(c)))
+            added[weight].append(f"({a} ^ {b}) ^ {c}")
+            added[weight + 1].append(f"({a} & {b}) | (({a} ^ {b}) & {c})")
         added[weight] += map(_passed_on, votes[whole:])
     return added
 
 
-def _passed_on(number: Column) -> Column:
+def _passed_on(number: str) -> str:
     """``number`` itself, read twice.
 
     Spark compiles a projection into a method of its own only if it reads all its inputs twice. As
     one method, the whole tree would be too long for the JVM to compile, and would be interpreted.
     """
-    return number.bitwiseOR(number)
+    return f"{number} | {number}"

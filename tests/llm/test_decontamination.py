@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linesift.llm import queries
 from linesift.llm.decontamination import Matching, drop_contaminated, mark_contaminated
-from linesift.llm.simhash import block_keys, fingerprint_windows, nearby_block_keys
+from linesift.llm.simhash import fingerprint_windows, within_radius
 from linesift.session import small_frame
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -62,18 +62,23 @@ def test_a_fingerprint_is_the_majority_of_each_bit(spark):
         assert found == signed(sum(1 << bit for bit in range(64) if 2 * votes[bit] > size))
 
 
+@pytest.mark.parametrize("widen_stored", [True, False])
 @pytest.mark.parametrize("radius", [0, 3, 6, 7, 9])
-def test_blocks_find_every_fingerprint_within_the_radius(spark, radius):
+def test_blocks_find_every_fingerprint_within_the_radius(spark, radius, widen_stored):
     generator = random.Random(radius)
-    pairs = []
-    for _ in range(2000):
+
+    def pair_at(distance):
         one = generator.getrandbits(64)
-        flips = sum(1 << bit for bit in generator.sample(range(64), radius))
-        pairs.append((signed(one), signed(one ^ flips)))
-    meet = F.arrays_overlap(
-        block_keys(F.lit(7), F.col("one")), nearby_block_keys(F.lit(7), F.col("other"), radius)
-    )
-    assert small_frame(spark, pairs, "one bigint, other bigint").where(~meet).isEmpty()
+        flips = sum(1 << bit for bit in generator.sample(range(64), distance))
+        return signed(one), signed(one ^ flips)
+
+    near = {pair_at(radius) for _ in range(2000)}
+    pairs = near | {pair_at(radius + 1) for _ in range(200)}
+    schema = "size int, fingerprint bigint"
+    windows = small_frame(spark, [(size, one) for one, _ in pairs for size in (7, 11)], schema)
+    stored = small_frame(spark, [(7, other) for _, other in pairs], schema)
+    found = within_radius(windows, stored, radius, widen_stored).collect()
+    assert set(map(tuple, found)) == {(7, *pair) for pair in near}
 
 
 def test_items_of_every_size_are_found_at_every_offset(spark, either_lookup):
@@ -107,6 +112,18 @@ def test_edited_items_are_weighed_exactly_and_shuffled_ones_are_not_items(spark)
     assert similarities == pytest.approx(best_similarities(texts[:20], items) + [0] * 21)
 
 
+def test_an_index_in_several_parts_finds_the_same_items(spark):
+    rows = [
+        (100 * item_id + before, f"{prose(before, before)} {item}")
+        for item_id, item in ITEMS
+        for before in range(0, 70, 3)
+    ]
+    in_parts = Matching(index_entries=600)
+    found = mark_contaminated(documents(spark, rows), benchmark(spark, ITEMS), in_parts)
+    expected = {doc_id: doc_id // 100 for doc_id, _ in rows}
+    assert dict(found.select("doc_id", "best_item").collect()) == expected
+
+
 def test_clean_rows_stay_as_they_are_and_no_task_calls_python(spark):
     rows, kept = documents(spark, [(905, ITEMS[4][1]), (None, ITEMS[5][1]), *ODD_ROWS]), []
     items = benchmark(spark, ITEMS)
