@@ -12,15 +12,17 @@ from linesift.sources.folders import Version, Versions
 # An upserted row that is true in this optional column deletes its key.
 DELETED = "_deleted"
 
-_WHOLE, _CHANGE = "whole", "change"
+_WHOLE, _BUNDLE, _CHANGE = "whole", "bundle", "change"
 
 
 class StoredTable:
     """A folder of Parquet versions, each holding the whole table or a change to it.
 
-    A change to a table without ``keys`` adds rows. With ``keys`` it is an upsert: only changed
-    rows are written, readers take the latest row of each key, and after ``max_changes`` changes
-    the table is written whole again, in the order of its keys.
+    A change to a table without ``keys`` adds rows. After ``max_changes`` changes, they are bundled
+    into one version, so readers open few folders and no row is written more than twice.
+
+    With ``keys`` a change is an upsert: only changed rows are written, readers take the latest row
+    of each key, and after ``max_changes`` changes the table is written whole again, in key order.
     """
 
     def __init__(
@@ -69,16 +71,20 @@ class StoredTable:
             rows.write.format("noop").mode("append").save()
             return
         change = self._stamp(rows, number)
+        changes = [version for version in versions if version.kind == _CHANGE]
         if self.keys and len(versions) > self.max_changes:
             merged = self._latest_per_key(self._scan(versions).unionByName(change))
             self._publish(merged.where(~F.col(DELETED)).orderBy(*self.keys), number, _WHOLE)
+        elif not self.keys and len(changes) >= self.max_changes:
+            self._publish(self._scan(changes).unionByName(change), number, _BUNDLE)
         else:
             self._publish(change, number, _CHANGE)
 
     def _live_versions(self) -> list[Version]:
         versions = self._versions.complete()
         start = max((v.number for v in versions if v.kind == _WHOLE), default=0)
-        return [version for version in versions if version.number >= start]
+        bundled = max((v.number for v in versions if v.kind != _CHANGE), default=0)
+        return [v for v in versions if v.number >= (bundled if v.kind == _CHANGE else start)]
 
     def _scan(self, versions: list[Version]) -> DataFrame:
         if not versions:
