@@ -13,7 +13,7 @@ from linesift.operators.scoring import Scorer
 from linesift.plans.inputs import flagged_log_lines
 from linesift.plans.workspace import RUN_TIME, Workspace
 from linesift.sources.csv_files import OUTPUT_NAME, read_messages, write_messages
-from linesift.sources.database import ALERTS
+from linesift.sources.database import ALERTS, read_alerts
 from linesift.sources.stored_table import StoredTable
 from linesift.sources.tables import SCHEMAS, Tables
 
@@ -69,7 +69,7 @@ def sink_flagged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_alerts_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review table, as read back after loading it into a database."""
-    return Workspace(Tables(spark, data_dir)).database_with(ALERTS).read(ALERTS, split_by="job_id")
+    return read_alerts(Workspace(Tables(spark, data_dir)).database_with(ALERTS))
 
 
 def alert_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The database that holds alerts, model metrics, output manifests and the training job list."""
 
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
@@ -31,8 +32,13 @@ class Database(Protocol):
     def has_table(self, table: str) -> bool:
         """Whether ``table`` exists."""
 
-    def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        """The rows of ``table``. ``split_by`` names an integer column to read ranges of at once."""
+    def read(
+        self, table: str, split_by: str | None = None, then_by_text: str | None = None
+    ) -> DataFrame:
+        """The rows of ``table``. ``split_by`` names an integer column to read ranges of at once.
+
+        The rows of a very frequent value are split further, by the length of ``then_by_text``.
+        """
 
     def append(self, table: str, rows: DataFrame, by_position: bool = False) -> None:
         """Add ``rows`` to ``table``, matching columns by name if they can be. A failure raises."""
@@ -78,10 +84,12 @@ class JdbcDatabase:
     def has_table(self, table: str) -> bool:
         return bool(self._columns_of(self.settings.name_of(table)))
 
-    def read(self, table: str, split_by: str | None = None) -> DataFrame:
+    def read(
+        self, table: str, split_by: str | None = None, then_by_text: str | None = None
+    ) -> DataFrame:
         table = self.settings.name_of(table)
         properties = {"fetchsize": str(self.settings.batch_rows), **self.settings.options}
-        ranges = self._balanced_ranges(table, split_by) if split_by else None
+        ranges = self._balanced_ranges(table, split_by, then_by_text) if split_by else None
         return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
 
     def append(self, table: str, rows: DataFrame, by_position: bool = False) -> None:
@@ -167,27 +175,44 @@ class JdbcDatabase:
         reader = self.spark.read.format("jdbc").options(url=self.url, **self.settings.options)
         return reader.option("query", f"SELECT {few_rows}").load().collect()
 
-    def _balanced_ranges(self, table: str, column: str) -> list[str] | None:
-        """One predicate per connection, such that each selects about equally many rows.
-
-        The cuts come from a histogram of fixed size that the database makes of ``column``.
+    def _balanced_ranges(self, table: str, column: str, text: str | None) -> list[str]:
+        """One predicate per connection, such that each selects about equally many rows."""
+        existing = self._columns_of(table)
+
+        def stored(name: str) -> str:
+            return self._quoted(*_match_columns([name], existing or [name]))
+
+        key = stored(column)
+        connections = Counter(self._quantiles(table, key))
+        cuts, ranges = list(connections)[:-1], ["1 = 1"]
+        if cuts:
+            inner = [f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(cuts)]
+            ranges = [f"{key} <= {cuts[0]} OR {key} IS NULL", *inner, f"{key} > {cuts[-1]}"]
+        if text is None or not connections:
+            return ranges
+        # JDBC translates functions in braces into the dialect of the database.
+        length = f"COALESCE({{fn LENGTH({stored(text)})}}, 0)"
+        return [
+            within if count == 1 else f"({within}) AND {{fn MOD({length}, {count})}} = {rest}"
+            for within, count in zip(ranges, connections.values(), strict=True)
+            for rest in range(count)
+        ]
+
+    def _quantiles(self, table: str, quoted: str) -> list[int]:
+        """Ascending, the value at which each connection's share of a column ends; none if empty.
+
+        They come from a histogram of fixed size that the database makes.
         """
-        [column] = _match_columns([column], self._columns_of(table) or [column])
-        quoted, parts = self._quoted(column), self.settings.max_connections
+        parts = self.settings.max_connections
         [(lowest, highest)] = self._select(f"MIN({quoted}) AS a, MAX({quoted}) AS b FROM {table}")
-        if lowest == highest:
-            return None
+        if lowest is None:
+            return []
         step = f"FLOOR(({quoted} - ({lowest})) / {(highest - lowest) // _HISTOGRAM_STEPS + 1})"
         steps = f"(SELECT {quoted}, {step} AS step FROM {table} WHERE {quoted} IS NOT NULL) steps"
         histogram = self._select(f"MAX({quoted}) AS a, COUNT(*) AS b FROM {steps} GROUP BY step")
         ends, counts = zip(*sorted(histogram))
         through = list(accumulate(counts))
-        bounds = [ends[bisect_left(through, through[-1] * n / parts)] for n in range(1, parts + 1)]
-        cuts = sorted(set(bounds))[:-1]
-        if not cuts:
-            return None
-        inner = [f"{quoted} > {low} AND {quoted} <= {high}" for low, high in pairwise(cuts)]
-        return [f"{quoted} <= {cuts[0]} OR {quoted} IS NULL", *inner, f"{quoted} > {cuts[-1]}"]
+        return [ends[bisect_left(through, through[-1] * n / parts)] for n in range(1, parts + 1)]
 
 
 def _as_stored(identifier: str, catalog: JavaObject) -> str:
@@ -230,7 +255,9 @@ class ParquetDatabase:
         names = Folder(self.spark, self._path(table)).names()
         return any(not name.startswith(("_", ".")) for name in names)
 
-    def read(self, table: str, split_by: str | None = None) -> DataFrame:
+    def read(
+        self, table: str, split_by: str | None = None, then_by_text: str | None = None
+    ) -> DataFrame:
         return self.spark.read.parquet(self._path(table))
 
     def append(self, table: str, rows: DataFrame, by_position: bool = False) -> None:
@@ -269,6 +296,11 @@ def embedded_location(spark: SparkSession, folder: str) -> str:
     return f"jdbc:derby:{path};create=true"
 
 
+def read_alerts(database: Database) -> DataFrame:
+    """The review table, read evenly even if one job raised most of its alerts."""
+    return database.read(ALERTS, split_by="job_id", then_by_text="job_log_line")
+
+
 def read_train_jobs(database: Database) -> DataFrame:
     """The ``id``, ``name`` and ``status`` of every training job, all as strings."""
     jobs = database.read(TRAIN_JOBS, split_by="id")
