@@ -15,13 +15,15 @@ from tests.helpers import NO_BROADCASTS, settings
 def spark(tmp_path_factory):
     """A session whose tasks, like those on a cluster, cannot import the package.
 
-    Its time zone has a half-hour offset, so that anything not in UTC shows.
+    Its time zone has a half-hour offset, so that anything not in UTC shows. Call sites are not
+    recorded, which would take several calls into the JVM for every expression.
     """
     builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )

@@ -19,6 +19,7 @@ from linesift.sources.database import (
     TableNotFound,
     embedded_location,
     open_database,
+    read_alerts,
 )
 from linesift.sources.folders import scratch_path
 from linesift.sources.model_store import ModelNotFound, ModelStore, save_version
@@ -173,6 +174,17 @@ def test_reads_use_as_many_connections_as_allowed_and_share_rows_evenly(spark, t
     assert counts == pytest.approx([200] * 3, abs=5) and sum(counts) == 600
 
 
+@pytest.mark.parametrize("job_id", ["7", "if(id < 400, 450, nullif(id, 599))"])
+def test_the_alerts_of_one_large_job_come_through_several_connections(spark, tmp_path, job_id):
+    database = JdbcDatabase(spark, embedded_location(spark, tmp_path))
+    text = "nullif(repeat('x', id), 'x') AS job_log_line"
+    alerts = spark.range(600).selectExpr("id", f"{job_id} AS job_id", text)
+    database.append("alerts", alerts)
+    assert tuples(read_alerts(database)) == tuples(alerts)
+    sizes = read_alerts(database).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 8 and max(count for _, count in sizes) < 100
+
+
 def test_a_failed_append_raises_and_adds_nothing(spark, database):
     database.append("notes", numbered(spark, ["first"]))
     rows = spark.range(99).selectExpr("id line_id", f"if(id = 98, {FAILING_COLUMN}, 'ok') value")
@@ -228,6 +240,18 @@ def test_upserts_deletes_and_compaction_match_a_dict(spark, tmp_path):
     assert len({Path(name).parent for name in table.read().inputFiles()}) <= 3
 
 
+def test_appended_batches_are_bundled_without_losing_or_doubling_a_row(spark, tmp_path):
+    def table():
+        return StoredTable(spark, str(tmp_path), "value int", max_changes=2)
+
+    for batch_id in [0, 1, 2, 2, 3, 4, 5, 6]:
+        table().merge(small_frame(spark, [(batch_id,), (-1,)], "value int"), batch_id)
+    assert tuples(table().read()) == [(-1,)] * 7 + [(batch_id,) for batch_id in range(7)]
+    assert len({Path(name).parent for name in table().read().inputFiles()}) == 3
+    table().replace(small_frame(spark, [(9,)], "value int"))
+    assert tuples(table().read()) == [(9,)]
+
+
 def test_a_repeated_batch_is_stored_once(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "line_id bigint, value string")
     for batch_id, value in [(0, "first"), (1, "second"), (1, "second again")]:
