@@ -1,12 +1,12 @@
 """Find benchmark items inside documents, with DataFrame functions only.
 
-Items are put into classes by length, and each class slides a window of nearly that length over
-every document. A window whose SimHash is within a Hamming radius of one of an item's own windows is
-a candidate; multi-index blocks find all of those by an equi-join. The item-sized stretch around a
-candidate is then compared with the whole item, by exact weighted shingles.
+An item's heaviest shingles are its anchors: so many that the others alone fall short of the
+threshold. Every match therefore holds an anchor, and an equi-join with the shingles at all places
+of a document finds it. The stretches around an anchor are then compared with the whole item, by
+exact weighted shingles. On request, candidates come from the SimHash of sliding windows instead.
 
-The windows of a corpus take many times its bytes, so they are never shuffled or stored. The index
-comes to them, in parts of a bounded size, with one scan of the corpus per part.
+The shingles or windows of a corpus take many times its bytes, so they are never shuffled or stored.
+The index comes to them, in parts of a bounded size, with one scan of the corpus per part.
 """
 
 from collections.abc import Iterator
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate, chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linesift.llm.frames import KEY, join_measured, keyed, let, stage, unkeyed
@@ -38,7 +38,10 @@ class Matching:
 
     Its similarity is the weight of the item's distinct shingles that it holds, as a share of them
     all. A shingle's weight is its inverse frequency among the items, so the stock phrases of a
-    benchmark count for little.
+    benchmark count for little. A stretch has the item's length, and a quarter more on either side.
+
+    Without a ``radius``, every stretch that reaches ``min_similarity`` is found. With one, only the
+    places whose SimHash is within so many bits of the item's are compared, which can miss edits.
 
     ``index_entries`` bounds the part of the index that is broadcast at a time, at under 100 bytes
     an entry. It decides how often the corpus is scanned, and never what is found.
@@ -46,7 +49,7 @@ class Matching:
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 7
+    radius: int | None = None
     index_entries: int = 700_000
 
 
@@ -58,33 +61,31 @@ def find_benchmark_items(
 ) -> DataFrame:
     """The ``KEY`` of a document, an ``item_id`` found in it, and their best ``similarity``.
 
-    Case, punctuation and spacing are ignored. An item that occurs word for word is always found.
-    An edited one is found if one of its windows stays within ``matching.radius`` bits.
+    Case, punctuation and spacing are ignored.
     """
     items = stage(_items(benchmark, matching.shingle_words))
+    weighted = stage(_weighted(items, matching.shingle_words))
     rows = keyed(documents).select(*KEY, "text")
-    candidates = stage(
-        _candidates(rows, items, matching)
-        .groupBy(*KEY)
-        .agg(F.collect_set(F.struct("item", "length", "start")).alias("candidates"))
-    )
-    extra = F.ceil(F.col("length") * _EXTRA_WORDS_SHARE).cast("int")
-    first = F.greatest(F.col("start") - extra, F.lit(0))
-    stretch = F.slice("words", first + 1, F.col("start") + F.col("length") + extra - first)
-    stretches = (
+    if matching.radius is None:
+        places = _anchor_candidates(rows, weighted, matching)
+    else:
+        places = _simhash_candidates(rows, items, matching)
+    # Candidates in one block of a stretch's length are compared together. All stretches that touch
+    # the block lie within it and its two neighbors.
+    span = F.col("length") + 2 * F.ceil(F.col("length") * _EXTRA_WORDS_SHARE).cast("int")
+    first = (F.greatest(F.floor(F.col("start") / span) - 1, F.lit(0)) * span).cast("int")
+    candidate = F.struct("item", span.alias("span"), first.alias("first"))
+    candidates = stage(places.groupBy(*KEY).agg(F.collect_set(candidate).alias("candidates")))
+    nearby = F.slice("words", F.col("first") + 1, 3 * F.col("span"))
+    surroundings = (
         join_measured(rows, candidates, KEY, "inner", F.size("candidates") * _BYTES_PER_ENTRY)
         .withColumn("words", _words(F.col("text")))
         .select(*KEY, "words", F.inline("candidates"))
-        .select(*KEY, "item", stretch.alias("stretch"))
+        .select(*KEY, "item", "span", nearby.alias("nearby"))
     )
-
-    def weight_of(held: Column) -> Column:
-        found = F.filter("entries", lambda entry: F.array_contains(held, entry["shingle"]))
-        return F.aggregate(found, F.lit(0).cast("bigint"), lambda total, one: total + one["weight"])
-
-    held = let(_shingles(F.col("stretch"), matching.shingle_words), weight_of)
+    held = _heaviest_stretch(F.col("nearby"), F.col("span"), matching.shingle_words)
     return (
-        join_hot_keys(stretches, _weighted(items, matching.shingle_words), ["item"], "inner")
+        join_hot_keys(surroundings, weighted, ["item"], "inner")
         .groupBy(*KEY, "item_id")
         .agg(F.max(held / F.col("total_weight")).alias("similarity"))
         .where(F.col("similarity") >= matching.min_similarity)
@@ -162,20 +163,71 @@ def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _weighted(items: DataFrame, shingle_words: int) -> DataFrame:
-    """Each item's ``entries`` of a distinct shingle and a whole weight, so that sums are exact."""
+    """Each item's distinct ``shingles`` and their whole ``weights``, so that sums are exact."""
     distinct = F.array_distinct(_shingles(F.col("words"), shingle_words))
-    shingles = items.select("item", "item_id", F.explode(distinct).alias("shingle"))
+    shingles = items.select("item", "item_id", "length", F.explode(distinct).alias("shingle"))
     weight = F.ceil(_WEIGHT_UNIT * F.log1p(items.count() / F.count("*")))
     weights = shingles.groupBy("shingle").agg(weight.alias("weight"))
     entries = F.collect_list(F.struct("shingle", "weight"))
     return (
         join_hot_keys(shingles, weights, ["shingle"], "inner")
-        .groupBy("item", "item_id")
+        .groupBy("item", "item_id", "length")
         .agg(entries.alias("entries"), F.sum("weight").alias("total_weight"))
+        .withColumns({"shingles": F.col("entries.shingle"), "weights": F.col("entries.weight")})
+        .drop("entries")
+    )
+
+
+def _heaviest_stretch(words: Column, span: Column, shingle_words: int) -> Column:
+    """The most weight of a row's ``shingles`` that any ``span`` consecutive ``words`` hold."""
+
+    def heaviest(numbers: Column) -> Column:
+        def weight_from(number: Column, place: Column) -> Column:
+            stretch = F.slice(numbers, place + 1, span - (shingle_words - 1))
+            held = F.array_distinct(F.array_remove(stretch, 0))
+            weights = F.transform(held, lambda one: F.element_at("weights", one.cast("int")))
+            weight = F.aggregate(weights, F.lit(0).cast("bigint"), lambda total, one: total + one)
+            return F.when(number > 0, weight).otherwise(0)
+
+        return F.array_max(F.transform(numbers, weight_from))
+
+    shingles = _shingles(words, shingle_words)
+    return let(F.transform(shingles, lambda one: F.array_position("shingles", one)), heaviest)
+
+
+def _anchor_candidates(rows: DataFrame, weighted: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``start``, in words, of an anchor of an ``item`` of some ``length`` in a document."""
+
+    def hash_at(words: Column, start: Column) -> Column:
+        each = (F.get(words, start + offset) for offset in range(matching.shingle_words))
+        return F.xxhash64(*each).alias("anchor")
+
+    # Among shingles of one weight, the long ones are the least likely to occur by chance.
+    lightest_first = Window.partitionBy("item").orderBy("weight", F.length("shingle"), "shingle")
+    entries = F.inline(F.arrays_zip("shingles", "weights")).alias("shingle", "weight")
+    anchors = stage(
+        weighted.select("item", "length", "total_weight", entries)
+        .withColumn("share", F.sum("weight").over(lightest_first) / F.col("total_weight"))
+        .where(F.col("share") >= matching.min_similarity)
+        .select("item", "length", hash_at(F.split("shingle", " "), F.lit(0)))
+    )
+    last = F.size("words") - matching.shingle_words
+    shingles = (
+        rows.select(*KEY, _words(F.col("text")).alias("words"))
+        .withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        .select(*KEY, "start", hash_at(F.col("words"), F.col("start")))
     )
+    parts = anchors.count() // max(1, matching.index_entries) + 1
+
+    def matches(part: int) -> DataFrame:
+        index = anchors.select("anchor").where(F.pmod("anchor", F.lit(parts)) == part).distinct()
+        return stage(shingles.join(F.broadcast(index), "anchor", "left_semi"))
+
+    matched = reduce(DataFrame.union, map(matches, range(parts)))
+    return join_hot_keys(matched, anchors, ["anchor"], "inner").drop("anchor")
 
 
-def _candidates(rows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+def _simhash_candidates(rows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """The ``start``, in words, at which an ``item`` of some ``length`` may lie in a document.
 
     An item is indexed by all its windows. So a document's windows can skip as many words as the

@@ -7,7 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from linesift.llm import queries
-from linesift.llm.decontamination import Matching, drop_contaminated, mark_contaminated
+from linesift.llm.decontamination import (
+    DEFAULT_MATCHING,
+    Matching,
+    drop_contaminated,
+    mark_contaminated,
+)
 from linesift.llm.simhash import fingerprint_windows, within_radius
 from linesift.session import small_frame
 from tests.llm.corpus import (
@@ -112,13 +117,44 @@ def test_edited_items_are_weighed_exactly_and_shuffled_ones_are_not_items(spark)
     assert similarities == pytest.approx(best_similarities(texts[:20], items) + [0] * 21)
 
 
-def test_an_index_in_several_parts_finds_the_same_items(spark):
+@pytest.mark.parametrize("matching", [DEFAULT_MATCHING, Matching(index_entries=60)])
+def test_every_edited_item_that_reaches_the_threshold_is_found(spark, matching):
+    items, copies = [prose(length, length) for length in range(15, 61, 3)], []
+    # Edits made up for the test: a word replaced, added or left out, and two parts swapped.
+    for words in map(str.split, items):
+        for place in range(len(words)):
+            head, tail = words[:place], words[place:]
+            copies += [[*head, "new", *tail[1:]], [*head, "new", *tail]]
+            copies += [head + tail[1:], tail + head]
+    texts = [f"{prose(1000 + n, n % 200)} {' '.join(copy)} end" for n, copy in enumerate(copies)]
+    found = mark_contaminated(
+        documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)), matching
+    )
+    expected = [best if best >= 0.8 else 0 for best in best_similarities(texts, items)]
+    assert [row.similarity for row in found.orderBy("doc_id").collect()] == pytest.approx(expected)
+
+
+def test_the_halves_of_an_item_count_together_only_within_one_stretch(spark):
+    words = prose(1, 40).split()
+    texts = [
+        " ".join(["pad"] * before + words[:20] + ["gap"] * gap + words[20:])
+        for gap in (20, 21)
+        for before in range(130)
+    ]
+    items = benchmark(spark, [(0, " ".join(words))])
+    found = mark_contaminated(documents(spark, enumerate(texts)), items).orderBy("doc_id")
+    expected = [32 / 36] * 130 + [31 / 36] * 130
+    assert [row.similarity for row in found.collect()] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("radius", [None, 7])
+def test_an_index_in_several_parts_finds_the_same_items(spark, radius):
     rows = [
         (100 * item_id + before, f"{prose(before, before)} {item}")
         for item_id, item in ITEMS
         for before in range(0, 70, 3)
     ]
-    in_parts = Matching(index_entries=600)
+    in_parts = Matching(radius=radius, index_entries=600)
     found = mark_contaminated(documents(spark, rows), benchmark(spark, ITEMS), in_parts)
     expected = {doc_id: doc_id // 100 for doc_id, _ in rows}
     assert dict(found.select("doc_id", "best_item").collect()) == expected
