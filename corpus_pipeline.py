@@ -8,7 +8,7 @@ The operators in ``linesift.llm`` define what becomes of nulls, repeated rows an
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesift.llm.decontamination import drop_contaminated
+from linesift.llm.decontamination import Matching, drop_contaminated
 from linesift.llm.frames import on_all_cores, stage, unkeyed
 from linesift.llm.language import drop_unidentified
 from linesift.llm.line_dedup import dedup_lines
@@ -44,8 +44,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``."""
-    return drop_contaminated(on_all_cores(docs), read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the table ``benchmark``, or a passage of one.
+
+    Line deduplication may have taken some lines of an item, so any with 13 words together count.
+    """
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return drop_contaminated(on_all_cores(docs), benchmark, Matching(passage_words=13))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -43,6 +43,9 @@ class Matching:
     Without a ``radius``, every stretch that reaches ``min_similarity`` is found. With one, only the
     places whose SimHash is within so many bits of the item's are compared, which can miss edits.
 
+    With ``passage_words``, a passage of an item is matched like an item, and counts as that item.
+    One starts at each line and takes in as many whole lines as it needs to have so many words.
+
     ``index_entries`` bounds the part of the index that is broadcast at a time, at under 100 bytes
     an entry. It decides how often the corpus is scanned, and never what is found.
     """
@@ -51,6 +54,7 @@ class Matching:
     min_similarity: float = 0.8
     radius: int | None = None
     index_entries: int = 700_000
+    passage_words: int | None = None
 
 
 DEFAULT_MATCHING = Matching()
@@ -63,7 +67,7 @@ def find_benchmark_items(
 
     Case, punctuation and spacing are ignored.
     """
-    items = stage(_items(benchmark, matching.shingle_words))
+    items = stage(_items(benchmark, matching))
     weighted = stage(_weighted(items, matching.shingle_words))
     rows = keyed(documents).select(*KEY, "text")
     if matching.radius is None:
@@ -148,14 +152,38 @@ def _shingles(words: Column, size: int) -> Column:
     return F.transform(starts, lambda start: F.array_join(F.slice(words, start, size), " "))
 
 
-def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """The distinct items, each with a number, its ``length`` and the ``size`` of its windows."""
-    length = F.size("words")
+def _passages(text: Column, least_words: int) -> Column:
+    """From each line on, the words of the fewest whole lines that have ``least_words``."""
+
+    def extended(words: Column, line: Column) -> Column:
+        return F.when(F.size(words) < least_words, F.concat(words, line)).otherwise(words)
+
+    def from_each(lines: Column) -> Column:
+        def passage(line: Column, place: Column) -> Column:
+            return F.aggregate(F.slice(lines, place + 2, least_words), line, extended)
+
+        return F.transform(lines, passage)
+
+    lines = F.filter(F.transform(F.split(text, "\n"), _words), lambda words: F.size(words) > 0)
+    return F.filter(let(lines, from_each), lambda words: F.size(words) >= least_words)
+
+
+def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The distinct items, each with a number, its ``length`` and the ``size`` of its windows.
+
+    Passages are among them if ``matching`` asks for it, and are not ``whole``.
+    """
+    text, length = F.col("text"), F.size("words")
+    texts = benchmark.select("item_id", _words(text).alias("words"), F.lit(True).alias("whole"))
+    if matching.passage_words is not None:
+        each_passage = F.explode(_passages(text, matching.passage_words))
+        texts = texts.union(benchmark.select("item_id", each_passage, F.lit(False)))
+    item_id = F.coalesce(F.min(F.when(F.col("whole"), F.col("item_id"))), F.min("item_id"))
     fitting = F.filter(F.lit(list(_WINDOW_SIZES)), lambda n: n <= length * _LARGEST_SHARE_OF_ITEM)
     return (
-        benchmark.groupBy(_words(F.col("text")).alias("words"))
-        .agg(F.min("item_id").alias("item_id"))
-        .where(length >= max(shingle_words, _WINDOW_SIZES[0] + 1))
+        texts.groupBy("words")
+        .agg(item_id.alias("item_id"), F.max("whole").alias("whole"))
+        .where(length >= max(matching.shingle_words, _WINDOW_SIZES[0] + 1))
         .withColumn("item", F.monotonically_increasing_id())
         .withColumn("length", length)
         .withColumn("size", F.coalesce(F.array_max(fitting), F.lit(_WINDOW_SIZES[0])))
@@ -165,9 +193,10 @@ def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
 def _weighted(items: DataFrame, shingle_words: int) -> DataFrame:
     """Each item's distinct ``shingles`` and their whole ``weights``, so that sums are exact."""
     distinct = F.array_distinct(_shingles(F.col("words"), shingle_words))
-    shingles = items.select("item", "item_id", "length", F.explode(distinct).alias("shingle"))
-    weight = F.ceil(_WEIGHT_UNIT * F.log1p(items.count() / F.count("*")))
-    weights = shingles.groupBy("shingle").agg(weight.alias("weight"))
+    each_shingle, whole = F.explode(distinct).alias("shingle"), items.where("whole")
+    shingles = items.select("item", "item_id", "length", each_shingle)
+    weight = F.ceil(_WEIGHT_UNIT * F.log1p(whole.count() / F.count("*")))
+    weights = whole.select(each_shingle).groupBy("shingle").agg(weight.alias("weight"))
     entries = F.collect_list(F.struct("shingle", "weight"))
     return (
         join_hot_keys(shingles, weights, ["shingle"], "inner")

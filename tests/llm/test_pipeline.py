@@ -12,11 +12,11 @@ SYLLABLES = {"ka": "ka lo mi ne su ta ri po an el", "zu": "zu brø sch ig dt vw
 ITEM, FOOTER = prose(700, 30), prose(701, 8)
 
 
-def write_tables(spark, folder, rows) -> str:
+def write_tables(spark, folder, rows, item=ITEM) -> str:
     complete = [(doc_id, text, lang, None, len(text or "")) for doc_id, text, lang in rows]
     documents = with_clashing_columns(small_frame(spark, complete, SCHEMA))
     documents.write.parquet(f"{folder}/documents.parquet")
-    items = small_frame(spark, [(0, ITEM)], "item_id bigint, text string")
+    items = small_frame(spark, [(0, item)], "item_id bigint, text string")
     items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
@@ -57,6 +57,23 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert {row.doc_id for row in pack(spark, docs, folder).collect()} == ids
 
 
+def test_what_line_dedup_leaves_of_an_item_is_still_a_leak(spark, tmp_path):
+    lines = [prose(710 + n, words) for n, words in enumerate([28, 12, 8, 8])]
+    texts = [
+        [prose(0, 60), lines[1]],
+        [prose(1, 60), *lines],
+        [prose(2, 60), f"see {lines[2]}", f"{lines[3]} too"],
+        [prose(3, 60), f"only {lines[3]}"],
+    ]
+    rows = [(doc_id, "\n".join(own), "ka") for doc_id, own in enumerate(texts)]
+    folder = write_tables(spark, tmp_path, rows, item="\n".join(lines))
+    docs = read_table(spark, folder, "documents")
+    docs = stage(corpus_pipeline.drop_repeated_lines(spark, docs, folder))
+    assert lines[1] not in docs.where("doc_id = 1").first().text
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, folder)
+    assert {row.doc_id for row in kept.collect()} == {0, 3}
+
+
 @pytest.mark.parametrize("rows", [[], [(doc_id, text, "en") for doc_id, text in ODD_ROWS]])
 def test_a_whole_run_on_an_empty_table_and_on_odd_rows(spark, tmp_path, rows):
     packed = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows)).collect()
