@@ -1,12 +1,15 @@
 """A second-order factorization machine (Rendle, 2010) for two classes."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
+from linesift.llm.arrays import ranges
+
 _BATCH_ROWS = 256
 _INITIAL_SPREAD = 0.05
+# The squared length of a row at which its pairs count half.
+_HALVING_SIZE = 50
 # Adam's decay rates for the mean and the mean square of the gradient, and its guard against zero.
 _DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 
@@ -18,6 +21,9 @@ class Schedule:
     The penalties are on squares and are added to the summed loss, so they fade as the rows grow in
     number. Each step hides a share ``dropout`` of the features at random. Without that, a feature
     that mostly comes with others of its kind would never learn to count on its own.
+
+    ``sparsity`` is a like penalty on absolute values. Where features far outnumber the rows, it
+    keeps the machine from learning each row by heart through its rare features.
     """
 
     rank: int = 8
@@ -27,6 +33,34 @@ class Schedule:
     factor_penalty: float = 5.0
     dropout: float = 0.5
     seed: int = 0
+    sparsity: float = 0.5
+
+
+@dataclass(frozen=True)
+class SparseRows:
+    """A matrix as the row, column and value of each entry that is not zero."""
+
+    owners: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    def __len__(self) -> int:
+        return self.shape[0]
+
+    def __pow__(self, exponent: int) -> "SparseRows":
+        return replace(self, values=self.values**exponent)
+
+    def __matmul__(self, dense: np.ndarray) -> np.ndarray:
+        if dense.ndim == 1:
+            return np.bincount(self.owners, self.values * dense[self.columns], len(self))
+        product = np.empty((len(self), dense.shape[1]), dense.dtype, order="F")
+        for place, column in enumerate(dense.T):
+            product[:, place] = self @ column
+        return product
+
+    def transpose(self) -> "SparseRows":
+        return SparseRows(self.columns, self.owners, self.values, self.shape[::-1])
 
 
 @dataclass(frozen=True)
@@ -34,53 +68,107 @@ class FactorizationMachine:
     """Each feature has a weight and a vector of factors.
 
     The weight of a pair of features is the inner product of their factors, so pairs that were never
-    seen together get one too.
+    seen together get one too. Pairs grow with the square of a row's features and would drown its
+    weights, so their sum is scaled down in long rows.
     """
 
     bias: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, rows: np.ndarray) -> np.ndarray:
-        alone = np.square(rows) @ np.square(self.factors).sum(axis=1)
-        pairs = (np.square(rows @ self.factors).sum(axis=1) - alone) / 2
-        return (1 + np.tanh((self.bias + rows @ self.weights + pairs) / 2)) / 2
+    def probabilities(self, rows: np.ndarray | SparseRows) -> np.ndarray:
+        return self._forward(rows)[0]
 
-    def gradients(self, rows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    def gradients(self, rows: np.ndarray | SparseRows, labels: np.ndarray) -> list[np.ndarray]:
         """The slopes of the mean log loss by bias, weights and factors."""
-        errors = (self.probabilities(rows) - labels) / len(rows)
-        pulled = rows.T @ (errors[:, None] * (rows @ self.factors))
-        alone = (errors @ np.square(rows))[:, None] * self.factors
-        return [errors.sum(keepdims=True), errors @ rows, pulled - alone]
+        probabilities, sums, scales = self._forward(rows)
+        errors, columns = (probabilities - labels) / len(rows), rows.transpose()
+        pulled = columns @ ((errors * scales)[:, None] * sums)
+        alone = (columns**2 @ (errors * scales))[:, None] * self.factors
+        return [errors.sum(keepdims=True), columns @ errors, pulled - alone]
+
+    def _forward(self, rows: np.ndarray | SparseRows) -> tuple[np.ndarray, ...]:
+        """Each row's probability, its sum of factors, and the scale of its pairs."""
+        sums, squares = rows @ self.factors, rows**2
+        scales = 1 / (1 + squares @ np.ones_like(self.weights) / _HALVING_SIZE)
+        alone = squares @ np.square(self.factors).sum(axis=1)
+        pairs = scales * (np.square(sums).sum(axis=1) - alone) / 2
+        return (1 + np.tanh((self.bias + rows @ self.weights + pairs) / 2)) / 2, sums, scales
 
 
 def fit_machine(
-    rows_at: Callable[[np.ndarray], np.ndarray], labels: np.ndarray, width: int, schedule: Schedule
+    columns: np.ndarray,
+    values: np.ndarray,
+    bounds: np.ndarray,
+    labels: np.ndarray,
+    schedule: Schedule,
 ) -> FactorizationMachine:
-    """Fit to ``labels`` of 0 and 1, where ``rows_at`` gives the features of the rows asked for.
+    """Fit to ``labels`` of 0 and 1, whose rows are ``columns`` and ``values`` cut at ``bounds``.
 
+    Columns are numbered without gaps. A step updates only those that its rows show.
     Without examples of both classes, the machine answers with the smoothed share of label 1.
     """
     random = np.random.default_rng(schedule.seed)
-    count, positives = len(labels), labels.sum()
+    count, positives, holders = len(labels), labels.sum(), np.bincount(columns)
     bias = np.log([(positives + 1) / (count - positives + 1)]).astype(np.float32)
-    weights, factors = np.zeros(width, np.float32), np.zeros((width, schedule.rank), np.float32)
-    machine = FactorizationMachine(bias, weights, factors)
+    table = np.zeros((1 + schedule.rank, len(holders)), np.float32)
+    machine = FactorizationMachine(bias, table[0], table[1:].T)
     if positives in (0, count):
         return machine
-    factors += random.normal(0, _INITIAL_SPREAD, factors.shape)
-    parameters = [bias, weights, factors]
-    means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
+    # Factors that are all zero have no slope, so slopes are taken at a fading offset from them.
+    offsets = random.normal(0, _INITIAL_SPREAD, table[1:].shape).astype(np.float32)
+    # A feature pays its penalties only in the steps that show it, so a rare one pays more at once.
+    chance_shown = 1 - (1 - (1 - schedule.dropout) * holders / count) ** _BATCH_ROWS
+    dues = (1 / (count * chance_shown)).astype(np.float32)
+    penalties = [schedule.weight_penalty] + [schedule.factor_penalty] * schedule.rank
+    bias_solver, solvers = _Adam(bias), list(map(_Adam, table))
     for step in range(1, schedule.steps + 1):
         batch = random.integers(count, size=_BATCH_ROWS)
-        shown = random.random((_BATCH_ROWS, width), np.float32) >= schedule.dropout
-        slopes = machine.gradients(rows_at(batch) * shown, labels[batch].astype(np.float32))
-        slopes[1] += schedule.weight_penalty / count * weights
-        slopes[2] += schedule.factor_penalty / count * factors
-        rate = schedule.learning_rate * (1 - (step - 1) / schedule.steps)
-        rate *= (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _DECAY**step)
-        for values, slope, mean, square in zip(parameters, slopes, means, squares):
-            mean += (1 - _DECAY) * (slope - mean)
-            square += (1 - _SQUARE_DECAY) * (np.square(slope) - square)
-            values -= rate * mean / (np.sqrt(square) + _EPSILON)
+        counts = bounds[batch + 1] - bounds[batch]
+        shown = np.flatnonzero(random.random(counts.sum(), np.float32) >= schedule.dropout)
+        entries = ranges(bounds[batch], counts)[shown]
+        owners = np.repeat(np.arange(_BATCH_ROWS), counts)[shown]
+        used, places = renumber(columns[entries], len(holders))
+        rows = SparseRows(owners, places, values[entries], (_BATCH_ROWS, len(used)))
+        left = 1 - (step - 1) / schedule.steps
+        own, due = table.take(used, axis=1), dues[used]
+        own[1:] += left * offsets.take(used, axis=1)
+        slopes = FactorizationMachine(bias, own[0], own[1:].T).gradients(rows, labels[batch])
+        rate = schedule.learning_rate * left * (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _DECAY**step)
+        bias_solver.step(np.arange(1), slopes[0], rate, 0.0, 0.0)
+        for solver, slope, penalty in zip(solvers, [slopes[1], *slopes[2].T], penalties):
+            solver.step(used, slope, rate, schedule.sparsity * due, penalty * due)
     return machine
+
+
+def renumber(columns: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``columns`` in ascending order, and the place of each given one among them."""
+    present, places = np.zeros(width, bool), np.empty(width, np.intp)
+    present[columns] = True
+    used = np.flatnonzero(present)
+    places[used] = np.arange(len(used))
+    return used, places[columns]
+
+
+class _Adam:
+    """Adam on some places of ``values`` at a time. Penalties shrink a value, down to zero."""
+
+    def __init__(self, values: np.ndarray):
+        self.values, self.means, self.squares = values, np.zeros_like(values), np.zeros_like(values)
+
+    def step(
+        self,
+        places: np.ndarray,
+        slope: np.ndarray,
+        rate: float,
+        sparsity: np.ndarray | float,
+        penalty: np.ndarray | float,
+    ) -> None:
+        slope, mean, square = slope.astype(np.float32), self.means[places], self.squares[places]
+        mean += (1 - _DECAY) * (slope - mean)
+        square += (1 - _SQUARE_DECAY) * (np.square(slope) - square)
+        self.means[places], self.squares[places] = mean, square
+        size = rate / (np.sqrt(square) + _EPSILON)
+        moved, pull = self.values[places] - size * mean, size * sparsity
+        moved -= np.minimum(np.maximum(moved, -pull), pull)
+        self.values[places] = moved / (1 + size * penalty)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linesift.llm.arrays import (
@@ -20,23 +20,25 @@ from linesift.llm.arrays import (
     flat_values,
     hash_pieces,
     list_array,
-    ranges,
     runs,
     slices_by_size,
 )
-from linesift.llm.factorization import FactorizationMachine, Schedule, fit_machine
+from linesift.llm.factorization import (
+    FactorizationMachine,
+    Schedule,
+    SparseRows,
+    fit_machine,
+    renumber,
+)
 from linesift.llm.frames import stage
 
 DEFAULT_SCHEDULE = Schedule()
 
 _STEM_BYTES = 6
-_TERM_BITS = 48
+_TERM_BITS = 20
 _BATCH_BYTES = 2**20
 _BYTES_PER_ROW = 2**10
 _TYPICAL_WORDS = 200
-_MIN_DOCUMENTS = 2
-# Twice the log likelihood ratio that chance alone exceeds once in a thousand times.
-_MIN_EVIDENCE = 10.83
 _IN_WORD = np.array([code >= 128 or chr(code).isalnum() for code in range(256)])
 # In UTF-8, these first bytes begin the signs and East Asian characters from U+2000 to U+9FFF.
 _STANDS_ALONE = range(0xE2, 0xEA)
@@ -44,7 +46,7 @@ _STANDS_ALONE = range(0xE2, 0xEA)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine, and the ascending hashes of the ``terms`` that are its features."""
+    """A machine, and the ascending hashes of its ``terms``. All others were fitted to zero."""
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -54,15 +56,13 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_terms: int = 1024,
-    frequent_terms: int = 64,
     schedule: Schedule = DEFAULT_SCHEDULE,
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents that ``labels`` marks as ``toxic`` (1) or not (0).
 
-    The fit is on a sample of at most ``max_examples`` labeled documents, picked by hash. Features
-    are up to ``max_terms`` terms that go with the label, and the ``frequent_terms`` commonest,
-    which may matter only in pairs. So what is gathered for the fit has a fixed upper size.
+    The fit is on a sample of at most ``max_examples`` labeled documents, picked by hash. Every term
+    of them is a feature, since one that says nothing alone may matter in a pair. Terms are hashed
+    into a table of about a million places, so the machine has a fixed upper size.
 
     Null ids and labels are left out, an id or a text with both labels counts as toxic, equal texts
     count once, and a null text is empty. Without any example, every score is one half.
@@ -79,14 +79,13 @@ def fit_toxicity(
         .groupBy("text")
         .agg(toxic)
     )
-    terms = _select_terms(examples, max_terms, frequent_terms)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in _slices(batch["text"]):
-                owners, columns, values = _features(batch["text"][rows], terms)
+                owners, columns, values = _features(batch["text"][rows])
                 bounds = bounds_of(np.bincount(owners, minlength=rows.stop - rows.start))
-                sparse = [list_array(columns, bounds), list_array(values, bounds)]
+                sparse = [list_array(columns.astype(np.int32), bounds), list_array(values, bounds)]
                 kept = batch.select(["order", "toxic"])[rows]
                 yield pa.record_batch([*kept, *sparse], ["order", "toxic", "columns", "values"])
 
@@ -98,16 +97,12 @@ def fit_toxicity(
     )
     columns, bounds = flat_values(sample["columns"].combine_chunks())
     values, _ = flat_values(sample["values"].combine_chunks())
-
-    def rows_at(batch: np.ndarray) -> np.ndarray:
-        counts = bounds[batch + 1] - bounds[batch]
-        entries = ranges(bounds[batch], counts)
-        rows = np.zeros((len(batch), len(terms)), np.float32)
-        rows[np.repeat(np.arange(len(batch)), counts), columns[entries]] = values[entries]
-        return rows
-
-    machine = fit_machine(rows_at, sample["toxic"].to_numpy(), len(terms), schedule)
-    return ToxicityModel(terms, machine)
+    terms, columns = renumber(columns, 2**_TERM_BITS)
+    fitted = fit_machine(columns, values, bounds, sample["toxic"].to_numpy(), schedule)
+    # Zeros add nothing to a score, so tasks need not be sent them.
+    used = (fitted.weights != 0) | fitted.factors.any(axis=1)
+    machine = FactorizationMachine(fitted.bias, fitted.weights[used], fitted.factors[used])
+    return ToxicityModel(terms[used], machine)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -120,9 +115,10 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     def probability(texts: pa.Array) -> pa.Array:
         scores = np.empty(len(texts))
         for rows in _slices(texts):
-            owners, columns, values = _features(texts[rows], model.terms)
-            features = np.zeros((rows.stop - rows.start, len(model.terms)))
-            features[owners, columns] = values
+            owners, hashes, values = _features(texts[rows])
+            columns = pc.index_in(hashes, pa.array(model.terms)).fill_null(-1).to_numpy()
+            known, shape = columns >= 0, (rows.stop - rows.start, len(model.terms))
+            features = SparseRows(owners[known], columns[known], values[known], shape)
             scores[rows] = model.machine.probabilities(features)
         return pa.array(scores)
 
@@ -152,39 +148,12 @@ def _count_terms(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return keys[firsts] >> _TERM_BITS, keys[firsts] & (2**_TERM_BITS - 1), counts, words
 
 
-def _features(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The row, column and value of each feature that is not zero.
+def _features(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The row, hash and value of each feature that is not zero.
 
     A value grows slowly with the count of its term. It shrinks slowly with the length of the text,
     as a long text holds more terms by chance.
     """
     owners, hashes, counts, words = _count_terms(texts)
-    columns = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
-    known = columns >= 0
-    values = np.log2(1 + counts[known]) / (1 + words[owners[known]] / _TYPICAL_WORDS) ** 0.25
-    return owners[known], columns[known], values.astype(np.float32)
-
-
-def _select_terms(examples: DataFrame, max_terms: int, frequent_terms: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in _slices(batch["text"]):
-                owners, hashes, _, _ = _count_terms(batch["text"][rows])
-                keys = np.sort(2 * hashes + batch["toxic"][rows].to_numpy()[owners])
-                firsts, holders = runs(keys >> 1)
-                toxic = np.add.reduceat(keys & 1, firsts)
-                yield pa.record_batch({"term": keys[firsts] >> 1, "n": holders, "toxic": toxic})
-
-    sums = [F.sum(name).alias(name) for name in ("n", "toxic")]
-    counted = examples.mapInArrow(count, "term bigint, n bigint, toxic bigint")
-    counts = stage(counted.groupBy("term").agg(*sums).where(F.col("n") >= _MIN_DOCUMENTS))
-    share = examples.agg(F.avg("toxic")).first()[0] or 0.0
-    n, toxic = F.col("n"), F.col("toxic")
-    evidence = 2 * (_surprise(toxic, n * share) + _surprise(n - toxic, n * (1 - share)))
-    telling = counts.where(evidence >= _MIN_EVIDENCE).orderBy(evidence.desc(), "term")
-    frequent = counts.orderBy(n.desc(), "term").limit(frequent_terms)
-    return np.unique(telling.limit(max_terms).union(frequent).toArrow()["term"].to_numpy())
-
-
-def _surprise(seen: Column, expected: Column) -> Column:
-    return F.when(seen > 0, seen * F.log(F.try_divide(seen, expected))).otherwise(0.0)
+    values = np.log2(1 + counts) / ((1 + words / _TYPICAL_WORDS) ** 0.25)[owners]
+    return owners, hashes, values.astype(np.float32)

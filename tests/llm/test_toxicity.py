@@ -1,5 +1,6 @@
 """The insults and groups in this file are nonsense words made up for the tests."""
 
+import random
 import zlib
 
 import numpy as np
@@ -49,6 +50,19 @@ def test_pairs_of_terms_are_learned_where_single_weights_fail(spark):
     assert held_out_accuracy(rank=0) <= 0.8
 
 
+def test_a_group_word_of_middling_frequency_counts_beside_an_insult(spark):
+    """Each group is in a tenth of the texts and says nothing alone; 100 words are commoner."""
+    endings = ["grumph zorbs", "flarn quibs", "grumph quibs", "flarn zorbs"]
+    endings += ["snarg", "fine"] * 8
+    common = [f"w{n}" for n in range(100)]
+    texts = [" ".join([*random.Random(n).sample(common, 30), endings[n % 20]]) for n in range(4000)]
+    toxic = np.tile([True, True, False, False] + [True, False] * 8, 200)
+    known = labels(spark, enumerate(toxic[:3200].astype(int).tolist()))
+    model = fit_toxicity(documents(spark, enumerate(texts)), known)
+    flagged = scores(spark, model, texts[3200:]) >= 0.5
+    assert np.mean(flagged == toxic[3200:]) >= 0.98
+
+
 def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark):
     rows = [(n, prose(n, 30) + " Grumph!" * (n % 5 == 0)) for n in range(300)]
     known = [(n, int(n % 5 == 0)) for n in range(300)]
