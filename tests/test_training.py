@@ -215,6 +215,35 @@ def test_many_small_shards_lose_no_word(spark, monkeypatch):
     assert_proper_vectors(vectors, TINY.vector_size)
 
 
+def test_a_state_is_merged_once_per_bundle_and_never_for_a_one_off_word(spark, monkeypatch):
+    messages = [["hot", "warm", f"id{number}"] for number in range(400)]
+    merged, merge = Counter(), skipgram._merge
+
+    def note_and_merge(table, learned, count):
+        merged.update(word for (word,) in tuples(learned, "word"))
+        return merge(table, learned, count)
+
+    monkeypatch.setattr(skipgram, "_merge", note_and_merge)
+    config = replace(TINY, tokens_per_shard=6, wave_growth=200)
+    vectors = skipgram.fit_word_vectors(numbered(spark, messages, "message array<string>"), config)
+    assert dict(tuples(vectors, "word", "occurrences")) == Counter(sum(messages, []))
+    assert set(merged) == {"hot", "warm"} and merged["hot"] <= 24
+
+
+def test_bundled_shards_learn_what_separate_ones_do(spark, monkeypatch):
+    messages = [["hot", f"a{n % 7}", f"b{n % 90}", f"id{n}"] for n in range(200)] + [[], None]
+    lines = numbered(spark, messages, "message array<string>")
+
+    def learned(bundles: int) -> list[tuple]:
+        monkeypatch.setattr(skipgram, "_BUNDLES_PER_WAVE", bundles)
+        vectors = skipgram.fit_word_vectors(lines, replace(TINY, tokens_per_shard=40))
+        return list(zip(*tuples(vectors)))
+
+    bundled, separate = learned(bundles=2), learned(bundles=1000)
+    assert bundled[:2] == separate[:2]
+    np.testing.assert_allclose(bundled[2], separate[2], atol=1e-5)
+
+
 def test_each_wave_goes_on_from_the_vectors_of_the_last(spark):
     lines = numbered(spark, [["a", "b"], ["c", "d"]] * 200, "message array<string>")
 
