@@ -86,11 +86,16 @@ class Dictionary:
         others = mapped.withColumn(name, F.col("_result")).drop("_result")
         return rows.where(~needs_more).withColumn(name, in_place).unionByName(others)
 
-    def _in_place(self, function: Callable[..., pa.Array], return_type: str) -> Callable:
+    def bind[T](self, function: Callable[..., T]) -> Callable[..., T]:
+        """``function`` with all entries as its first argument. They must fit a broadcast."""
         shared = self._broadcast
+        return lambda *arguments: function(shared.value, *arguments)
+
+    def _in_place(self, function: Callable[..., pa.Array], return_type: str) -> Callable:
+        bound = self.bind(function)
 
         def consult(*arrays: pa.Array) -> pa.Array:
-            return function(shared.value, *arrays)
+            return bound(*arrays)
 
         # Otherwise Catalyst copies the call into any filter on its result and runs it twice.
         return F.arrow_udf(consult, return_type).asNondeterministic()

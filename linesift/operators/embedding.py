@@ -8,9 +8,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linesift.functions.vectors import UNKNOWN, WordMatrix, owners, to_lists, to_matrix
+from linesift.functions.vectors import (
+    UNKNOWN,
+    WordMatrix,
+    from_bytes,
+    owners,
+    to_bytes,
+    to_lists,
+    to_matrix,
+)
 from linesift.model import LineModel
 from linesift.operators.dictionary import Dictionary
+from linesift.operators.lines import tokens_of
+
+VectorReader = Callable[[pa.Array], np.ndarray]
 
 
 class Embedder:
@@ -52,6 +63,22 @@ class Embedder:
         embedded = self.map_messages(lines, "_embedding", embed, result_type)
         return embedded.select(*lines.columns, "_embedding.*")
 
+    def portable(self, lines: DataFrame) -> DataFrame:
+        """Give ``message`` the smallest form from which any task can get its vector.
+
+        That is the text or its tokens if the word vectors are broadcast, and otherwise the packed
+        vector. Shuffle or store lines in this form, and read it with :meth:`vector_reader`.
+        """
+        if self.keeps_partitions:
+            return lines
+        return self.map_vectors(lines, "message", to_bytes, "binary")
+
+    def vector_reader(self) -> VectorReader:
+        """A function for tasks that turns :meth:`portable` messages into a matrix of vectors."""
+        if not self.keeps_partitions:
+            return from_bytes
+        return self._dictionary.bind(lambda words, messages: words.means(*words.locate(messages)))
+
     def map_vectors(
         self,
         lines: DataFrame,
@@ -78,6 +105,5 @@ class Embedder:
         *more: Column,
     ) -> DataFrame:
         """Add the column ``name``, computed as ``function(word vectors, messages, *more)``."""
-        message = F.col("message")
-        arguments = [message, *more]
-        return self._dictionary.with_column(lines, name, function, return_type, arguments, message)
+        arguments, words = [F.col("message"), *more], tokens_of(lines, "message")
+        return self._dictionary.with_column(lines, name, function, return_type, arguments, words)

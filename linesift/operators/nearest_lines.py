@@ -4,6 +4,9 @@ Both sides grow with the data, so neither is broadcast. K-means centers divide t
 into cells, and a line is compared with the cells of its nearest few centers. How many that must be
 is measured in every run, on a few lines that are compared with all examples, so the search widens
 as the data demands.
+
+A vector is many times larger than its text, so lines are stored and shuffled in their portable
+form, and each task works out the vectors that it needs.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,13 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linesift.functions.vectors import from_bytes, to_bytes, to_lists, unit_rows
-from linesift.operators.embedding import Embedder
-from linesift.operators.lines import drop_redeliveries, tokenize
+from linesift.operators.embedding import Embedder, VectorReader
+from linesift.operators.lines import drop_redeliveries
 from linesift.operators.skew import join_hot_keys, spread
 from linesift.session import checkpoint
 
 _ROWS_PER_PRODUCT = 256
 
+# More than single precision can get wrong in the difference of two cosines.
+_ROUNDING_MARGIN = 1e-4
+
 
 @dataclass(frozen=True)
 class SearchConfig:
@@ -33,8 +39,9 @@ class SearchConfig:
 
     Every line visits as many cells as it takes to achieve that on ``calibration_lines`` random
     ones, and ``probes`` at least. There are about as many cells as the square root of the examples,
-    placed by k-means on all of them; ``max_cells`` bounds their broadcast centers, to 52 MB at 200
-    dimensions. A cell with more than ``rows_per_task`` rows is split.
+    and ``max_cells`` bounds their broadcast centers, to 52 MB at 200 dimensions. K-means places
+    them on a sample of about ``sample_per_cell`` examples each, but ``min_sample`` in all at least.
+    Every example is then put in a cell. A cell with more than ``rows_per_task`` rows is split.
     """
 
     tolerance: float = 0.05
@@ -45,6 +52,8 @@ class SearchConfig:
     k_means_steps: int = 5
     rows_per_task: int = 20_000
     seed: int = 1234
+    sample_per_cell: int = 40
+    min_sample: int = 65_536
 
 
 def nearest_examples(
@@ -53,21 +62,27 @@ def nearest_examples(
     """For each raw line, a ``labeled`` line whose vector has nearly the greatest cosine with it.
 
     Lines with a zero vector have no direction and are left out. The ``cosine`` returned is exact
-    for the pair. On both sides, each distinct text is embedded once.
+    for the pair. On both sides, equal texts are handled once.
     """
+    read_vectors = embedder.vector_reader()
+
+    def directions(messages: pa.Array) -> np.ndarray:
+        return unit_rows(read_vectors(messages))
+
     example = F.min(F.struct("line_id", "label")).alias("example")
-    texts = tokenize(labeled.groupBy("text").agg(example), "text")
-    examples = spread(checkpoint(_with_direction(texts, embedder).select("example", "direction")))
-    fitted = _fit_centers(examples, embedder.vector_size, config)
+    texts = labeled.groupBy(F.col("text").alias("message")).agg(example)
+    examples = checkpoint(_with_direction(texts, embedder))
+    fitted = _fit_centers(examples, directions, embedder.vector_size, config)
     centers = lines.sparkSession.sparkContext.broadcast(fitted)
-    homes = _with_cells(examples, centers, 1)
+    homes = checkpoint(_with_cells(spread(examples), directions, centers, 1))
 
     once = checkpoint(drop_redeliveries(lines.select("line_id", "value")))
-    queries = _with_direction(tokenize(once.select("value").distinct()), embedder).drop("message")
-    probes = max(config.probes, _probes_needed(queries, homes, centers, config))
-    visits = checkpoint(_with_cells(queries, centers, probes))
+    values = once.select("value").distinct().withColumn("message", F.col("value"))
+    queries = checkpoint(_with_direction(values, embedder))
+    probes = max(config.probes, _probes_needed(queries, homes, directions, centers, config))
+    visits = checkpoint(_with_cells(queries, directions, centers, probes))
 
-    matches = _match_within_cells(visits, homes, config.rows_per_task)
+    matches = _match_within_cells(visits, homes, directions, config.rows_per_task)
     ranked = F.struct(-F.col("cosine"), "example_id", "example_label", "cosine")
     best = matches.groupBy("value").agg(F.min(ranked).alias("best"))
     return join_hot_keys(once, best, ["value"], "inner").select(
@@ -76,43 +91,67 @@ def nearest_examples(
 
 
 def _with_direction(lines: DataFrame, embedder: Embedder) -> DataFrame:
-    def direction(vectors: np.ndarray) -> pa.Array:
-        positions = pa.array(np.arange(len(vectors)), mask=~vectors.any(axis=1))
-        return to_bytes(unit_rows(vectors)).take(positions)
+    """The lines whose vector is not zero, with a portable ``message``."""
+    read_vectors = embedder.vector_reader()
+
+    @F.arrow_udf("boolean")
+    def has_direction(messages: pa.Array) -> pa.Array:
+        return pa.array(read_vectors(messages).any(axis=1))
 
-    return embedder.map_vectors(lines, "direction", direction, "binary").dropna(subset="direction")
+    return embedder.portable(lines).where(has_direction.asNondeterministic()("message"))
 
 
-def _fit_centers(examples: DataFrame, vector_size: int, config: SearchConfig) -> np.ndarray:
-    cells = min(ceil(sqrt(examples.count())), config.max_cells)
+def _fit_centers(
+    examples: DataFrame, directions: VectorReader, vector_size: int, config: SearchConfig
+) -> np.ndarray:
+    count = examples.count()
+    cells = min(ceil(sqrt(count)), config.max_cells)
     if cells < 2:
         return np.zeros((1, vector_size), np.float32)
 
+    @F.arrow_udf("binary")
+    def pack(messages: pa.Array) -> pa.Array:
+        return to_bytes(directions(messages))
+
     @F.arrow_udf("array<double>")
-    def unpack(directions: pa.Array) -> pa.Array:
-        return to_lists(from_bytes(directions))
+    def unpack(packed: pa.Array) -> pa.Array:
+        return to_lists(from_bytes(packed))
 
+    lot = F.pmod(F.xxhash64("example", F.lit(config.seed)), F.lit(count))
+    drawn = examples.where(lot < max(config.min_sample, config.sample_per_cell * cells))
+    sample = spread(checkpoint(drawn.select(pack("message").alias("direction"))))
     k_means = KMeans(k=cells, seed=config.seed, initMode="random", maxIter=config.k_means_steps)
-    fitted = k_means.fit(examples.select(array_to_vector(unpack("direction")).alias("features")))
+    fitted = k_means.fit(sample.select(array_to_vector(unpack("direction")).alias("features")))
     return unit_rows(np.array(fitted.clusterCenters())).astype(np.float32)
 
 
-def _with_cells(rows: DataFrame, centers: Broadcast, probes: int) -> DataFrame:
+def _with_cells(
+    rows: DataFrame, directions: VectorReader, centers: Broadcast, probes: int
+) -> DataFrame:
     probes = min(probes, len(centers.value))
 
+    def highest(cosines: np.ndarray) -> np.ndarray:
+        if probes == 1:
+            return cosines.argmax(axis=1, keepdims=True)
+        return np.argpartition(cosines, -probes)[:, -probes:]
+
     @F.arrow_udf("array<int>")
-    def nearest_cells(directions: pa.Array) -> pa.Array:
+    def nearest_cells(messages: pa.Array) -> pa.Array:
         nearest = [
-            np.argpartition(block @ centers.value.T, -probes)[:, -probes:].astype(np.int32)
-            for block in _blocks(from_bytes(directions).astype(np.float32))
+            highest(block @ centers.value.T).astype(np.int32)
+            for block in _blocks(directions(messages).astype(np.float32))
         ]
         return to_lists(np.vstack(nearest))
 
-    return rows.withColumn("cells", nearest_cells.asNondeterministic()("direction"))
+    return rows.withColumn("cells", nearest_cells.asNondeterministic()("message"))
 
 
 def _probes_needed(
-    queries: DataFrame, homes: DataFrame, centers: Broadcast, config: SearchConfig
+    queries: DataFrame,
+    homes: DataFrame,
+    directions: VectorReader,
+    centers: Broadcast,
+    config: SearchConfig,
 ) -> int:
     """How many cells the calibration lines must visit for ``config.recall`` of them to do well.
 
@@ -122,7 +161,7 @@ def _probes_needed(
     drawn = queries.orderBy(F.xxhash64("value")).limit(config.calibration_lines).toArrow()
     if not len(drawn):
         return 1
-    asked = from_bytes(drawn["direction"])
+    asked = directions(drawn["message"].combine_chunks())
 
     def least(measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
         """Per line, the least ``measure(cosines, places of their cells)`` over all examples."""
@@ -131,12 +170,12 @@ def _probes_needed(
             places = (-centers.value @ asked.T).argsort(axis=0).argsort(axis=0) + 1
             lowest = np.full(len(asked), np.inf)
             for batch in batches:
-                columns = from_bytes(batch["direction"]), batch["cells"].flatten().to_numpy()
+                columns = directions(batch["message"]), batch["cells"].flatten().to_numpy()
                 for block, cells in zip(*map(_blocks, columns)):
                     lowest = np.minimum(lowest, measure(block @ asked.T, places[cells]).min(axis=0))
             yield pa.record_batch({"line": np.arange(len(asked)), "lowest": lowest})
 
-        found = homes.select("direction", "cells").mapInArrow(scan, "line bigint, lowest double")
+        found = homes.select("message", "cells").mapInArrow(scan, "line bigint, lowest double")
         return found.groupBy("line").min("lowest").toArrow().sort_by("line")[1].to_numpy()
 
     goals = -least(lambda cosines, _: -cosines) - config.tolerance
@@ -146,7 +185,9 @@ def _probes_needed(
     return int(np.quantile(needed, config.recall, method="higher"))
 
 
-def _match_within_cells(visits: DataFrame, homes: DataFrame, rows_per_task: int) -> DataFrame:
+def _match_within_cells(
+    visits: DataFrame, homes: DataFrame, directions: VectorReader, rows_per_task: int
+) -> DataFrame:
     """Each line's best example in every part of every cell that it visits.
 
     A crowded cell is cut into a grid of line parts by example parts, so both sides of a task are
@@ -163,32 +204,44 @@ def _match_within_cells(visits: DataFrame, homes: DataFrame, rows_per_task: int)
     def each_of(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
+    def match(lines: pa.Table, examples: pa.Table) -> pa.Table:
+        return _best_matches(lines, examples, directions)
+
     grid = F.broadcast(parts(visits, "line_parts").join(parts(homes, "example_parts"), "cell"))
     lines = visits.join(grid, "cell").select(
         "cell",
         one_of("line_parts", "value").alias("line_part"),
         each_of("example_parts").alias("example_part"),
         "value",
-        "direction",
+        "message",
     )
     examples = homes.join(grid, "cell").select(
         "cell",
         each_of("line_parts").alias("line_part"),
         one_of("example_parts", "example").alias("example_part"),
         "example.*",
-        "direction",
+        "message",
     )
     task = ["cell", "line_part", "example_part"]
     schema = "value string, example_id bigint, example_label string, cosine double"
-    return lines.groupBy(*task).cogroup(examples.groupBy(*task)).applyInArrow(_best_matches, schema)
+    return lines.groupBy(*task).cogroup(examples.groupBy(*task)).applyInArrow(match, schema)
 
 
-def _best_matches(lines: pa.Table, examples: pa.Table) -> pa.Table:
+def _best_matches(lines: pa.Table, examples: pa.Table, directions: VectorReader) -> pa.Table:
     if not len(lines) or not len(examples):
         return pa.table({})
     examples = examples.sort_by("line_id")
-    queries, candidates = from_bytes(lines["direction"]), from_bytes(examples["direction"])
-    best = np.concatenate([(block @ candidates.T).argmax(axis=1) for block in _blocks(queries)])
+    queries, candidates = (directions(s["message"].combine_chunks()) for s in (lines, examples))
+    rounded = candidates.astype(np.float32)
+
+    def best_of(block: np.ndarray) -> np.ndarray:
+        """Single precision rules out most candidates at half the cost, and double decides."""
+        rough = block.astype(np.float32) @ rounded.T
+        is_beaten = rough < rough.max(axis=1, keepdims=True) - _ROUNDING_MARGIN
+        close = np.flatnonzero(~is_beaten.all(axis=0))
+        return close[(block @ candidates[close].T).argmax(axis=1)]
+
+    best = np.concatenate([best_of(block) for block in _blocks(queries)])
     return pa.table(
         {
             "value": lines["value"],

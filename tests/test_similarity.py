@@ -4,7 +4,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from linesift.operators import word_similarity
+from linesift.operators import nearest_lines, word_similarity
 from linesift.operators.components import connected_components
 from linesift.operators.embedding import Embedder
 from linesift.operators.lines import parse_usable
@@ -132,6 +132,47 @@ def test_split_cells_lose_no_example(spark, small_dir):
     assert shortfalls(small_dir, texts, matches.collect()).max() < 1e-9
 
 
+def search_flagged(spark, data_dir: str, config: SearchConfig) -> np.ndarray:
+    """The shortfalls of a search for some flagged lines."""
+    tables = Tables(spark, data_dir)
+    texts = dict(list(brute_force.NewestModel(data_dir).flagged(data_dir).items())[:40])
+    matches = nearest_examples(
+        small_frame(spark, texts.items(), "line_id bigint, value string"),
+        parse_usable(tables.read("labeled_lines")),
+        Embedder.of(tables.newest_model()),
+        config,
+    )
+    return shortfalls(data_dir, texts, matches.collect())
+
+
+def test_centers_come_from_a_sample_but_every_example_is_searched(
+    spark, small_dir, either_lookup, monkeypatch
+):
+    fitted_on, fit = [], nearest_lines.KMeans.fit
+
+    def count_and_fit(self, rows):
+        fitted_on.append(rows.count())
+        return fit(self, rows)
+
+    monkeypatch.setattr(nearest_lines.KMeans, "fit", count_and_fit)
+    config = SearchConfig(probes=1000, sample_per_cell=3, min_sample=1)
+    assert search_flagged(spark, small_dir, config).max() < 1e-9
+    assert 0 < sum(fitted_on) < len(brute_force.labeled(small_dir)) / 4
+
+
+def test_the_search_stores_no_vector_per_line(spark, small_dir, monkeypatch):
+    types, checkpoint = set(), nearest_lines.checkpoint
+
+    def note_and_checkpoint(rows):
+        if {"value", "example"} & set(rows.columns):
+            types.update(kind for _, kind in rows.dtypes)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(nearest_lines, "checkpoint", note_and_checkpoint)
+    assert np.mean(search_flagged(spark, small_dir, SearchConfig()) <= 0.05) >= 0.97
+    assert "string" in types and "binary" not in types
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
 def test_clusters_are_tight_and_lines_lie_nearest_their_own(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
