@@ -120,7 +120,10 @@ def _fit_centers(
     lot = F.pmod(F.xxhash64("example", F.lit(config.seed)), F.lit(count))
     drawn = examples.where(lot < max(config.min_sample, config.sample_per_cell * cells))
     sample = spread(checkpoint(drawn.select(pack("message").alias("direction"))))
-    k_means = KMeans(k=cells, seed=config.seed, initMode="random", maxIter=config.k_means_steps)
+    # The block solver fails if two of the starting centers are equal.
+    k_means = KMeans(
+        k=cells, seed=config.seed, initMode="random", maxIter=config.k_means_steps, solver="row"
+    )
     fitted = k_means.fit(sample.select(array_to_vector(unpack("direction")).alias("features")))
     return unit_rows(np.array(fitted.clusterCenters())).astype(np.float32)
 

@@ -160,6 +160,13 @@ def test_centers_come_from_a_sample_but_every_example_is_searched(
     assert 0 < sum(fitted_on) < len(brute_force.labeled(small_dir)) / 4
 
 
+def test_examples_may_all_point_the_same_way(spark, odd):
+    labeled = spark.range(30).selectExpr("id line_id", "'ham' label", "'INFO #' || id text")
+    lines = small_frame(spark, [(1, "INFO")], "line_id bigint, value string")
+    matches = nearest_examples(lines, labeled, Embedder.of(odd.newest_model()))
+    assert tuples(matches, "line_id", "cosine") == [(1, pytest.approx(1))]
+
+
 def test_the_search_stores_no_vector_per_line(spark, small_dir, monkeypatch):
     types, checkpoint = set(), nearest_lines.checkpoint
 
