@@ -1,7 +1,7 @@
 """Let tasks look words up in a table of any size: word vectors, a lexicon or a stop list."""
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from math import inf
 from typing import Any, Self
@@ -23,6 +23,9 @@ BLOCK_ROWS = 50_000
 # What a Python string and its slot in a dict take beyond the characters themselves.
 _ENTRY_OVERHEAD_BYTES = 128
 
+# For rows that are shuffled anyway, a broadcast pays only up to this share of the limit.
+_SMALL_SHARE = 1 / 8
+
 _FILTER_BITS_PER_WORD = 1024
 _MAX_FILTER_BITS = 2**29
 
@@ -86,6 +89,40 @@ class Dictionary:
         others = mapped.withColumn(name, F.col("_result")).drop("_result")
         return rows.where(~needs_more).withColumn(name, in_place).unionByName(others)
 
+    def map_groups(
+        self,
+        rows: DataFrame,
+        key: Column,
+        groups: int,
+        function: Callable[[Any, pa.Table], Iterator[pa.RecordBatch]],
+        schema: str,
+        words: Column,
+    ) -> DataFrame:
+        """Apply ``function(prepared entries, rows)`` to each group, in a partition of its own.
+
+        A row's group is its ``key`` modulo ``groups``, and a group must fit in a task. Unless the
+        dictionary is small, each group is sent just the entries for its ``words``.
+        """
+        rows = rows.withColumn("_group", F.pmod(key, F.lit(groups)).cast("int"))
+        if self.size_bytes <= _SMALL_SHARE * broadcast_limit(rows.sparkSession):
+            consult = self.bind(function)
+        else:
+            uses = rows.select("_group", F.explode(words).alias("word")).distinct()
+            entry, prepare = F.struct(*self.entries.columns).alias("_entry"), self.prepare
+            used_entries = uses.join(self.entries, "word").select("_group", entry)
+            rows = rows.unionByName(used_entries, allowMissingColumns=True)
+
+            def consult(group: pa.Table) -> Iterator[pa.RecordBatch]:
+                entries = pa.Table.from_struct_array(group["_entry"].drop_null().combine_chunks())
+                own_rows = group.drop_columns("_entry").filter(group["_entry"].is_null())
+                return function(prepare(entries), own_rows)
+
+        def map_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from consult(pa.Table.from_batches(list(batches)))
+
+        gathered = rows.repartitionById(groups, "_group")
+        return gathered.groupBy("_group").applyInArrow(map_group, schema)
+
     def bind[T](self, function: Callable[..., T]) -> Callable[..., T]:
         """``function`` with all entries as its first argument. They must fit a broadcast."""
         shared = self._broadcast

@@ -1,6 +1,6 @@
 """Turn messages into the mean of their word vectors."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Self
 
 import numpy as np
@@ -107,3 +107,15 @@ class Embedder:
         """Add the column ``name``, computed as ``function(word vectors, messages, *more)``."""
         arguments, words = [F.col("message"), *more], tokens_of(lines, "message")
         return self._dictionary.with_column(lines, name, function, return_type, arguments, words)
+
+    def map_groups(
+        self,
+        lines: DataFrame,
+        key: Column,
+        groups: int,
+        function: Callable[[WordMatrix, pa.Table], Iterator[pa.RecordBatch]],
+        schema: str,
+    ) -> DataFrame:
+        """Deal lines into ``groups`` by ``key``, and apply ``function(word vectors, group)``."""
+        words = tokens_of(lines, "message")
+        return self._dictionary.map_groups(lines, key, groups, function, schema, words)

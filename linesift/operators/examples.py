@@ -8,18 +8,23 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linesift.functions.vectors import from_bytes, to_bytes
+from linesift.functions.vectors import WordMatrix, from_bytes, to_bytes
 from linesift.operators.embedding import Embedder
 from linesift.operators.labels import encode_label
-from linesift.operators.shards import assign_shards, gather_shards
+from linesift.operators.shards import assign_shards, task_count
 
 # How many partial sums one task adds up, and how many reach the application in the end.
 FAN_IN = 256
 
+# Cached examples get more tasks as they grow, so that none reads more than about this many.
+LINES_PER_TASK = 100_000
+
 _GRID = 2.0**-42
+_SHARD_SCHEMA = "shard bigint, class_number int, features binary"
 
 Batch = tuple[np.ndarray, np.ndarray]
 
@@ -31,20 +36,17 @@ class Examples:
     Used in a ``with`` block they are cached; a lost partition is recomputed from ``lines``.
     """
 
-    _carried: tuple[str, ...] = ()
+    dtype: type = np.float64
 
-    def __init__(
-        self, lines: DataFrame, embedder: Embedder, labels: Sequence[str], dtype: type = np.float64
-    ):
-        def pack(vectors: np.ndarray) -> pa.Array:
-            return to_bytes(vectors.astype(dtype, copy=False))
-
-        class_number = encode_label(F.col("label"), labels).cast("int").alias("class_number")
-        embedded = embedder.map_vectors(lines, "features", pack, "binary")
-        self.rows = embedded.select("features", class_number, *self._carried)
+    def __init__(self, lines: DataFrame, embedder: Embedder, labels: Sequence[str]):
+        class_number = encode_label(F.col("label"), labels).cast("int")
+        self.rows = self._embed(lines.withColumn("class_number", class_number), embedder)
         self.vector_size = embedder.vector_size
         self.class_count = len(labels)
-        self.dtype = dtype
+
+    def _embed(self, lines: DataFrame, embedder: Embedder) -> DataFrame:
+        embedded = embedder.map_vectors(lines, "features", to_bytes, "binary")
+        return embedded.select("features", "class_number")
 
     def __enter__(self) -> Self:
         self.rows.persist()
@@ -91,9 +93,12 @@ class Examples:
 
 
 class ShardedExamples(Examples):
-    """Examples of lines with a ``line_id``, dealt into shards of about ``lines_per_shard``."""
+    """Examples of lines with a ``line_id``, dealt into shards of about ``lines_per_shard``.
 
-    _carried = ("shard", "place")
+    Lines are embedded by the task that keeps their shard, so Spark never shuffles or sorts vectors.
+    """
+
+    dtype = np.float32
 
     def __init__(
         self,
@@ -104,12 +109,13 @@ class ShardedExamples(Examples):
         seed: int,
     ):
         self.count = lines.count()
-        shards = -(-self.count // lines_per_shard)
-        dealt = gather_shards(assign_shards(lines, shards, seed), shards)
-        super().__init__(dealt, embedder, labels, np.float32)
-        if not embedder.keeps_partitions:
-            self.rows = gather_shards(self.rows, shards).drop("task")
-        self.rows = self.rows.sortWithinPartitions(*self._carried, "class_number", "features")
+        self.shards = -(-self.count // lines_per_shard)
+        super().__init__(assign_shards(lines, self.shards, seed), embedder, labels)
+
+    def _embed(self, lines: DataFrame, embedder: Embedder) -> DataFrame:
+        tasks = task_count(lines.sparkSession, self.shards, -(-self.count // LINES_PER_TASK))
+        dealt = lines.select("shard", "place", "class_number", "message")
+        return embedder.map_groups(dealt, F.col("shard"), tasks, _embed_shards, _SHARD_SCHEMA)
 
     def mean_over_shards(
         self, function: Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -130,6 +136,17 @@ class ShardedExamples(Examples):
         return self._sum(terms)
 
 
+def _embed_shards(words: WordMatrix, lines: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The examples of ``lines``, shard after shard, in an order that no shuffle can change."""
+    order = [(name, "ascending") for name in ("place", "class_number", "features")]
+    for shard in np.unique(lines["shard"]):
+        own = lines.filter(pc.equal(lines["shard"], shard))
+        vectors = words.means(*words.locate(own["message"].combine_chunks())).astype(np.float32)
+        embedded = own.drop_columns("message").append_column("features", to_bytes(vectors))
+        in_order = embedded.sort_by(order).select(["shard", "class_number", "features"])
+        yield from in_order.to_batches()
+
+
 def _cut_at_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
         runs = np.unique(batch["shard"], return_index=True, return_counts=True)

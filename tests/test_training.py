@@ -29,6 +29,7 @@ from tests.helpers import (
     in_order,
     numbered,
     only_version,
+    physical_plan,
     settings,
     table_rows,
     tuples,
@@ -161,6 +162,27 @@ def test_the_model_depends_on_neither_cores_nor_partitions(spark, medium_dir, mo
     assert trained(cores=2, batch_rows=10_000) == trained(cores=64, batch_rows=333)
 
 
+def test_sharded_vectors_are_neither_shuffled_nor_sorted(odd, either_lookup, monkeypatch):
+    monkeypatch.setattr(examples, "LINES_PER_TASK", 1)
+    lines, model = parse_usable(odd.read("labeled_lines")), brute_force.NewestModel(odd.data_dir)
+    expected = [model.embed(text) for _, text in brute_force.labeled(odd.data_dir).values()]
+    size = len(expected) // 20
+    sharded = examples.ShardedExamples(lines, Embedder.of(odd.newest_model()), LABELS, size, 1)
+    after_embedding = physical_plan(sharded.rows).split("Arrow")[0]
+    assert "Exchange" not in after_embedding and "Sort" not in after_embedding
+    assert sharded.partition_count >= 20
+    mean = sharded.mean_over_shards(lambda features, _: features.mean(axis=0))
+    np.testing.assert_allclose(mean, np.mean(expected, axis=0), atol=1e-6)
+
+
+def test_shards_without_a_known_word_are_embedded_as_zeros(spark, odd, no_broadcast):
+    lines = numbered(spark, [["never-seen"], [], None], "message array<string>")
+    labeled = lines.withColumn("label", F.lit("ham"))
+    sharded = examples.ShardedExamples(labeled, Embedder.of(odd.newest_model()), LABELS, 1, 1)
+    summary = summarize_features(sharded)
+    assert summary.count == 3 and not summary.mean.any()
+
+
 def test_only_stalls_in_a_row_end_training():
     losses = [1.0, 1.0, 0.99, 0.995, 0.98, 0.97, 0.97, 0.96999, 0.5]
     weights = np.zeros(weight_count((2, 4, 2)))
