@@ -81,6 +81,22 @@ def test_a_large_model_whose_used_words_fit_neither_copies_nor_shuffles_lines(sp
     assert_same_rows(flagged.toArrow(), expected.toArrow())
 
 
+def test_a_large_model_is_not_shuffled_to_find_a_few_used_words(spark, odd, monkeypatch):
+    model, plans, checkpoint = odd.newest_model(), [], dictionary.checkpoint
+
+    def note_and_checkpoint(rows):
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(dictionary, "checkpoint", note_and_checkpoint)
+    one_off_ids = spark.range(2000).selectExpr("'id' || id", "array_repeat(float(1), 200)")
+    large, lines = replace(model, vectors=model.vectors.union(one_off_ids)), numbered(spark, TEXTS)
+    with settings(spark, {BROADCAST_LIMIT: "100000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scores = in_order(Scorer(large).score(lines), "score")
+    assert scores == pytest.approx(in_order(Scorer(model).score(lines), "score"), 1e-12)
+    assert ["BroadcastHashJoin" in plan for plan in plans if "Join" in plan] == [True]
+
+
 def test_only_lines_with_words_beyond_the_broadcast_are_moved(spark, medium_dir, monkeypatch):
     tables, moved, map_blocks = Tables(spark, medium_dir), [], dictionary.Dictionary._map_blocks
     lines = tables.read("log_lines")
