@@ -17,9 +17,11 @@ from linesift.operators.lines import parse_usable
 from linesift.operators.scoring import Scorer
 from linesift.operators.spark_ml import fit_spark_ml
 from linesift.operators.training import fit_model, fit_network, summarize_features
+from linesift.operators.validation import predict_held_out
 from linesift.plans import jobs
 from linesift.plans import training as plans
 from linesift.plans.segmentation import segment_word_counts
+from linesift.session import BROADCAST_LIMIT
 from linesift.sources.model_store import ModelStore
 from linesift.sources.tables import Tables
 from tests import brute_force
@@ -99,6 +101,29 @@ def test_no_lines_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
+@pytest.fixture
+def fetched(spark, monkeypatch) -> list:
+    """The Arrow tables that reach the application during a test."""
+    frame = type(spark.range(0))
+    tables, to_arrow = [], frame.toArrow
+
+    def fetch_and_note(rows):
+        tables.append(to_arrow(rows))
+        return tables[-1]
+
+    monkeypatch.setattr(frame, "toArrow", fetch_and_note)
+    return tables
+
+
+def test_held_out_prediction_fetches_only_the_vectors_it_uses(spark, fetched):
+    messages = [["disk", "ok", f"id{number}"] for number in range(500)]
+    lines = numbered(spark, messages, "message array<string>").withColumn("label", F.lit("ham"))
+    with settings(spark, {BROADCAST_LIMIT: "200000"}):
+        predictions = predict_held_out(lines, LABELS, TINY).collect()
+    assert len(predictions) == sum(brute_force.bucket(n, 100) >= 90 for n in range(500))
+    assert sum(len(table) for table in fetched if "vector" in table.column_names) == 2
+
+
 def test_every_common_label_becomes_a_class(spark, medium_dir):
     predictions = plans.fit_all_labels(spark, medium_dir).collect()
     assert_covers(predictions, brute_force.held_out(medium_dir, ("ham", "spam", "notice")))
