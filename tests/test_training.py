@@ -16,7 +16,7 @@ from linesift.operators.embedding import Embedder
 from linesift.operators.lines import parse_usable
 from linesift.operators.scoring import Scorer
 from linesift.operators.spark_ml import fit_spark_ml
-from linesift.operators.training import fit_model, fit_network, summarize_features
+from linesift.operators.training import fine_tune, fit_model, fit_network, summarize_features
 from linesift.operators.validation import predict_held_out
 from linesift.plans import jobs
 from linesift.plans import training as plans
@@ -346,6 +346,25 @@ def test_fine_tuning_is_plain_gradient_descent_and_is_saved(spark, request, tabl
     np.testing.assert_allclose(saved.network.parameters()[0][0], measured[0][0], atol=1e-9)
 
 
+def test_fine_tuning_caches_tokens_in_bounded_partitions(spark, odd, monkeypatch):
+    cached, enter = [], examples.Examples.__enter__
+
+    def note_and_enter(self):
+        cached.append(self.rows)
+        return enter(self)
+
+    monkeypatch.setattr(examples.Examples, "__enter__", note_and_enter)
+    monkeypatch.setattr(examples, "LINES_PER_TASK", 20)
+    lines = spark.range(0, 300, 1, 1).selectExpr("'ham' AS label", "array('INFO') AS message")
+    _, [start] = fine_tune(odd.newest_model(), lines, steps=0)
+    score = brute_force.NewestModel(odd.data_dir).score("INFO")
+    assert start.loss == pytest.approx(-np.log(1 - score))
+    [rows] = cached
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300 and max(sizes) <= 20
+    assert "binary" not in dict(rows.dtypes).values()
+
+
 def test_a_spark_ml_model_scores_the_same_after_import(spark, odd, tmp_path):
     lines = parse_usable(odd.read("labeled_lines"))
     stock = fit_spark_ml(lines, ("spam", "ham"), TINY)
