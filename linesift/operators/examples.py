@@ -20,6 +20,7 @@ from linesift.session import core_count
 
 # How many partial sums one task adds up, and how many reach the application in the end.
 FAN_IN = 256
+_FETCHED_SUMS = 8
 
 # Cached examples get more tasks as they grow, so that none reads more than about this many.
 LINES_PER_TASK = 100_000
@@ -71,7 +72,8 @@ class Examples:
     ) -> np.ndarray | None:
         """Add up the flat arrays that ``function`` yields for each partition's batches.
 
-        The sum is formed in a tree, so no process receives more than ``FAN_IN`` arrays.
+        The sum is formed in a tree, in which a task receives about ``FAN_IN`` arrays at most. Only
+        a few reach the application, which would otherwise get one per task in every pass.
         """
 
         def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,8 +86,8 @@ class Examples:
 
         subtotals = self.rows.mapInArrow(sum_partition, "subtotal binary")
         groups = self.partition_count
-        while groups > FAN_IN:
-            groups = groups // FAN_IN + 1
+        while groups > min(FAN_IN, _FETCHED_SUMS):
+            groups = -(-groups // FAN_IN)
             group = F.pmod(F.xxhash64("subtotal"), groups)
             subtotals = subtotals.groupBy(group).applyInArrow(sum_group, "subtotal binary")
         remaining = subtotals.toArrow()

@@ -319,6 +319,13 @@ def test_sums_over_many_partitions_are_formed_in_a_tree(odd, monkeypatch):
     np.testing.assert_allclose(summary.variance, features.var(axis=0))
 
 
+def test_the_application_gets_one_sum_from_many_partitions(odd, fetched):
+    lines = parse_usable(odd.read("labeled_lines")).repartition(24)
+    summary = summarize_features(examples.Examples(lines, Embedder.of(odd.newest_model()), LABELS))
+    assert summary.count == len(brute_force.labeled(odd.data_dir))
+    assert [len(table) for table in fetched if "subtotal" in table.column_names] == [1]
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_fine_tuning_is_plain_gradient_descent_and_is_saved(spark, request, tables, workspaces):
     data_dir = request.getfixturevalue(tables)
