@@ -17,7 +17,7 @@ from linesift.operators.lines import parse_usable
 from linesift.operators.scoring import Scorer
 from linesift.operators.spark_ml import fit_spark_ml
 from linesift.operators.training import fine_tune, fit_model, fit_network, summarize_features
-from linesift.operators.validation import predict_held_out
+from linesift.operators.validation import compare_shapes, predict_held_out
 from linesift.plans import jobs
 from linesift.plans import training as plans
 from linesift.plans.segmentation import segment_word_counts
@@ -124,6 +124,15 @@ def test_held_out_prediction_fetches_only_the_vectors_it_uses(spark, fetched):
     assert sum(len(table) for table in fetched if "vector" in table.column_names) == 2
 
 
+def test_shapes_are_compared_on_just_the_vectors_of_held_out_words(spark, fetched):
+    messages = [["disk", "ok", f"id{number}"] for number in range(500)]
+    lines = numbered(spark, messages, "message array<string>").withColumn("label", F.lit("ham"))
+    with settings(spark, {BROADCAST_LIMIT: "200000"}):
+        best, report = compare_shapes(lines, LABELS, [(4,), (3, 2)], TINY)
+    assert sum(len(table) for table in fetched if "vector" in table.column_names) == 2 * 2
+    assert best.vectors.count() == report.first().train_lines + 2
+
+
 def test_every_common_label_becomes_a_class(spark, medium_dir):
     predictions = plans.fit_all_labels(spark, medium_dir).collect()
     assert_covers(predictions, brute_force.held_out(medium_dir, ("ham", "spam", "notice")))
@@ -277,6 +286,33 @@ def test_a_state_is_merged_once_per_bundle_and_never_for_a_one_off_word(spark, m
     assert set(merged) == {"hot", "warm"} and merged["hot"] <= 24
 
 
+@pytest.fixture
+def stored(monkeypatch) -> Counter:
+    """How often learning word vectors writes each word's numbers to a checkpoint."""
+    counts, checkpoint = Counter(), skipgram.checkpoint
+
+    def store_and_note(rows):
+        rows = checkpoint(rows)
+        if {"binary", "array<float>"} & {kind for _, kind in rows.dtypes}:
+            counts.update(word for (word,) in tuples(rows, "word"))
+        return rows
+
+    monkeypatch.setattr(skipgram, "checkpoint", store_and_note)
+    return counts
+
+
+def test_a_word_is_stored_once_per_wave_that_uses_it(spark, stored):
+    messages = [["hot", f"pair{number // 2}", f"id{number}"] for number in range(140)]
+    lines = numbered(spark, messages, "message array<string>")
+    config = replace(TINY, tokens_per_shard=30, wave_growth=2)
+    vectors = skipgram.fit_word_vectors(lines, config)
+    assert tuples(vectors, "word", "occurrences") == sorted(Counter(sum(messages, [])).items())
+    wave_of = [0] * 2 + [1] * 4 + [2] * 8
+    dealt = shards.assign_shards(lines, len(wave_of), config.seed).collect()
+    uses = {(word, wave_of[line.shard]) for line in dealt for word in line.message}
+    assert stored == Counter(word for word, _ in uses)
+
+
 def test_bundled_shards_learn_what_separate_ones_do(spark, monkeypatch):
     messages = [["hot", f"a{n % 7}", f"b{n % 90}", f"id{n}"] for n in range(200)] + [[], None]
     lines = numbered(spark, messages, "message array<string>")
