@@ -313,6 +313,17 @@ def test_a_word_is_stored_once_per_wave_that_uses_it(spark, stored):
     assert stored == Counter(word for word, _ in uses)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        plans.fit_all_labels,
+    ],
+)
+def test_a_single_wave_stores_each_vector_once(spark, odd_dir, stored, query):
+    assert query(spark, odd_dir).collect()
+    assert set(stored.values()) == {1}
+
+
 def test_bundled_shards_learn_what_separate_ones_do(spark, monkeypatch):
     messages = [["hot", f"a{n % 7}", f"b{n % 90}", f"id{n}"] for n in range(200)] + [[], None]
     lines = numbered(spark, messages, "message array<string>")
