@@ -317,6 +317,7 @@ def test_a_word_is_stored_once_per_wave_that_uses_it(spark, stored):
     "query",
     [
         plans.fit_all_labels,
+        jobs.train_job,
     ],
 )
 def test_a_single_wave_stores_each_vector_once(spark, odd_dir, stored, query):
