@@ -326,6 +326,23 @@ def test_a_single_wave_stores_each_vector_once(spark, odd_dir, stored, query):
     assert set(stored.values()) == {1}
 
 
+def test_only_what_several_bundles_changed_and_is_still_needed_is_merged(spark, monkeypatch):
+    messages = [["hot", f"pair{number // 2}"] for number in range(90)]
+    merged, merge = defaultdict(list), skipgram._merge
+
+    def note_and_merge(settled, learned, bundles):
+        merged[bundles] += learned.select("word", F.length("state").alias("size")).collect()
+        return merge(settled, learned, bundles)
+
+    monkeypatch.setattr(skipgram, "_merge", note_and_merge)
+    config = replace(TINY, tokens_per_shard=30, wave_growth=2)
+    skipgram.fit_word_vectors(numbered(spark, messages, "message array<string>"), config)
+    first, last = merged.values()
+    for wave in (first, last):
+        assert min(Counter(row.word for row in wave).values()) == 2
+    assert {row.size for row in last} == {4 * TINY.vector_size}
+
+
 def test_bundled_shards_learn_what_separate_ones_do(spark, monkeypatch):
     messages = [["hot", f"a{n % 7}", f"b{n % 90}", f"id{n}"] for n in range(200)] + [[], None]
     lines = numbered(spark, messages, "message array<string>")
