@@ -344,6 +344,34 @@ def test_only_what_several_bundles_changed_and_is_still_needed_is_merged(spark,
     assert {row.size for row in last} == {4 * TINY.vector_size}
 
 
+@pytest.fixture
+def waves(monkeypatch) -> list[tuple]:
+    """The bundles of each wave of a test, with the rows that they learn."""
+    noted, learn_wave = [], skipgram._learn_wave
+
+    def learn_and_note(lines, shared, wave, table, config):
+        noted.append((wave, learn_wave(lines, shared, wave, table, config)))
+        return noted[-1][1].select("*")
+
+    monkeypatch.setattr(skipgram, "_learn_wave", learn_and_note)
+    return noted
+
+
+def test_states_reach_their_next_bundles_in_one_shuffle(spark, no_broadcast, waves):
+    messages = [["hot", f"pair{number // 2}"] for number in range(90)]
+    lines = numbered(spark, messages, "message array<string>")
+    skipgram.fit_word_vectors(lines, replace(TINY, tokens_per_shard=30, wave_growth=2))
+    (early, first), (late, last) = waves
+    plan = physical_plan(last)
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    dealt = shards.assign_shards(lines, late.stop, TINY.seed).collect()
+    uses = {(word, line.shard) for line in dealt for word in line.message}
+    started = {word for word, shard in uses if shard in early}
+    assert tuples(first.select("word", F.explode("readers"))) == sorted(
+        (word, shard) for word, shard in uses if word in started and shard in late
+    )
+
+
 def test_bundled_shards_learn_what_separate_ones_do(spark, monkeypatch):
     messages = [["hot", f"a{n % 7}", f"b{n % 90}", f"id{n}"] for n in range(200)] + [[], None]
     lines = numbered(spark, messages, "message array<string>")
