@@ -372,6 +372,14 @@ def test_states_reach_their_next_bundles_in_one_shuffle(spark, no_broadcast, wav
     )
 
 
+def test_a_task_gets_one_bundle_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(shards, "core_count", lambda _: 2)
+    rows = spark.range(120).withColumn("bundle", F.col("id") % 40)
+    gathered = shards.gather_shards(rows, 40, "bundle")
+    sizes = gathered.groupBy(F.spark_partition_id(), "bundle").count()
+    assert tuples(sizes) == [(bundle, bundle, 3) for bundle in range(40)]
+
+
 def test_bundled_shards_learn_what_separate_ones_do(spark, monkeypatch):
     messages = [["hot", f"a{n % 7}", f"b{n % 90}", f"id{n}"] for n in range(200)] + [[], None]
     lines = numbered(spark, messages, "message array<string>")
