@@ -95,20 +95,23 @@ class Dictionary:
         function: Callable[[Any, pa.Table], Iterator[pa.RecordBatch]],
         schema: str,
         words: Column,
+        pack: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """Apply ``function(prepared entries, rows)`` to each group, in a partition of its own.
 
         A row's group is its ``key`` modulo ``groups``, and a group must fit in a task. Unless the
-        dictionary is small, each group is sent just the entries for its ``words``.
+        dictionary is small, each group is sent just the entries for its ``words``. The rows travel,
+        and reach the function, in the form that ``pack`` gives them.
         """
         rows = rows.withColumn("_group", F.pmod(key, F.lit(groups)).cast("int"))
+        sent = pack(rows)
         if self.size_bytes <= _SMALL_SHARE * broadcast_limit(rows.sparkSession):
             consult = self.bind(function)
         else:
             uses = rows.select("_group", F.explode(words).alias("word")).distinct()
             entry, prepare = F.struct(*self.entries.columns).alias("_entry"), self.prepare
             used_entries = uses.join(self.entries, "word").select("_group", entry)
-            rows = rows.unionByName(used_entries, allowMissingColumns=True)
+            sent = sent.unionByName(used_entries, allowMissingColumns=True)
 
             def consult(group: pa.Table) -> Iterator[pa.RecordBatch]:
                 entries = pa.Table.from_struct_array(group["_entry"].drop_null().combine_chunks())
@@ -118,7 +121,7 @@ class Dictionary:
         def map_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from consult(pa.Table.from_batches(list(batches)))
 
-        gathered = rows.repartitionById(groups, "_group")
+        gathered = sent.repartitionById(groups, "_group")
         return gathered.groupBy("_group").applyInArrow(map_group, schema)
 
     def bind[T](self, function: Callable[..., T]) -> Callable[..., T]:

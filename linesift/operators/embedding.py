@@ -19,7 +19,7 @@ from linesift.functions.vectors import (
 )
 from linesift.model import LineModel
 from linesift.operators.dictionary import Dictionary
-from linesift.operators.lines import tokens_of
+from linesift.operators.lines import pack_messages, tokens_of, unpack_messages
 
 VectorReader = Callable[[pa.Array], np.ndarray]
 
@@ -117,5 +117,11 @@ class Embedder:
         schema: str,
     ) -> DataFrame:
         """Deal lines into ``groups`` by ``key``, and apply ``function(word vectors, group)``."""
+
+        def on_unpacked(vectors: WordMatrix, group: pa.Table) -> Iterator[pa.RecordBatch]:
+            return function(vectors, unpack_messages(group))
+
         words = tokens_of(lines, "message")
-        return self._dictionary.map_groups(lines, key, groups, function, schema, words)
+        return self._dictionary.map_groups(
+            lines, key, groups, on_unpacked, schema, words, pack_messages
+        )

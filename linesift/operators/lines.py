@@ -8,6 +8,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
@@ -31,6 +32,26 @@ def tokens_of(lines: DataFrame, column: str) -> Column:
     return tokens(F.col(column)) if is_text else F.col(column)
 
 
+def pack_messages(lines: DataFrame) -> DataFrame:
+    """Move the tokens of ``message`` into one ``packed`` text, which is smaller in a shuffle.
+
+    A list stays in ``message`` if cutting that text at its spaces would not give it back.
+    """
+    joined = lines.withColumn("message", tokens_of(lines, "message"))
+    joined = joined.withColumn("packed", F.array_join("message", " "))
+    is_exact = F.split("packed", " ") == F.col("message")
+    packed = joined.withColumn("packed", F.when(is_exact, F.col("packed")))
+    rest = F.when(F.col("packed").isNull(), F.col("message")).otherwise(F.array())
+    return packed.withColumn("message", rest)
+
+
+def unpack_messages(lines: pa.Table) -> pa.Table:
+    """Undo :func:`pack_messages` inside a task."""
+    cut = pc.split_pattern(lines["packed"], " ")
+    messages = pc.coalesce(cut, lines["message"].cast(cut.type))
+    return lines.drop_columns(["packed", "message"]).append_column("message", messages)
+
+
 def present(lines: DataFrame, *columns: str) -> DataFrame:
     """Keep the lines in which none of ``columns`` is null, as filters that reach the scan."""
     for column in columns:

@@ -13,7 +13,7 @@ from linesift.functions.network import weight_count
 from linesift.model import LABELS, TrainingConfig
 from linesift.operators import examples, shards, skipgram
 from linesift.operators.embedding import Embedder
-from linesift.operators.lines import parse_usable
+from linesift.operators.lines import pack_messages, parse_usable
 from linesift.operators.scoring import Scorer
 from linesift.operators.spark_ml import fit_spark_ml
 from linesift.operators.training import fine_tune, fit_model, fit_network, summarize_features
@@ -380,6 +380,21 @@ def test_a_task_gets_one_bundle_however_many_there_are(spark, monkeypatch):
     assert tuples(sizes) == [(bundle, bundle, 3) for bundle in range(40)]
 
 
+def test_messages_travel_as_text_and_arrive_with_the_same_tokens(spark, odd, either_lookup):
+    messages = [["a", "b"], ["", "数据", ""], [""], ["a b", "c"], ["a b", None], [], None]
+    lines = numbered(spark, messages, "message array<string>")
+    assert in_order(pack_messages(lines), "message") == [None] * 3 + messages[3:]
+    arrived = Embedder.of(odd.newest_model()).map_groups(
+        lines,
+        F.col("line_id"),
+        2,
+        lambda _, group: group.select(["line_id", "message"]).to_batches(),
+        "line_id bigint, message array<string>",
+    )
+    assert in_order(arrived, "message") == messages
+    assert "packed" in physical_plan(arrived)
+
+
 def test_bundled_shards_learn_what_separate_ones_do(spark, monkeypatch):
     messages = [["hot", f"a{n % 7}", f"b{n % 90}", f"id{n}"] for n in range(200)] + [[], None]
     lines = numbered(spark, messages, "message array<string>")
