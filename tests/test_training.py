@@ -395,6 +395,14 @@ def test_messages_travel_as_text_and_arrive_with_the_same_tokens(spark, odd, eit
     assert "packed" in physical_plan(arrived)
 
 
+def test_waves_get_lines_as_text_and_keep_tokens_with_spaces_whole(spark, waves):
+    messages = [["disk", "full"], ["disk full", "again"], ["", "disk", ""], []]
+    vectors = skipgram.fit_word_vectors(numbered(spark, messages, "message array<string>"), TINY)
+    assert dict(tuples(vectors, "word", "occurrences")) == Counter(sum(messages, []))
+    [(_, learned)] = waves
+    assert "packed" in physical_plan(learned)
+
+
 def test_bundled_shards_learn_what_separate_ones_do(spark, monkeypatch):
     messages = [["hot", f"a{n % 7}", f"b{n % 90}", f"id{n}"] for n in range(200)] + [[], None]
     lines = numbered(spark, messages, "message array<string>")
