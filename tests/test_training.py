@@ -383,7 +383,7 @@ def test_a_task_gets_one_bundle_however_many_there_are(spark, monkeypatch):
 def test_messages_travel_as_text_and_arrive_with_the_same_tokens(spark, odd, either_lookup):
     messages = [["a", "b"], ["", "数据", ""], [""], ["a b", "c"], ["a b", None], [], None]
     lines = numbered(spark, messages, "message array<string>")
-    assert in_order(pack_messages(lines), "message") == [None] * 3 + messages[3:]
+    assert in_order(pack_messages(lines), "message") == [[]] * 3 + messages[3:]
     arrived = Embedder.of(odd.newest_model()).map_groups(
         lines,
         F.col("line_id"),
@@ -403,6 +403,16 @@ def test_waves_get_lines_as_text_and_keep_tokens_with_spaces_whole(spark, waves)
     assert "packed" in physical_plan(learned)
 
 
+def test_merging_gets_more_tasks_as_a_wave_grows(spark, waves):
+    messages = [["hot", f"a{number % 7}"] for number in range(200)]
+    config = replace(TINY, tokens_per_shard=20, wave_growth=20)
+    vectors = skipgram.fit_word_vectors(numbered(spark, messages, "message array<string>"), config)
+    assert dict(tuples(vectors, "word", "occurrences")) == Counter(sum(messages, []))
+    [(wave, learned)] = waves
+    merged = skipgram._merge(learned.limit(0), learned, len(wave))
+    assert merged.rdd.getNumPartitions() == len(wave) == 20
+
+
 def test_bundled_shards_learn_what_separate_ones_do(spark, monkeypatch):
     messages = [["hot", f"a{n % 7}", f"b{n % 90}", f"id{n}"] for n in range(200)] + [[], None]
     lines = numbered(spark, messages, "message array<string>")
